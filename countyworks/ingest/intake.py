@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from countyworks.ingest.source_list import PRIMARY_CARE, SOURCES
 from countyworks.operators.frames import union_by_name
+from countyworks.operators.sequences import within_period_of
 from countyworks.sinks.warehouse import Table, Warehouse
 from countyworks.sources.messages import NOTICE, REQUEST, decode_notice_envelopes, decode_request_envelopes
 
@@ -57,26 +58,17 @@ def valid_messages(deliveries: DataFrame) -> DataFrame:
 
 
 def not_yet_handled(deliveries: DataFrame, warehouse: Warehouse, *logs: Table) -> DataFrame:
-    """The deliveries of messages that are in none of the logs."""
+    """The deliveries of messages that are in none of the logs.
+
+    Redeliveries keep their publish time, so the logs are read only for the period of these deliveries.
+    """
     if not any(warehouse.has(log) for log in logs):
         return deliveries
-    in_period = published_alongside(deliveries)
+    in_period = within_period_of(deliveries, "publish_time")
     handled = union_by_name(warehouse.read(log).where(in_period).select("message_id") for log in logs)
     return deliveries.distinct().join(handled, "message_id", "left_anti")
 
 
-def published_alongside(deliveries: DataFrame) -> Column:
-    """A filter for the period in which these deliveries were published.
-
-    Redeliveries keep their publish time, so a log needs to be searched for them only in that period.
-    """
-    micros = F.unix_micros("publish_time")
-    first, last = deliveries.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return F.lit(False)
-    return F.col("publish_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-
-
 def _messages(deliveries: DataFrame, topic: str) -> DataFrame:
     """Redeliveries are exact copies, so they are merged before the shuffle and decoded only once."""
     return deliveries.where(F.col("topic") == topic).distinct()

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyworks.functions.dates import MINUTE, time_slot
+from countyworks.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
 from countyworks.scratch import materialize
 
 BLOCK_SECONDS = 5 * MINUTE
@@ -23,6 +23,15 @@ def time_block(instant: Column | str) -> Column:
     return time_slot(instant, BLOCK_SECONDS)
 
 
+def within_period_of(rows: DataFrame, time: str, seconds_before: int = 0, seconds_after: int = 0) -> Column:
+    """A filter on ``time`` for the period that these rows span. Its bounds are literals, so it reaches a scan."""
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    if first is None:
+        return F.lit(False)
+    bounds = (first - seconds_before * MICROS_PER_SECOND, last + seconds_after * MICROS_PER_SECOND)
+    return F.col(time).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of the ``values`` in the key's preceding row, null in its first.
 

@@ -87,3 +87,24 @@ def _split_off_header(files: DataFrame, unreadable: str, header_defect: Column)
         .withColumns({"records": F.slice(lines, 2, F.array_size(lines)), "defect": defect})
         .drop("_lines")
     )
+
+
+def parse_by_ending(files: DataFrame) -> DataFrame:
+    """Parse the ``.json`` and ``.csv`` files, each in its format. Other files are left out."""
+    json_files, csv_files = (files.where(F.col("file_name").endswith(ending)) for ending in (".json", ".csv"))
+    return parse_values_json(json_files).unionByName(parse_csv(csv_files))
+
+
+def well_formed(grids: DataFrame) -> DataFrame:
+    return grids.where(F.col("defect").isNull())
+
+
+def grid_cells(grids: DataFrame, *lineage: str) -> DataFrame:
+    """One row per cell: ``row_no`` from 1, ``column_no`` from 0, ``column_name`` and ``cell_value``.
+
+    A file without records still shows its columns, in rows whose ``row_no`` is null.
+    """
+    records = grids.select(*lineage, "header", F.posexplode_outer("records").alias("index", "record"))
+    cells = records.select(*lineage, "index", "record", F.posexplode("header").alias("column_no", "column_name"))
+    row_no = (F.col("index") + 1).cast("bigint").alias("row_no")
+    return cells.select(*lineage, row_no, "column_no", "column_name", F.get("record", "column_no").alias("cell_value"))
