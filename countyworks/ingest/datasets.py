@@ -76,11 +76,10 @@ def _read_county_names(files: DataFrame) -> DataFrame:
 def _read_population(files: DataFrame) -> DataFrame:
     """All counts are required. The four smallest groups are also summed into ``pop_other``."""
     counts = dict.fromkeys(tables.RACE_VARIABLES.values(), "bigint")
-    small_groups = [name for name in counts if name.startswith("pop_other__")]
     bound = bind_by_name(parse_values_json(files), counts | _COUNTY_CODES, [*tables.RACE_VARIABLES, "state", "county"])
 
     def with_other(row: Column) -> Column:
-        return row.withField("pop_other", row_sum(row[name] for name in small_groups))
+        return row.withField("pop_other", row_sum(row[name] for name in tables.SMALL_GROUP_COUNTS))
 
     def lacks_a_count(row: Column) -> Column:
         return F.exists(F.array(*(row[name] for name in tables.POPULATION_COUNTS)), F.isnull)

@@ -82,7 +82,7 @@ def land_requests(
     )
 
 
-def download_once(publishers: Publishers, wanted: DataFrame, run: str) -> DataFrame:
+def download_once(publishers: Publishers, wanted: DataFrame, run: str = "") -> DataFrame:
     """Download each distinct list of ``candidates`` and store the answers, so no later step asks again."""
     return materialize(
         publishers.download(wanted).withColumns({

@@ -15,8 +15,8 @@ from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.operators.spatial import nearest_sites, pairs_within
 from countyworks.plans import measures
-from countyworks.plans.derived import DERIVED
 from countyworks.scratch import materialize
+from countyworks.sinks.replacement import DERIVED
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
 from countyworks.sources.tables import read_table
 

@@ -16,10 +16,10 @@ from countyworks.operators.grouping import nest
 from countyworks.operators.joins import fan_out
 from countyworks.plans.loads import replace_care_facilities, replace_death_counts
 from countyworks.scratch import materialize
+from countyworks.sinks.replacement import DERIVED
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
 from countyworks.sources.tables import DEATH_COLUMNS, FACILITY_COLUMNS, ddl, read_table
 
-DERIVED = {"derived-table": "yes"}
 DEATHS_WITH_FACILITIES = Table("pdccr_ucf_joined", mode=Mode.REPLACE, properties=DERIVED)
 LEGACY_DEATHS_WITH_FACILITIES = Table("pdccr_ucf_joined_literal", mode=Mode.REPLACE, properties=DERIVED)
 IMPOSSIBLE_LATITUDES = Table("ucf_impossible_latitudes", ddl(FACILITY_COLUMNS), Mode.REPLACE)
@@ -64,7 +64,8 @@ def join_deaths_and_facilities(
     """
     counties = materialize(_counties_with_facilities(boundaries, facilities, legacy))
     # In a file scan a row's number is the same on every retry, and it tells even exact copies apart.
-    keyed = deaths.select(geoid_of("fips_code").alias("fips"), *DEATH_COLUMNS, F.monotonically_increasing_id().alias("_row"))
+    row_number = F.monotonically_increasing_id().alias("_row")
+    keyed = deaths.select(geoid_of("fips_code").alias("fips"), *DEATH_COLUMNS, row_number)
     joined = fan_out(keyed, counties, "fips", payload_bytes=F.col("n_bytes"), spread_by="_row")
     return joined.select(
         F.uuid().alias("uuid"), "geo_county_geom", "geo_lsad_name", "fips", *DEATH_COLUMNS, "ucf_count", "ucf_ids"

@@ -30,7 +30,11 @@ def death_releases(spark: SparkSession, location: str) -> DataFrame:
         read_table(spark, location, "death_counts")
         .where("indicator = 'covid deaths' AND fips_code IS NOT NULL AND data_as_of IS NOT NULL")
         .groupBy(geoid_of("fips_code").alias("geoid"), "data_as_of")
-        .agg(F.max("covid_19_deaths").alias("deaths"), *(F.max(finite(share)).alias(share) for share in GROUP_SHARES))
+        .agg(
+            F.max("total_deaths").alias("total_deaths"),
+            F.max("covid_19_deaths").alias("deaths"),
+            *(F.max(finite(share)).alias(share) for share in GROUP_SHARES),
+        )
     )
 
 

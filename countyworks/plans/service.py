@@ -10,13 +10,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyworks.ingest.fetching import DOWNLOADS, land_requests
+from countyworks.ingest.fetching import DOWNLOADS, download_once, land_requests
 from countyworks.ingest.intake import accepted, decode_requests, not_yet_handled, read_requests, rejected
 from countyworks.ingest.notice_loads import LOADS, load_from_buckets
 from countyworks.ingest.polling import CASE_FILE_NAME, poll_feeds
-from countyworks.ingest.source_list import expand_files
+from countyworks.ingest.source_list import candidate_addresses, expand_files
 from countyworks.operators.frames import cached
 from countyworks.operators.grouping import greatest_row
+from countyworks.operators.joins import lookup
+from countyworks.scratch import materialize, scratch_folder
+from countyworks.sinks.landing import land_files
 from countyworks.sinks.warehouse import Table, Warehouse
 from countyworks.sources.landing import FILE_KEY, landed_text_files, landed_workbooks
 from countyworks.sources.publishers import Publishers, RecordedPublishers
@@ -55,6 +58,21 @@ def fetch_manifest(spark: SparkSession, location: str) -> DataFrame:
     return greatest_row(wanted, FILE_KEY, newest, F.count("*").alias("n_requests")).drop("publish_time")
 
 
+def first_answering_addresses(spark: SparkSession, location: str, publishers: Publishers | None = None) -> DataFrame:
+    """For each file of the manifest, which candidate address answers first, counted from 1. Nothing is landed."""
+    answers = _download_manifest(spark, location, publishers)
+    return answers.select(*FILE_KEY, "address", F.array_position("candidates", F.col("address")).alias("candidate_no"))
+
+
+def refresh_landing_folder(
+    spark: SparkSession, location: str, publishers: Publishers | None = None, landing_folder: str | None = None
+) -> DataFrame:
+    """Land every file of the manifest without announcing anything, as when restoring a lost landing folder."""
+    answers = _download_manifest(spark, location, publishers)
+    land_files(answers.where("landed"), landing_folder or scratch_folder(spark))
+    return answers.select(*FILE_KEY, "landed", "n_bytes", "error")
+
+
 def land_requested_files(
     spark: SparkSession,
     location: str,
@@ -107,3 +125,8 @@ def poll_case_feeds(
     feeds = read_table(spark, location, "source_responses").where(F.col("address").endswith(f"/{CASE_FILE_NAME}"))
     outcomes = poll_feeds(warehouse, feeds, publishers or recorded_publishers(spark, location), polled_at)
     return outcomes.select("address", "outcome", "n_bytes", "n_rows", "total_cases", "total_deaths")
+
+
+def _download_manifest(spark: SparkSession, location: str, publishers: Publishers | None) -> DataFrame:
+    wanted = materialize(fetch_manifest(spark, location).select(*FILE_KEY, candidate_addresses().alias("candidates")))
+    return lookup(wanted, download_once(publishers or recorded_publishers(spark, location), wanted), ["candidates"])

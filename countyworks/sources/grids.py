@@ -11,7 +11,7 @@ shuffle. Every parser here adds the same three columns:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,3 +108,9 @@ def grid_cells(grids: DataFrame, *lineage: str) -> DataFrame:
     cells = records.select(*lineage, "index", "record", F.posexplode("header").alias("column_no", "column_name"))
     row_no = (F.col("index") + 1).cast("bigint").alias("row_no")
     return cells.select(*lineage, row_no, "column_no", "column_name", F.get("record", "column_no").alias("cell_value"))
+
+
+def select_positions(grids: DataFrame, positions: Mapping[str, int], *lineage: str) -> DataFrame:
+    """One row per record, with the text at each zero-based position under its name; null beyond the record's end."""
+    records = grids.select(*lineage, F.explode("records").alias("_record"))
+    return records.select(*lineage, *(F.get("_record", position).alias(name) for name, position in positions.items()))

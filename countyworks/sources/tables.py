@@ -93,6 +93,7 @@ RACE_VARIABLES = {
     "DP05_0082E": "pop_other__other_race_only_nonhis",
     "DP05_0083E": "pop_other__two_or_more_races_nonhis",
 }
+SMALL_GROUP_COUNTS = tuple(name for name in RACE_VARIABLES.values() if name.startswith("pop_other__"))
 POPULATION_COUNTS = (*RACE_VARIABLES.values(), "pop_other")
 
 PHYSICIAN_COLUMNS = {
