@@ -94,7 +94,9 @@ def _empty_files(spark: SparkSession, root_uri: str) -> DataFrame:
 
 
 def _decoded(segment: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
+    """Undo the percent-encoding of a landed name, in which a lone ``%`` stands for the empty name."""
+    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    return F.when(segment == "%", "").otherwise(F.coalesce(decoded, segment))
 
 
 def _is_workbook() -> Column:
