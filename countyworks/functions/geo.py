@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from countyworks.functions.numbers import as_column, finite
+from countyworks.functions.expressions import as_column
+from countyworks.functions.numbers import finite
 
 EARTH_RADIUS_KM = 6371.0
 

@@ -9,11 +9,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RATE_BASE = 100_000
-
+from countyworks.functions.expressions import as_column
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+RATE_BASE = 100_000
 
 
 def finite(value: Column | str) -> Column:

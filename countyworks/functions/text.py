@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from countyworks.functions.numbers import as_column
+from countyworks.functions.expressions import as_column
 
 # What publishers write for a missing value, besides leaving the field empty.
 MISSING_TOKENS = ("NA", "N/A", "NULL", "NaN")
@@ -31,6 +31,16 @@ def fits(text: Column, data_type: str) -> Column:
     return text.isNull() | readable
 
 
+def all_fit(texts: Column, values: Column, data_type: str) -> Column:
+    """Whether a whole array of texts fits the type, given ``values``, what ``try_cast`` made of them.
+
+    One match over the joined texts is much faster than one match for each. A text that itself holds the
+    separator does not slip through, because it cannot be cast.
+    """
+    is_spelled_right = F.array_join(texts, ",").rlike(rf"\A(?:{TYPE_PATTERNS[data_type]}(?:,|\z))*+\z")
+    return is_spelled_right & (F.size(F.array_compact(texts)) == F.size(F.array_compact(values)))
+
+
 def utf8_text(content: Column | str) -> Column:
     """Bytes as text; null if they are not valid UTF-8."""
     return F.try_validate_utf8(as_column(content).cast("string"))

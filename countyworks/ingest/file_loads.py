@@ -37,7 +37,7 @@ def append_each_bucket(warehouse: Warehouse, dataset: Dataset, files: DataFrame)
     if warehouse.has(dataset.file_log):
         changed = _not_in_log(warehouse, dataset, due).select("bucket_name").distinct()
         due = lookup(due, changed, ["bucket_name"], "left_semi")
-    with cached(dataset.parse(_with_contents(files, due))) as parsed:
+    with cached(dataset.parse(_with_contents(spread(files), due))) as parsed:
         loads = parsed.groupBy("bucket_name").agg(
             F.max("landed_at").alias("ingestion_time"),
             F.min(F.when(F.col("reject_reason").isNotNull(), F.col("file_name"))).alias("at_fault"),
@@ -75,8 +75,6 @@ def table_rows(dataset: Dataset, parsed: DataFrame) -> DataFrame:
 def _parse_new_versions(warehouse: Warehouse, dataset: Dataset, files: DataFrame) -> DataFrame:
     if warehouse.has(dataset.file_log):
         files = _with_contents(files, _not_in_log(warehouse, dataset, files))
-    else:
-        files = spread(files)
     return dataset.parse(files).withColumn("ingestion_time", F.col("landed_at"))
 
 

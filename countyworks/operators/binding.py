@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyworks.functions.text import fits
+from countyworks.functions.expressions import let
+from countyworks.functions.text import all_fit
 from countyworks.operators.frames import evaluate_once
 
 
@@ -22,7 +23,7 @@ def bind_by_name(
     """Replace each grid by typed ``rows`` and a ``reject_reason``, matching columns by exact name.
 
     ``columns`` maps names to types, and ``header_names`` gives their spelling in the files where that
-    differs. Every file is matched under its own header, so column order does not matter.
+    differs. Every file is matched under its own header. The rows count only if there is no reason.
     """
     wanted = F.lit(list(header_names or columns))
     header = F.col("header")
@@ -45,26 +46,24 @@ def bind_by_position(grids: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def _bind(grids: DataFrame, columns: Mapping[str, str], positions: Column, header_problem: Column) -> DataFrame:
     """An absent column has position -1, at which ``get`` finds null."""
-    names = list(columns)
-
-    def unfit_columns(data_type: str) -> Column:
-        def has_unfit_value(name: Column) -> Column:
-            position = F.array(F.col("_position_of")[name])
-            return F.exists(position, lambda at: F.exists("records", lambda record: ~fits(F.get(record, at), data_type)))
-
-        return F.filter(F.lit([name for name in names if columns[name] == data_type]), has_unfit_value)
-
-    problems = [F.col("defect"), header_problem]
-    for data_type in sorted(set(columns.values()) - {"string"}):
-        problems.append(_listing(f"values that are not {data_type} in", unfit_columns(data_type)))
-    cells = ", ".join(
-        f"CAST(get(record, _positions[{index}]) AS {columns[name]}) AS `{name}`" for index, name in enumerate(names)
-    )
-    rows = F.when(F.col("reject_reason").isNull(), F.expr(f"transform(records, record -> struct({cells}))"))
-
-    placed = grids.withColumn("_position_of", F.map_from_arrays(F.lit(names), positions))
-    judged = evaluate_once(placed, _positions=F.map_values("_position_of"), reject_reason=F.coalesce(*problems))
-    return evaluate_once(judged, rows=rows).drop("header", "records", "defect", "_positions", "_position_of")
+    cells = ", ".join(f"get(record, _positions[{index}]) AS `{name}`" for index, name in enumerate(columns))
+    row_type = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+    def judged(texts: Column, rows: Column) -> Column:
+        unfit_values = (
+            F.when(~all_fit(texts[name], rows[name], data_type), f"values that are not {data_type} in: {name}")
+            for name, data_type in columns.items()
+            if data_type != "string"
+        )
+        return F.struct(F.coalesce("_problem", *unfit_values).alias("reject_reason"), rows.alias("rows"))
+
+    def typed(texts: Column) -> Column:
+        return let(texts.try_cast(f"array<struct<{row_type}>>"), lambda rows: judged(texts, rows))
+
+    placed = grids.withColumns({"_positions": positions, "_problem": F.coalesce("defect", header_problem)})
+    bound = let(F.expr(f"transform(records, record -> struct({cells}))"), typed)
+    kept = [name for name in grids.columns if name not in ("header", "records", "defect")]
+    return evaluate_once(placed, _bound=bound).select(*kept, "_bound.*")
 
 
 def _listing(what: str, names: Column) -> Column:

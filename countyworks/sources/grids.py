@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from countyworks.operators.frames import evaluate_once
 
-# Possessive quantifiers keep all patterns here linear and free of recursion, however long a file is.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
-_CSV_LINE = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
+# Groups repeat possessively, so matching is linear and free of recursion however long a file is. Runs of
+# plain characters stay greedy, because Java matches those in a much tighter loop.
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_WHOLE_QUOTED_FIELD = rf"(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z)"
+_QUOTE_INSIDE_FIELD = r'(?<=[^,\n])"'
+_CSV_LINE = rf'((?:[^"\r\n]+|{_WHOLE_QUOTED_FIELD}|{_QUOTE_INSIDE_FIELD}|\r(?!\n))*+)(?:\r?\n|\z)'
 
-_JSON_SPACE = r"[ \t\r\n]*+"
-_JSON_CELL = rf'(?:"(?:[^"\\]++|\\.)*+"|null){_JSON_SPACE}'
-_JSON_ROW = rf"\[{_JSON_SPACE}(?:{_JSON_CELL}(?:,{_JSON_SPACE}{_JSON_CELL})*+)?+\]{_JSON_SPACE}"
-_JSON_GRID = rf"\A{_JSON_SPACE}\[{_JSON_SPACE}{_JSON_ROW}(?:,{_JSON_SPACE}{_JSON_ROW})*+\]{_JSON_SPACE}\z"
+_JSON_SPACE = r"[ \t\r\n]*"
+_JSON_ROW = r'\[(?:"[^"]*(?<!\\)"|[, \t\r\n]+|null|"(?:[^"\\]+|\\.)*+")*+\]'
+_JSON_GRID = rf"\A{_JSON_SPACE}\[(?:[, \t\r\n]*{_JSON_ROW})++{_JSON_SPACE}\]{_JSON_SPACE}\z"
 
 
 def parse_values_json(files: DataFrame) -> DataFrame:
@@ -49,10 +51,7 @@ def parse_csv(files: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """
     body = F.col("body")
     text = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
-    line_texts = (
-        F.when(~body.contains('"'), F.split(text, r"\r?\n"))
-        .when(text.rlike(rf"\A(?:{_CSV_LINE})*+\z"), F.regexp_extract_all(text, F.lit(rf"\G{_CSV_LINE}")))
-    )
+    line_texts = F.when(text.rlike(rf"\A(?:{_CSV_LINE})*+\z"), F.regexp_extract_all(text, F.lit(rf"\G{_CSV_LINE}")))
 
     def line(line_text: Column, index: Column) -> Column:
         return F.transform(_csv_fields(line_text), lambda cell: F.when(~cell.isin("", *missing) | (index == 0), cell))
@@ -70,7 +69,7 @@ def _csv_fields(line_text: Column) -> Column:
         inner = field.substr(F.lit(2), F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(line_text, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"))
+    fields = F.regexp_extract_all(F.concat(line_text, F.lit(",")), F.lit(rf"\G({_QUOTED}|[^,]*),"))
     return F.when(line_text.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line_text, ","))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyworks.functions.expressions import let
 from countyworks.functions.text import utf8_text
 from countyworks.operators.frames import evaluate_once
 
@@ -23,7 +24,7 @@ _MEMBERS = "map<string,variant>"
 def decode_request_envelopes(messages: DataFrame) -> DataFrame:
     """Defects: ``no_message``, ``no_data``, and ``bad_payload`` for bad base64, UTF-8 or JSON."""
     data = F.col("_data")
-    is_base64 = data.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z") & (F.octet_length(data) % 4 == 0)
+    is_base64 = data.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z") & (F.octet_length(data) % 4 == 0)
     payload = _json_object(F.when(is_base64, utf8_text(F.unbase64(data))), _MEMBERS)
     defect = (
         F.when(F.col("_message").isNull(), "no_message")
@@ -53,7 +54,7 @@ def _json_object(text: Column, data_type: str) -> Column:
     or a surplus element.
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
-    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    return let(elements, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
 
 
 def _text_value(value: Column) -> Column:
