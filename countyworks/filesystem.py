@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +25,14 @@ class Folder:
         return self._files.exists(self._path(relative))
 
     def children(self, relative: str = "") -> list[str]:
-        """The sorted names directly below a path; none if it does not exist."""
-        if not self.exists(relative):
+        """The sorted names directly below a path; none if it does not exist, or is just being moved away."""
+        try:
+            statuses = self._files.listStatus(self._path(relative)) if self.exists(relative) else []
+        except Py4JJavaError:
+            if self.exists(relative):
+                raise
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(relative)))
+        return sorted(status.getPath().getName() for status in statuses)
 
     def create(self, relative: str) -> None:
         self._files.mkdirs(self._path(relative))
@@ -40,13 +45,16 @@ class Folder:
         self._files.deleteOnExit(self._path(relative))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a folder to a name that is not taken yet."""
-        if self.exists(target):
-            raise FileExistsError(self.resolve(target))
-        destination = self._path(target)
-        self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._path(source), destination):
-            raise OSError(f"cannot move {self.resolve(source)} to {self.resolve(target)}")
+        """Rename a folder to a name that is not taken yet. Another job may make the same move at the same time."""
+        destination, cause = self._path(target), None
+        try:
+            self._files.mkdirs(destination.getParent())
+            if not self.exists(target) and self._files.rename(self._path(source), destination):
+                return
+        except Py4JJavaError as error:
+            cause = error
+        if self.exists(source) or not self.exists(target):
+            raise OSError(f"cannot move {self.resolve(source)} to {self.resolve(target)}") from cause
 
     def _path(self, relative: str):
         return self._as_path(self.resolve(relative))

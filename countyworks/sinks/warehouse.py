@@ -8,7 +8,8 @@ further renames move each table's part into place::
     _staging/  _ready/  _done/  commits being written, decided, and moved into place
 
 A job that stops before the deciding rename has changed nothing. One that stops after it is finished
-by the next run. This needs a file system that renames folders atomically, and one writer at a time.
+by the next job that opens the warehouse. This needs a file system that renames folders atomically.
+Jobs may run side by side, as long as each table has one writer at a time.
 Nothing is ever deleted, so readers of an older version are never disturbed.
 """
 

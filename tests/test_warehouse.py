@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from countyworks import scratch
+from countyworks.concurrency import map_concurrently
 from countyworks.filesystem import Folder
 from countyworks.plans.incidence import daily_new_cases
 from countyworks.sinks.history import append_history, append_whole_loads
@@ -59,6 +60,18 @@ def test_a_stop_at_any_rename_leaves_all_or_nothing(spark, warehouse, monkeypatc
     assert [reopened.read(table).count() for table in writes] == [3, 3]
 
 
+def test_jobs_side_by_side_finish_each_others_commits(spark, warehouse):
+    root, labels = Path(warehouse.folder.location.removeprefix("file:")), [f"load-{index}" for index in range(60)]
+    for label in labels:
+        for position, name in enumerate(("events", "others")):
+            (root / f"_ready/{label}/{position:03d}.{name}.batch={label}/rows").mkdir(parents=True)
+
+    map_concurrently(spark, lambda _: Warehouse(spark, str(root)), range(8))
+    assert all(map(warehouse.is_committed, labels))
+    for name in ("events", "others"):
+        assert sorted((root / name).glob("*/*")) == sorted(root / f"{name}/batch={label}/rows" for label in labels)
+
+
 def test_only_written_partitions_are_replaced(spark, warehouse):
     def write(*rows):
         warehouse.commit({PARTS: spark.createDataFrame(list(rows), PARTS.columns)})
