@@ -64,7 +64,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind = parameter.annotation.removesuffix(" | None")
         if kind == "Warehouse":
             command.add_argument("--warehouse", help="folder that keeps the job's tables; without it none are kept")
-            command.add_argument("--database", help="catalog database for the warehouse's derived tables")
+            command.add_argument("--database", help="catalog database in which SQL finds the warehouse's tables")
         elif kind == "Publishers":
             command.add_argument(
                 "--live", dest=name, action="store_const", const=WebPublishers(), help="download from the network"

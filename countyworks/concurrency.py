@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,14 +16,12 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``action`` on every item in the caller's job group, and wait until all have ended."""
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run ``action`` on every item in the caller's job group and context, and wait until all have ended."""
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Each action is wrapped separately so that it gets its own copy of the local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]

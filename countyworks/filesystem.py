@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -44,6 +47,16 @@ class Folder:
         self.create(relative)
         self._files.deleteOnExit(self._path(relative))
 
+    @contextmanager
+    def temporary(self, relative: str) -> Iterator[str]:
+        """Make a new folder, yield its location, and remove it again."""
+        self.create_temporary(relative)
+        try:
+            yield self.resolve(relative)
+        finally:
+            self._files.delete(self._path(relative), True)
+            self._files.cancelDeleteOnExit(self._path(relative))
+
     def move(self, source: str, target: str) -> None:
         """Rename a folder to a name that is not taken yet. Another job may make the same move at the same time."""
         destination, cause = self._path(target), None

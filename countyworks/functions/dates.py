@@ -12,6 +12,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
+_WEEKDAY_OF_EPOCH = 3
+
 
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of the slot of the given length, counted from 1970, in which an instant lies."""
@@ -27,9 +29,14 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def weekday(date: Column | str) -> Column:
+    """The days since the last Monday. Plain arithmetic is several times faster than Spark's calendar functions."""
+    return F.pmod(F.unix_date(date) + _WEEKDAY_OF_EPOCH, F.lit(7))
+
+
 def week_start(date: Column | str) -> Column:
     """The Monday on or before a date."""
-    return F.trunc(date, "week")
+    return F.date_sub(date, weekday(date))
 
 
 def hour_label(instant: Column | str) -> Column:

@@ -48,12 +48,14 @@ def wkt_polygons(wkt: Column | str) -> Column:
     wkt = as_column(wkt)
 
     def vertex(text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(_NUMBER), 0).cast("array<double>")
+        return F.split(F.trim(text), " ", 2).cast("array<double>")
 
     def polygon(text: Column) -> Column:
-        return F.transform(F.split(text, r"\)\s*,"), lambda ring: F.transform(F.split(ring, ","), vertex))
+        rings = F.regexp_extract_all(text, F.lit(r"\(([^()]+)"))
+        return F.transform(rings, lambda ring: F.transform(F.split(ring, ","), vertex))
 
-    return F.when(wkt.rlike(_AREA_WKT), F.transform(F.split(wkt, r"\)\s*\)\s*,"), polygon))
+    plain = F.regexp_replace(F.regexp_replace(wkt, r"[\t-\r]", " "), r"\( +", "(")
+    return F.when(wkt.rlike(_AREA_WKT), F.transform(F.split(plain, r"\) *\) *,"), polygon))
 
 
 def ring_segments(ring: Column) -> Column:

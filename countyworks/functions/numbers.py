@@ -32,10 +32,9 @@ def per_100k(count: Column | str, population: Column | str) -> Column:
     return F.try_divide(as_column(count) * float(RATE_BASE), population)
 
 
-def reaches_rate(count: Column | str, population: Column | str, level: Column | int) -> Column:
-    """Whether a count is at least ``level`` per 100,000 people, in exact integer arithmetic."""
-    wide = "decimal(20,0)"
-    return as_column(count).cast(wide) * RATE_BASE >= as_column(population).cast(wide) * level
+def count_at_rate(population: Column | str, level: int) -> Column:
+    """The least count that is ``level`` per 100,000 people or more, worked out without rounding errors."""
+    return F.ceil(as_column(population).cast("decimal(20,0)") * level / RATE_BASE).try_cast("bigint")
 
 
 def row_sum(counts: Iterable[Column | str]) -> Column:

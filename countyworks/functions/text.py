@@ -58,6 +58,4 @@ def normalize_header(name: Column | str) -> Column:
 
 def trigrams(text: Column | str) -> Column:
     """The distinct runs of three consecutive code points in a text of at least three."""
-    text = as_column(text)
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: text.substr(start, F.lit(3))))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...)).")))

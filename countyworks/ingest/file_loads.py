@@ -6,9 +6,12 @@ the log already has. A rerun therefore loads nothing twice, and a stop leaves no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyworks.concurrency import map_concurrently
 from countyworks.functions.dates import hour_label
 from countyworks.ingest.datasets import Dataset
 from countyworks.ingest.intake import accepted
@@ -38,10 +41,8 @@ def append_each_bucket(warehouse: Warehouse, dataset: Dataset, files: DataFrame)
         changed = _not_in_log(warehouse, dataset, due).select("bucket_name").distinct()
         due = lookup(due, changed, ["bucket_name"], "left_semi")
     with cached(dataset.parse(_with_contents(spread(files), due))) as parsed:
-        loads = parsed.groupBy("bucket_name").agg(
-            F.max("landed_at").alias("ingestion_time"),
-            F.min(F.when(F.col("reject_reason").isNotNull(), F.col("file_name"))).alias("at_fault"),
-        )
+        at_fault = F.min(F.when(F.col("reject_reason").isNotNull(), F.col("file_name"))).alias("at_fault")
+        loads = materialize(parsed.groupBy("bucket_name").agg(F.max("landed_at").alias("ingestion_time"), at_fault))
         reason = F.coalesce("reject_reason", F.concat(F.lit("in one load with the rejected file "), "at_fault"))
         judged = lookup(parsed, loads, ["bucket_name"]).withColumn("reject_reason", reason)
         warehouse.commit(load_writes(dataset, judged))
@@ -58,6 +59,17 @@ def replace_each_bucket(warehouse: Warehouse, dataset: Dataset, files: DataFrame
         warehouse.commit({dataset.table: kept.unionByName(added), dataset.file_log: entries})
 
 
+def parse_by_source(files: DataFrame, datasets: Mapping[str, Dataset]) -> dict[str, DataFrame]:
+    """Parse each file as the dataset of its ``source_id``, and store the result with ``n_rows`` added."""
+    files = materialize(files, partition_by="source_id")
+
+    def parse(source_id: str) -> DataFrame:
+        parsed = datasets[source_id].parse(files.where(F.col("source_id") == source_id))
+        return materialize(parsed.withColumn("n_rows", _n_rows()))
+
+    return dict(zip(datasets, map_concurrently(files.sparkSession, parse, datasets)))
+
+
 def load_writes(dataset: Dataset, parsed: DataFrame) -> dict[Table, DataFrame]:
     """What to commit for parsed files that have their ``ingestion_time``."""
     return {dataset.table: table_rows(dataset, accepted(parsed)), dataset.file_log: _log_entries(parsed)}
@@ -73,9 +85,10 @@ def table_rows(dataset: Dataset, parsed: DataFrame) -> DataFrame:
 
 
 def _parse_new_versions(warehouse: Warehouse, dataset: Dataset, files: DataFrame) -> DataFrame:
+    due = spread(files)
     if warehouse.has(dataset.file_log):
-        files = _with_contents(files, _not_in_log(warehouse, dataset, files))
-    return dataset.parse(files).withColumn("ingestion_time", F.col("landed_at"))
+        due = _with_contents(due, _not_in_log(warehouse, dataset, files))
+    return dataset.parse(due).withColumn("ingestion_time", F.col("landed_at"))
 
 
 def _not_in_log(warehouse: Warehouse, dataset: Dataset, files: DataFrame) -> DataFrame:
@@ -88,5 +101,8 @@ def _with_contents(files: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _log_entries(parsed: DataFrame) -> DataFrame:
-    n_rows = F.when(F.col("reject_reason").isNull(), F.size("rows")).otherwise(0).cast("bigint")
-    return parsed.select(*_VERSION, "landed_at", "ingestion_time", n_rows.alias("n_rows"), "reject_reason")
+    return parsed.select(*_VERSION, "landed_at", "ingestion_time", _n_rows().alias("n_rows"), "reject_reason")
+
+
+def _n_rows() -> Column:
+    return F.when(F.col("reject_reason").isNull(), F.size("rows")).otherwise(0).cast("bigint")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from countyworks.concurrency import map_concurrently
 from countyworks.ingest.fetching import DOWNLOADED_CONTENTS, DOWNLOADS
-from countyworks.ingest.file_loads import table_rows
+from countyworks.ingest.file_loads import parse_by_source, table_rows
 from countyworks.ingest.intake import REJECTED_NOTICES, accepted, not_yet_handled, read_notices, rejected
 from countyworks.ingest.source_list import INCOME, PRIMARY_CARE, SOURCES, expand_files, target_table
-from countyworks.operators.frames import union_by_name
-from countyworks.operators.joins import as_of_join, fan_out, lookup, prefix_join
+from countyworks.operators.frames import in_all_tasks, union_by_name
+from countyworks.operators.joins import fan_out, lookup, prefix_join
+from countyworks.operators.sequences import as_of_join
 from countyworks.scratch import materialize
 from countyworks.sinks.warehouse import Table, Warehouse
 from countyworks.sources.landing import FILE_KEY, VERSION_ORDER
@@ -27,26 +28,13 @@ _NOTICE = ["message_id", "publish_time", "source_id", "bucket_name"]
 _BYTES_PER_VALUE = 16
 
 
-def load_from_buckets(warehouse: Warehouse, deliveries: DataFrame, text_files: DataFrame, workbooks: DataFrame) -> None:
-    """Serve new notices from the file versions that were current when each notice was published."""
-    judged = materialize(read_notices(not_yet_handled(deliveries, warehouse, LOADS, REJECTED_NOTICES)))
+def load_from_buckets(warehouse: Warehouse, deliveries: DataFrame, files: DataFrame) -> None:
+    """Serve new notices from the versions of the landed ``files`` that were current when each was published."""
+    judged = materialize(read_notices(not_yet_handled(deliveries, warehouse, LOADS, REJECTED_NOTICES)).drop("fields"))
     notices = accepted(judged)
-    versions = union_by_name([
-        text_files.withColumn("is_workbook", F.lit(False)),
-        workbooks.withColumn("is_workbook", F.lit(True)),
-    ])
-    named = _named_files(notices, text_files).withColumn("is_workbook", F.col("source_id") == PRIMARY_CARE)
-    found = as_of_join(
-        materialize(named), versions, ["is_workbook", *FILE_KEY], probe_time="publish_time", event_order=VERSION_ORDER
-    )
-    # A prefix names only the files that exist at the time; any other name must be there.
-    parts = found.where(F.col("file_id").isNotNull() | (F.col("source_id") != INCOME))
-    content_key = F.concat(F.col("is_workbook").cast("string"), F.col("file_id").cast("string"))
-    writes = _load_writes(
-        notices,
-        parts.withColumn("content_key", content_key),
-        versions.select(content_key.alias("content_key"), "content"),
-    )
+    content_key = F.concat(F.col("is_workbook").cast("string"), F.col("file_id").cast("string")).alias("content_key")
+    parts = notified_versions(notices, files).select("*", content_key)
+    writes = _load_writes(notices, parts, files.select(content_key, "content"))
     warehouse.commit({**writes, REJECTED_NOTICES: rejected(judged)})
 
 
@@ -62,17 +50,23 @@ def load_from_downloads(warehouse: Warehouse, notices: DataFrame) -> None:
     warehouse.commit(_load_writes(notices, parts, contents))
 
 
-def _named_files(notices: DataFrame, text_files: DataFrame) -> DataFrame:
-    """The file names of each notice. An income notice names every file that starts with its prefix."""
-    by_prefix = notices.where(F.col("source_id") == INCOME)
-    matches = prefix_join(by_prefix, text_files, "bucket_name", "filename", "file_name")
-    return union_by_name(
-        named.select(*_NOTICE, "file_name")
-        for named in (
-            lookup(by_prefix, matches, ["bucket_name", "filename"]),
-            expand_files(notices.where(F.col("source_id") != INCOME)),
+def notified_versions(notices: DataFrame, files: DataFrame) -> DataFrame:
+    """A row per notice and file that it names, with the ``file_id`` current at its time; null if none had landed.
+
+    An income notice names a prefix, and with it just those files that exist at the time.
+    """
+    is_income = F.col("source_id") == INCOME
+    matches = prefix_join(notices.where(is_income), files.where("NOT is_workbook"), "bucket_name", "filename", "file_name")
+    named = union_by_name(
+        part.select(*_NOTICE, "file_name", (F.col("source_id") == PRIMARY_CARE).alias("is_workbook"))
+        for part in (
+            lookup(notices.where(is_income), matches, ["bucket_name", "filename"]),
+            expand_files(notices.where(~is_income)),
         )
     )
+    key = ["is_workbook", *FILE_KEY]
+    found = as_of_join(materialize(named), files, key, probe_time="publish_time", event_order=VERSION_ORDER)
+    return found.where(F.col("file_id").isNotNull() | ~is_income)
 
 
 def _load_writes(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> dict[Table, DataFrame]:
@@ -85,15 +79,10 @@ def _load_writes(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> d
     parts = materialize(
         parts.where(F.col("source_id").isin(*_LOADED_SOURCES)).select(*_NOTICE, "file_name", "file_id", "content_key")
     )
-    files = materialize(contents.join(parts.select("source_id", "content_key").distinct(), "content_key"))
-
-    def parse(source_id: str) -> DataFrame:
-        parsed = _LOADED_SOURCES[source_id].parse(files.where(F.col("source_id") == source_id))
-        return materialize(parsed.withColumn("n_rows", F.size("rows")))
-
-    parsed = dict(zip(_LOADED_SOURCES, map_concurrently(spark, parse, _LOADED_SOURCES)))
+    needed = contents.join(parts.select("source_id", "content_key").distinct(), "content_key")
+    parsed = parse_by_source(in_all_tasks(needed, "content_key"), _LOADED_SOURCES)
     outcomes = materialize(_outcomes(notices, parts, union_by_name(one.drop("rows") for one in parsed.values())))
-    loaded_parts = parts.join(outcomes.where("outcome = 'loaded'"), "message_id", "left_semi")
+    loaded_parts = materialize(parts.join(outcomes.where("outcome != 'loaded'"), "message_id", "left_anti"))
 
     def history_rows(source_id: str) -> tuple[Table, DataFrame]:
         dataset = _LOADED_SOURCES[source_id]

@@ -7,14 +7,15 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyworks.filesystem import Folder
 from countyworks.functions.dates import load_timestamp
 from countyworks.ingest.datasets import COUNTY_CASES
 from countyworks.ingest.fetching import download_once
 from countyworks.ingest.file_loads import load_writes
-from countyworks.operators.frames import cached
+from countyworks.operators.frames import cached, spread
 from countyworks.sinks.landing import land_files
 from countyworks.sinks.warehouse import Table, Warehouse
-from countyworks.sources.landing import read_landing_folder
+from countyworks.sources.landing import landed_content
 from countyworks.sources.publishers import Publishers
 
 CASE_FILE_NAME = "county_cases.csv"
@@ -45,10 +46,14 @@ def poll_feeds(warehouse: Warehouse, feeds: DataFrame, publishers: Publishers, p
         })
         folder = warehouse.folder.resolve(f"case_feeds/{label}")
         land_files(fetched.where("landed"), folder)
-        landed = read_landing_folder(warehouse.spark, folder).withColumn("ingestion_time", poll_time)
-        # An earlier, stopped attempt at this poll may have landed feeds that fail now.
-        answered = fetched.where("landed").select("bucket_name")
-        with cached(COUNTY_CASES.parse(landed.join(answered, "bucket_name", "left_semi"))) as parsed:
+        path = F.concat_ws("/", "bucket_name", "file_name")
+        landed = fetched.where("landed").select("bucket_name", "file_name").transform(spread).withColumns({
+            "file_id": F.xxhash64(path, poll_time),
+            "landed_at": poll_time,
+            "ingestion_time": poll_time,
+            "content": landed_content(Folder(warehouse.spark, folder), path),
+        })
+        with cached(COUNTY_CASES.parse(landed)) as parsed:
             outcomes = _outcomes(fetched, parsed).withColumn("polled_at", poll_time)
             warehouse.commit({**load_writes(COUNTY_CASES, parsed), POLLS: outcomes}, label)
     return warehouse.read(POLLS, labels=[label])

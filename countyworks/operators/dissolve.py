@@ -1,15 +1,17 @@
 """Dissolve areas that tile a region into the region's simplified outline.
 
 Spark does the dissolving: with all rings turned the same way, a side between two areas of one region is
-walked once in each direction and cancels out in a sum. What is left is thinned tile by tile, and only
-the thinned lines of a region are brought together, to become its row of the result. This relies on
-neighbouring areas having the same vertices along their border, as those of one boundary file do.
+walked once in each direction and cancels out in a sum. Such sides also link the areas into connected
+pieces. What is left is thinned tile by tile, and only the thinned lines of one piece are brought together,
+to become its row of the result. This relies on neighbouring areas having the same vertices along their
+border, as those of one boundary file do.
 """
 
 from __future__ import annotations
 
 import sys
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 
 from countyworks.functions.geo import ring_segments, wkt_polygons
 from countyworks.operators.frames import evaluate_once
+from countyworks.operators.graphs import component_labels, relabel
 from countyworks.operators.grouping import nest
+from countyworks.scratch import materialize
 
 # Send this module's functions along with the tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,40 +32,54 @@ TILE_DEGREES = 1.0
 Line = list[tuple[float, float]]
 
 
-def dissolve(areas: DataFrame, region: str, wkt: str, tolerance: float) -> DataFrame:
-    """Per region: ``outline`` as a WKT MULTIPOLYGON, ``n_polygons``, ``n_holes`` and ``n_vertices``.
+def dissolve(areas: DataFrame, key: str, region: str, wkt: str, tolerance: float) -> DataFrame:
+    """Per region and connected ``piece`` of it: ``outline`` as a WKT POLYGON, ``n_holes`` and ``n_vertices``.
 
-    No dropped vertex is further than ``tolerance`` degrees from the outline. A border between two regions
-    is thinned in the same way for both, so maps show neither gaps nor overlaps along it.
+    A piece is named after the ``key`` and number of one polygon in it. No dropped vertex is further than
+    ``tolerance`` degrees from the outline. A border between two regions is thinned in the same way for both,
+    so maps show neither gaps nor overlaps along it.
     """
-    sides = _outer_sides(areas, region, wkt)
-    stretches = nest(sides, [region, "between", "tile"], F.col("side"), "sides")
-    thin = F.udf(lambda sides: _thinned_lines(sides, tolerance), "array<array<array<double>>>", useArrow=True)
-    lines = stretches.select(region, F.explode(thin("sides")).alias("line"))
-    assemble = F.udf(_outline, "struct<outline string, n_polygons int, n_holes int, n_vertices int>", useArrow=True)
-    outlines = evaluate_once(nest(lines, [region], F.col("line"), "lines"), result=assemble("lines"))
-    return outlines.select(region, "result.*")
-
-
-def _outer_sides(areas: DataFrame, region: str, wkt: str) -> DataFrame:
-    """The sides on each region's border, directed so that the region lies to their left."""
-    polygons = areas.select(region, F.explode(wkt_polygons(wkt)).alias("rings"))
-    rings = polygons.select(region, F.posexplode(F.transform("rings", ring_segments)).alias("ring_no", "sides"))
+    sides = materialize(_summed_sides(areas, key, region, wkt))
+    pieces = component_labels(sides.where("balance = 0").select("piece", "other_piece").distinct().toDF("a", "b"))
+
+    on_side = Window.partitionBy("low", "high")
+    outer_sides = relabel(sides.where("balance != 0"), "piece", pieces).select(
+        region,
+        "piece",
+        F.concat_ws("|", F.min("piece").over(on_side), F.max("piece").over(on_side)).alias("between"),
+        F.array(*(F.floor(F.col("low")[axis] / TILE_DEGREES) for axis in (0, 1))).alias("tile"),
+        F.when(F.col("balance") > 0, F.concat("low", "high")).otherwise(F.concat("high", "low")).alias("side"),
+    )
+    stretches = nest(outer_sides, [region, "piece", "between", "tile"], F.col("side"), "sides")
+    thin = F.udf(lambda stretch: _thinned_lines(stretch, tolerance), "array<array<array<double>>>", useArrow=True)
+    lines = stretches.select(region, "piece", F.explode(thin("sides")).alias("line"))
+    assemble = F.udf(_polygon, "struct<outline string, n_holes int, n_vertices int>", useArrow=True)
+    outlines = evaluate_once(nest(lines, [region, "piece"], F.col("line"), "lines"), result=assemble("lines"))
+    return outlines.select(region, "piece", "result.*")
+
+
+def _summed_sides(areas: DataFrame, key: str, region: str, wkt: str) -> DataFrame:
+    """Each region's distinct sides from ``low`` to ``high``, with the polygons along them.
+
+    ``balance`` is positive if the region lies to the left of the side, and zero if it lies on both sides.
+    """
+    polygons = areas.select(key, region, F.posexplode(wkt_polygons(wkt)).alias("polygon_no", "rings"))
+    rings = polygons.select(
+        region,
+        F.concat_ws("-", key, F.col("polygon_no") + 1).alias("polygon"),
+        F.posexplode(F.transform("rings", ring_segments)).alias("ring_no", "sides"),
+    )
     twice_area = F.aggregate("sides", F.lit(0.0), lambda area, side: area + (side.x1 - side.x2) * (side.y1 + side.y2))
     start, end = F.array("x1", "y1"), F.array("x2", "y2")
-    on_side = Window.partitionBy("low", "high")
     return (
-        rings.select(region, "sides", ((twice_area > 0) == (F.col("ring_no") == 0)).alias("keeps_left"))
-        .select(region, "keeps_left", F.inline("sides"))
+        rings.withColumn("keeps_left", (twice_area > 0) == (F.col("ring_no") == 0))
+        .select(region, "polygon", "keeps_left", F.inline("sides"))
         .where(start != end)
         .groupBy(region, F.least(start, end).alias("low"), F.greatest(start, end).alias("high"))
-        .agg(F.sum(F.when((start < end) == F.col("keeps_left"), 1).otherwise(-1)).alias("balance"))
-        .where("balance != 0")
-        .select(
-            region,
-            F.array(F.min(region).over(on_side), F.max(region).over(on_side)).alias("between"),
-            F.transform("low", lambda degrees: F.floor(degrees / TILE_DEGREES)).alias("tile"),
-            F.when(F.col("balance") > 0, F.array("low", "high")).otherwise(F.array("high", "low")).alias("side"),
+        .agg(
+            F.sum(F.when((start < end) == F.col("keeps_left"), 1).otherwise(-1)).alias("balance"),
+            F.min("polygon").alias("piece"),
+            F.max("polygon").alias("other_piece"),
         )
     )
 
@@ -69,9 +87,9 @@ def _outer_sides(areas: DataFrame, region: str, wkt: str) -> DataFrame:
 def _thinned_lines(sides: list, tolerance: float) -> list[Line]:
     """Chain directed sides into lines that end only at forks and loose ends, and thin each."""
     onward = defaultdict(list)
-    for start, end in sides:
-        onward[tuple(start)].append(tuple(end))
-    n_arriving = Counter(tuple(end) for _, end in sides)
+    for x1, y1, x2, y2 in sides:
+        onward[x1, y1].append((x2, y2))
+    n_arriving = Counter(end for ends in onward.values() for end in ends)
     passed_through = {vertex for vertex, ends in onward.items() if len(ends) == n_arriving[vertex] == 1}
 
     lines = []
@@ -104,55 +122,36 @@ def _thin(line: Line, tolerance: float) -> Line:
     return [line[index] for index in sorted(kept)]
 
 
-def _outline(lines: list) -> dict:
-    rings = sorted(_rings(lines), key=_area)
-    polygons = [[ring] for ring in rings if _area(ring) > 0]
-    for hole in (ring for ring in rings if _area(ring) < 0):
-        # Shells are in order of size, so the first one around the hole is the innermost.
-        owner = next((polygon for polygon in polygons if _encloses(polygon[0], (hole[0] + hole[1]) / 2)), None)
-        if owner:
-            owner.append(hole)
-
-    def bracketed(parts) -> str:
-        return f"({', '.join(parts)})"
-
-    text = bracketed(
-        bracketed(bracketed(f"{x!r} {y!r}" for x, y in ring.tolist()) for ring in polygon) for polygon in polygons[::-1]
-    )
+def _polygon(lines: list) -> dict:
+    """A connected piece has one shell, which is its largest ring. All other rings are holes."""
+    rings = sorted(_rings(lines), key=_area, reverse=True)
+    text = "), (".join(", ".join(f"{x!r} {y!r}" for x, y in ring) for ring in rings)
     return {
-        "outline": f"MULTIPOLYGON{text}" if polygons else None,
-        "n_polygons": len(polygons),
-        "n_holes": sum(len(polygon) - 1 for polygon in polygons),
-        "n_vertices": sum(len(ring) - 1 for polygon in polygons for ring in polygon),
+        "outline": f"POLYGON(({text}))" if rings else None,
+        "n_holes": len(rings[1:]),
+        "n_vertices": sum(len(ring) - 1 for ring in rings),
     }
 
 
-def _rings(lines: list) -> list[np.ndarray]:
+def _rings(lines: list) -> list[Line]:
     """Join lines end to start. A walk that meets itself is cut there, so no ring touches itself at a joint."""
     leaving = defaultdict(list)
     for line in lines:
-        leaving[tuple(line[0])].append(np.array([tuple(vertex) for vertex in line]))
+        leaving[tuple(line[0])].append([tuple(vertex) for vertex in line])
     rings = []
     for here in sorted(leaving):
         walk, joints = [], {}
         while leaving[here]:
             joints[here] = len(walk)
             walk.append(leaving[here].pop())
-            here = tuple(walk[-1][-1])
+            here = walk[-1][-1]
             if here in joints:
                 loop = [walk.pop() for _ in range(len(walk) - joints[here])][::-1]
-                rings.append(np.vstack([*(line[:-1] for line in loop), [here]]))
+                rings.append([*(vertex for line in loop for vertex in line[:-1]), here])
                 for line in loop:
-                    del joints[tuple(line[0])]
+                    del joints[line[0]]
     return rings
 
 
-def _area(ring: np.ndarray) -> float:
-    """Positive if the ring runs counter-clockwise."""
-    x, y = (ring - ring[0]).T
-    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
-
-
-def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
-    (x1, y1), (x2, y2) = (ring[:-1] - point).T, (ring[1:] - point).T
-    return bool(np.count_nonzero(((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > y1))) % 2)
+def _area(ring: Line) -> float:
+    return abs(sum((x1 - x2) * (y1 + y2) for (x1, y1), (x2, y2) in pairwise(ring))) / 2

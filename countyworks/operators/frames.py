@@ -35,12 +35,21 @@ def evaluate_once(frame: DataFrame, **expressions: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a file scan out to all cores if it has too few splits to occupy them.
+    """Deal the rows of a file scan out to all cores unless it has more splits than there are cores.
 
-    Meant for rows that are costly to decode. A large input has enough splits and is not shuffled.
+    Meant for rows that are costly to decode. The few splits of a small input may all lie in one row group,
+    which a single task reads. A large input is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
+def in_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys at full width, ahead of a step that makes much work of little input.
+
+    Adaptive execution would go by the size of that input and merge the partitions.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 @contextmanager

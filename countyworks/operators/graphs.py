@@ -14,7 +14,8 @@ from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,19 +46,22 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     Each pass contracts what is connected within a chunk into its member of least random rank. Even
     without any locality that removes a constant share of the nodes, so the number of passes is
-    logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Only
+    nodes that lie in several chunks give edges for the next pass, between their leaders there.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    edges = materialize(edges.select("a", "b").where("a != b"))
+    edges = edges.select("a", "b")
     contractions = []
     for seed in count():
-        ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        offers = _in_chunks(ranked, _local_leaders, f"node {node_type}, rank bigint, label {node_type}")
-        labels = materialize(offers.groupBy("node").agg(F.min(F.struct("rank", "label"))["label"].alias("label")))
-        contractions.append(labels)
-        edges = materialize(contract(edges, labels))
-        if edges.isEmpty():
+        ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+        ranked = materialize(edges.where("a != b")).withColumns(ranks)
+        leaders = materialize(_in_chunks(ranked, _local_leaders, f"node {node_type}, leader {node_type}"))
+        is_shared = (F.min("leader") < F.max("leader")).alias("is_shared")
+        labels = materialize(leaders.groupBy("node").agg(F.min("leader").alias("label"), is_shared))
+        contractions.append(labels.drop("is_shared"))
+        if (shared := labels.where("is_shared")).isEmpty():
             break
+        edges = lookup(leaders, shared, ["node"]).select("label", "leader").toDF("a", "b").distinct()
 
     # Undo the passes from the smallest graph to the largest.
     labels = contractions.pop()
@@ -130,36 +134,36 @@ def propagate_means(edges: DataFrame, known: DataFrame) -> DataFrame:
     return known
 
 
-def _in_chunks(edges: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def _in_chunks(edges: DataFrame, solve: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     chunk_size = EDGES_PER_CHUNK
 
-    def solve_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
             held.append(batch)
             n_held += len(batch)
             if n_held >= chunk_size:
-                yield solve(pd.concat(held))
+                yield solve(pa.concat_batches(held))
                 held, n_held = [], 0
         if n_held:
-            yield solve(pd.concat(held))
+            yield solve(pa.concat_batches(held))
 
-    return edges.repartitionByRange("b", "a").sortWithinPartitions("b", "a").mapInPandas(solve_partition, schema)
+    return edges.repartitionByRange("b", "a").sortWithinPartitions("b", "a").mapInArrow(solve_partition, schema)
 
 
-def _numbered_ends(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _numbered_ends(edges: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The chunk's nodes, and the positions of each edge's two ends among them."""
-    positions, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    return nodes, positions[: len(edges)], positions[len(edges) :]
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    return ends.dictionary, *np.split(ends.indices.to_numpy(), 2)
 
 
-def _local_leaders(edges: pd.DataFrame) -> pd.DataFrame:
+def _local_leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
     nodes, a, b = _numbered_ends(edges)
     ranks = np.empty(len(nodes), np.int64)
     ranks[a], ranks[b] = edges["rank_a"], edges["rank_b"]
     by_rank = np.argsort(ranks)
     place = np.argsort(by_rank)
-    nodes, ranks, a, b = nodes[by_rank], ranks[by_rank], place[a], place[b]
+    nodes, a, b = nodes.take(by_rank), place[a], place[b]
 
     leader = np.arange(len(nodes))
     while len(a):
@@ -168,37 +172,40 @@ def _local_leaders(edges: pd.DataFrame) -> pd.DataFrame:
             leader = leader[leader]
         apart = leader[a] != leader[b]
         a, b = leader[a[apart]], leader[b[apart]]
-    return pd.DataFrame({"node": nodes, "rank": ranks[leader], "label": nodes[leader]})
+    return pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
 
 
-def _local_distances(edges: pd.DataFrame) -> pd.DataFrame:
+def _local_distances(edges: pa.RecordBatch) -> pa.RecordBatch:
     nodes, a, b = _numbered_ends(edges)
-    seeded = edges["hops"].notna().to_numpy()
-    source_numbers, sources = pd.factorize(edges["source"][seeded], sort=True)
+    is_seeded = np.asarray(edges["hops"].is_valid())
+    seeds = edges.filter(is_seeded)
+    sources = seeds["source"].unique().sort()
 
     # Hops and source are packed into one integer, so that one minimum orders by both.
     step, unreached = max(len(sources), 1), np.iinfo(np.int64).max
     cost = np.full(len(nodes), unreached)
-    cost[a[seeded]] = edges["hops"][seeded].to_numpy(np.int64) * step + source_numbers
-    given, active = cost.copy(), seeded
+    cost[a[is_seeded]] = np.asarray(seeds["hops"], np.int64) * step + pc.index_in(seeds["source"], sources).to_numpy()
+    given, active = cost.copy(), is_seeded
     while active.any():
         before = cost.copy()
         np.minimum.at(cost, b[active], cost[a[active]] + step)
         active = (cost < before)[a]
     improved = cost < given
     hops, numbers = np.divmod(cost[improved], step)
-    return pd.DataFrame({"node": nodes[improved], "hops": hops, "source": sources[numbers]})
+    found = {"node": nodes.filter(improved), "hops": hops.astype(np.int32), "source": sources.take(numbers)}
+    return pa.record_batch(found)
 
 
-def _local_sums(edges: pd.DataFrame) -> pd.DataFrame:
+def _local_sums(edges: pa.RecordBatch) -> pa.RecordBatch:
     nodes, a, b = _numbered_ends(edges)
     value, n_inputs = np.full(len(nodes), np.nan), np.zeros(len(nodes), np.int64)
-    value[a], n_inputs[b] = edges["value"], edges["n_inputs"]
+    value[a], n_inputs[b] = edges["value"].fill_null(np.nan), edges["n_inputs"]
     while True:
         is_known = ~np.isnan(value[a])
         n_known = np.bincount(b[is_known], minlength=len(nodes))
-        total = np.bincount(b[is_known], value[a[is_known]], minlength=len(nodes))
+        total = np.bincount(b[is_known], value[a[is_known]], minlength=len(nodes)).astype(float)
         ready = np.isnan(value) & (n_known == n_inputs) & (n_known > 0) & ~np.isnan(total)
         if not ready.any():
-            return pd.DataFrame({"node": nodes, "total": total, "n_known": n_known, "n_inputs": n_inputs})[n_known > 0]
+            sums = pa.record_batch({"node": nodes, "total": total, "n_known": n_known, "n_inputs": n_inputs})
+            return sums.filter(n_known > 0)
         value[ready] = total[ready] / n_inputs[ready]

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyworks.operators.frames import union_by_name
-from countyworks.operators.sequences import time_block
 from countyworks.scratch import materialize
 
 OUTPUT_BYTES_PER_TASK = 256 << 20
@@ -51,13 +49,16 @@ def fan_out(
         .join(payloads.select(key, payload_bytes.alias("_bytes")), key)
         .withColumn("_bytes", F.col("_bytes").cast("double") * F.col("count"))
     )
-    total_bytes = demand.agg(F.sum("_bytes")).first()[0] or 0
+    total_bytes, most_bytes = demand.agg(F.sum("_bytes"), F.max("_bytes")).fillna(0).first()
     per_core = total_bytes / rows.sparkSession.sparkContext.defaultParallelism
     task_bytes = min(max(per_core, MIN_OUTPUT_BYTES_PER_TASK), OUTPUT_BYTES_PER_TASK)
     n_tasks = max(1, round(total_bytes / task_bytes))
-
     # Shards are hashed to tasks, so they are kept well below the size of one.
-    n_shards = F.least(F.ceil(F.col("_bytes") / (task_bytes / 4)), "count")
+    shard_bytes = task_bytes / 4
+    if most_bytes <= shard_bytes:
+        return rows.repartition(n_tasks, key).join(payloads.repartition(n_tasks, key).hint("merge"), key)
+
+    n_shards = F.least(F.ceil(F.col("_bytes") / shard_bytes), "count")
     hot_keys = demand.select(key, n_shards.alias("_shards")).where("_shards > 1")
     shards = F.coalesce("_shards", F.lit(1))
 
@@ -70,46 +71,6 @@ def fan_out(
     return salted.join(copies.hint("merge"), [key, "_shard"]).drop("_shard")
 
 
-def as_of_join(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    *,
-    probe_time: str,
-    event_order: Sequence[str],
-    forward: bool = False,
-) -> DataFrame:
-    """Give each probe the last event of its key at or before its time, or nulls if there is none.
-
-    ``event_order`` names the event's time, then tie-breakers; these are the columns that are added.
-    With ``forward`` the match is the first event at or after the probe instead.
-
-    Probes and events are never paired. They are merged into one timeline that is cut into time
-    blocks, and each block is handed the one event that precedes it.
-    """
-    closest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
-    timeline = union_by_name([
-        probes.withColumn("_time", F.col(probe_time)),
-        events.select(*keys, F.col(event_order[0]).alias("_time"), F.struct(*event_order).alias("_event")),
-    ]).withColumn("_block", time_block("_time"))
-
-    earlier_blocks = Window.partitionBy(*keys).orderBy(direction("_block")).rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        timeline.groupBy(*keys, "_block")
-        .agg(closest("_event").alias("_event"))
-        .withColumn("_event", closest("_event").over(earlier_blocks))
-        .where(F.col("_event").isNotNull())
-        .withColumn("_time", F.col("_event")[event_order[0]])
-    )
-    so_far = Window.partitionBy(*keys, "_block").orderBy(direction("_time"))
-    return (
-        union_by_name([timeline, handed_on])
-        .withColumn("_match", closest("_event").over(so_far))
-        .where(F.col("_event").isNull())
-        .select(*probes.columns, "_match.*")
-    )
-
-
 def prefix_join(prefixes: DataFrame, names: DataFrame, key: str, prefix: str, name: str) -> DataFrame:
     """The distinct ``(key, prefix, name)`` for which a name starts with a prefix of the same key.
 

@@ -22,25 +22,25 @@ class LinearFit:
 
 
 def least_squares(rows: DataFrame, features: Sequence[str], label: str) -> LinearFit:
-    """Fit the label with an intercept, over the rows without nulls. Only a covariance matrix is collected.
+    """Fit the label with an intercept, over the rows without nulls. Only sums of products are collected.
 
     MLlib falls back on an iterative solver when features are constant or collinear, as they are on a
     small map. The minimum-norm solution used here gives the exact fitted values then too.
     """
     columns = [*features, label]
-    n_rows, means, covariances = (
-        rows.dropna(subset=columns)
-        .agg(
-            F.count("*"),
-            F.array(*map(F.avg, columns)),
-            F.array(*(F.covar_pop(first, second) for first in columns for second in columns)),
-        )
-        .first()
-    )
-    if not n_rows:
+    complete = rows.select([F.col(name).cast("double") for name in columns]).dropna()
+    if not (origin := complete.first()):
         return LinearFit(0.0, dict.fromkeys(features, 0.0), 0.0, 0)
 
-    covariance = np.reshape(covariances, (len(columns), len(columns)))
+    # Measuring from one of the rows keeps the sums small, and a constant column at exactly zero.
+    offsets = [*(F.col(name) - value for name, value in zip(columns, origin)), F.lit(1.0)]
+    upper = np.triu_indices(len(offsets))
+    sums = np.zeros((len(offsets), len(offsets)))
+    sums[upper] = sums.T[upper] = complete.agg(*(F.sum(offsets[i] * offsets[j]) for i, j in zip(*upper))).first()
+    n_rows = int(sums[-1, -1])
+    drift = sums[-1, :-1] / n_rows
+    means, covariance = drift + origin, sums[:-1, :-1] / n_rows - np.outer(drift, drift)
+
     spread = np.sqrt(np.diag(covariance)[:-1])
     spread[spread == 0] = 1
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)

@@ -1,8 +1,8 @@
-"""Order-dependent computations that never put all rows of a key into one task.
+"""Order-dependent computations that never put all rows of a large key into one task.
 
-A plain window sends a whole key to one task. These operators first work inside time blocks of a
-key, and then mend the seams in a second window that sees at most two rows per block. The size of
-that window depends on the time span of the data, not on its volume.
+Ordinary keys take one shuffle and a plain window. A crowded key is cut into ranges of equal size. The
+window runs inside each range, and a second one, over a single summary row per range, works out what
+each range has to know about those before it.
 """
 
 from __future__ import annotations
@@ -10,17 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from countyworks.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
-from countyworks.scratch import materialize
+from countyworks.functions.dates import MICROS_PER_SECOND
+from countyworks.operators.frames import union_by_name
+from countyworks.operators.grouping import greatest_row
+from countyworks.operators.skew import in_ranges, split_off_crowded
 
-BLOCK_SECONDS = 5 * MINUTE
-
-
-def time_block(instant: Column | str) -> Column:
-    return time_slot(instant, BLOCK_SECONDS)
+_RANGE = ["_key", "_range"]
 
 
 def within_period_of(rows: DataFrame, time: str, seconds_before: int = 0, seconds_after: int = 0) -> Column:
@@ -32,77 +30,116 @@ def within_period_of(rows: DataFrame, time: str, seconds_before: int = 0, second
     return F.col(time).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add ``previous``: a struct of the ``values`` in the key's preceding row, null in its first.
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """The named columns and ``previous``: the ``order`` and ``values`` of the key's preceding row, if any.
 
-    ``order`` starts with a timestamp and must tell all rows of a key apart.
+    Rows of a key that tie in the order count as one, which has the greatest of their values.
     """
-    in_block = Window.partitionBy(*keys, time_block(order[0])).orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    preceding = F.lag(F.struct(*values))
-    marked = rows.withColumns({
-        "previous": preceding.over(in_block),
-        "_closes": F.lead(order[0]).over(in_block).isNull(),
-    }).withColumn("_opens", F.col("previous").isNull())
-    openers = marked.where("_opens OR _closes").withColumn("previous", preceding.over(in_key)).where("_opens")
-    return marked.where("NOT _opens").unionByName(openers).drop("_opens", "_closes")
+    entry = F.struct(*order, *values)
+
+    def within(part: DataFrame, partition: Sequence[str]) -> DataFrame:
+        return part.withColumn("previous", F.lag(entry).over(Window.partitionBy(*partition).orderBy(*order)))
+
+    ordinary, ranges = _without_ties(rows, keys, order, values)
+    result = within(ordinary, keys)
+    if ranges is None:
+        return result
+    seams = ranges.groupBy(_RANGE).agg(F.lag(F.max(entry)).over(_across_ranges()).alias("_before"))
+    mended = within(ranges, _RANGE).join(seams, _RANGE).withColumn("previous", F.coalesce("previous", "_before"))
+    return result.unionByName(mended.select(result.columns))
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """One row per longest run of a key's consecutive rows with equal ``values``; nulls are equal.
+    """One row per longest run of a key's consecutive times with equal ``values``; nulls are equal.
 
-    Needs one row per key and time. Returns the keys, the values, ``run_start``, ``run_length`` and
-    ``run_end``, which is the next run's start, or null in the key's last run.
+    Of several rows at one time, that with the greatest values counts. Returns the keys, the values,
+    ``run_start``, ``run_length``, ``run_end`` (the next run's start, if any) and ``run_no``, from 1.
     """
     state = F.struct(*values)
-    in_block = Window.partitionBy(*keys, "_block").orderBy("run_start")
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    block_runs = (
-        rows.select(*keys, *values, F.col(time).alias("run_start"), time_block(time).alias("_block"))
-        .withColumns({
-            "_position": F.row_number().over(in_block),
-            "_beyond": F.count("*").over(whole_block) + 1,
-            "_repeats": state.eqNullSafe(F.lag(state).over(in_block)),
-        })
-        .where("NOT _repeats")
-        .withColumns({
-            "run_length": F.coalesce(F.lead("_position").over(in_block), "_beyond") - F.col("_position"),
-            "run_end": F.lead("run_start").over(in_block),
-        })
-    )
 
-    opens = F.col("_position") == 1
-    at_seam = opens | F.col("run_end").isNull()
-    in_key = Window.partitionBy(*keys).orderBy("run_start")
+    def within(part: DataFrame, partition: Sequence[str]) -> DataFrame:
+        in_time = Window.partitionBy(*partition).orderBy("run_start")
+        to_the_end = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            part.withColumnRenamed(time, "run_start")
+            .withColumns({
+                "_position": F.row_number().over(in_time),
+                "_beyond": F.count("*").over(to_the_end) + 1,
+                "_repeats": state.eqNullSafe(F.lag(state).over(in_time)),
+            })
+            .where("NOT _repeats")
+            .withColumns({
+                "run_length": F.coalesce(F.lead("_position").over(in_time), "_beyond") - F.col("_position"),
+                "run_end": F.lead("run_start").over(in_time),
+                "run_no": F.row_number().over(in_time).cast("bigint"),
+            })
+        )
+
+    ordinary, ranges = _without_ties(rows, keys, [time], values)
+    result = within(ordinary, keys).select(*keys, *values, "run_start", "run_length", "run_end", "run_no")
+    if ranges is None:
+        return result
+
+    pieces = within(ranges, _RANGE)
+    continues = F.min_by(state, "run_start").eqNullSafe(F.lag(F.max_by(state, "run_start")).over(_across_ranges()))
+    seams = (
+        pieces.groupBy(_RANGE)
+        .agg(
+            F.count("*").alias("_n_pieces"),
+            continues.cast("int").alias("_n_continued"),
+            F.lead(F.min("run_start")).over(_across_ranges()).alias("_next_start"),
+        )
+        .withColumn("_n_runs", F.sum(F.col("_n_pieces") - F.col("_n_continued")).over(_across_ranges()))
+    )
     mended = (
-        block_runs.where(at_seam)
-        .withColumns({
-            "_is_new": ~(opens & state.eqNullSafe(F.lag(state).over(in_key))),
-            "run_end": F.coalesce("run_end", F.lead("run_start").over(in_key)),
-        })
-        .withColumn("_run", F.count_if("_is_new").over(in_key))
-        .groupBy(*keys, *values, "_run")
+        pieces.join(seams, _RANGE)
+        .groupBy(*keys, *values, (F.col("_n_runs") - F.col("_n_pieces") + F.col("run_no")).alias("run_no"))
         .agg(
             F.min("run_start").alias("run_start"),
             F.sum("run_length").alias("run_length"),
-            F.max_by("run_end", "run_start").alias("run_end"),
+            F.max_by(F.coalesce("run_end", "_next_start"), "run_start").alias("run_end"),
         )
-        .drop("_run")
-    )
-    return mended.unionByName(block_runs.where(~at_seam).select(mended.columns))
-
-
-def number_in_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Number the rows of each non-null key from 1 in time order."""
-    rows = rows.withColumn("_block", time_block(time))
-    up_to_block = Window.partitionBy(*keys).orderBy("_block")
-    offsets = (
-        rows.groupBy(*keys, "_block")
-        .count()
-        .select(*keys, "_block", (F.sum("count").over(up_to_block) - F.col("count")).alias("_offset"))
     )
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(time))
-    return rows.join(offsets, [*keys, "_block"]).withColumn(name, number).drop("_block", "_offset")
+    return result.unionByName(mended)
+
+
+def as_of_join(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    probe_time: str,
+    event_order: Sequence[str],
+    forward: bool = False,
+) -> DataFrame:
+    """Give each probe the last event of its key at or before its time, or nulls if there is none.
+
+    ``event_order`` names the event's time, then tie-breakers; these are the columns that are added.
+    With ``forward`` the match is the first event at or after the probe instead. Probes and events are
+    never paired: they are merged into one timeline, along which the closest event is carried.
+    """
+    closest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
+    is_probe = F.col("_event").isNull()
+    timeline = union_by_name([
+        probes.withColumn("_time", F.col(probe_time)),
+        events.select(*keys, F.col(event_order[0]).alias("_time"), F.struct(*event_order).alias("_event")),
+    ])
+
+    def closest_within(partition: Sequence[str]) -> Column:
+        return closest("_event").over(Window.partitionBy(*partition).orderBy(direction("_time")))
+
+    def matched(part: DataFrame, match: Column) -> DataFrame:
+        return part.withColumn("_match", match).where(is_probe).select(*probes.columns, "_match.*")
+
+    ordinary, crowded = split_off_crowded(timeline, keys)
+    result = matched(ordinary, closest_within(keys))
+    if crowded is None:
+        return result
+    # At one instant the events come first, and the hash lets a flood of probes spread over several ranges.
+    ranges = _key_ranges(crowded, keys, [direction("_time"), is_probe, F.xxhash64(*timeline.columns)])
+    earlier = _across_ranges().rowsBetween(Window.unboundedPreceding, -1)
+    seams = ranges.groupBy(_RANGE).agg(closest(closest("_event")).over(earlier).alias("_before"))
+    return result.unionByName(matched(ranges.join(seams, _RANGE), F.coalesce(closest_within(_RANGE), "_before")))
 
 
 def number_globally(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -110,14 +147,32 @@ def number_globally(rows: DataFrame, order: Sequence[str], name: str) -> tuple[D
 
     The rows are range-partitioned and numbered in place. Only one count per partition is collected.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    ranges = in_ranges(rows, order)
     extents = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     starts = [0, *accumulate(size for _, _, size in extents)]
     shifts = {index: start - serial for (index, serial, _), start in zip(extents, starts)}
     by_range = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
     numbered = ranges.withColumn(name, F.col("_serial") + F.get(by_range, "_range"))
     return numbered.drop("_range", "_serial"), starts[-1]
+
+
+def _without_ties(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """One row per key and place in the order: of ordinary keys, partitioned by key, and of crowded ones, in ranges."""
+
+    def merged(part: DataFrame) -> DataFrame:
+        return greatest_row(part, [*keys, *order], values) if values else part.distinct()
+
+    ordinary, crowded = split_off_crowded(rows.select(*keys, *order, *values), keys)
+    ranges = None if crowded is None else _key_ranges(merged(crowded), keys, order)
+    return merged(ordinary.repartition(*keys)), ranges
+
+
+def _key_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """As one struct, keys that hold nulls match in a join, just as they do in a window."""
+    return in_ranges(rows, [*keys, *order]).withColumn("_key", F.struct(*keys))
+
+
+def _across_ranges() -> WindowSpec:
+    return Window.partitionBy("_key").orderBy("_range")

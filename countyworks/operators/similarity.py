@@ -3,20 +3,23 @@
 It uses the prefix and position filters of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
 duplicate detection" (2008): with tokens ordered from rare to common, two similar sets must share one of
 their first few tokens. Common tokens, which would pair everything with everything, are never joined on.
+The bitmap filter of Sandes, Teodoro and Melo (2020) then rules out most candidates by one bit count.
+None of the filters can lose a pair.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyworks.functions.text import trigrams
-from countyworks.operators.frames import evaluate_once
-from countyworks.operators.grouping import nest
+from countyworks.operators.frames import evaluate_once, in_all_tasks
 from countyworks.operators.joins import lookup
-from countyworks.scratch import materialize
+
+_FREQUENCY_SLOTS = 1 << 14
 
 
 def similar_texts(rows: DataFrame, scope: str, text: str, threshold: Fraction) -> DataFrame:
@@ -25,22 +28,20 @@ def similar_texts(rows: DataFrame, scope: str, text: str, threshold: Fraction) -
     Returns the scope, ``text_a``, ``text_b`` and ``similarity``, each pair once. Texts need three characters.
     """
     p, q = threshold.as_integer_ratio()
-    tokens = rows.select(scope, F.col(text).alias("text")).distinct().withColumn("token", F.explode(trigrams("text")))
-    counted = lookup(tokens, tokens.groupBy(scope, "token").count(), [scope, "token"])
-    ordered = materialize(nest(counted, [scope, "text"], F.struct("count", "token"), "tokens"))
+    texts = rows.select(scope, F.col(text).alias("text")).distinct()
+    tokenized = evaluate_once(in_all_tasks(texts, "text", scope), tokens=_rarest_first(texts))
 
     def prefixes(side: str, min_overlap: Fraction) -> DataFrame:
-        """A row for each prefix token that some other text has too."""
         size = F.size("tokens")
         length = size - F.ceil(size * min_overlap.numerator / min_overlap.denominator) + 1
         return (
-            ordered.select("*", F.posexplode(F.slice("tokens", 1, length)).alias("position", "entry"))
-            .where("entry.count > 1")
+            tokenized.withColumn("bits", F.expr("aggregate(tokens, 0L, (bits, one) -> bits ^ (1L << hash(one)))"))
+            .select("*", F.posexplode(F.slice("tokens", 1, length)).alias("position", "token"))
             .select(
                 scope,
-                "entry.token",
+                F.xxhash64("token").alias("token"),
                 F.col("text").alias(f"text_{side}"),
-                F.col("tokens.token").alias(f"tokens_{side}"),
+                F.col("bits").alias(f"bits_{side}"),
                 size.alias(f"size_{side}"),
                 (size - F.col("position")).alias(f"rest_{side}"),
             )
@@ -50,13 +51,33 @@ def similar_texts(rows: DataFrame, scope: str, text: str, threshold: Fraction) -
     both_sizes = F.col("size_a") + F.col("size_b")
     candidates = (
         lookup(prefixes("a", 2 * threshold / (1 + threshold)), prefixes("b", threshold), [scope, "token"])
-        .where("size_a < size_b OR (size_a = size_b AND text_a < text_b)")
+        .where(F.expr("bit_count(bits_a ^ bits_b)") * (q + p) <= both_sizes * (q - p))
         .where(F.least("rest_a", "rest_b") * (p + q) >= both_sizes * p)
+        .where("size_a < size_b OR (size_a = size_b AND text_a < text_b)")
+        .select(scope, "text_a", "text_b", "size_a", "size_b")
+        .distinct()
     )
-    overlap = F.size("shared")
+    overlap = F.col("overlap")
     return (
-        evaluate_once(candidates, shared=F.array_intersect("tokens_a", "tokens_b"))
-        # A pair meets once per shared prefix token, and is kept only at the first.
-        .where((F.get("shared", 0) == F.col("token")) & (overlap * (p + q) >= both_sizes * p))
+        evaluate_once(candidates, overlap=F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b"))))
+        .where(overlap * (p + q) >= both_sizes * p)
         .select(scope, "text_a", "text_b", (overlap / (both_sizes - overlap)).alias("similarity"))
     )
+
+
+def _rarest_first(texts: DataFrame) -> Column:
+    """The trigrams of ``text`` in one order for all rows, each behind a byte that says how common it is.
+
+    Trigrams are counted in a fixed number of hash slots. A collision makes the order worse, but not wrong.
+    """
+
+    def slot(trigram: Column | str) -> Column:
+        return F.pmod(F.hash(trigram), F.lit(_FREQUENCY_SLOTS))
+
+    counts = texts.select(F.explode(trigrams("text")).alias("trigram")).groupBy(slot("trigram")).count()
+    frequencies = bytearray(_FREQUENCY_SLOTS)
+    for index, count in counts.collect():
+        frequencies[index] = round(4 * math.log2(count))
+    table = F.lit(frequencies)
+    ranked = F.transform(trigrams("text"), lambda one: F.concat(F.substring(table, slot(one) + 1, 1), one.cast("binary")))
+    return F.sort_array(ranked)

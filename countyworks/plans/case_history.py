@@ -86,10 +86,9 @@ def upserted_cases(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
 
 def compact_case_history(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store only the reports that changed a county-day's counts, each with the number that confirmed it."""
-    warehouse, key = warehouse or Warehouse.scratch(spark), ["fips", "date"]
+    warehouse = warehouse or Warehouse.scratch(spark)
     reports = read_table(spark, location, "case_reports").where(_HAS_KEY)
-    per_load = greatest_row(reports, [*key, "ingestion_time"], ["cases", "deaths"])
-    changes = collapse_runs(per_load, key, "ingestion_time", ["cases", "deaths"]).withColumns({
+    changes = collapse_runs(reports, ["fips", "date"], "ingestion_time", ["cases", "deaths"]).withColumns({
         "ingestion_time": F.col("run_start"),
         "n_confirmations": F.col("run_length") - 1,
     })
@@ -129,11 +128,7 @@ def cases_as_known_at(
 
 def case_report_revisions(spark: SparkSession, location: str) -> DataFrame:
     """Per state and days of delay, how many reports came, and how they changed the figure before them."""
-    reports = (
-        measures.counted(read_table(spark, location, "case_reports"))
-        .groupBy("fips", "date", "ingestion_time")
-        .agg(F.max("cases").alias("cases"))
-    )
+    reports = measures.counted(read_table(spark, location, "case_reports"))
     change = F.col("cases") - F.col("previous.cases")
     return (
         with_previous(reports, ["fips", "date"], ["ingestion_time"], ["cases"])

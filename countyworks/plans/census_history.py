@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyworks.operators.grouping import greatest_row
-from countyworks.operators.sequences import collapse_runs, number_in_time, with_previous
+from countyworks.operators.sequences import collapse_runs, with_previous
 from countyworks.plans import measures
 from countyworks.plans.loads import load_household_income
-from countyworks.scratch import materialize
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
 from countyworks.sources.tables import POPULATION_COUNTS
 
@@ -36,11 +35,10 @@ def current_population(spark: SparkSession, location: str) -> DataFrame:
 
 def population_validity_ranges(spark: SparkSession, location: str) -> DataFrame:
     """Repeated snapshots as numbered versions with gap-free validity ranges, for joins as of any time."""
-    loads = measures.population_loads(spark, location).select("geoid", "ingestion_time", *POPULATION_COUNTS).distinct()
-    versions = materialize(collapse_runs(loads, ["geoid"], "ingestion_time", POPULATION_COUNTS))
-    return number_in_time(versions, ["geoid"], "run_start", "version_no").select(
+    loads = measures.population_loads(spark, location)
+    return collapse_runs(loads, ["geoid"], "ingestion_time", POPULATION_COUNTS).select(
         "geoid",
-        F.col("version_no").cast("int"),
+        F.col("run_no").cast("int").alias("version_no"),
         *POPULATION_COUNTS,
         F.col("run_start").alias("valid_from"),
         F.col("run_end").alias("valid_to"),
@@ -50,8 +48,6 @@ def population_validity_ranges(spark: SparkSession, location: str) -> DataFrame:
 
 def income_revisions(spark: SparkSession, location: str) -> DataFrame:
     """Every point estimate that differs from the load before it for the same county and year."""
-    values = ["ingestion_time", *POINT_ESTIMATES]
-    loads = measures.income_loads(spark, location).select("geoid", "year", *values).distinct()
 
     def comparison(measure: str) -> Column:
         return F.struct(
@@ -63,7 +59,7 @@ def income_revisions(spark: SparkSession, location: str) -> DataFrame:
         )
 
     return (
-        with_previous(loads, ["geoid", "year"], ["ingestion_time"], values)
+        with_previous(measures.income_loads(spark, location), ["geoid", "year"], ["ingestion_time"], POINT_ESTIMATES)
         .where(F.col("previous").isNotNull())
         .select("geoid", "year", F.inline(F.array(*map(comparison, POINT_ESTIMATES))))
         .where("old_value IS DISTINCT FROM new_value")

@@ -11,6 +11,7 @@ from countyworks.functions.geo import is_on_earth
 from countyworks.functions.keys import geoid_of
 from countyworks.functions.numbers import finite
 from countyworks.functions.text import clean_name
+from countyworks.operators.frames import spread
 from countyworks.operators.graphs import connected_components
 from countyworks.operators.grouping import nest
 from countyworks.operators.joins import lookup
@@ -28,7 +29,7 @@ def locate_facilities(spark: SparkSession, location: str) -> DataFrame:
     is_usable = is_on_earth("x_26", "y_27")
     points = facilities.where(is_usable).select(F.col("x_26").alias("lon"), F.col("y_27").alias("lat")).distinct()
     located = (
-        covering_areas(points, measures.counties(spark, location), "geoid", "county_geom")
+        covering_areas(points, spread(measures.counties(spark, location)), "geoid", "county_geom")
         .groupBy(F.col("lon").alias("x_26"), F.col("lat").alias("y_27"))
         .agg(F.min("geoid").alias("located_geoid"))
     )

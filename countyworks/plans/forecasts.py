@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyworks.concurrency import map_concurrently
+from countyworks.functions.dates import weekday
 from countyworks.functions.keys import geoid_of, state_of
 from countyworks.functions.numbers import per_100k
 from countyworks.operators.joins import lookup
@@ -101,10 +102,10 @@ def _county_weeks(spark: SparkSession, location: str, any_week_end: date) -> Dat
         return F.coalesce(_clipped(F.col("level") - F.log1p(not_negative(F.col(earlier_rise))), 1.0), F.lit(0.0))
 
     cases = F.col("cases")
-    weeks = (
+    weeks = materialize(
         measures.county_days(spark, location)
         .withColumn("day", F.datediff("date", F.lit(any_week_end)))
-        .where(F.dayofweek("date") == F.dayofweek(F.lit(any_week_end)))
+        .where(weekday("date") == any_week_end.weekday())
         .select(
             "fips",
             geoid_of("fips").alias("geoid"),

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyworks.functions.geo import is_on_earth, wkt_polygons
-from countyworks.functions.numbers import reaches_rate
+from countyworks.functions.numbers import count_at_rate
 from countyworks.operators.dissolve import dissolve
 from countyworks.operators.frames import spread
 from countyworks.operators.graphs import component_labels, connected_components, edges_among, relabel
 from countyworks.operators.joins import lookup
 from countyworks.operators.regions import build_regions
+from countyworks.operators.weeks import unpack_days
 from countyworks.plans import measures
 from countyworks.scratch import materialize
 from countyworks.sources.tables import read_table
@@ -40,16 +41,17 @@ def adjacency_from_boundaries(spark: SparkSession, location: str) -> DataFrame:
 
 
 def state_outlines(spark: SparkSession, location: str, tolerance_degrees: float = 0.01) -> DataFrame:
-    """Each state's counties dissolved into one simplified WKT outline, with its islands and lakes.
+    """Each state's counties dissolved into simplified WKT polygons: a row for its mainland and for each island.
 
-    The default tolerance is about a kilometre. A state without readable geometry has a null outline.
+    Lakes and enclaves are holes. The default tolerance is about a kilometre. A state without readable
+    geometry has one row with a null outline.
     """
     counties = measures.counties(spark, location)
     states = counties.groupBy("state_fips_code").agg(
-        F.max("state_name").alias("state_name"), F.count("*").alias("n_counties")
+        F.max("state_name").alias("state_name"), F.count("*").alias("state_counties")
     )
-    outlines = dissolve(spread(counties), "state_fips_code", "county_geom", tolerance_degrees)
-    return states.join(outlines, "state_fips_code", "left").fillna(0)
+    outlines = dissolve(spread(counties), "geoid", "state_fips_code", "county_geom", tolerance_degrees)
+    return lookup(outlines, states, ["state_fips_code"], "right").select(*states.columns, *outlines.columns[1:])
 
 
 def adjacency_components(spark: SparkSession, location: str) -> DataFrame:
@@ -64,21 +66,23 @@ def outbreak_clusters(spark: SparkSession, location: str, threshold: int = measu
 
     All days are solved together, as one graph whose nodes are the hot county-days.
     """
+    rises = measures.weekly_rises(spark, location).withColumn("hot_from", count_at_rate("population", threshold))
     hot = materialize(
-        measures.with_weekly_rise(measures.populated_county_days(spark, location))
-        .where(reaches_rate("new_cases_7d", "population", threshold))
-        .select("geoid", "date", "population", "new_cases_7d")
+        rises.withColumn("new_cases_7d", F.transform("new_cases_7d", lambda rise: F.when(rise >= F.col("hot_from"), rise)))
+        .where(F.array_max("new_cases_7d").isNotNull())
+        .select("geoid", "week_start", "new_cases_7d", "population")
     )
 
     def county_day(geoid: str) -> Column:
-        return F.concat_ws("|", F.col("date").cast("string"), geoid)
+        return F.concat_ws("|", F.unix_date("date").cast("string"), geoid)
 
-    hot_days = hot.select("geoid", "date")
-    links = lookup(measures.borders(spark, location), hot_days.toDF("a", "date"), ["a"])
-    links = lookup(links, hot_days.toDF("b", "date"), ["b", "date"], "left_semi")
+    hot_weeks = hot.drop("population")
+    touching = lookup(measures.borders(spark, location), hot_weeks.toDF("a", "week_start", "rise_a"), ["a"])
+    touching = lookup(touching, hot_weeks.toDF("b", "week_start", "rise_b"), ["b", "week_start"])
+    links = unpack_days(touching, "rise_a", "rise_b").where(F.col("rise_b").isNotNull())
     labels = component_labels(links.select(county_day("a").alias("a"), county_day("b").alias("b")))
     return (
-        relabel(hot.withColumn("cluster", county_day("geoid")), "cluster", labels)
+        relabel(unpack_days(hot, "new_cases_7d").withColumn("cluster", county_day("geoid")), "cluster", labels)
         .groupBy("date", "cluster")
         .agg(
             F.min("geoid").alias("cluster_geoid"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countyworks.functions.dates import utc_date, week_start
@@ -12,6 +12,7 @@ from countyworks.operators.frames import union_by_name
 from countyworks.operators.graphs import both_directions
 from countyworks.operators.grouping import greatest_row, top_rows
 from countyworks.operators.joins import lookup
+from countyworks.operators.weeks import for_each_day, unpack_days
 from countyworks.plans import measures
 from countyworks.scratch import materialize
 from countyworks.sources.tables import read_table
@@ -68,11 +69,8 @@ def state_case_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 def top_counties_by_incidence(spark: SparkSession, location: str, count: int = 3) -> DataFrame:
     """For every day and state, the counties with the most new cases per 100,000 in seven days."""
-    competing = (
-        measures.with_weekly_rise(measures.populated_county_days(spark, location))
-        .where(F.col("new_cases_7d").isNotNull())
-        .withColumn("per_100k", per_100k("new_cases_7d", "population"))
-    )
+    days = unpack_days(measures.weekly_rises(spark, location), "new_cases_7d")
+    competing = days.withColumn("per_100k", per_100k("new_cases_7d", "population"))
     leaders = top_rows(competing, ["date", "state_fips_code"], [F.desc("per_100k"), "fips"], count)
     return leaders.select("date", "state_fips_code", "place", "fips", "new_cases_7d", "per_100k")
 
@@ -101,30 +99,42 @@ def surge_episodes(spark: SparkSession, location: str, threshold: int = measures
 
 def neighbor_case_rates(spark: SparkSession, location: str) -> DataFrame:
     """Each county's daily case rate beside the pooled rate of its neighbours that reported that day."""
-    days = materialize(measures.populated_county_days(spark, location).select("geoid", "date", "cases", "population"))
-    edges = both_directions(measures.borders(spark, location)).toDF("geoid", "neighbor")
-    pooled_rate = per_100k(F.sum("cases"), F.sum("population"))
+    key = ["geoid", "week_start"]
+    weeks = materialize(measures.populated_county_weeks(spark, location).select(*key, "population", "cases"))
+
+    def pooled_rate(cases: Column) -> Column:
+        return per_100k(F.sum(cases), F.sum(F.when(cases.isNotNull(), F.col("population"))))
+
     pooled = (
-        lookup(edges, days, ["geoid"])
-        .groupBy(F.col("neighbor").alias("geoid"), "date")
-        .agg(F.count("*").alias("n_neighbors"), pooled_rate.alias("neighbor_per_100k"))
+        lookup(both_directions(measures.borders(spark, location)).toDF("geoid", "neighbor"), weeks, ["geoid"])
+        .groupBy(F.col("neighbor").alias("geoid"), "week_start")
+        .agg(
+            for_each_day("cases", F.count).alias("n_neighbors"),
+            for_each_day("cases", pooled_rate).alias("neighbor_per_100k"),
+        )
+    )
+    return (
+        unpack_days(weeks.join(pooled, key, "left"), "cases", "n_neighbors", "neighbor_per_100k")
+        .withColumn("own_per_100k", per_100k("cases", "population"))
+        .select("geoid", "date", "own_per_100k", "n_neighbors", "neighbor_per_100k")
+        .fillna({"n_neighbors": 0})
     )
-    own = days.select("geoid", "date", per_100k("cases", "population").alias("own_per_100k"))
-    return own.join(pooled, ["geoid", "date"], "left").fillna({"n_neighbors": 0})
 
 
 def case_rate_autocorrelation(spark: SparkSession, location: str) -> DataFrame:
     """Moran's I of county case rates for every day: near 1 when neighbours are alike, near 0 when unrelated."""
-    days = measures.populated_county_days(spark, location)
-    rates = materialize(days.select("geoid", "date", (F.col("cases") / F.col("population")).alias("rate")))
-    overall = rates.groupBy("date").agg(
+    daily_rates = for_each_day("cases", lambda cases: cases / F.col("population")).alias("rate")
+    rates = materialize(measures.populated_county_weeks(spark, location).select("geoid", "week_start", daily_rates))
+    overall = unpack_days(rates, "rate").groupBy("date").agg(
         F.count("*").alias("n_counties"),
         F.avg("rate").alias("mean"),
         F.when(F.min("rate") < F.max("rate"), F.var_pop("rate")).alias("variance"),
     )
-    with_a = lookup(measures.borders(spark, location), rates.toDF("a", "date", "rate_a"), ["a"])
+    with_a = lookup(measures.borders(spark, location), rates.toDF("a", "week_start", "rate_a"), ["a"])
+    with_both = lookup(with_a, rates.toDF("b", "week_start", "rate_b"), ["b", "week_start"])
     pairs = (
-        lookup(with_a, rates.toDF("b", "date", "rate_b"), ["b", "date"])
+        unpack_days(with_both, "rate_a", "rate_b")
+        .where(F.col("rate_b").isNotNull())
         .groupBy("date")
         .agg(
             F.count("*").alias("n_pairs"),

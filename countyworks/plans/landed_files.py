@@ -76,10 +76,10 @@ def audit_landed_files(spark: SparkSession, location: str) -> DataFrame:
 def header_drift(spark: SparkSession, location: str) -> DataFrame:
     """The versions at which a file's columns were added, removed or reordered. Broken downloads are passed over."""
     grids = well_formed(parse_by_ending(_texts(spark, location).where(~F.col("body").startswith("<"))))
-    headers = grids.select(*FILE_KEY, *VERSION_ORDER, "header")
+    headers = materialize(grids.select(*FILE_KEY, *VERSION_ORDER, "header"))
     new, old = F.col("header"), F.col("previous.header")
     return (
-        with_previous(headers, FILE_KEY, VERSION_ORDER, ["file_id", "header"])
+        with_previous(headers, FILE_KEY, VERSION_ORDER, ["header"])
         .where(new != old)
         .select(
             "file_id",
@@ -146,7 +146,7 @@ def unchanged_downloads(spark: SparkSession, location: str) -> DataFrame:
     )
     is_unchanged = F.col("digest").eqNullSafe(F.col("previous.digest"))
     return (
-        with_previous(versions, ["kind", *FILE_KEY], VERSION_ORDER, ["digest"])
+        with_previous(materialize(versions), ["kind", *FILE_KEY], VERSION_ORDER, ["digest", "n_bytes"])
         .groupBy("kind", *FILE_KEY)
         .agg(
             F.count("*").alias("n_versions"),
@@ -168,7 +168,7 @@ def facility_file_changes(spark: SparkSession, location: str) -> DataFrame:
     # A version is the later side of one comparison and the earlier side of the next.
     comparison = ["bucket_name", "file_id", "previous_file_id"]
     sides = (
-        with_previous(versions.drop("rows"), ["bucket_name"], VERSION_ORDER, ["file_id"])
+        with_previous(versions, ["bucket_name"], VERSION_ORDER)
         .where(F.col("previous").isNotNull())
         .withColumn("previous_file_id", F.col("previous.file_id"))
         .select(*comparison, F.explode(F.array("file_id", "previous_file_id")).alias("side"))

@@ -7,12 +7,14 @@ calendar day, so later windows over a county are bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyworks.functions.dates import week_start, weekday
 from countyworks.functions.keys import geoid_of
 from countyworks.functions.numbers import finite
 from countyworks.operators.grouping import greatest_row
+from countyworks.operators.weeks import WEEKDAYS, rise_in_a_week, unpack_days
 from countyworks.sources.tables import read_table
 
 # New cases per 100,000 people in seven days from which incidence counts as high.
@@ -40,16 +42,28 @@ def county_days(spark: SparkSession, location: str) -> DataFrame:
     return greatest_row(reports, ["fips", "date"], ["ingestion_time", "cases"]).drop("ingestion_time")
 
 
+def populated_county_weeks(spark: SparkSession, location: str) -> DataFrame:
+    """The same counts for counties with a known population, packed by week, with the columns of ``populations``."""
+    reports = counted(read_table(spark, location, "case_reports")).select(
+        "fips",
+        week_start("date").alias("week_start"),
+        weekday("date").alias("weekday"),
+        F.struct("ingestion_time", "cases").alias("report"),
+    )
+    counts = (F.expr(f"max(report) FILTER (WHERE weekday = {day})")["cases"] for day in WEEKDAYS)
+    weeks = reports.groupBy("fips", "week_start").agg(F.array(*counts).alias("cases"))
+    return weeks.withColumn("geoid", geoid_of("fips")).join(populations(spark, location), "geoid")
+
+
 def populated_county_days(spark: SparkSession, location: str) -> DataFrame:
     """The county-days of counties with a known population, with the columns of ``populations``."""
-    days = county_days(spark, location).withColumn("geoid", geoid_of("fips"))
-    return days.join(populations(spark, location), "geoid")
+    return unpack_days(populated_county_weeks(spark, location), "cases")
 
 
-def with_weekly_rise(days: DataFrame) -> DataFrame:
-    """Add ``new_cases_7d``, the rise since exactly seven days before; null if that day has no count."""
-    week_before = Window.partitionBy("geoid").orderBy(F.unix_date("date")).rangeBetween(-7, -7)
-    return days.withColumn("new_cases_7d", F.col("cases") - F.max("cases").over(week_before))
+def weekly_rises(spark: SparkSession, location: str) -> DataFrame:
+    """The packed weeks with ``new_cases_7d`` in place of the counts: each day's rise since a week before."""
+    weeks = populated_county_weeks(spark, location)
+    return weeks.withColumn("new_cases_7d", rise_in_a_week("cases", "geoid")).drop("cases")
 
 
 def population_loads(spark: SparkSession, location: str) -> DataFrame:

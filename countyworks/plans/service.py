@@ -21,7 +21,7 @@ from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize, scratch_folder
 from countyworks.sinks.landing import land_files
 from countyworks.sinks.warehouse import Table, Warehouse
-from countyworks.sources.landing import FILE_KEY, landed_text_files, landed_workbooks
+from countyworks.sources.landing import FILE_KEY, all_landed_files
 from countyworks.sources.publishers import Publishers, RecordedPublishers
 from countyworks.sources.tables import read_table
 
@@ -98,13 +98,9 @@ def load_notified_files(
     Returns whether each notice was loaded, rejected, skipped or found a file missing. The landed files
     are taken from ``files_location`` if they are not in the same place as the messages.
     """
-    warehouse, files_location = warehouse or Warehouse.scratch(spark), files_location or location
-    load_from_buckets(
-        warehouse,
-        read_table(spark, location, "topic_messages"),
-        landed_text_files(spark, files_location),
-        landed_workbooks(spark, files_location),
-    )
+    warehouse = warehouse or Warehouse.scratch(spark)
+    files = all_landed_files(spark, files_location or location)
+    load_from_buckets(warehouse, read_table(spark, location, "topic_messages"), files)
     return warehouse.read(LOADS).select("message_id", "source_id", "target_table", "outcome", "n_rows")
 
 

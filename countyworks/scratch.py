@@ -1,6 +1,7 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``.
 
-What is written here survives the loss of any executor, and is removed when the application ends.
+What is written here survives the loss of any executor, and is removed when the application ends,
+or earlier if it was written inside a ``scratch_scope``.
 """
 
 from __future__ import annotations
@@ -8,11 +9,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countyworks.filesystem import Folder
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to its own disk."""
@@ -28,13 +34,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in the shared folder and return its location."""
-    shared = Folder(spark, shared_folder(spark))
-    name = f"countyworks-{uuid.uuid4().hex}"
-    shared.create_temporary(name)
-    return shared.resolve(name)
+    name, scope = _new_name(), _scope_folder.get()
+    parent = Folder(spark, scope or shared_folder(spark))
+    if scope:
+        parent.create(name)
+    else:
+        parent.create_temporary(name)
+    return parent.resolve(name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a long stream does not pile them up."""
+    with Folder(spark, shared_folder(spark)).temporary(_new_name()) as location:
+        outer = _scope_folder.set(location)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, write it to scratch space and read it back without its lineage.
 
     This pins results that must not be computed again, such as downloads and random ids. Unlike
@@ -43,5 +63,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(location)
+    frame.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(location)
+
+
+def _new_name() -> str:
+    return f"countyworks-{uuid.uuid4().hex}"

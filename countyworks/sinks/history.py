@@ -80,7 +80,8 @@ def append_whole_loads(
         )
         .withColumn("appended", F.col("n_bad_rows") == 0)
     )
-    refused = loads.where("NOT appended")
+    # Stored on their own, the refused loads have a known size, and if they are few no row is shuffled.
+    refused = materialize(loads.where("NOT appended").select("ingestion_time"))
     warehouse.commit({
         target: lookup(rows, refused, ["ingestion_time"], "left_anti"),
         quarantine: lookup(rows, refused, ["ingestion_time"], "left_semi"),

@@ -21,14 +21,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from countyworks.concurrency import map_concurrently
 from countyworks.filesystem import Folder
 from countyworks.operators.frames import empty_frame
 from countyworks.scratch import scratch_folder
+from countyworks.sinks import catalog
 
 
 class Mode(Enum):
@@ -55,12 +57,16 @@ class Table:
 
 
 class Warehouse:
-    """The tables under one root folder. ``database`` is where they are registered in the catalog."""
+    """The tables under one root folder.
+
+    If a ``database`` is named, every commit also brings its tables up to date in that catalog database.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.database = database or f"countyworks_{hashlib.sha256(self.folder.location.encode()).hexdigest()[:12]}"
+        self._registers_commits = database is not None
         self._finish_decided_commits()
 
     @classmethod
@@ -119,25 +125,26 @@ class Warehouse:
         map_concurrently(self.spark, stage, enumerate(writes))
         self.folder.move(staging, f"_ready/{label}")
         self._finish_decided_commits()
+        if self._registers_commits:
+            for table in writes:
+                self.register(table)
 
     def register(self, table: Table) -> str:
-        """Point a catalog table with the declared properties at a replaced table's current version.
-
-        Returns the qualified name. The catalog table is external, so it owns no files.
-        """
-        if table.mode is not Mode.REPLACE or table.partition_by:
-            raise ValueError("only an unpartitioned table that is replaced whole has a single location")
-        name = f"{self.database}.{table.name}"
-        schema = self.read(table).schema
-        location = self.folder.resolve(self._current_parts(table)[0])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.folder.location)}")
-        if self.spark.catalog.tableExists(name) and self.spark.table(name).schema == schema:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-        else:
-            self._forget_external(name)
-            self.spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
-        for key, value in table.properties.items():
-            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_quoted(key)} = {_quoted(value)})")
+        """Make the table's current rows readable from SQL, and return its qualified name in the catalog."""
+        name, schema, parts = f"{self.database}.{table.name}", self.read(table).schema, self._current_parts(table)
+        partition_by = [table.partition_by] if table.partition_by else []
+        if table.mode is Mode.APPEND:
+            schema, partition_by = StructType([StructField("batch", StringType()), *schema]), ["batch", *partition_by]
+        location = self.folder.resolve(parts[0] if table.mode is Mode.REPLACE else table.name)
+
+        catalog.create_database(self.spark, self.database, self.folder.location)
+        catalog.point_table_at(self.spark, name, location, schema, partition_by)
+        catalog.set_properties(self.spark, name, table.properties)
+        if table.mode is Mode.REPLACE_PARTITIONS:
+            locations = {unquote(part.rpartition("=")[2]): self.folder.resolve(part) for part in parts}
+            catalog.point_partitions_at(self.spark, name, table.partition_by, locations)
+        elif partition_by:
+            self.spark.catalog.recoverPartitions(name)
         return name
 
     def superseded(self, table: Table) -> list[str]:
@@ -148,12 +155,6 @@ class Warehouse:
         older = self.folder.children(table.name)[:-1]
         return [self.folder.resolve(f"{table.name}/{version}") for version in older if version not in in_use]
 
-    def _forget_external(self, name: str) -> None:
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is in the catalog already, and dropping it would delete its files")
-            self.spark.sql(f"DROP TABLE {name}")
-
     def _write(self, table: Table, rows: DataFrame, target: str) -> None:
         if table.schema is not None:
             absent = set(table.schema.names) - set(rows.columns)
@@ -194,7 +195,3 @@ class Warehouse:
                 _, name, part = staged.split(".")
                 self.folder.move(f"_ready/{label}/{staged}", f"{name}/{part}")
             self.folder.move(f"_ready/{label}", f"_done/{label}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

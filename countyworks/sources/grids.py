@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyworks.functions.expressions import let
 from countyworks.operators.frames import evaluate_once
 
 # Groups repeat possessively, so matching is linear and free of recursion however long a file is. Runs of
@@ -23,7 +24,8 @@ from countyworks.operators.frames import evaluate_once
 _QUOTED = r'"(?:[^"]+|"")*+"'
 _WHOLE_QUOTED_FIELD = rf"(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z)"
 _QUOTE_INSIDE_FIELD = r'(?<=[^,\n])"'
-_CSV_LINE = rf'((?:[^"\r\n]+|{_WHOLE_QUOTED_FIELD}|{_QUOTE_INSIDE_FIELD}|\r(?!\n))*+)(?:\r?\n|\z)'
+# A quote that opens no whole field is matched as a line of its own, which no well-formed line can be.
+_CSV_LINE = rf'\G(?:\r?\n)*+((?:[^"\r\n]+|{_WHOLE_QUOTED_FIELD}|{_QUOTE_INSIDE_FIELD}|\r(?!\n))++|")'
 
 _JSON_SPACE = r"[ \t\r\n]*"
 _JSON_ROW = r'\[(?:"[^"]*(?<!\\)"|[, \t\r\n]+|null|"(?:[^"\\]+|\\.)*+")*+\]'
@@ -51,12 +53,12 @@ def parse_csv(files: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """
     body = F.col("body")
     text = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
-    line_texts = F.when(text.rlike(rf"\A(?:{_CSV_LINE})*+\z"), F.regexp_extract_all(text, F.lit(rf"\G{_CSV_LINE}")))
+    line_texts = F.regexp_extract_all(text, F.lit(_CSV_LINE))
 
     def line(line_text: Column, index: Column) -> Column:
         return F.transform(_csv_fields(line_text), lambda cell: F.when(~cell.isin("", *missing) | (index == 0), cell))
 
-    lines = F.transform(F.array_remove(line_texts, ""), line)
+    lines = let(line_texts, lambda texts: F.when(~F.array_contains(texts, '"'), F.transform(texts, line)))
     return _split_off_header(
         evaluate_once(files, _lines=lines),
         unreadable="a quoted field is not closed at its end",

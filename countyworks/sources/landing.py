@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from countyworks.filesystem import Folder
 from countyworks.operators.frames import empty_frame
 from countyworks.operators.grouping import greatest_row
+from countyworks.scratch import materialize
 from countyworks.sources.tables import read_table
 
 LANDING_PREFIX = "landing:"
@@ -23,6 +24,8 @@ FILE_KEY = ("bucket_name", "file_name")
 VERSION_ORDER = ("landed_at", "file_id")
 
 _SCHEMA = "file_id bigint, bucket_name string, file_name string, landed_at timestamp, content binary"
+_BYTES_PER_TASK = 128 << 20
+_OPENING_COST_BYTES = 64 << 10
 
 
 def landed_text_files(spark: SparkSession, location: str) -> DataFrame:
@@ -38,58 +41,80 @@ def landed_workbooks(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "landed_workbooks")
 
 
+def all_landed_files(spark: SparkSession, location: str) -> DataFrame:
+    """Text files and workbooks together. A version is identified by ``is_workbook`` and its ``file_id``."""
+    if location.startswith(LANDING_PREFIX):
+        files = read_landing_folder(spark, location.removeprefix(LANDING_PREFIX))
+        return files.withColumn("is_workbook", _is_workbook())
+    workbooks = landed_workbooks(spark, location).withColumn("is_workbook", F.lit(True))
+    return landed_text_files(spark, location).withColumn("is_workbook", F.lit(False)).unionByName(workbooks)
+
+
 def current_versions(files: DataFrame) -> DataFrame:
     """The bucket, name, time and id of the last version of each file. Contents are not read."""
     return greatest_row(files, FILE_KEY, VERSION_ORDER)
 
 
 def read_landing_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """All visible files in the buckets of a folder. A rewritten file gets a new ``file_id``."""
+    """All visible files in the buckets of a folder. A rewritten file gets a new ``file_id``.
+
+    The executors list the buckets, and a file is opened only if a later step needs its content. Spark's own
+    file source would hold the whole listing in one process, and pass over empty files, which must be rejected.
+    """
     folder = Folder(spark, landing_folder)
     if not folder.exists(""):
         return empty_frame(spark, _SCHEMA)
-    filled = spark.read.load(folder.location, format="binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(folder.location) + 2)).alias("path"),
-        F.unix_millis("modificationTime").alias("modified"),
-        "content",
-    )
+    listing = materialize(_list_files(spark, folder.uri).where(~F.col("path").rlike("(^|/)[._]")))
+    total_bytes = listing.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
     segments = F.split("path", "/", 2)
-    return (
-        filled.unionByName(_empty_files(spark, folder.uri))
-        .where(F.col("path").contains("/") & ~F.col("path").rlike("(^|/)[._]"))
-        .select(
-            F.xxhash64("path", "modified").alias("file_id"),
-            _decoded(F.get(segments, 0)).alias("bucket_name"),
-            _decoded(F.get(segments, 1)).alias("file_name"),
-            F.timestamp_millis("modified").alias("landed_at"),
-            "content",
-        )
+    return listing.repartition(n_tasks, "path").select(
+        F.xxhash64("path", "modified").alias("file_id"),
+        _decoded(F.get(segments, 0)).alias("bucket_name"),
+        _decoded(F.get(segments, 1)).alias("file_name"),
+        F.timestamp_micros("modified").alias("landed_at"),
+        landed_content(folder, F.col("path")).alias("content"),
     )
 
 
-def _empty_files(spark: SparkSession, root_uri: str) -> DataFrame:
-    """Spark's file sources pass over files of zero bytes, but an empty download must be seen and rejected."""
+def landed_content(folder: Folder, path: Column) -> Column:
+    """The bytes of the file at a path below the folder."""
+    root_uri = folder.uri
+
+    def read(paths: pa.Array) -> pa.Array:
+        filesystem, root = FileSystem.from_uri(root_uri)
+        contents = []
+        for relative in paths.to_pylist():
+            with filesystem.open_input_file(f"{root}/{relative}") as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    return F.arrow_udf(read, "binary")(path)
+
+
+def _list_files(spark: SparkSession, root_uri: str) -> DataFrame:
+    layout = pa.schema({"path": pa.string(), "modified": pa.int64(), "n_bytes": pa.int64()})
 
     def list_buckets(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(root_uri)
         names = [entry.base_name for entry in filesystem.get_file_info(FileSelector(root)) if not entry.is_file]
         yield pa.record_batch({"bucket": pa.array(names, pa.string())})
 
-    def list_empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for bucket in batch.column("bucket").to_pylist():
-                for entry in filesystem.get_file_info(FileSelector(f"{root}/{bucket}", recursive=True)):
-                    if entry.is_file and entry.size == 0:
-                        path = entry.path.removeprefix(f"{root}/")
-                        yield pa.record_batch({"path": [path], "modified": [entry.mtime_ns // 1_000_000]})
+        for bucket in (name for batch in batches for name in batch["bucket"].to_pylist()):
+            files = [
+                {"path": entry.path.removeprefix(f"{root}/"), "modified": entry.mtime_ns // 1000, "n_bytes": entry.size}
+                for entry in filesystem.get_file_info(FileSelector(f"{root}/{bucket}", recursive=True))
+                if entry.is_file
+            ]
+            yield pa.RecordBatch.from_pylist(files, layout)
 
     return (
         spark.range(1, numPartitions=1)
         .mapInArrow(list_buckets, "bucket string")
         .repartition(spark.sparkContext.defaultParallelism, "bucket")
-        .mapInArrow(list_empty_files, "path string, modified bigint")
-        .withColumn("content", F.lit(b""))
+        .mapInArrow(list_files, "path string, modified bigint, n_bytes bigint")
     )
 
 

@@ -1 +1,5 @@
-"""Restartable streams. Each takes in what has arrived since its last run and returns its table."""
+"""Streaming jobs. They keep their progress in the warehouse and resume from it after a stop.
+
+A job handles what has arrived since its last run and returns its table. Given an ``interval`` such as
+``"30 seconds"``, it instead keeps running and looks for arrivals that often.
+"""

@@ -6,12 +6,12 @@ entry per county, or per state and window, and the reports are combined before t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyworks.functions.dates import utc_date, week_start
 from countyworks.functions.keys import geoid_of
-from countyworks.functions.numbers import reaches_rate
+from countyworks.functions.numbers import count_at_rate
 from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.plans import measures
@@ -19,7 +19,7 @@ from countyworks.scratch import materialize
 from countyworks.sinks.upsert import combined_with_stored, replacing_stored
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
 from countyworks.sources.tables import stream_table
-from countyworks.streaming.runner import drain_into_tables
+from countyworks.streaming.runner import run_into_tables
 
 # Cumulative cases per 100,000 people at which an alert is raised.
 ALERT_LEVELS = (1000, 2000, 4000)
@@ -43,44 +43,59 @@ FEED_HEALTH = Table(
 )
 
 
-def stream_latest_county_counts(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_latest_county_counts(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep every county's newest counts and its peak. A late correction never replaces a newer date."""
     warehouse = warehouse or Warehouse.scratch(spark)
     reports = measures.counted(stream_table(spark, location, "case_reports"))
     newest = ["date", "ingestion_time", "cases", "deaths"]
     latest = greatest_row(reports, ["fips"], newest, F.max("cases").alias("peak_cases"))
-    _keep_updated(latest, warehouse, LATEST_COUNTS, ["fips"])
+    _keep_updated(latest, warehouse, LATEST_COUNTS, ["fips"], interval)
     return warehouse.read(LATEST_COUNTS)
 
 
-def stream_case_rate_alerts(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_case_rate_alerts(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep one alert per county and level, from the earliest report that reached the level.
 
     The join with the population runs inside each batch, where a flooding county can be split over tasks.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    population = materialize(measures.populations(spark, location).select("geoid", "population"))
+    thresholds = {f"cases_at_{level}": count_at_rate("population", level) for level in ALERT_LEVELS}
+    counties = materialize(measures.populations(spark, location).select("geoid", "population").withColumns(thresholds))
+    report = F.struct("alerted_at", "date", (-F.col("cases")).alias("rank"), "cases", "population")
 
     def earliest(alerts: DataFrame) -> DataFrame:
-        first = F.min(F.struct("alerted_at", "date", (-F.col("cases")).alias("rank"), "cases", "population"))
-        reduced = alerts.groupBy("fips", "alert_level").agg(first.alias("first"))
+        reduced = alerts.groupBy("fips", "alert_level").agg(F.min(report).alias("first"))
         return reduced.select("fips", "alert_level", "first.*").drop("rank")
 
+    def first_at(level: int) -> Column:
+        first = F.min(F.when(F.col("cases") >= F.col(f"cases_at_{level}"), report))
+        return F.struct(F.lit(level).alias("alert_level"), first.alias("first"))
+
     def raise_alerts(reports: DataFrame) -> dict[Table, DataFrame]:
-        reaching = (
-            lookup(reports.withColumn("geoid", geoid_of("fips")), population, ["geoid"])
-            .withColumn("alert_level", F.explode(F.lit(list(ALERT_LEVELS))))
-            .where(reaches_rate("cases", "population", F.col("alert_level")))
+        alerts = (
+            lookup(reports.withColumn("geoid", geoid_of("fips")), counties, ["geoid"])
+            .where(F.col("cases") >= F.col(f"cases_at_{min(ALERT_LEVELS)}"))
+            .groupBy("fips")
+            .agg(F.array(*map(first_at, ALERT_LEVELS)).alias("levels"))
+            .select("fips", F.inline("levels"))
+            .where(F.col("first").isNotNull())
+            .select("fips", "alert_level", "first.*")
         )
-        return {ALERTS: combined_with_stored(warehouse, ALERTS, reaching, earliest)}
+        return {ALERTS: combined_with_stored(warehouse, ALERTS, alerts, earliest)}
 
     reports = measures.counted(stream_table(spark, location, "case_reports"))
     slim = reports.select("fips", "date", "cases", F.col("ingestion_time").alias("alerted_at"))
-    drain_into_tables(slim, warehouse, ALERTS.name, raise_alerts)
+    run_into_tables(warehouse, ALERTS.name, slim, raise_alerts, interval)
     return warehouse.read(ALERTS)
 
 
-def stream_feed_health(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Count each state's keyless, late and inconsistent reports over a day that slides by six hours."""
     warehouse = warehouse or Warehouse.scratch(spark)
     flaws = {
@@ -96,12 +111,14 @@ def stream_feed_health(spark: SparkSession, location: str, warehouse: Warehouse
         .withColumns({"window_start": F.col("window.start"), "week": week_start(utc_date("window.start"))})
         .drop("window")
     )
-    _keep_updated(health, warehouse, FEED_HEALTH, ["window_start", "state"])
+    _keep_updated(health, warehouse, FEED_HEALTH, ["window_start", "state"], interval)
     return warehouse.read(FEED_HEALTH).drop("week")
 
 
-def _keep_updated(aggregates: DataFrame, warehouse: Warehouse, table: Table, keys: list[str]) -> None:
+def _keep_updated(
+    aggregates: DataFrame, warehouse: Warehouse, table: Table, keys: list[str], interval: str | None
+) -> None:
     def upsert(updates: DataFrame) -> dict[Table, DataFrame]:
         return {table: replacing_stored(warehouse, table, updates, keys)}
 
-    drain_into_tables(aggregates, warehouse, table.name, upsert, output_mode="update")
+    run_into_tables(warehouse, table.name, aggregates, upsert, interval, output_mode="update")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from countyworks.functions import dates
 from countyworks.ingest.intake import not_yet_handled, valid_messages
 from countyworks.operators.frames import union_by_name
-from countyworks.operators.joins import as_of_join, lookup
-from countyworks.operators.sequences import within_period_of
+from countyworks.operators.joins import lookup
+from countyworks.operators.sequences import as_of_join, within_period_of
 from countyworks.scratch import materialize
 from countyworks.sinks.upsert import combined_with_stored, replacing_stored
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
 from countyworks.sources.messages import NOTICE, REQUEST
 from countyworks.sources.tables import stream_table
-from countyworks.streaming.runner import drain_into_tables
+from countyworks.streaming.runner import run_into_tables
 
 ANSWER_WITHIN_SECONDS = dates.HOUR
 SESSION_GAP_SECONDS = 30 * dates.MINUTE
@@ -49,7 +49,9 @@ SESSIONS = Table(
 )
 
 
-def stream_hourly_message_counts(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_hourly_message_counts(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Count deliveries, messages and redelivered messages per topic and hour, however late a repeat comes."""
     warehouse = warehouse or Warehouse.scratch(spark)
 
@@ -72,11 +74,13 @@ def stream_hourly_message_counts(spark: SparkSession, location: str, warehouse:
         return {DELIVERY_LOG: arrived, HOURLY_COUNTS: counts}
 
     deliveries = stream_table(spark, location, "topic_messages").drop("envelope")
-    drain_into_tables(deliveries, warehouse, HOURLY_COUNTS.name, count_batch)
+    run_into_tables(warehouse, HOURLY_COUNTS.name, deliveries, count_batch, interval)
     return warehouse.read(HOURLY_COUNTS).drop("week")
 
 
-def stream_request_latency(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_request_latency(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Match each request with the first notice for its source and bucket in the following hour, if any."""
     warehouse, key = warehouse or Warehouse.scratch(spark), ["source_id", "bucket_name"]
     reach = ANSWER_WITHIN_SECONDS
@@ -106,11 +110,13 @@ def stream_request_latency(spark: SparkSession, location: str, warehouse: Wareho
         )
         return {MESSAGE_LOG: arrived, LATENCIES: replacing_stored(warehouse, LATENCIES, latencies, ["message_id"])}
 
-    drain_into_tables(stream_table(spark, location, "topic_messages"), warehouse, LATENCIES.name, match_batch)
+    run_into_tables(warehouse, LATENCIES.name, stream_table(spark, location, "topic_messages"), match_batch, interval)
     return warehouse.read(LATENCIES).drop("week")
 
 
-def stream_landing_sessions(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_landing_sessions(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Group each bucket's arrivals into runs without a pause of over 30 minutes. A late file may join two."""
     warehouse = warehouse or Warehouse.scratch(spark)
     bounds = ["first_landed_at", "last_landed_at"]
@@ -136,7 +142,7 @@ def stream_landing_sessions(spark: SparkSession, location: str, warehouse: Wareh
 
     n_bytes = F.octet_length("body").cast("bigint").alias("n_bytes")
     arrivals = stream_table(spark, location, "landed_files").select("bucket_name", "file_name", "landed_at", n_bytes)
-    drain_into_tables(arrivals, warehouse, SESSIONS.name, extend_sessions)
+    run_into_tables(warehouse, SESSIONS.name, arrivals, extend_sessions, interval)
     return warehouse.read(SESSIONS)
 
 

@@ -1,47 +1,59 @@
-"""Run a stream into a warehouse so that every batch takes effect exactly once."""
+"""Run streams into a warehouse so that every batch takes effect exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from countyworks.scratch import scratch_scope
 from countyworks.sinks.warehouse import Table, Warehouse
 
+_WATCH_SECONDS = 1
 
-def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
-    """Hand everything that arrived since the last run to ``handle``, batch by batch, and stop.
 
-    Progress is kept in the warehouse under the stream's ``name``. After a stop Spark offers the unfinished
-    batch again, so ``handle`` must be safe to repeat.
+@dataclass(frozen=True)
+class Stage:
+    """A stream and what to do with each numbered batch of it. Its progress is kept under its ``name``.
+
+    After a stop Spark offers the unfinished batch again, so ``handle`` must be safe to repeat.
     """
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.folder.resolve(f"_checkpoints/{name}"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
 
+    name: str
+    stream: DataFrame
+    handle: Callable[[DataFrame, int], None]
+    output_mode: str = "append"
 
-def drain_into_tables(
-    stream: DataFrame,
+
+def run_stages(warehouse: Warehouse, *stages: Stage, interval: str | None = None) -> None:
+    """Let each stage in turn handle what arrived since its last run, and return.
+
+    With an ``interval`` such as ``"30 seconds"`` the stages instead run side by side and keep looking
+    for arrivals, until one of them fails or is stopped.
+    """
+    with ExitStack() as running:
+        queries = []
+        for stage in stages:
+            queries.append(query := _start(warehouse, stage, interval))
+            running.callback(query.stop)
+            if not interval:
+                query.awaitTermination()
+        while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
+            continue
+
+
+def run_into_tables(
     warehouse: Warehouse,
     name: str,
+    stream: DataFrame,
     writes_for: Callable[[DataFrame], Mapping[Table, DataFrame]],
+    interval: str | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Like ``drain``, committing each batch's writes under its number, so that a repeat changes nothing."""
+    """Run one stage that commits each batch's writes under its number, so that a repeat changes nothing."""
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         label = f"{name}-{batch_id}"
@@ -51,4 +63,17 @@ def drain_into_tables(
         else:
             warehouse.commit(writes_for(batch), label)
 
-    drain(stream, warehouse, name, commit_once, output_mode)
+    run_stages(warehouse, Stage(name, stream, commit_once, output_mode), interval=interval)
+
+
+def _start(warehouse: Warehouse, stage: Stage, interval: str | None) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            stage.handle(batch, batch_id)
+
+    writer = (
+        stage.stream.writeStream.foreachBatch(handle)
+        .outputMode(stage.output_mode)
+        .option("checkpointLocation", warehouse.folder.resolve(f"_checkpoints/{stage.name}"))
+    )
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -18,7 +18,7 @@ from countyworks.plans.service import recorded_publishers
 from countyworks.sinks.warehouse import Table, Warehouse
 from countyworks.sources.publishers import Publishers
 from countyworks.sources.tables import stream_table
-from countyworks.streaming.runner import drain
+from countyworks.streaming.runner import Stage, run_stages
 
 ROUTED_NOTICES = Table(
     "routed_notices",
@@ -34,16 +34,11 @@ def stream_completion_notices(
     warehouse: Warehouse | None = None,
     publishers: Publishers | None = None,
     landing_folder: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Land the files of arriving requests, and announce each request, with all its fields, once they are in."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    publishers = publishers or recorded_publishers(spark, location)
-    drain(
-        stream_table(spark, location, "topic_messages"),
-        warehouse,
-        "land_requests",
-        lambda batch, _: land_requests(warehouse, batch, publishers, landing_folder),
-    )
+    run_stages(warehouse, _landing_stage(location, warehouse, publishers, landing_folder), interval=interval)
     return warehouse.read(NOTICES).select("message_id", "attributes", "n_files")
 
 
@@ -53,15 +48,16 @@ def stream_requests_to_tables(
     warehouse: Warehouse | None = None,
     publishers: Publishers | None = None,
     landing_folder: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """The whole service: one stream lands and announces, and a second follows the notice log and loads.
 
     Returns the outcome of every valid request; it is ``incomplete`` if a file could not be downloaded.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    stream_completion_notices(spark, location, warehouse, publishers, landing_folder)
-    notices = warehouse.read_stream(NOTICES)
-    drain(notices, warehouse, "load_notices", lambda batch, _: load_from_downloads(warehouse, batch))
+    landing = _landing_stage(location, warehouse, publishers, landing_folder)
+    loading = Stage("load_notices", warehouse.read_stream(NOTICES), lambda new, _: load_from_downloads(warehouse, new))
+    run_stages(warehouse, landing, loading, interval=interval)
 
     loaded = warehouse.read(LOADS).select("message_id", "outcome", "n_rows")
     return (
@@ -72,7 +68,9 @@ def stream_requests_to_tables(
     )
 
 
-def stream_route_notices(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_route_notices(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """File arriving notices under their target table, and bad ones, with their envelope, as dead letters."""
     warehouse = warehouse or Warehouse.scratch(spark)
     file_ref = F.when(F.col("source_id") == PRIMARY_CARE, F.col("fileprefix")).otherwise(F.col("filename"))
@@ -82,12 +80,15 @@ def stream_route_notices(spark: SparkSession, location: str, warehouse: Warehous
             routed = accepted(notices).withColumns({"target_table": target_table(), "file_ref": file_ref})
             warehouse.commit({ROUTED_NOTICES: routed, DEAD_LETTERS: rejected(notices)})
 
-    drain(stream_table(spark, location, "topic_messages"), warehouse, "route_notices", route)
+    deliveries = stream_table(spark, location, "topic_messages")
+    run_stages(warehouse, Stage("route_notices", deliveries, route), interval=interval)
     outputs = union_by_name(map(warehouse.read, [ROUTED_NOTICES, DEAD_LETTERS]))
     return outputs.select("message_id", "target_table", "bucket_name", "file_ref", "reject_reason")
 
 
-def stream_county_case_files(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_county_case_files(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Append every arriving version of the daily case file to its hour's partition, and report on each."""
     warehouse = warehouse or Warehouse.scratch(spark)
     arrivals = (
@@ -96,7 +97,8 @@ def stream_county_case_files(spark: SparkSession, location: str, warehouse: Ware
         .withColumn("content", F.col("body").cast("binary"))
         .drop("body")
     )
-    drain(arrivals, warehouse, "case_files", lambda batch, _: append_each_version(warehouse, COUNTY_CASES, batch))
+    loading = Stage("case_files", arrivals, lambda batch, _: append_each_version(warehouse, COUNTY_CASES, batch))
+    run_stages(warehouse, loading, interval=interval)
 
     stored = (
         warehouse.read(COUNTY_CASES.table)
@@ -110,3 +112,9 @@ def stream_county_case_files(spark: SparkSession, location: str, warehouse: Ware
         F.col("reject_reason").isNull().alias("accepted"),
     )
     return verdicts.join(stored, "file_id", "left").fillna({"n_rows": 0, "total_cases": 0})
+
+
+def _landing_stage(location: str, warehouse: Warehouse, publishers: Publishers | None, folder: str | None) -> Stage:
+    publishers = publishers or recorded_publishers(warehouse.spark, location)
+    deliveries = stream_table(warehouse.spark, location, "topic_messages")
+    return Stage("land_requests", deliveries, lambda batch, _: land_requests(warehouse, batch, publishers, folder))

@@ -151,19 +151,21 @@ def test_outlines_keep_the_area_and_stay_within_tolerance(spark, location):
     areas = Counter()
     for code, shape in shapes(location).items():
         areas[code[:-3]] += plain_maps.area(shape)
-    exact, thinned = (
-        dict(tuples(geography.state_outlines(spark, location, tolerance), "state_fips_code", "outline"))
-        for tolerance in (0.0, 0.01)
-    )
-    assert exact.keys() == thinned.keys() == areas.keys()
-    assert sum(len(outline or "") for outline in thinned.values()) < sum(len(text or "") for text in exact.values()) / 2
 
-    def sides(outline):
-        rings = (ring for polygon in plain_maps.polygons(outline) for ring in polygon)
-        return (np.array([side for ring in rings for side in pairwise(ring)]) @ [1, 1j]).T
+    def outlines(tolerance):
+        pieces = defaultdict(list)
+        for state, text in tuples(geography.state_outlines(spark, location, tolerance), "state_fips_code", "outline"):
+            pieces[state] += plain_maps.polygons(text)
+        return pieces
+
+    def sides(polygons):
+        return (np.array([side for polygon in polygons for ring in polygon for side in pairwise(ring)]) @ [1, 1j]).T
 
+    exact, thinned = outlines(0.0), outlines(0.01)
+    assert exact.keys() == thinned.keys() == areas.keys()
+    assert len(str(thinned)) < len(str(exact)) / 2
     for state in (state for state in areas if areas[state]):
-        assert plain_maps.area(plain_maps.polygons(exact[state])) == pytest.approx(areas[state])
+        assert plain_maps.area(exact[state]) == pytest.approx(areas[state])
         start, end = sides(thinned[state])
         offsets = sides(exact[state])[0][:, None] - start
         nearest = np.clip((offsets / (end - start)).real, 0, 1) * (end - start)
@@ -179,14 +181,23 @@ def test_outline_of_a_state_around_another(spark, tables):
         county("03001"),
     ]
     outlines = geography.state_outlines(spark, tables(county_boundaries=counties))
-    summary = tuples(outlines, "state_fips_code", "n_counties", "n_polygons", "n_holes", "outline")
+    summary = tuples(outlines, "state_fips_code", "state_counties", "n_holes", "outline")
     assert [(*facts, plain_maps.area(plain_maps.polygons(outline))) for *facts, outline in summary] == [
-        ("01", 9, 2, 1, 9),
-        ("02", 1, 1, 0, 1),
-        ("03", 1, 0, 0, 0),
+        ("01", 9, 0, 1),
+        ("01", 9, 1, 8),
+        ("02", 1, 0, 1),
+        ("03", 1, None, 0),
     ]
 
 
+def test_states_agree_on_their_thinned_border(spark, tables):
+    border = ", ".join(f"{round(math.sin(step) / 50, 4) + 0.0} {step / 50}" for step in range(151))
+    halves = [county(f"0{n}001", f"POLYGON(({border}, {x} 3, {x} 0, 0.0 0.0))") for n, x in ((1, -2), (2, 2))]
+    outlines = tuples(geography.state_outlines(spark, tables(county_boundaries=halves)), "outline")
+    west, east = ({(x, y) for x, y in plain_maps.polygons(text)[0][0] if abs(x) < 1} for (text,) in outlines)
+    assert west == east and 10 < len(west) < 100
+
+
 @pytest.mark.parametrize("tile_size", [1024, 7])
 def test_service_regions_are_connected_and_served(spark, location, monkeypatch, tile_size):
     monkeypatch.setattr(regions, "PLACES_PER_TILE", tile_size)

@@ -9,7 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from countyworks.operators import graphs, joins, sequences, spatial
+from countyworks.operators import graphs, joins, sequences, skew, spatial
 from countyworks.operators.similarity import similar_texts
 from tests.support import plain_maps
 from tests.support.compare import assert_same_rows, tuples
@@ -29,11 +29,24 @@ def many_tasks(configure, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", 200)
 
 
+@pytest.fixture(params=[1, 100, 10_000], ids=["all crowded", "some crowded", "none crowded"])
+def crowding(request, many_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", request.param)
+
+
 @pytest.fixture
 def readings(dice):
-    """Rows of key, time and value: dense, sparse and single, with values that repeat."""
+    """Rows of key, time and value: dense, sparse, single and unchanging, with values that repeat."""
     minutes = {"dense": dice.sample(range(400), 300), "sparse": dice.sample(range(9000), 40), "single": [3]}
-    return [(key, at(one), dice.choice([1, 1, 1, 2, None])) for key in minutes for one in sorted(minutes[key])]
+    varying = [(key, at(one), dice.choice([1, 1, 1, 2, None])) for key in minutes for one in sorted(minutes[key])]
+    return varying + [(None, at(minute), 7) for minute in range(500)]
+
+
+@pytest.fixture
+def reading_frame(spark, dice, readings):
+    """The readings in any order, some with a copy or with a lesser value at the same time."""
+    rows = readings + dice.choices(readings, k=30) + [(*row[:2], None) for row in dice.sample(readings, 30)]
+    return spark.createDataFrame(dice.sample(rows, len(rows)), "key string, time timestamp, value int")
 
 
 @pytest.fixture
@@ -43,24 +56,30 @@ def winding_graph(dice):
     return path + [(200, leaf) for leaf in range(400, 600)] + [tuple(dice.sample(range(600, 700), 2)) for _ in range(40)]
 
 
-def test_previous_rows(spark, readings):
-    frame = spark.createDataFrame(readings, "key string, time timestamp, value int")
-    found = sequences.with_previous(frame, ["key"], ["time"], ["value"]).selectExpr("key", "time", "previous")
+def test_crowded_keys_are_split_off_and_cut_into_even_ranges(spark, many_tasks):
+    rows = spark.range(450_000).selectExpr("id", "if(id % 3 = 0, NULL, id % 1000) AS key")
+    ordinary, crowded = skew.split_off_crowded(rows, ["key"])
+    assert (ordinary.count(), ordinary.where("key IS NULL").count()) == (300_000, 0)
+    sizes = [size for _, size in tuples(skew.in_ranges(crowded, ["key", "id"]).groupBy("_range").count())]
+    assert sum(sizes) == 150_000 and max(sizes) < 50_000
+    assert skew.split_off_crowded(ordinary, ["key"])[1] is None
+
+
+def test_previous_rows(readings, reading_frame, crowding):
     expected = [
-        (*row[:2], {"value": before[2]} if before[0] == row[0] else None) for before, row in pairwise([[0], *readings])
+        (*row, {"time": before[1], "value": before[2]} if before[0] == row[0] else None)
+        for before, row in pairwise([[0], *readings])
     ]
-    assert_same_rows(found, expected)
+    assert_same_rows(sequences.with_previous(reading_frame, ["key"], ["time"], ["value"]), expected)
 
 
-def test_runs_and_their_numbers(spark, readings):
+def test_runs_and_their_numbers(readings, reading_frame, crowding):
     expected = []
     for key, rows in groupby(readings, lambda row: row[0]):
         runs = [list(run) for _, run in groupby(rows, lambda row: row[2])]
         for number, (run, following) in enumerate(pairwise([*runs, None]), 1):
             expected.append((key, run[0][2], run[0][1], len(run), following and following[0][1], number))
-    frame = spark.createDataFrame(readings, "key string, time timestamp, value int")
-    runs = sequences.collapse_runs(frame, ["key"], "time", ["value"])
-    assert_same_rows(sequences.number_in_time(runs, ["key"], "run_start", "number"), expected)
+    assert_same_rows(sequences.collapse_runs(reading_frame, ["key"], "time", ["value"]), expected)
 
 
 def test_global_numbering(spark, dice, many_tasks):
@@ -71,7 +90,7 @@ def test_global_numbering(spark, dice, many_tasks):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join(spark, dice, forward):
+def test_as_of_join(spark, dice, forward, crowding):
     events = [(dice.choice("ab"), at(dice.randrange(20, 100)), number) for number in range(30)]
     probes = [(dice.choice("abc"), at(dice.randrange(120))) for _ in range(300)]
 
@@ -80,7 +99,7 @@ def test_as_of_join(spark, dice, forward):
         eligible = [event for event in eligible if (event[0] >= time if forward else event[0] <= time)]
         return (min if forward else max)(eligible, default=(None, None))
 
-    joined = joins.as_of_join(
+    joined = sequences.as_of_join(
         spark.createDataFrame(probes, "key string, asked timestamp"),
         spark.createDataFrame(events, "key string, time timestamp, number int"),
         ["key"],
