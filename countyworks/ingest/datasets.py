@@ -98,10 +98,9 @@ def _read_income(files: DataFrame) -> DataFrame:
 
 def _read_adjacency(files: DataFrame) -> DataFrame:
     """Fold a file's edges into one neighbour list per county, in file order, without leaving its row."""
-    edges = bind_by_name(parse_csv(files), {"fipscounty": "string", "fipsneighbor": "string"}, allow_extra=True)
-    numbered = F.transform(
-        "rows", lambda edge, index: F.struct(edge.fipscounty.alias("county"), index, edge.fipsneighbor.alias("neighbor"))
-    )
+    ends = {"county": "string", "neighbor": "string"}
+    edges = bind_by_name(parse_csv(files), ends, ["fipscounty", "fipsneighbor"], allow_extra=True)
+    numbered = F.transform("rows", lambda edge, index: F.struct(edge.county, index, edge.neighbor))
     by_county = evaluate_once(edges, _edges=F.sort_array(F.filter(numbered, lambda edge: edge.county.isNotNull())))
 
     def start_of_county(edge: Column, index: Column) -> Column:

@@ -56,13 +56,11 @@ def notified_versions(notices: DataFrame, files: DataFrame) -> DataFrame:
     An income notice names a prefix, and with it just those files that exist at the time.
     """
     is_income = F.col("source_id") == INCOME
-    matches = prefix_join(notices.where(is_income), files.where("NOT is_workbook"), "bucket_name", "filename", "file_name")
+    by_prefix = notices.where(is_income)
+    matches = prefix_join(by_prefix, files.where("NOT is_workbook"), "bucket_name", "filename", "file_name")
     named = union_by_name(
         part.select(*_NOTICE, "file_name", (F.col("source_id") == PRIMARY_CARE).alias("is_workbook"))
-        for part in (
-            lookup(notices.where(is_income), matches, ["bucket_name", "filename"]),
-            expand_files(notices.where(~is_income)),
-        )
+        for part in (lookup(by_prefix, matches, ["bucket_name", "filename"]), expand_files(notices.where(~is_income)))
     )
     key = ["is_workbook", *FILE_KEY]
     found = as_of_join(materialize(named), files, key, probe_time="publish_time", event_order=VERSION_ORDER)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from countyworks.functions.dates import MICROS_PER_SECOND
 from countyworks.operators.frames import union_by_name
 from countyworks.operators.grouping import greatest_row
+from countyworks.operators.joins import lookup
 from countyworks.operators.skew import in_ranges, split_off_crowded
 
 _RANGE = ["_key", "_range"]
@@ -156,6 +157,15 @@ def number_globally(rows: DataFrame, order: Sequence[str], name: str) -> tuple[D
     return numbered.drop("_range", "_serial"), starts[-1]
 
 
+def percent_ranks(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the share of the key's other rows that have a smaller value, for non-null keys and values."""
+    numbered, _ = number_globally(rows, list(dict.fromkeys([key, value, *rows.columns])), "_position")
+    firsts = numbered.groupBy(key, value).agg(F.min("_position").alias("_first"))
+    extents = numbered.groupBy(key).agg(F.min("_position").alias("_start"), F.count("*").alias("_size"))
+    share = (F.col("_first") - F.col("_start")) / F.greatest(F.col("_size") - 1, F.lit(1))
+    return lookup(numbered, lookup(firsts, extents, [key]), [key, value]).select(*rows.columns, share.alias(name))
+
+
 def _without_ties(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:

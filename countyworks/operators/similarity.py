@@ -78,6 +78,8 @@ def _rarest_first(texts: DataFrame) -> Column:
     frequencies = bytearray(_FREQUENCY_SLOTS)
     for index, count in counts.collect():
         frequencies[index] = round(4 * math.log2(count))
-    table = F.lit(frequencies)
-    ranked = F.transform(trigrams("text"), lambda one: F.concat(F.substring(table, slot(one) + 1, 1), one.cast("binary")))
-    return F.sort_array(ranked)
+
+    def ranked(trigram: Column) -> Column:
+        return F.concat(F.substring(F.lit(frequencies), slot(trigram) + 1, 1), trigram.cast("binary"))
+
+    return F.sort_array(F.transform(trigrams("text"), ranked))

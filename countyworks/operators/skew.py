@@ -38,5 +38,5 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     The serial counts up by one within a range. Both are stored, so that they are the same for every reader.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    numbers = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(numbers))

@@ -172,6 +172,27 @@ def catchment_access(spark: SparkSession, location: str, radius_km: float = 30.0
     )
 
 
+def facility_site_gains(spark: SparkSession, location: str, radius_km: float = 15.0) -> DataFrame:
+    """For each county, the people without urgent care in reach whom one new facility there would reach.
+
+    Counties where it would reach nobody new are left out. Gains overlap, so run this again after choosing a site.
+    """
+    point = ["lon", "lat"]
+    counties = measures.county_points(spark, location).where(is_on_earth(*point))
+    served = nearest_sites(counties, _facility_sites(spark, location), "facility_id", 1, radius_km)
+    unserved = (
+        lookup(counties.join(measures.populations(spark, location), "geoid"), served, point, "left_anti")
+        .groupBy(F.col("lon").alias("site_lon"), F.col("lat").alias("site_lat"))
+        .agg(F.count("*").alias("n_counties"), F.sum("population").alias("people"))
+    )
+    gains = (
+        pairs_within(counties.select(*point).distinct(), unserved, radius_km)
+        .groupBy(*point)
+        .agg(F.sum("n_counties").alias("counties_gained"), F.sum("people").alias("people_gained"))
+    )
+    return lookup(counties, gains, point).drop(*point)
+
+
 def _facility_sites(spark: SparkSession, location: str) -> DataFrame:
     """Each facility id at the least of the usable points that it is listed with."""
     point = F.struct(F.col("x_26").alias("site_lon"), F.col("y_27").alias("site_lat"))

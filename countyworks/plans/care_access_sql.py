@@ -36,7 +36,11 @@ SELECT a AS geoid, count(*) AS n_counties, coalesce(max(n_facilities) FILTER (a
 FROM areas LEFT JOIN facility_counts USING (geoid) LEFT JOIN populations USING (geoid) GROUP BY a
 """
 
-_DISTANCES = """
+_DISTANCE_KM = """
+2 * 6371 * asin(sqrt(least(sin((y - lat) / 2) ** 2 + cos(lat) * cos(y) * sin((x - lon) / 2) ** 2, 1)))
+"""
+
+_DISTANCES = f"""
 sites AS (
     SELECT id, radians(x_26) AS x, radians(y_27) AS y FROM care_facilities
     WHERE id IS NOT NULL AND x_26 BETWEEN -180 AND 180 AND y_27 BETWEEN -90 AND 90
@@ -44,10 +48,7 @@ sites AS (
 centers AS (
     SELECT geoid, radians(int_point_lon) AS lon, radians(int_point_lat) AS lat FROM counties
     WHERE int_point_lon BETWEEN -180 AND 180 AND int_point_lat BETWEEN -90 AND 90),
-distances AS (
-    SELECT geoid, id, 2 * 6371 * asin(sqrt(least(
-        sin((y - lat) / 2) ** 2 + cos(lat) * cos(y) * sin((x - lon) / 2) ** 2, 1))) AS distance_km
-    FROM centers, sites)
+distances AS (SELECT geoid, id, {_DISTANCE_KM} AS distance_km FROM centers, sites)
 """
 
 NEAREST_FACILITIES = f"""{WITH_MEASURES}, {_DISTANCES},
@@ -65,3 +66,11 @@ reached AS (
 SELECT geoid, population, count(demand) AS n_facilities, coalesce(sum(1e5 / demand), 0) AS access_per_100k
 FROM centers JOIN populations USING (geoid) LEFT JOIN reached USING (geoid) GROUP BY 1, 2
 """
+
+FACILITY_SITE_GAINS = f"""{WITH_MEASURES}, {_DISTANCES},
+unserved AS (
+    SELECT lon AS x, lat AS y, population FROM centers JOIN populations USING (geoid)
+    WHERE geoid NOT IN (SELECT geoid FROM distances WHERE distance_km <= 15))
+SELECT geoid, count(*) AS counties_gained, sum(population)::BIGINT AS people_gained
+FROM centers, unserved WHERE {_DISTANCE_KM} <= 15 GROUP BY geoid
+"""

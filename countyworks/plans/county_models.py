@@ -36,8 +36,8 @@ def county_features(spark: SparkSession, location: str) -> DataFrame:
 def county_peer_groups(spark: SparkSession, location: str, n_groups: int = 8, seed: int = 0) -> DataFrame:
     """Cluster counties by k-means on their standardised features, so that outcomes are compared among peers."""
     counties = materialize(county_features(spark, location))
-    means, deviations = counties.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
-    scaled = [(F.col(name) - mean) / deviation for name, mean, deviation in zip(FEATURES, means, deviations) if deviation]
+    means, spreads = counties.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
+    scaled = [(F.col(name) - mean) / spread for name, mean, spread in zip(FEATURES, means, spreads) if spread]
     if not scaled:
         return counties.select("geoid", F.lit(0).alias("peer_group"))
     points = counties.select("geoid", array_to_vector(F.array(*scaled)).alias("features"))

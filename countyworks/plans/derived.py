@@ -18,14 +18,13 @@ from countyworks.plans.loads import replace_care_facilities, replace_death_count
 from countyworks.scratch import materialize
 from countyworks.sinks.replacement import DERIVED
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
-from countyworks.sources.tables import DEATH_COLUMNS, FACILITY_COLUMNS, ddl, read_table
+from countyworks.sources.tables import DEATH_COLUMNS, FACILITY_COLUMNS, TYPICAL_FACILITY_BYTES, ddl, read_table
 
 DEATHS_WITH_FACILITIES = Table("pdccr_ucf_joined", mode=Mode.REPLACE, properties=DERIVED)
 LEGACY_DEATHS_WITH_FACILITIES = Table("pdccr_ucf_joined_literal", mode=Mode.REPLACE, properties=DERIVED)
 IMPOSSIBLE_LATITUDES = Table("ucf_impossible_latitudes", ddl(FACILITY_COLUMNS), Mode.REPLACE)
 
 _FACILITY_DETAILS = [name for name in FACILITY_COLUMNS if name not in ("id", "name", "x_26", "y_27")]
-_TYPICAL_FACILITY_BYTES = 256
 
 
 def deaths_with_facilities(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -88,7 +87,7 @@ def _counties_with_facilities(boundaries: DataFrame, facilities: DataFrame, lega
     nested = nest(coded, [key.alias("county_fips_code")], facility_record(), "ucf_ids")
     no_facilities = F.from_json(F.lit("[{}]" if legacy else "[]"), nested.schema["ucf_ids"].dataType.simpleString())
     count = legacy_facility_count("ucf_ids") if legacy else F.size("ucf_ids")
-    n_bytes = F.coalesce(F.octet_length("county_geom"), F.lit(0)) + (F.size("ucf_ids") + 1.0) * _TYPICAL_FACILITY_BYTES
+    n_bytes = F.coalesce(F.octet_length("county_geom"), F.lit(0)) + (F.size("ucf_ids") + 1.0) * TYPICAL_FACILITY_BYTES
     return (
         boundaries.join(nested, "county_fips_code", "left")
         .withColumn("ucf_ids", F.coalesce("ucf_ids", no_facilities))

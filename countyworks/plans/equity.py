@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countyworks.functions.keys import geoid_of
 from countyworks.functions.numbers import finite, per_100k, positive
 from countyworks.operators.joins import lookup
-from countyworks.operators.sequences import number_globally
+from countyworks.operators.sequences import number_globally, percent_ranks
 from countyworks.plans import measures
 from countyworks.sources.tables import read_table
 
@@ -108,6 +108,37 @@ def mortality_by_poverty_decile(spark: SparkSession, location: str) -> DataFrame
     )
 
 
+def county_vulnerability(spark: SparkSession, location: str) -> DataFrame:
+    """Rank counties by poverty, low income, minority share and lack of physicians, to say where aid should go first.
+
+    Each rank is the share of counties that are better off, from 0 to 1. ``vulnerability`` is the mean of the
+    ranks that a county has; ``n_measures`` says how many those are.
+    """
+    income = measures.income_loads(spark, location).dropna(subset=["saemhi_pt", "saepovrtall_pt"])
+    population = measures.latest_population(spark, location, "pop_total", "pop_whi_only_nonhis")
+    counties = (
+        measures.newest_estimates(income, "saemhi_pt", "saepovrtall_pt")
+        .join(population.where("pop_whi_only_nonhis >= 0"), "geoid", "full")
+        .join(measures.physician_rates(spark, location), "geoid", "full")
+    )
+    burdens = {
+        "poverty_rank": F.col("saepovrtall_pt"),
+        "income_rank": -F.col("saemhi_pt"),
+        "minority_rank": -F.col("pop_whi_only_nonhis") / positive("pop_total"),
+        "physician_rank": -F.col("physician_rate"),
+    }
+    stacked = counties.withColumns(burdens).unpivot("geoid", list(burdens), "measure", "burden")
+    return (
+        percent_ranks(stacked.dropna(), "measure", "burden", "rank")
+        .groupBy("geoid")
+        .agg(
+            *(F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in burdens),
+            F.count("*").alias("n_measures"),
+            F.avg("rank").alias("vulnerability"),
+        )
+    )
+
+
 def state_segregation(spark: SparkSession, location: str) -> DataFrame:
     """The dissimilarity index: the fraction of a group that would have to change county to be spread like whites."""
     key = ["state_fips_code", "race_group"]

@@ -61,3 +61,23 @@ SELECT state_fips_code, race_group, count(*) AS n_counties, sum(people)::BIGINT
        sum(white)::BIGINT AS white_population, sum(abs(gap)) / 2 AS dissimilarity
 FROM gaps GROUP BY 1, 2
 """
+
+COUNTY_VULNERABILITY = f"""{WITH_MEASURES},
+income AS (
+    SELECT DISTINCT ON (geoid) * FROM income_loads WHERE saemhi_pt IS NOT NULL AND saepovrtall_pt IS NOT NULL
+    ORDER BY year DESC, ingestion_time DESC),
+means AS (
+    SELECT geoid, percent_rank() OVER (ORDER BY saepovrtall_pt) AS poverty_rank,
+           percent_rank() OVER (ORDER BY saemhi_pt DESC) AS income_rank
+    FROM income),
+minorities AS (
+    SELECT geoid, percent_rank() OVER (ORDER BY pop_whi_only_nonhis / pop_total DESC) AS minority_rank
+    FROM latest_population WHERE pop_total > 0 AND pop_whi_only_nonhis >= 0),
+care AS (
+    SELECT geoid, percent_rank() OVER (ORDER BY physician_rate DESC) AS physician_rank
+    FROM physician_rates WHERE geoid IS NOT NULL AND physician_rate IS NOT NULL)
+SELECT * EXCLUDE (ranks), list_count(ranks) AS n_measures, list_avg(ranks) AS vulnerability
+FROM (
+    SELECT *, [poverty_rank, income_rank, minority_rank, physician_rank] AS ranks
+    FROM means FULL JOIN minorities USING (geoid) FULL JOIN care USING (geoid))
+"""

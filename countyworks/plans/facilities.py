@@ -14,13 +14,13 @@ from countyworks.functions.text import clean_name
 from countyworks.operators.frames import spread
 from countyworks.operators.graphs import connected_components
 from countyworks.operators.grouping import nest
-from countyworks.operators.joins import lookup
+from countyworks.operators.joins import fan_out, lookup
 from countyworks.operators.similarity import similar_texts
 from countyworks.operators.spatial import covering_areas
 from countyworks.plans import measures
 from countyworks.scratch import materialize, scratch_folder
 from countyworks.sinks.json_records import read_json_records, write_json_records
-from countyworks.sources.tables import read_table
+from countyworks.sources.tables import TYPICAL_FACILITY_BYTES, read_table
 
 
 def locate_facilities(spark: SparkSession, location: str) -> DataFrame:
@@ -86,12 +86,19 @@ def export_json_records(spark: SparkSession, location: str, export_folder: str |
     """Export the facilities, each with the counties around it, as JSON lines, and read the export back."""
     edges = read_table(spark, location, "county_neighbors").select("fipscounty", "fipsneighbor").dropna().distinct()
     neighbors = nest(edges, ["fipscounty"], F.col("fipsneighbor"), "neighbor_geoids")
-    facilities = read_table(spark, location, "care_facilities").withColumn("fipscounty", geoid_of("fips"))
-    records = (
-        lookup(facilities, neighbors, ["fipscounty"], "left")
-        .withColumn("neighbor_geoids", F.coalesce("neighbor_geoids", F.array()))
-        .select("id", "name", "x_26", "y_27", "fips", "directions", "neighbor_geoids")
+    # As a struct, a null code is a key like any other.
+    facilities = read_table(spark, location, "care_facilities").withColumn("code", F.struct("fips"))
+    codes = facilities.select("code", geoid_of("fips").alias("fipscounty")).distinct()
+    lists = codes.join(neighbors, "fipscounty", "left").select(
+        "code", F.coalesce("neighbor_geoids", F.array()).alias("neighbor_geoids")
     )
+    records = fan_out(
+        facilities.withColumn("row_no", F.monotonically_increasing_id()),
+        materialize(lists),
+        "code",
+        payload_bytes=F.octet_length(F.to_json("neighbor_geoids")) + TYPICAL_FACILITY_BYTES,
+        spread_by="row_no",
+    ).select("id", "name", "x_26", "y_27", "fips", "directions", "neighbor_geoids")
     export_folder = export_folder or f"{scratch_folder(spark)}/facilities"
     write_json_records(records, export_folder)
     return read_json_records(spark, export_folder, records.schema)

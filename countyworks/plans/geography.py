@@ -12,7 +12,7 @@ from countyworks.operators.frames import spread
 from countyworks.operators.graphs import component_labels, connected_components, edges_among, relabel
 from countyworks.operators.joins import lookup
 from countyworks.operators.regions import build_regions
-from countyworks.operators.weeks import unpack_days
+from countyworks.operators.weeks import for_each_day, unpack_days
 from countyworks.plans import measures
 from countyworks.scratch import materialize
 from countyworks.sources.tables import read_table
@@ -68,8 +68,8 @@ def outbreak_clusters(spark: SparkSession, location: str, threshold: int = measu
     """
     rises = measures.weekly_rises(spark, location).withColumn("hot_from", count_at_rate("population", threshold))
     hot = materialize(
-        rises.withColumn("new_cases_7d", F.transform("new_cases_7d", lambda rise: F.when(rise >= F.col("hot_from"), rise)))
-        .where(F.array_max("new_cases_7d").isNotNull())
+        rises.where(F.array_max("new_cases_7d") >= F.col("hot_from"))
+        .withColumn("new_cases_7d", for_each_day("new_cases_7d", lambda rise: F.when(rise >= F.col("hot_from"), rise)))
         .select("geoid", "week_start", "new_cases_7d", "population")
     )
 

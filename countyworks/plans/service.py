@@ -60,7 +60,8 @@ def fetch_manifest(spark: SparkSession, location: str) -> DataFrame:
 
 def first_answering_addresses(spark: SparkSession, location: str, publishers: Publishers | None = None) -> DataFrame:
     """For each file of the manifest, which candidate address answers first, counted from 1. Nothing is landed."""
-    answers = _download_manifest(spark, location, publishers)
+    manifest = materialize(fetch_manifest(spark, location))
+    answers = download_manifest(manifest, publishers or recorded_publishers(spark, location))
     return answers.select(*FILE_KEY, "address", F.array_position("candidates", F.col("address")).alias("candidate_no"))
 
 
@@ -68,7 +69,8 @@ def refresh_landing_folder(
     spark: SparkSession, location: str, publishers: Publishers | None = None, landing_folder: str | None = None
 ) -> DataFrame:
     """Land every file of the manifest without announcing anything, as when restoring a lost landing folder."""
-    answers = _download_manifest(spark, location, publishers)
+    manifest = materialize(fetch_manifest(spark, location))
+    answers = download_manifest(manifest, publishers or recorded_publishers(spark, location))
     land_files(answers.where("landed"), landing_folder or scratch_folder(spark))
     return answers.select(*FILE_KEY, "landed", "n_bytes", "error")
 
@@ -123,6 +125,7 @@ def poll_case_feeds(
     return outcomes.select("address", "outcome", "n_bytes", "n_rows", "total_cases", "total_deaths")
 
 
-def _download_manifest(spark: SparkSession, location: str, publishers: Publishers | None) -> DataFrame:
-    wanted = materialize(fetch_manifest(spark, location).select(*FILE_KEY, candidate_addresses().alias("candidates")))
-    return lookup(wanted, download_once(publishers or recorded_publishers(spark, location), wanted), ["candidates"])
+def download_manifest(manifest: DataFrame, publishers: Publishers) -> DataFrame:
+    """Add the publishers' answer to each row of a stored manifest."""
+    wanted = manifest.withColumn("candidates", candidate_addresses())
+    return lookup(wanted, download_once(publishers, wanted), ["candidates"])

@@ -9,19 +9,18 @@ from pyspark.sql.types import StructType
 from countyworks.functions.numbers import finite
 from countyworks.operators.columns import exact_column
 
-_FORMAT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-# JSON allows these unescaped, but some readers take them for the end of a line.
-_UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
+_FORMAT = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # JSON allows raw Unicode line separators, but some readers take them for the end of a record.
+    "writeNonAsciiCharacterAsCodePoint": "true",
+}
 
 
 def write_json_records(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 files into a new folder. Nulls are written out; NaN and infinite columns become null."""
     floating = {name: finite(exact_column(name)) for name, kind in rows.dtypes if kind in ("double", "float")}
-    record = F.to_json(F.struct("*"), _FORMAT)
-    for character in _UNICODE_LINE_BREAKS:
-        record = F.replace(record, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
-    rows.withColumns(floating).select(record.alias("value")).write.text(folder)
+    rows.withColumns(floating).select(F.to_json(F.struct("*"), _FORMAT).alias("value")).write.text(folder)
 
 
 def read_json_records(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

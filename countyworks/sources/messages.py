@@ -66,6 +66,7 @@ def _with_fields(messages: DataFrame, members: Column) -> DataFrame:
     names, values = F.reverse(F.map_keys("_members")), F.reverse(F.map_values("_members"))
     keys = F.array_distinct(F.map_keys("_members"))
     last_values = F.transform(keys, lambda key: F.element_at(values, F.array_position(names, key).cast("int")))
-    unique = F.when(F.size(keys) < F.size("_members"), F.map_from_arrays(keys, last_values)).otherwise(F.col("_members"))
+    has_repeats = F.size(keys) < F.size("_members")
+    unique = F.when(has_repeats, F.map_from_arrays(keys, last_values)).otherwise(F.col("_members"))
     fields = F.transform_values(unique, lambda _, value: _text_value(value))
     return evaluate_once(messages.withColumn("_members", members), fields=fields).drop("_members")

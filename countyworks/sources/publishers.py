@@ -40,7 +40,8 @@ class RecordedPublishers:
     responses: DataFrame
 
     def download(self, wanted: DataFrame) -> DataFrame:
-        attempts = wanted.select("candidates").distinct().select("*", F.posexplode("candidates").alias("turn", "address"))
+        files = wanted.select("candidates").distinct()
+        attempts = files.select("*", F.posexplode("candidates").alias("turn", "address"))
         succeeded = F.col("http_status") < FIRST_ERROR_STATUS
         error = F.coalesce(F.concat(F.lit("HTTP "), F.col("http_status").cast("string")), F.lit("no connection"))
         winners = (

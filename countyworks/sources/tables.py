@@ -55,6 +55,7 @@ FACILITY_COLUMNS = {
     "fips": "bigint",
     "directions": "string",
 }
+TYPICAL_FACILITY_BYTES = 256
 
 # The fields of the small-area income and poverty estimates; the publisher spells them in upper case.
 # saemhi is median income, saepovall people in poverty and saepovrtall their percentage, each with

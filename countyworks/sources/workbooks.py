@@ -29,7 +29,16 @@ Cell = tuple[str, int, int, str, bool]
 _CELL_TYPE = "struct<sheet_name string, row_no int, column_no int, cell_value string, is_number boolean>"
 
 # What a damaged archive or a damaged part of it raises.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def parse_cells(workbooks: DataFrame) -> DataFrame:

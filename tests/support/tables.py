@@ -40,7 +40,8 @@ def add_rows(location, table: str, rows: list[dict]) -> None:
     folder = Path(location) / f"{table}.parquet"
     folder.mkdir(exist_ok=True)
     part = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), part)
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), folder / ".arriving")
+    (folder / ".arriving").rename(part)
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
@@ -78,7 +79,11 @@ def write_awkward_copy(source: Path, folder: Path, seed: int = 7) -> str:
         for row in dice.sample(rows[table], len(rows[table]) // 3):
             row[column] = value
 
-    coarse_times = {"case_reports": "ingestion_time", "physician_history": "ingestion_time", "landed_files": "landed_at"}
+    coarse_times = {
+        "case_reports": "ingestion_time",
+        "physician_history": "ingestion_time",
+        "landed_files": "landed_at",
+    }
     for table, column in coarse_times.items():
         for row in rows[table]:
             row[column] = row[column].replace(minute=dice.choice([0, 1, 2, 30]), second=0, microsecond=0)

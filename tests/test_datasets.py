@@ -24,10 +24,11 @@ RANKINGS = workbook({"Introduction": "", "Ranked Measure Data": MEASURES}, STRIN
 
 def outcomes(spark, dataset, *contents):
     """Per file, its rows as tuples or the reason why it is rejected."""
-    files = [(index, content.encode() if isinstance(content, str) else content) for index, content in enumerate(contents)]
+    files = list(enumerate(content.encode() if isinstance(content, str) else content for content in contents))
     parsed = records(dataset.parse(spark.createDataFrame(files, "file_id int, content binary")).orderBy("file_id"))
     return [
-        file["reject_reason"] or [tuple(row[name] for name in dataset.columns) for row in file["rows"]] for file in parsed
+        file["reject_reason"] or [tuple(row[name] for name in dataset.columns) for row in file["rows"]]
+        for file in parsed
     ]
 
 
@@ -94,8 +95,9 @@ def test_death_headers_are_normalized(spark):
 
 
 def test_cases_bind_by_position(spark):
+    row = (at().date(), ' Ash "A"', None, 1001, -3, *[None] * 5)
     cases = {
-        CASE_HEADER + '2020-10-05," Ash ""A""",,01001,-3,,,,,': [(at().date(), ' Ash "A"', None, 1001, -3, *[None] * 5)],
+        CASE_HEADER + '2020-10-05," Ash ""A""",,01001,-3,,,,,': [row],
         CASE_HEADER + ",,,,NA,,,,,": "values that are not bigint in: cases",
         "a,b": "2 columns instead of 10",
     }

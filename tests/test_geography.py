@@ -226,7 +226,9 @@ def test_service_regions_on_an_even_grid_are_alike_and_compact(spark, tables):
             for (x, y), code in codes.items()
             for other in ((x + 1, y), (x, y + 1))
         ],
-        population_history=[{"state_fips_code": one[:2], "county_fips_code": one[2:], **load} for one in codes.values()],
+        population_history=[
+            {"state_fips_code": code[:2], "county_fips_code": code[2:], **load} for code in codes.values()
+        ],
         care_facilities=[{"id": 1, "fips": int(code)} for code in list(codes.values())[::7]],
     )
     region_of = dict(tuples(geography.service_regions(spark, location), "geoid", "region_geoid"))

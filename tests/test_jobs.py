@@ -10,7 +10,11 @@ from countyworks.plans import incidence, loads
 from tests.support.compare import assert_same_rows
 
 # Operators that pair everything with everything, run Python row by row, or gather all rows in one window.
-UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)")
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
+)
+# An overall row, and a row for each table.
+ROWS_WITHOUT_INPUT = {"approx_reporting_coverage": 1, "refresh_warehouse": 10}
 
 
 def plans_run_by(spark, action) -> list[str]:
@@ -37,7 +41,7 @@ def test_job_runs_on_empty_tables_with_scalable_plans(spark, tables, configure,
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = []
     plans = plans_run_by(spark, lambda: rows.extend(all_jobs()[name](spark, tables()).collect()))
-    assert len(rows) == (1 if name == "approx_reporting_coverage" else 0)
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
     assert plans
     for plan in plans:
         assert not UNSCALABLE.search(plan)

@@ -14,7 +14,10 @@ from tests.support.plain_messages import YEARS
 from tests.support.tables import at, read_rows, write_tables
 
 # Made up for the test: fragments that random files are glued together from, and values at the edge of a type.
-CSV_PIECES = ["a", "B c", "b-c", ",", ",", '"', '""', '"x,\ny"', "\n", "\n", "\r\n", "\r", " ", "é", "1", "NA", "\ufeff"]
+CSV_PIECES = [
+    *("a", "B c", "b-c", ",", ",", '"', '""', '"x,\ny"'),
+    *("\n", "\n", "\r\n", "\r", " ", "é", "1", "NA", "\ufeff"),
+]
 JSON_FLAWS = ["", "", "", "", " ", "\n", "x", "]", "[", ",", "1", "'", '"', "\\", "\\u00e9", "\t", "null,", "\ufeff"]
 EDGE_VALUES = [
     *("0", "-0", "007", "+1", " 1", "1 ", "1\n", "9223372036854775807", "9223372036854775808", "-9223372036854775808"),

@@ -5,10 +5,10 @@ from collections import defaultdict
 import pytest
 
 from countyworks.ingest import datasets
-from countyworks.plans import census_history, loads, steps
+from countyworks.plans import care_access, census_history, derived, incidence, loads, steps, upkeep
 from countyworks.sources.tables import INCOME_COLUMNS
 from tests.support import plain_files
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, records, tuples
 from tests.support.plain_files import attempt, current, versions
 from tests.support.tables import read_rows
 
@@ -114,6 +114,36 @@ def test_merging_income_twice_changes_no_estimate(spark, location, warehouse):
     assert set(tuples(second, "merge_action")) <= {("kept",), ("unchanged",)}
 
 
+def test_reports_run_on_the_refreshed_warehouse(spark, small_location, warehouse, tables):
+    summary = tuples(upkeep.refresh_warehouse(spark, small_location, warehouse))
+    assert tuples(upkeep.refresh_warehouse(spark, small_location, warehouse)) == summary
+    for name, _, _, n_rows, _ in summary:
+        assert spark.table(f"{warehouse.database}.{name}").count() == n_rows > 0
+
+    parsed = parsed_versions(small_location, "county_adjacency.csv", plain_files.adjacency)
+    lists = [row for _, rows in parsed for row in rows or []]
+    n_rejected = sum(rows is None for _, rows in parsed)
+    assert ("county_adjacency", len(parsed), n_rejected, len(lists), parsed[-1][0]["landed_at"]) in summary
+
+    def loaded(dataset):
+        return records(warehouse.read(dataset.table))
+
+    as_files = tables(
+        population_history=loaded(datasets.POPULATION_BY_RACE),
+        income_history=loaded(datasets.HOUSEHOLD_INCOME),
+        physician_history=loaded(datasets.PRIMARY_CARE_ACCESS),
+        case_reports=loaded(datasets.COUNTY_CASES),
+        care_facilities=loaded(datasets.CARE_FACILITIES),
+        death_counts=loaded(datasets.PROVISIONAL_DEATHS),
+        county_neighbors=[{"fipscounty": a, "fipsneighbor": b} for a, others in dict(lists).items() for b in others],
+        county_boundaries=read_rows(small_location, "county_boundaries"),
+    )
+    for report in (care_access.county_profile, incidence.neighbor_case_rates, derived.deaths_with_facilities):
+        published, expected = (report(spark, one).drop("uuid") for one in (f"catalog:{warehouse.database}", as_files))
+        assert not expected.isEmpty()
+        assert_same_rows(published, expected)
+
+
 def test_measure_sheet_steps(spark, location):
     workbooks = versions(location, "landed_workbooks")
     sheets = {file["file_id"]: attempt(plain_files.measure_records, file["content"]) or [] for file in workbooks}

@@ -6,7 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from countyworks.plans import county_models, equity, feed_summaries, forecasts, small_areas
+from countyworks.plans import county_models, equity, feed_summaries, forecasts, small_areas, surveillance
 from countyworks.plans.measures_sql import WITH_MEASURES
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import at, read_rows, run_sql
@@ -155,6 +155,33 @@ def test_estimates_respect_what_is_published(spark, location):
     assert completed.estimated_deaths.sum() == pytest.approx((rows.deaths * rows.death_share)[rows.people > 0].sum())
 
 
+def test_reproduction_numbers_recover_those_of_a_made_up_outbreak(spark, tables):
+    dice, weights, reports = np.random.default_rng(3), surveillance.serial_weights(), []
+    truth = {1000 + index: 0.9 + index / 100 for index in range(40)}
+    for fips, number in truth.items():
+        daily = [50] * 14
+        for _ in range(42):
+            daily.append(dice.poisson(number * sum(daily[-delay] * weight for delay, weight in weights.items())))
+        for day, cases in enumerate(np.cumsum(daily).tolist()):
+            reports.append({"fips": fips, "date": at(days=day).date(), "cases": cases, "ingestion_time": at()})
+    weeks = surveillance.reproduction_numbers(spark, tables(case_reports=reports)).toPandas()
+    true_numbers = weeks.fips.map(truth)
+    assert len(weeks) == 5 * len(truth)
+    assert (weeks.reproduction_number - true_numbers).abs().mean() < 0.05
+    assert true_numbers.between(weeks.low, weeks.high).mean() > 0.9
+
+
+def test_spikes_dips_corrections_and_gaps_are_repaired(spark, tables):
+    reported = [10, 12, 900, 14, 15, 0, 18, None, None, 30, 40, 41, 35, 35, 36]
+    reports = [
+        {"fips": 1001, "date": at(days=day).date(), "cases": cases, "ingestion_time": at()}
+        for day, cases in enumerate(reported)
+    ]
+    series = tuples(surveillance.repaired_case_series(spark, tables(case_reports=reports)))
+    assert [row[2] for row in series] == reported
+    assert [row[3] for row in series] == [10, 12, 14, 14, 14, 15, 18, 22, 26, 30, 35, 35, 35, 35, 36]
+
+
 def test_coverage_estimates_are_close(spark, location):
     exact = """
         SELECT date_trunc('week', ingestion_time)::DATE AS week, count(*), count(DISTINCT fips),

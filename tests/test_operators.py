@@ -53,7 +53,8 @@ def reading_frame(spark, dice, readings):
 def winding_graph(dice):
     """A long path with short cuts, a hub, and a random forest."""
     path = [*pairwise(range(400)), *((node, node + 3) for node in dice.sample(range(390), 30))]
-    return path + [(200, leaf) for leaf in range(400, 600)] + [tuple(dice.sample(range(600, 700), 2)) for _ in range(40)]
+    forest = [tuple(dice.sample(range(600, 700), 2)) for _ in range(40)]
+    return path + [(200, leaf) for leaf in range(400, 600)] + forest
 
 
 def test_crowded_keys_are_split_off_and_cut_into_even_ranges(spark, many_tasks):
@@ -113,7 +114,7 @@ def test_as_of_join(spark, dice, forward, crowding):
 def test_prefix_join(spark):
     prefixes = [(1, ""), (1, "ab"), (1, "ab"), (1, "abcd"), (2, "b"), (3, "a")]
     names = [(1, "a"), (1, "ab"), (1, "abc"), (1, "Abc"), (2, "abc"), (2, "b")]
-    sides = spark.createDataFrame(prefixes, "key int, prefix string"), spark.createDataFrame(names, "key int, name string")
+    sides = spark.createDataFrame(prefixes, ["key", "prefix"]), spark.createDataFrame(names, ["key", "name"])
     expected = {(*one, name) for one in prefixes for key, name in names if key == one[0] and name.startswith(one[1])}
     assert_same_rows(joins.prefix_join(*sides, "key", "prefix", "name"), list(expected))
 
@@ -126,7 +127,9 @@ def test_lookup_lets_spark_split_a_hot_key_between_aggregates(spark, configure):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.shuffle.partitions": 40,
     })
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value"
+    )
     least = rows.groupBy("key").agg(F.min("value").alias("least"))
 
     def is_split(joined):
@@ -197,7 +200,9 @@ def test_distance_joins_across_poles_and_date_line(spark, dice):
     center_frame = spark.createDataFrame(centers, "lon double, lat double")
     site_frame = spark.createDataFrame([(key, *point) for key, point in sites], ["site", "site_lon", "site_lat"])
     ranked = {center: sorted((distance(center, point), key) for key, point in sites) for center in centers}
-    in_reach = [(*center, key, place) for center in centers for place, (km, key) in enumerate(ranked[center], 1) if km <= 80]
+    in_reach = [
+        (*center, key, place) for center in centers for place, (km, key) in enumerate(ranked[center], 1) if km <= 80
+    ]
 
     pairs = spatial.pairs_within(center_frame, site_frame, 80)
     assert_same_rows(pairs.select("lon", "lat", "site"), [row[:3] for row in in_reach])

@@ -1,6 +1,8 @@
 """Arrival order, batch boundaries, reruns and stops change no stored table."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -86,6 +88,27 @@ def test_both_stages_of_the_service_resume(spark, small_location, tables, wareho
         assert_same_rows(warehouse.read(dataset.table), undisturbed.read(dataset.table))
 
 
+def test_the_running_service_loads_arrivals_until_a_stage_is_stopped(spark, tables, warehouse):
+    # Made up for the test: a request and its publisher's answer.
+    fields = {"id": "STATE_NAMES", "gcs_bucket": "b", "filename": "f", "url": "u"}
+    answer = {"address": "u?get=NAME&for=state:*", "http_status": 200, "content": b'[["NAME","state"],["A","01"]]'}
+    location = tables(source_responses=[answer])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_requests_to_tables, spark, location, warehouse, interval="1 second")
+        try:
+            for n_requests in (1, 2):
+                add_rows(location, "topic_messages", [delivery(n_requests, "request", fields)])
+                deadline = time.monotonic() + 120
+                while warehouse.read(datasets.STATE_NAMES.table).count() < n_requests:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.5)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    assert tuples(running.result(), "message_id", "outcome") == [(1, "loaded"), (2, "loaded")]
+    assert not spark.streams.active
+
+
 def test_a_late_file_joins_two_sessions(spark, tables, warehouse):
     def arrival(minutes, name="a"):
         return {"file_id": minutes, "bucket_name": "b", "file_name": name, "landed_at": at(minutes), "body": "é"}

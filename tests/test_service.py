@@ -12,7 +12,7 @@ import pytest
 
 from countyworks.ingest import fetching, intake
 from countyworks.ingest.source_list import SOURCES
-from countyworks.plans import quality, service, steps
+from countyworks.plans import quality, service, steps, upkeep
 from countyworks.sources.landing import read_landing_folder
 from countyworks.sources.tables import SCHEMAS
 from countyworks.streaming import monitoring
@@ -172,6 +172,43 @@ def test_loading_notified_files(spark, location, warehouse):
     assert warehouse.read(intake.REJECTED_NOTICES).count() == len(messages(location, "notice")) - len(outcomes)
 
 
+def test_unannounced_files(spark, location):
+    histories, named, announced = defaultdict(list), set(), set()
+    for file in (*versions(location), *versions(location, "landed_workbooks")):
+        histories[file["bucket_name"], file["file_name"]].append((file["landed_at"], file["file_id"]))
+    for notice in valid(location, "notice"):
+        by_prefix = notice.source == "HOUSEHOLD_INCOME"
+        for key in (key for key in histories if key[0] == notice.bucket):
+            seen = max((version for version in histories[key] if version[0] <= notice.time), default=None)
+            if (seen and key[1].startswith(notice.fields["filename"])) if by_prefix else key[1] in notice.files():
+                named.add(key)
+                announced.add((key, seen))
+    expected = [
+        (version[1], *key, version[0], version == max(histories[key]))
+        for key in named
+        for version in histories[key]
+        if (key, version) not in announced
+    ]
+    assert expected
+    assert_same_rows(upkeep.unannounced_files(spark, location), expected)
+
+
+def test_preview(spark, location):
+    answers, expected = successful_answers(location), []
+    landed = current([*versions(location), *versions(location, "landed_workbooks")])
+    for key, request in newest_requests(location).items():
+        read = TARGETS[request.source][1] or plain_files.facilities
+        held, offered = landed.get(key, {}).get("content"), answers.get(request.winners(answers)[key[1]])
+        parsed = [content is not None and read_once(read, content) for content in (held, offered)]
+        effect = {(True, False): "breaks", (False, True): "repairs"}.get(tuple(rows is not None for rows in parsed))
+        if offered is None or held in (None, offered):
+            effect = "unreachable" if offered is None else "new" if held is None else "unchanged"
+        sizes = (None if rows is False else len(rows or []) for rows in parsed)
+        expected.append((*key, request.source, effect or "changes", *sizes, parsed[1] is None))
+    preview = upkeep.preview_downloads(spark, location)
+    assert_same_rows(preview.withColumn("reject_reason", preview.reject_reason.isNotNull()), expected)
+
+
 def test_requests_reach_their_tables(spark, location, warehouse):
     answers = successful_answers(location)
     fetched = [(one, [*map(answers.get, one.winners(answers).values())]) for one in valid(location, "request")]
@@ -237,8 +274,8 @@ def test_freshness(spark, location):
             times[message.bucket, message.source][index].append(message.time)
     now = max(row["publish_time"] for row in read_rows(location, "topic_messages"))
     for key, (requests, notices) in times.items():
-        gap = max(((later - earlier) // timedelta(hours=1) for earlier, later in pairwise(sorted(notices))), default=None)
+        gaps = [(later - earlier) // timedelta(hours=1) for earlier, later in pairwise(sorted(notices))]
         is_stale = not notices or now - max(notices) > timedelta(hours=168)
         latest = max(requests, default=None), max(notices, default=None)
-        expected.append((*key, len(requests), len(notices), *latest, gap, is_stale))
+        expected.append((*key, len(requests), len(notices), *latest, max(gaps, default=None), is_stale))
     assert_same_rows(quality.source_freshness(spark, location), expected)

@@ -139,6 +139,16 @@ def test_replacing_changes_rows_and_schema(spark, warehouse):
     assert ("derived-table", "yes") in tuples(spark.sql(f"SHOW TBLPROPERTIES {warehouse.database}.totals"))
 
 
+def test_a_named_database_follows_every_commit(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "with space"), "followed")
+    tables = [EVENTS, LATEST, PARTS, Table("hours", PARTS.columns, partition_by="part")]
+    for rows in ([], [(1, "01"), (2, "a:b")], [(3, "a:b"), (4, None)]):
+        warehouse.commit(dict.fromkeys(tables, spark.createDataFrame(rows, PARTS.columns)))
+        for table in tables:
+            assert_same_rows(spark.table(f"followed.{table.name}").drop("batch"), warehouse.read(table))
+    assert tuples(spark.sql("SELECT id FROM followed.parts WHERE part = 'a:b'")) == [(3,)]
+
+
 def test_jobs_read_their_input_from_the_catalog_too(spark, small_location, warehouse):
     replace_table(warehouse, "case_reports", read_table(spark, small_location, "case_reports"))
     assert_same_rows(daily_new_cases(spark, f"catalog:{warehouse.database}"), daily_new_cases(spark, small_location))
@@ -149,6 +159,15 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert all(Path(file).is_relative_to(shared) for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = [Folder(spark, one) for one in map_concurrently(spark, scratch.scratch_folder, [spark, spark])]
+        assert all(folder.exists("") for folder in inside)
+    assert not any(folder.exists("") for folder in inside)
+    assert before.count() == scratch.materialize(before).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
