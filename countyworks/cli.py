@@ -26,7 +26,10 @@ _OPTION_TYPES = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
-    options = vars(_parser(jobs).parse_args(argv))
+    parser = _parser(jobs)
+    options = vars(parser.parse_args(argv))
+    if "warehouse" not in options and options.keys() & {"database", "interval"}:
+        parser.error("--database and --interval need a --warehouse")
     job, output, n_shown = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     spark = build_session(options.pop("local_cores"))
     if "warehouse" in options:

@@ -1,27 +1,46 @@
-"""Detect a column's type from all of its text values, as an aggregate."""
+"""Detect a column's type from all of its text values.
+
+The types that values fit are kept as one bit each, so those of many values combine with ``bit_and``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from countyworks.functions.text import TYPE_PATTERNS, fits
+from countyworks.functions.text import TYPE_PATTERNS, all_fit, fits
 
 _BIT = {data_type: 1 << index for index, data_type in enumerate(TYPE_PATTERNS)}
 
 
-def detected_type(text: Column, keep_leading_zeros: bool = False) -> Column:
-    """The first of bigint, double, boolean and date that every non-null value fits, otherwise string.
+def types_fitting(text: Column, keep_leading_zeros: bool = False) -> Column:
+    """The types that a text fits; null for null. With ``keep_leading_zeros`` a code such as ``01001`` fits none."""
+    is_code = text.rlike(r"\A0[0-9]+\z") & keep_leading_zeros
+    return _type_bits(text.isNull(), is_code, lambda data_type: fits(text, data_type))
+
+
+def types_fitting_all(texts: Column, keep_leading_zeros: bool = False) -> Column:
+    """The same for a whole array of non-null texts at once; null if it is empty."""
+
+    def is_fit(data_type: str) -> Column:
+        return all_fit(texts, texts.try_cast(f"array<{data_type}>"), data_type)
+
+    # A text that itself holds a comma may pass for a code here, but it fits no type anyway.
+    has_code = F.array_join(texts, ",").rlike(r"(?<![^,])0[0-9]++(?![^,])") & keep_leading_zeros
+    return _type_bits(F.size(texts) == 0, has_code, is_fit)
 
-    With ``keep_leading_zeros`` a single code such as ``01001`` keeps the column a string. The state
-    of the aggregate is one bit per type that is still possible.
-    """
-    possible = F.when(text.isNull(), None)
-    if keep_leading_zeros:
-        possible = possible.when(text.rlike(r"\A0[0-9]+\z"), 0)
+
+def narrowest_type(types: Column) -> Column:
+    """The first of bigint, double, boolean and date that is among the types, otherwise string."""
+    candidates = (F.when(types.bitwiseAND(bit) != 0, data_type) for data_type, bit in _BIT.items())
+    return F.coalesce(*candidates, F.lit("string"))
+
+
+def _type_bits(is_missing: Column, is_code: Column, is_fit: Callable[[str], Column]) -> Column:
+    bits = F.when(is_missing, None).when(is_code, 0)
     for data_type, bit in _BIT.items():
         # Every integer is also a double; no other two types have a spelling in common.
-        possible = possible.when(fits(text, data_type), bit | _BIT["double"] if data_type == "bigint" else bit)
-    common = F.bit_and(possible.otherwise(0))
-    candidates = (F.when(common.bitwiseAND(bit) != 0, data_type) for data_type, bit in _BIT.items())
-    return F.coalesce(*candidates, F.lit("string"))
+        bits = bits.when(is_fit(data_type), bit | _BIT["double"] if data_type == "bigint" else bit)
+    return bits.otherwise(0)

@@ -20,7 +20,7 @@ from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize
 from countyworks.sinks.warehouse import Table, Warehouse
-from countyworks.sources.landing import FILE_KEY, VERSION_ORDER, current_versions
+from countyworks.sources.landing import FILE_KEY, VERSION_ORDER, current_versions, with_contents
 
 _VERSION = [*FILE_KEY, "file_id"]
 
@@ -40,7 +40,7 @@ def append_each_bucket(warehouse: Warehouse, dataset: Dataset, files: DataFrame)
     if warehouse.has(dataset.file_log):
         changed = _not_in_log(warehouse, dataset, due).select("bucket_name").distinct()
         due = lookup(due, changed, ["bucket_name"], "left_semi")
-    with cached(dataset.parse(_with_contents(spread(files), due))) as parsed:
+    with cached(dataset.parse(with_contents(due.select(*_VERSION), spread(files), _VERSION))) as parsed:
         at_fault = F.min(F.when(F.col("reject_reason").isNotNull(), F.col("file_name"))).alias("at_fault")
         loads = materialize(parsed.groupBy("bucket_name").agg(F.max("landed_at").alias("ingestion_time"), at_fault))
         reason = F.coalesce("reject_reason", F.concat(F.lit("in one load with the rejected file "), "at_fault"))
@@ -51,6 +51,8 @@ def append_each_bucket(warehouse: Warehouse, dataset: Dataset, files: DataFrame)
 def replace_each_bucket(warehouse: Warehouse, dataset: Dataset, files: DataFrame) -> None:
     """Make each bucket's rows those of its last accepted file version, in whatever order versions come."""
     with cached(_parse_new_versions(warehouse, dataset, files)) as parsed:
+        if warehouse.has(dataset.table) and parsed.isEmpty():
+            return
         entries = _log_entries(parsed)
         known = warehouse.read(dataset.file_log).unionByName(entries)
         in_force = greatest_row(accepted(known), ["bucket_name"], VERSION_ORDER).drop("landed_at")
@@ -87,7 +89,7 @@ def table_rows(dataset: Dataset, parsed: DataFrame) -> DataFrame:
 def _parse_new_versions(warehouse: Warehouse, dataset: Dataset, files: DataFrame) -> DataFrame:
     due = spread(files)
     if warehouse.has(dataset.file_log):
-        due = _with_contents(due, _not_in_log(warehouse, dataset, files))
+        due = with_contents(_not_in_log(warehouse, dataset, files), due, _VERSION)
     return dataset.parse(due).withColumn("ingestion_time", F.col("landed_at"))
 
 
@@ -95,11 +97,6 @@ def _not_in_log(warehouse: Warehouse, dataset: Dataset, files: DataFrame) -> Dat
     return files.select(*_VERSION).join(warehouse.read(dataset.file_log), _VERSION, "left_anti")
 
 
-def _with_contents(files: DataFrame, versions: DataFrame) -> DataFrame:
-    """Storing the keys first shows Spark their size, so it shuffles no contents when they are few."""
-    return files.join(materialize(versions.select(*_VERSION)), _VERSION, "left_semi")
-
-
 def _log_entries(parsed: DataFrame) -> DataFrame:
     return parsed.select(*_VERSION, "landed_at", "ingestion_time", _n_rows().alias("n_rows"), "reject_reason")
 

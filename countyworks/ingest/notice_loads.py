@@ -15,7 +15,7 @@ from countyworks.operators.joins import fan_out, lookup, prefix_join
 from countyworks.operators.sequences import as_of_join
 from countyworks.scratch import materialize
 from countyworks.sinks.warehouse import Table, Warehouse
-from countyworks.sources.landing import FILE_KEY, VERSION_ORDER
+from countyworks.sources.landing import FILE_KEY, VERSION_ORDER, with_contents
 
 LOADS = Table(
     "loads",
@@ -34,7 +34,7 @@ def load_from_buckets(warehouse: Warehouse, deliveries: DataFrame, files: DataFr
     notices = accepted(judged)
     content_key = F.concat(F.col("is_workbook").cast("string"), F.col("file_id").cast("string")).alias("content_key")
     parts = notified_versions(notices, files).select("*", content_key)
-    writes = _load_writes(notices, parts, files.select(content_key, "content"))
+    writes = _load_writes(notices, parts, files.select("*", content_key))
     warehouse.commit({**writes, REJECTED_NOTICES: rejected(judged)})
 
 
@@ -77,8 +77,9 @@ def _load_writes(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> d
     parts = materialize(
         parts.where(F.col("source_id").isin(*_LOADED_SOURCES)).select(*_NOTICE, "file_name", "file_id", "content_key")
     )
-    needed = contents.join(parts.select("source_id", "content_key").distinct(), "content_key")
-    parsed = parse_by_source(in_all_tasks(needed, "content_key"), _LOADED_SOURCES)
+    needed = parts.select("source_id", "content_key").distinct()
+    files = with_contents(needed, contents, ["content_key"]).select(*needed.columns, "content")
+    parsed = parse_by_source(in_all_tasks(files, "content_key"), _LOADED_SOURCES)
     outcomes = materialize(_outcomes(notices, parts, union_by_name(one.drop("rows") for one in parsed.values())))
     loaded_parts = materialize(parts.join(outcomes.where("outcome != 'loaded'"), "message_id", "left_anti"))
 

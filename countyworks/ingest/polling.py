@@ -51,7 +51,7 @@ def poll_feeds(warehouse: Warehouse, feeds: DataFrame, publishers: Publishers, p
             "file_id": F.xxhash64(path, poll_time),
             "landed_at": poll_time,
             "ingestion_time": poll_time,
-            "content": landed_content(Folder(warehouse.spark, folder), path),
+            "content": landed_content(F.lit(Folder(warehouse.spark, folder).uri), path),
         })
         with cached(COUNTY_CASES.parse(landed)) as parsed:
             outcomes = _outcomes(fetched, parsed).withColumn("polled_at", poll_time)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyworks.functions.inference import detected_type
+from countyworks.functions.inference import narrowest_type, types_fitting
 from countyworks.functions.text import TYPE_PATTERNS, fits
 
 
@@ -86,7 +86,8 @@ def detect_types(frame: DataFrame, keep_leading_zeros: bool = False) -> dict[str
     text_columns = [name for name, data_type in types.items() if data_type == "string"]
     if text_columns:
         cells = select_exact(frame, text_columns).select(F.posexplode(F.array("*")).alias("position", "text"))
-        detected = cells.groupBy("position").agg(detected_type(F.col("text"), keep_leading_zeros))
+        fitting = F.bit_and(types_fitting(F.col("text"), keep_leading_zeros))
+        detected = cells.groupBy("position").agg(narrowest_type(fitting))
         types.update({text_columns[position]: data_type for position, data_type in detected.collect()})
     return types
 

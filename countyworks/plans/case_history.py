@@ -39,7 +39,7 @@ _HAS_KEY = "fips IS NOT NULL AND date IS NOT NULL"
 
 def append_required_columns(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the case loads that have all required values and quarantine the others. Returns one row per load."""
-    reports = read_table(spark, location, "case_reports")
+    reports = read_table(spark, location, "case_reports", as_stored=True)
     warehouse = warehouse or Warehouse.scratch(spark)
     return append_whole_loads(warehouse, "checked_case_reports", reports, CASE_COLUMNS, REQUIRED_CASE_COLUMNS)
 

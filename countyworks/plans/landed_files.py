@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyworks.functions.inference import detected_type
+from countyworks.functions.inference import narrowest_type, types_fitting_all
 from countyworks.functions.text import MISSING_TOKENS, fits, normalize_header, utf8_text
 from countyworks.ingest.intake import accepted
 from countyworks.ingest.source_list import INCOME_YEARS
@@ -19,8 +19,22 @@ from countyworks.operators.sequences import with_previous
 from countyworks.plans.loads import FACILITY_FILE_NAME, INCOME_PREFIX
 from countyworks.scratch import materialize
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
-from countyworks.sources.grids import grid_cells, parse_by_ending, parse_csv, parse_values_json, well_formed
-from countyworks.sources.landing import FILE_KEY, VERSION_ORDER, current_versions, landed_text_files, landed_workbooks
+from countyworks.sources.grids import (
+    grid_cells,
+    grid_columns,
+    parse_by_ending,
+    parse_csv,
+    parse_values_json,
+    well_formed,
+)
+from countyworks.sources.landing import (
+    FILE_KEY,
+    VERSION_ORDER,
+    current_versions,
+    landed_text_files,
+    landed_workbooks,
+    with_contents,
+)
 from countyworks.sources.workbooks import parse_cells
 
 _log = logging.getLogger(__name__)
@@ -34,7 +48,7 @@ def scan_values_json(spark: SparkSession, location: str, warehouse: Warehouse |
     """Every value of every header-first JSON file, with its file, row and column. Malformed files are listed."""
     grids = parse_values_json(_texts(spark, location, ending=".json"))
     _list_defects(warehouse or Warehouse.scratch(spark), MALFORMED_JSON_FILES, grids)
-    return grid_cells(well_formed(grids), "file_id").where(F.col("row_no").isNotNull()).drop("column_no")
+    return grid_cells(well_formed(grids), "file_id")
 
 
 def scan_workbook_cells(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -96,36 +110,35 @@ def infer_csv_schemas(
     spark: SparkSession, location: str, text_columns: tuple[str, ...] = ("fipscounty", "fipsneighbor")
 ) -> DataFrame:
     """The name and type that each column of each CSV version would get. ``text_columns`` stay strings."""
-    cells = grid_cells(well_formed(parse_csv(_texts(spark, location, ending=".csv"), MISSING_TOKENS)), "file_id")
-    columns = cells.groupBy("file_id", "column_no", F.col("column_name").alias("raw_name")).agg(
-        detected_type(F.col("cell_value")).alias("detected"),
-        (F.count("row_no") - F.count("cell_value")).alias("n_missing"),
-    )
-    return columns.withColumn("column_name", normalize_header("raw_name")).select(
+    grids = well_formed(parse_csv(_texts(spark, location, ending=".csv"), MISSING_TOKENS))
+    columns = grid_columns(grids.withColumn("names", F.transform("header", normalize_header)), "file_id", "names")
+    raw_name, name = F.col("column_name"), normalize_header("column_name")
+    detected = narrowest_type(F.when(~raw_name.isin(*text_columns), F.col("types")))
+    return columns.withColumn("types", types_fitting_all(F.col("values"))).select(
         "file_id",
         "column_no",
-        "raw_name",
-        "column_name",
-        (F.count("*").over(Window.partitionBy("file_id", "column_name")) > 1).alias("collides"),
-        F.when(F.col("raw_name").isin(*text_columns), "string").otherwise(F.col("detected")).alias("data_type"),
-        "n_missing",
+        raw_name.alias("raw_name"),
+        name.alias("column_name"),
+        (F.size("names") - F.size(F.array_remove("names", name)) > 1).alias("collides"),
+        detected.alias("data_type"),
+        (F.col("n_rows") - F.size("values")).alias("n_missing"),
     )
 
 
 def infer_income_types(spark: SparkSession, location: str) -> DataFrame:
     """The schema of each bucket's stacked current income files. Codes with leading zeros stay strings."""
     files = landed_text_files(spark, location).where(F.col("file_name").startswith(INCOME_PREFIX))
-    current = spread(files).join(current_versions(files).select("file_id"), "file_id", "left_semi")
+    current = with_contents(current_versions(files).select("file_id"), spread(files), ["file_id"])
     grids = well_formed(parse_values_json(current.withColumn("body", utf8_text("content"))))
-    # A nameless extra column has one cell per stacked row, so the same pass counts the bucket's rows.
+    # Every file gets a nameless extra column, under which the same pass counts all of the bucket's rows.
     counted = grids.withColumn("header", F.array_append("header", F.lit(None).cast("string")))
     columns = materialize(
-        grid_cells(counted, "bucket_name")
+        grid_columns(counted, "bucket_name")
         .groupBy("bucket_name", "column_name")
         .agg(
-            detected_type(F.col("cell_value"), keep_leading_zeros=True).alias("data_type"),
-            F.count("cell_value").alias("n_values"),
-            F.count("row_no").alias("n_rows"),
+            narrowest_type(F.bit_and(types_fitting_all(F.col("values"), keep_leading_zeros=True))).alias("data_type"),
+            F.sum(F.size("values")).alias("n_values"),
+            F.sum("n_rows").alias("n_rows"),
         )
     )
     is_named = F.col("column_name").isNotNull()

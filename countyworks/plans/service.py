@@ -112,15 +112,20 @@ def poll_case_feeds(
     warehouse: Warehouse | None = None,
     publishers: Publishers | None = None,
     polled_at: datetime | None = None,
+    feed_list: str | None = None,
 ) -> DataFrame:
     """Download every known case feed, land it and append it to the partition of the poll's hour.
 
     Without ``polled_at``, a poll of live publishers is dated now and one of the recorded answers when
     they were recorded. Pass the scheduled time to make a retry of the same poll append nothing.
+    ``feed_list`` is a text file with one address per line, to poll in place of the recorded feeds.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     polled_at = polled_at or (datetime.now(timezone.utc) if publishers else RECORDED_AT)
-    feeds = read_table(spark, location, "source_responses").where(F.col("address").endswith(f"/{CASE_FILE_NAME}"))
+    if feed_list:
+        feeds = spark.read.text(feed_list).select(F.trim("value").alias("address")).where("address != ''")
+    else:
+        feeds = read_table(spark, location, "source_responses").where(F.col("address").endswith(f"/{CASE_FILE_NAME}"))
     outcomes = poll_feeds(warehouse, feeds, publishers or recorded_publishers(spark, location), polled_at)
     return outcomes.select("address", "outcome", "n_bytes", "n_rows", "total_cases", "total_deaths")
 

@@ -20,7 +20,7 @@ from countyworks.plans.service import download_manifest, fetch_manifest, recorde
 from countyworks.scratch import materialize
 from countyworks.sinks.replacement import replace_table
 from countyworks.sinks.warehouse import Warehouse
-from countyworks.sources.landing import FILE_KEY, VERSION_ORDER, all_landed_files
+from countyworks.sources.landing import FILE_KEY, VERSION_ORDER, all_landed_files, with_contents
 from countyworks.sources.publishers import Publishers
 from countyworks.sources.tables import SCHEMAS, read_table
 
@@ -117,10 +117,10 @@ def preview_downloads(
     offered = download_manifest(manifest, publishers or recorded_publishers(spark, location)).where("landed")
     files = all_landed_files(spark, files_location or location)
     names = manifest.withColumn("is_workbook", F.col("source_id") == PRIMARY_CARE)
-    in_place = materialize(greatest_row(files, _FILE, VERSION_ORDER).join(names, _FILE).select(*_VERSION, "source_id"))
+    in_place = greatest_row(files, _FILE, VERSION_ORDER).join(names, _FILE).select(*_VERSION, "source_id")
     sides = union_by_name(
         rows.select(*FILE_KEY, "source_id", "content", F.lit(side).alias("side"))
-        for side, rows in {"held": files.join(in_place, _VERSION), "offered": offered}.items()
+        for side, rows in {"held": with_contents(in_place, files, _VERSION), "offered": offered}.items()
     )
     sides = in_all_tasks(sides, *FILE_KEY).withColumn("digest", F.sha2("content", 256))
     readers = {source_id: source.dataset or datasets.CARE_FACILITIES for source_id, source in SOURCES.items()}

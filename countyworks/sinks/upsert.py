@@ -21,8 +21,8 @@ def combined_with_stored(
     """
     if not warehouse.has(table):
         return combine(changes)
-    reduced = materialize(combine(changes))
-    return combine(_affected_rows(warehouse, table, reduced).unionByName(reduced))
+    stored = _affected_rows(warehouse, table, changes)
+    return combine(stored.unionByName(changes.select(stored.columns)))
 
 
 def replacing_stored(warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -101,14 +101,22 @@ def well_formed(grids: DataFrame) -> DataFrame:
 
 
 def grid_cells(grids: DataFrame, *lineage: str) -> DataFrame:
-    """One row per cell: ``row_no`` from 1, ``column_no`` from 0, ``column_name`` and ``cell_value``.
-
-    A file without records still shows its columns, in rows whose ``row_no`` is null.
-    """
-    records = grids.select(*lineage, "header", F.posexplode_outer("records").alias("index", "record"))
+    """One row per cell of a record: ``row_no`` from 1, ``column_name`` and ``cell_value``."""
+    records = grids.select(*lineage, "header", F.posexplode("records").alias("index", "record"))
     cells = records.select(*lineage, "index", "record", F.posexplode("header").alias("column_no", "column_name"))
     row_no = (F.col("index") + 1).cast("bigint").alias("row_no")
-    return cells.select(*lineage, row_no, "column_no", "column_name", F.get("record", "column_no").alias("cell_value"))
+    return cells.select(*lineage, row_no, "column_name", F.get("record", "column_no").alias("cell_value"))
+
+
+def grid_columns(grids: DataFrame, *lineage: str) -> DataFrame:
+    """One row per column: ``column_no`` from 0, ``column_name``, its non-null ``values`` and the file's ``n_rows``."""
+
+    def column(name: Column, index: Column) -> Column:
+        values = F.array_compact(F.transform("records", lambda record: F.get(record, index)))
+        return F.struct(index.alias("column_no"), name.alias("column_name"), values.alias("values"))
+
+    counted = grids.withColumn("n_rows", F.size("records").cast("bigint"))
+    return counted.select(*lineage, "n_rows", F.inline(F.transform("header", column)))
 
 
 def select_positions(grids: DataFrame, positions: Mapping[str, int], *lineage: str) -> DataFrame:

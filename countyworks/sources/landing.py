@@ -6,7 +6,7 @@ from a landing folder that holds the current version of each as ``<bucket>/<file
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -55,6 +55,16 @@ def current_versions(files: DataFrame) -> DataFrame:
     return greatest_row(files, FILE_KEY, VERSION_ORDER)
 
 
+def with_contents(wanted: DataFrame, files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join slim rows to the files that they name, moving and opening as few contents as possible.
+
+    Storing the rows first shows Spark their size, so it shuffles no contents when they are few. Spark does not
+    move a join ahead of a Python function by itself, so files in a folder are read after it.
+    """
+    joined = files.join(materialize(wanted), list(keys))
+    return joined.withColumn("content", landed_content("folder_uri", "path")) if "path" in files.columns else joined
+
+
 def read_landing_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
     """All visible files in the buckets of a folder. A rewritten file gets a new ``file_id``.
 
@@ -68,28 +78,30 @@ def read_landing_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
     total_bytes = listing.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
     segments = F.split("path", "/", 2)
-    return listing.repartition(n_tasks, "path").select(
+    files = listing.repartition(n_tasks, "path").select(
         F.xxhash64("path", "modified").alias("file_id"),
         _decoded(F.get(segments, 0)).alias("bucket_name"),
         _decoded(F.get(segments, 1)).alias("file_name"),
         F.timestamp_micros("modified").alias("landed_at"),
-        landed_content(folder, F.col("path")).alias("content"),
+        F.lit(folder.uri).alias("folder_uri"),
+        "path",
     )
+    return files.withColumn("content", landed_content("folder_uri", "path"))
 
 
-def landed_content(folder: Folder, path: Column) -> Column:
-    """The bytes of the file at a path below the folder."""
-    root_uri = folder.uri
+def landed_content(folder_uri: Column | str, path: Column | str) -> Column:
+    """The bytes of the file at a path below a folder."""
 
-    def read(paths: pa.Array) -> pa.Array:
-        filesystem, root = FileSystem.from_uri(root_uri)
+    def read(folder_uris: pa.Array, paths: pa.Array) -> pa.Array:
+        opened = {uri: FileSystem.from_uri(uri) for uri in folder_uris.unique().to_pylist()}
         contents = []
-        for relative in paths.to_pylist():
+        for uri, relative in zip(folder_uris.to_pylist(), paths.to_pylist()):
+            filesystem, root = opened[uri]
             with filesystem.open_input_file(f"{root}/{relative}") as file:
                 contents.append(file.read())
         return pa.array(contents, pa.binary())
 
-    return F.arrow_udf(read, "binary")(path)
+    return F.arrow_udf(read, "binary")(folder_uri, path)
 
 
 def _list_files(spark: SparkSession, root_uri: str) -> DataFrame:

@@ -136,11 +136,12 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """An input table under its declared schema."""
+def read_table(spark: SparkSession, location: str, name: str, as_stored: bool = False) -> DataFrame:
+    """An input table under its declared schema, or ``as_stored``, with whatever columns its files have."""
     if location.startswith(CATALOG_PREFIX):
         return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
+    reader = spark.read.option("mergeSchema", True) if as_stored else spark.read.schema(SCHEMAS[name])
+    return reader.parquet(f"{location}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, location: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:

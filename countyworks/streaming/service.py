@@ -14,8 +14,10 @@ from countyworks.ingest.notice_loads import LOADS, load_from_downloads
 from countyworks.ingest.polling import CASE_FILE_NAME
 from countyworks.ingest.source_list import PRIMARY_CARE, target_table
 from countyworks.operators.frames import cached, union_by_name
+from countyworks.plans.loads import load_county_cases
 from countyworks.plans.service import recorded_publishers
 from countyworks.sinks.warehouse import Table, Warehouse
+from countyworks.sources.landing import LANDING_PREFIX
 from countyworks.sources.publishers import Publishers
 from countyworks.sources.tables import stream_table
 from countyworks.streaming.runner import Stage, run_stages
@@ -91,14 +93,7 @@ def stream_county_case_files(
 ) -> DataFrame:
     """Append every arriving version of the daily case file to its hour's partition, and report on each."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    arrivals = (
-        stream_table(spark, location, "landed_files")
-        .where(F.col("file_name") == CASE_FILE_NAME)
-        .withColumn("content", F.col("body").cast("binary"))
-        .drop("body")
-    )
-    loading = Stage("case_files", arrivals, lambda batch, _: append_each_version(warehouse, COUNTY_CASES, batch))
-    run_stages(warehouse, loading, interval=interval)
+    run_stages(warehouse, _case_file_stage(location, warehouse), interval=interval)
 
     stored = (
         warehouse.read(COUNTY_CASES.table)
@@ -114,6 +109,21 @@ def stream_county_case_files(
     return verdicts.join(stored, "file_id", "left").fillna({"n_rows": 0, "total_cases": 0})
 
 
+def _case_file_stage(location: str, warehouse: Warehouse) -> Stage:
+    spark = warehouse.spark
+    if location.startswith(LANDING_PREFIX):
+        # A file stream ignores a rewritten name. So each trigger lists the folder, and the file log says what is new.
+        triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return Stage("landed_case_files", triggers, lambda *_: load_county_cases(spark, location, warehouse))
+    arrivals = (
+        stream_table(spark, location, "landed_files")
+        .where(F.col("file_name") == CASE_FILE_NAME)
+        .withColumn("content", F.col("body").cast("binary"))
+        .drop("body")
+    )
+    return Stage("case_files", arrivals, lambda batch, _: append_each_version(warehouse, COUNTY_CASES, batch))
+
+
 def _landing_stage(location: str, warehouse: Warehouse, publishers: Publishers | None, folder: str | None) -> Stage:
     publishers = publishers or recorded_publishers(warehouse.spark, location)
     deliveries = stream_table(warehouse.spark, location, "topic_messages")

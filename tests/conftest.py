@@ -15,8 +15,14 @@ DATASETS = os.environ.get("TEST_DATASETS", "sf0.01,awkward").split(",")
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any job that leans on the session's time zone.
-    session = build_session(8, {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "Asia/Kathmandu"})
+    settings = {
+        # Tasks get a second attempt, as they do on a cluster.
+        "spark.master": "local[8,2]",
+        "spark.driver.memory": "6g",
+        # A zone far from UTC shows up any job that leans on the session's time zone.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    session = build_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,7 +4,10 @@ import json
 import os
 
 from countyworks.ingest import datasets
+from countyworks.ingest.file_loads import append_each_version
 from countyworks.plans import loads
+from countyworks.sources.landing import read_landing_folder
+from countyworks.streaming.service import stream_county_case_files
 from tests.support.compare import records, tuples
 from tests.support.plain_files import RACE_FIELDS
 from tests.support.tables import at
@@ -104,6 +107,14 @@ def test_cases_bind_by_position(spark):
     assert outcomes(spark, datasets.COUNTY_CASES, *cases) == list(cases.values())
 
 
+def test_long_files_and_fields_are_judged_to_their_end(spark):
+    note = 'a ""long"",\r\nnote ' * 50_000
+    body = CASE_HEADER + f',"{note}",,,,,,,,\n' + "2020-10-05,Ash,Alpha,1001,1,,,,,\n" * 50_000
+    whole, cut, unfit = outcomes(spark, datasets.COUNTY_CASES, body, body + ',"', body + ",,,x,,,,,,")
+    assert len(whole) == 50_001 and whole[0][1] == note.replace('""', '"')
+    assert (cut, unfit) == ("a quoted field is not closed at its end", "values that are not bigint in: fips")
+
+
 def test_workbooks(spark):
     text_in_count = '<row r="4"><c r="DE4" t="inlineStr"><is><t>withheld</t></is></c></row>'
     cases = {
@@ -137,6 +148,27 @@ def test_loading_from_a_landing_folder(spark, warehouse, tmp_path):
     assert loads.load_primary_care_access(spark, location).count() == 3
 
 
+def test_a_stream_over_a_landing_folder_sees_rewrites(spark, warehouse, tmp_path):
+    def loaded():
+        return tuples(stream_county_case_files(spark, f"landing:{tmp_path}/in", warehouse), "accepted", "total_cases")
+
+    land(tmp_path / "in", "north", "county_cases.csv", CASE_HEADER + ",,,,3,,,,,", 0)
+    assert loaded() == loaded() == [(True, 3)]
+    land(tmp_path / "in", "north", "county_cases.csv", CASE_HEADER + ",,,,5,,,,,", 360)
+    land(tmp_path / "in", "south", "county_cases.csv", "", 360)
+    assert loaded() == [(False, 0), (True, 3), (True, 5)]
+
+
+def test_a_loaded_file_is_not_opened_again(spark, warehouse, tmp_path):
+    for bucket in ("north", "south"):
+        land(tmp_path / "in", bucket, "state_names.json", '[["NAME","state"],["Alpha","01"]]', 0)
+        listed = read_landing_folder(spark, f"{tmp_path}/in")
+        if bucket == "south":
+            (tmp_path / "in/north").rename(tmp_path / "in/elsewhere")
+        append_each_version(warehouse, datasets.STATE_NAMES, listed)
+    assert tuples(warehouse.read(datasets.STATE_NAMES.table), "bucket_name") == [("north",), ("south",)]
+
+
 def test_one_bad_income_file_holds_up_its_bucket_until_it_is_replaced(spark, warehouse, tmp_path):
     def loaded():
         table = loads.load_household_income(spark, f"landing:{tmp_path}/in", warehouse)

@@ -7,9 +7,10 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from countyworks.ingest import datasets
-from countyworks.plans import case_history, loads, service
+from countyworks.plans import case_history, derived, loads, service
 from countyworks.sinks.warehouse import Warehouse
 from countyworks.sources.tables import SCHEMAS
 from countyworks.streaming import case_feed, monitoring
@@ -74,6 +75,23 @@ def test_shuffled_arrivals_and_stops_give_the_same_table(
     assert_same_rows(job(spark, location, warehouse), job(spark, location))
 
 
+@pytest.mark.parametrize(
+    "job", [derived.deaths_with_facilities_literal, loads.load_county_cases, service.land_requested_files]
+)
+def test_tasks_that_die_while_writing_lose_and_double_nothing(spark, small_location, monkeypatch, job):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    def write_unsteadily(self, table, rows, target):
+        write(self, table, rows.mapInArrow(die_once, rows.schema), target)
+
+    expected, write = job(spark, small_location), Warehouse._write
+    monkeypatch.setattr(Warehouse, "_write", write_unsteadily)
+    assert_same_rows(job(spark, small_location).drop("uuid"), expected.drop("uuid"))
+
+
 def test_both_stages_of_the_service_resume(spark, small_location, tables, warehouse, monkeypatch):
     messages = read_rows(small_location, "topic_messages")
     location = tables(topic_messages=messages[50:], source_responses=read_rows(small_location, "source_responses"))

@@ -14,6 +14,7 @@ from countyworks.ingest import fetching, intake
 from countyworks.ingest.source_list import SOURCES
 from countyworks.plans import quality, service, steps, upkeep
 from countyworks.sources.landing import read_landing_folder
+from countyworks.sources.publishers import WebPublishers
 from countyworks.sources.tables import SCHEMAS
 from countyworks.streaming import monitoring
 from countyworks.streaming import service as streams
@@ -246,6 +247,15 @@ def test_polling(spark, location):
     assert_same_rows(service.poll_case_feeds(spark, location), expected)
 
 
+def test_polling_listed_feeds_from_their_publisher(spark, tmp_path):
+    (tmp_path / "cases.csv").write_text("," * 9 + "\n2020-10-05,Ash,Alpha,01001,7,1,,,,\n")
+    present, absent = ((tmp_path / name).as_uri() for name in ("cases.csv", "gone.csv"))
+    (tmp_path / "feeds.txt").write_text(f"{present}\n\n{absent}\n{present}\n")
+    publishers = WebPublishers(connections=2, schemes=("file",))
+    outcomes = service.poll_case_feeds(spark, str(tmp_path), publishers=publishers, feed_list=f"{tmp_path}/feeds.txt")
+    assert_same_rows(outcomes, [(present, "loaded", 45, 1, 7, 1), (absent, "failed", None, 0, 0, 0)])
+
+
 def test_streaming_case_files(spark, location):
     expected = []
     for file in (file for file in versions(location) if file["file_name"] == "county_cases.csv"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from countyworks import scratch
 from countyworks.concurrency import map_concurrently
 from countyworks.filesystem import Folder
+from countyworks.plans.case_history import append_required_columns
 from countyworks.plans.incidence import daily_new_cases
 from countyworks.sinks.history import append_history, append_whole_loads
 from countyworks.sinks.replacement import replace_table, store_query
@@ -132,6 +133,14 @@ def test_loads_with_missing_values_are_quarantined_whole(spark, warehouse):
         append_whole_loads(warehouse, "named", rows.withColumn("extra", F.lit(1)), columns, ["name"])
 
 
+@pytest.mark.parametrize("columns", ["* EXCEPT (deaths)", "*, 1 AS tests"])
+def test_case_loads_with_other_columns_are_refused(spark, small_location, tmp_path, columns):
+    reports = read_table(spark, small_location, "case_reports")
+    reports.selectExpr(columns.split(",")).write.parquet(f"{tmp_path}/case_reports.parquet")
+    with pytest.raises(ValueError, match="declared"):
+        append_required_columns(spark, str(tmp_path))
+
+
 def test_replacing_changes_rows_and_schema(spark, warehouse):
     replace_table(warehouse, "totals", spark.range(3))
     stored = store_query(warehouse, "totals", "SELECT sum(id) AS total FROM {numbers}", numbers=spark.range(4))
