@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from countyworks.functions.geo import ring_segments, wkt_polygons
 from countyworks.operators.frames import evaluate_once
-from countyworks.operators.graphs import component_labels, relabel
+from countyworks.operators.graphs import connected_components, relabel
 from countyworks.operators.grouping import nest
 from countyworks.scratch import materialize
 
@@ -35,12 +35,14 @@ Line = list[tuple[float, float]]
 def dissolve(areas: DataFrame, key: str, region: str, wkt: str, tolerance: float) -> DataFrame:
     """Per region and connected ``piece`` of it: ``outline`` as a WKT POLYGON, ``n_holes`` and ``n_vertices``.
 
-    A piece is named after the ``key`` and number of one polygon in it. No dropped vertex is further than
+    A piece is named after the ``key`` and number of its first polygon. No dropped vertex is further than
     ``tolerance`` degrees from the outline. A border between two regions is thinned in the same way for both,
     so maps show neither gaps nor overlaps along it.
     """
     sides = materialize(_summed_sides(areas, key, region, wkt))
-    pieces = component_labels(sides.where("balance = 0").select("piece", "other_piece").distinct().toDF("a", "b"))
+    polygons = sides.select(F.explode(F.array("piece", "other_piece"))).distinct()
+    links = sides.where("balance = 0").select("piece", "other_piece").distinct().toDF("a", "b")
+    pieces = connected_components(polygons, links).select("node", "least")
 
     on_side = Window.partitionBy("low", "high")
     outer_sides = relabel(sides.where("balance != 0"), "piece", pieces).select(

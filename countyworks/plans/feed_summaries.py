@@ -13,7 +13,7 @@ from countyworks.operators.joins import lookup
 from countyworks.plans import measures
 from countyworks.sources.tables import read_table
 
-# 2**14 HyperLogLog registers give a standard error of about 0.8%.
+# Keeping 2**14 hashes counts that many values exactly, and more with a standard error of about 0.8%.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
@@ -23,23 +23,24 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_reporting_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct counties, county-days and loads per week of ingestion, and overall (null week).
 
-    The overall row merges the weekly sketches instead of reading the reports again.
+    A theta sketch keeps the least hashes, so its estimate depends on neither row order nor repeats. The overall
+    row merges the weekly sketches instead of reading the reports again.
     """
     distinct = {
         "n_counties": F.col("fips"),
         "n_county_days": F.xxhash64("fips", "date"),
         "n_loads": F.unix_micros("ingestion_time"),
     }
-    sketches = (F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in distinct.items())
+    sketches = (F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in distinct.items())
     weekly = (
         read_table(spark, location, "case_reports")
         .where("fips IS NOT NULL AND date IS NOT NULL")
         .groupBy(week_start(utc_date("ingestion_time")).alias("week_start"))
         .agg(F.count("*").alias("n_rows"), *sketches)
     )
-    merged = (F.hll_union_agg(name).alias(name) for name in distinct)
+    merged = (F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in distinct)
     overall = weekly.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *merged)
-    estimates = {name: F.hll_sketch_estimate(name) for name in distinct}
+    estimates = {name: F.theta_sketch_estimate(name) for name in distinct}
     return weekly.unionByName(overall, allowMissingColumns=True).withColumns(estimates)
 
 

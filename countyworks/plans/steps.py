@@ -1,12 +1,13 @@
 """Single steps of the loads and of the derived table, each runnable on its own.
 
 They show what a job sees at that point, which is the quickest way to find out where a row was lost, and
-they are starting points for a new dataset or derived table.
+they are starting points for a new dataset or derived table. Unless ``loaded_at`` is given, a snapshot is
+stamped with the time at which the location's last file landed.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from countyworks.operators.joins import lookup
 from countyworks.plans import measures
 from countyworks.plans.derived import facility_record, legacy_facility_count
 from countyworks.plans.loads import INCOME_PREFIX
-from countyworks.plans.service import RECORDED_AT
 from countyworks.scratch import materialize
 from countyworks.sinks.history import append_history
 from countyworks.sinks.replacement import store_query
@@ -94,46 +94,48 @@ def all_income_estimates(spark: SparkSession, location: str) -> DataFrame:
     return union_by_name([read_table(spark, location, "income_history"), landed])
 
 
-def stamped_deaths(spark: SparkSession, location: str, loaded_at: datetime = RECORDED_AT) -> DataFrame:
+def stamped_deaths(spark: SparkSession, location: str, loaded_at: datetime | None = None) -> DataFrame:
     """The death rows with the time stamp and hour that a load at the given time gives all of them."""
+    loaded_at = loaded_at or _last_landing(spark, location)
     stamped = read_table(spark, location, "death_counts").withColumn("ingestion_time", load_timestamp(loaded_at))
     return stamped.withColumn("ingestion_hour", hour_label("ingestion_time"))
 
 
 def archive_facilities(
-    spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime = RECORDED_AT
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append a snapshot of the registry to a history table, since reloading the registry keeps no past."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse, loaded_at = warehouse or Warehouse.scratch(spark), loaded_at or _last_landing(spark, location)
     facilities = read_table(spark, location, "care_facilities")
     return warehouse.read(append_history(warehouse, "ucf_history", facilities, FACILITY_COLUMNS, loaded_at=loaded_at))
 
 
 def archive_deaths_by_hour(
-    spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime = RECORDED_AT
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append a snapshot of the death counts to a history table that is partitioned by the hour of the load."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse, loaded_at = warehouse or Warehouse.scratch(spark), loaded_at or _last_landing(spark, location)
     deaths = read_table(spark, location, "death_counts")
     table = append_history(warehouse, "pdccr_history", deaths, DEATH_COLUMNS, loaded_at=loaded_at, by_hour=True)
     return warehouse.read(table)
 
 
 def archive_neighbor_lists(
-    spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime = RECORDED_AT
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append the neighbour lists to a history table with a required key and a repeated column."""
-    warehouse, lists = warehouse or Warehouse.scratch(spark), neighbor_lists(spark, location)
+    warehouse, loaded_at = warehouse or Warehouse.scratch(spark), loaded_at or _last_landing(spark, location)
+    lists = neighbor_lists(spark, location)
     columns = {"county_geoid": "string", "neighbor_geoids": "array<string>"}
     table = append_history(warehouse, "neighbor_lists", lists, columns, required=["county_geoid"], loaded_at=loaded_at)
     return warehouse.read(table)
 
 
 def archive_income_files(
-    spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime = RECORDED_AT
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append all well-formed income files under types detected from their values, so that no value is refused."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse, loaded_at = warehouse or Warehouse.scratch(spark), loaded_at or _last_landing(spark, location)
     grids = parse_values_json(_income_files(spark, location).withColumn("body", utf8_text("content")))
     names = [name.upper() for name in INCOME_COLUMNS]
     bound = bind_by_name(grids, dict.fromkeys(INCOME_COLUMNS, "string"), names, allow_absent=True, allow_extra=True)
@@ -236,6 +238,11 @@ def store_state_death_totals(spark: SparkSession, location: str, warehouse: Ware
     )
 
 
+def _last_landing(spark: SparkSession, location: str) -> datetime | None:
+    (micros,) = landed_text_files(spark, location).agg(F.unix_micros(F.max("landed_at"))).first()
+    return None if micros is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+
+
 def _measure_sheets(spark: SparkSession, location: str) -> DataFrame:
     layout = (datasets.MEASURE_SHEET, datasets.MEASURE_TITLE_ROWS, datasets.PHYSICIAN_POSITIONS)
     return well_formed(parse_sheet(spread(landed_workbooks(spark, location)), *layout))

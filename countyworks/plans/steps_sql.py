@@ -4,7 +4,7 @@ from countyworks.plans.derived_sql import FACILITY_RECORD, SORTED_FACILITIES
 from countyworks.plans.measures_sql import WITH_MEASURES, geoid
 from countyworks.sources.tables import SMALL_GROUP_COUNTS
 
-_STAMP = "TIMESTAMPTZ '2020-10-29 18:00:00+00' AS ingestion_time"
+_STAMP = "(SELECT max(landed_at) FROM landed_files) AS ingestion_time"
 
 EDGE_CODES = "SELECT fipscounty, fipsneighbor FROM county_neighbors"
 EDGES_BY_GEOID = "SELECT * RENAME (fipscounty AS county_geoid, fipsneighbor AS neighbor_geoid) FROM county_neighbors"
@@ -19,7 +19,10 @@ SELECT state_fips_code || county_fips_code AS geoid, ingestion_time, pop_other,
 FROM population_history
 """
 
-STAMPED_DEATHS = f"SELECT *, {_STAMP}, '2020102918' AS ingestion_hour FROM death_counts"
+STAMPED_DEATHS = f"""
+SELECT *, strftime(make_timestamp(epoch_us(ingestion_time)), '%Y%m%d%H') AS ingestion_hour
+FROM (SELECT *, {_STAMP} FROM death_counts)
+"""
 ARCHIVE_DEATHS_BY_HOUR = STAMPED_DEATHS
 ARCHIVE_FACILITIES = f"SELECT *, {_STAMP} FROM care_facilities"
 ARCHIVE_NEIGHBOR_LISTS = f"SELECT *, {_STAMP} FROM ({NEIGHBOR_LISTS})"

@@ -10,7 +10,7 @@ further renames move each table's part into place::
 A job that stops before the deciding rename has changed nothing. One that stops after it is finished
 by the next job that opens the warehouse. This needs a file system that renames folders atomically.
 Jobs may run side by side, as long as each table has one writer at a time.
-Nothing is ever deleted, so readers of an older version are never disturbed.
+Nothing committed is ever deleted, so readers of an older version are never disturbed.
 """
 
 from __future__ import annotations
@@ -122,8 +122,9 @@ class Warehouse:
             part = f"batch={label}" if table.mode is Mode.APPEND else f"version={self._next_version(table):09d}"
             self._write(table, writes[table], f"{staging}/{position:03d}.{table.name}.{part}")
 
-        map_concurrently(self.spark, stage, enumerate(writes))
-        self.folder.move(staging, f"_ready/{label}")
+        with self.folder.temporary(staging):
+            map_concurrently(self.spark, stage, enumerate(writes))
+            self.folder.move(staging, f"_ready/{label}")
         self._finish_decided_commits()
         if self._registers_commits:
             for table in writes:

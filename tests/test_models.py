@@ -193,6 +193,14 @@ def test_coverage_estimates_are_close(spark, location):
         assert found[2:] == pytest.approx(wanted[2:], rel=0.03, abs=1)
 
 
+def test_coverage_estimates_do_not_move_with_repeats_or_order(spark, data_root, tmp_path):
+    location = str(data_root / "sf0.1")
+    reports = spark.read.parquet(f"{location}/case_reports.parquet")
+    reports.union(reports).repartition(5).write.parquet(f"{tmp_path}/case_reports.parquet")
+    once, twice = (feed_summaries.approx_reporting_coverage(spark, place) for place in (location, str(tmp_path)))
+    assert tuples(once.drop("n_rows")) == tuples(twice.drop("n_rows"))
+
+
 def test_quantiles_are_within_one_percent_of_rank(spark, location):
     exact = f"{WITH_MEASURES} SELECT date, list_sort(list(1e5 * cases / population)) FROM populated_days GROUP BY date"
     estimates = tuples(feed_summaries.approx_case_quantiles(spark, location))
