@@ -66,7 +66,7 @@ def parse_by_source(files: DataFrame, datasets: Mapping[str, Dataset]) -> dict[s
     files = materialize(files, partition_by="source_id")
 
     def parse(source_id: str) -> DataFrame:
-        parsed = datasets[source_id].parse(files.where(F.col("source_id") == source_id))
+        parsed = datasets[source_id].parse(spread(files.where(F.col("source_id") == source_id)))
         return materialize(parsed.withColumn("n_rows", _n_rows()))
 
     return dict(zip(datasets, map_concurrently(files.sparkSession, parse, datasets)))

@@ -10,7 +10,7 @@ from countyworks.ingest.fetching import DOWNLOADED_CONTENTS, DOWNLOADS
 from countyworks.ingest.file_loads import parse_by_source, table_rows
 from countyworks.ingest.intake import REJECTED_NOTICES, accepted, not_yet_handled, read_notices, rejected
 from countyworks.ingest.source_list import INCOME, PRIMARY_CARE, SOURCES, expand_files, target_table
-from countyworks.operators.frames import in_all_tasks, union_by_name
+from countyworks.operators.frames import union_by_name
 from countyworks.operators.joins import fan_out, lookup, prefix_join
 from countyworks.operators.sequences import as_of_join
 from countyworks.scratch import materialize
@@ -79,7 +79,7 @@ def _load_writes(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> d
     )
     needed = parts.select("source_id", "content_key").distinct()
     files = with_contents(needed, contents, ["content_key"]).select(*needed.columns, "content")
-    parsed = parse_by_source(in_all_tasks(files, "content_key"), _LOADED_SOURCES)
+    parsed = parse_by_source(files, _LOADED_SOURCES)
     outcomes = materialize(_outcomes(notices, parts, union_by_name(one.drop("rows") for one in parsed.values())))
     loaded_parts = materialize(parts.join(outcomes.where("outcome != 'loaded'"), "message_id", "left_anti"))
 
@@ -88,7 +88,7 @@ def _load_writes(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> d
         loads = fan_out(
             loaded_parts.where(F.col("source_id") == source_id),
             accepted(parsed[source_id]).select("content_key", "n_rows", "rows"),
-            "content_key",
+            ["content_key"],
             payload_bytes=F.col("n_rows") * float(len(dataset.columns) * _BYTES_PER_VALUE),
             spread_by="message_id",
         )

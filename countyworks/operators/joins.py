@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyworks.operators.frames import union_by_name
 from countyworks.scratch import materialize
 
 OUTPUT_BYTES_PER_TASK = 256 << 20
@@ -35,40 +36,41 @@ def _type_of(frame: DataFrame, name: str) -> str:
 
 
 def fan_out(
-    rows: DataFrame, payloads: DataFrame, key: str, *, payload_bytes: Column, spread_by: str
+    rows: DataFrame, payloads: DataFrame, keys: Sequence[str], *, payload_bytes: Column, spread_by: str
 ) -> DataFrame:
-    """Inner-join slim rows to one heavy payload per key, with tasks balanced by what they put out.
+    """Inner-join slim rows to the payloads of their key, with tasks balanced by what they put out.
 
-    Adaptive execution weighs the input of a join, which says little when every row receives a copy
-    of a large array. Here each key is salted into as many shards as its output needs. ``spread_by``
-    deals a key's rows to its shards, so it must vary between them and not change on a retry.
+    Adaptive execution weighs the input of a join, which says little when every row receives a large array
+    or many partners. Here each key is salted into as many shards as its output needs. ``spread_by`` deals a
+    key's rows to its shards, so it must vary between them and not change on a retry. Both sides are read
+    more than once, so they should be scans.
     """
-    demand = materialize(
-        rows.groupBy(key)
-        .count()
-        .join(payloads.select(key, payload_bytes.alias("_bytes")), key)
-        .withColumn("_bytes", F.col("_bytes").cast("double") * F.col("count"))
+    weights = payloads.select(*keys, payload_bytes.cast("double").alias("_bytes"))
+    demand = (
+        union_by_name([rows.select(*keys, F.lit(1).alias("_rows")), weights])
+        .groupBy(*keys)
+        .agg(F.sum("_rows").alias("_rows"), (F.sum("_rows") * F.sum("_bytes")).alias("_bytes"))
     )
     total_bytes, most_bytes = demand.agg(F.sum("_bytes"), F.max("_bytes")).fillna(0).first()
     per_core = total_bytes / rows.sparkSession.sparkContext.defaultParallelism
     task_bytes = min(max(per_core, MIN_OUTPUT_BYTES_PER_TASK), OUTPUT_BYTES_PER_TASK)
     n_tasks = max(1, round(total_bytes / task_bytes))
+
     # Shards are hashed to tasks, so they are kept well below the size of one.
     shard_bytes = task_bytes / 4
-    if most_bytes <= shard_bytes:
-        return rows.repartition(n_tasks, key).join(payloads.repartition(n_tasks, key).hint("merge"), key)
-
-    n_shards = F.least(F.ceil(F.col("_bytes") / shard_bytes), "count")
-    hot_keys = demand.select(key, n_shards.alias("_shards")).where("_shards > 1")
-    shards = F.coalesce("_shards", F.lit(1))
-
-    def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        with_shard = lookup(side, hot_keys, [key], "left").withColumn("_shard", shard)
-        return with_shard.drop("_shards").repartition(n_tasks, key, "_shard")
-
-    salted = sharded(rows, F.pmod(F.xxhash64(spread_by), shards))
-    copies = sharded(payloads, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.join(copies.hint("merge"), [key, "_shard"]).drop("_shard")
+    if most_bytes > shard_bytes:
+        n_shards = F.least(F.ceil(F.col("_bytes") / shard_bytes), "_rows").alias("_shards")
+        hot_keys = materialize(demand.where(F.col("_bytes") > shard_bytes).select(*keys, n_shards))
+        shards = F.coalesce("_shards", F.lit(1))
+
+        def sharded(side: DataFrame, shard: Column) -> DataFrame:
+            return lookup(side, hot_keys, keys, "left").withColumn("_shard", shard).drop("_shards")
+
+        rows = sharded(rows, F.pmod(F.xxhash64(spread_by), shards))
+        payloads = sharded(payloads, F.explode(F.sequence(F.lit(0), shards - 1)))
+        keys = [*keys, "_shard"]
+    joined = rows.repartition(n_tasks, *keys).join(payloads.repartition(n_tasks, *keys).hint("merge"), list(keys))
+    return joined.drop("_shard")
 
 
 def prefix_join(prefixes: DataFrame, names: DataFrame, key: str, prefix: str, name: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Merge adjoining places into compact regions that each have enough people and at least one facility.
 
 Places are ordered along a space-filling curve and cut into tiles with equal numbers of them. One task
-per tile merges greedily. Regions that a tile's edge left short then join a neighbour across that edge.
+per tile merges greedily and then evens the regions out along their borders. Regions that a tile's edge
+left short finally join a neighbour across that edge.
 """
 
 from __future__ import annotations
 
 import heapq
 import sys
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PLACES_PER_TILE = 1024
 _CURVE_BITS = 20
+# A place may move to a region whose centre is up to this many times as far away as that of its own.
+_MAX_DETOUR = 1.5
 
 
 def build_regions(places: DataFrame, borders: DataFrame, min_population: int) -> DataFrame:
@@ -43,7 +45,7 @@ def build_regions(places: DataFrame, borders: DataFrame, min_population: int) ->
         tiled.groupBy("tile")
         .cogroup(inner_borders.select(F.col("tile").alias("border_tile"), "a", "b").groupBy("border_tile"))
         .applyInPandas(
-            lambda tile, tile_borders: _merge_tile(tile, tile_borders, min_population),
+            lambda tile, tile_borders: _solve_tile(tile, tile_borders, min_population),
             f"node {node_type}, population bigint, n_facilities bigint, region {node_type}",
         )
     )
@@ -69,17 +71,22 @@ def _z_order() -> Column:
     return F.expr(f"aggregate(sequence({_CURVE_BITS - 1}, 0), 0L, {step})")
 
 
-def _merge_tile(places: pd.DataFrame, borders: pd.DataFrame, min_population: int) -> pd.DataFrame:
-    """Let the smallest region that falls short join the neighbour that keeps the result smallest and tightest."""
+def _solve_tile(places: pd.DataFrame, borders: pd.DataFrame, min_population: int) -> pd.DataFrame:
     places = places.sort_values("node", ignore_index=True)
+    places["point"] = places["lon"] * np.cos(np.radians(places["lat"].mean())) + 1j * places["lat"]
     number = {node: index for index, node in enumerate(places["node"])}
-    neighbors = defaultdict(set)
+    adjoining = [set() for _ in number]
     for a, b in zip(borders["a"].map(number), borders["b"].map(number)):
-        neighbors[a].add(b)
-        neighbors[b].add(a)
-    people, care = places["population"].to_numpy(copy=True), places["n_facilities"].to_numpy(copy=True)
-    center = (places["lon"] * np.cos(np.radians(places["lat"].mean())) + 1j * places["lat"]).to_numpy(copy=True)
-    region, size = np.arange(len(places)), np.ones(len(places))
+        adjoining[a].add(b)
+        adjoining[b].add(a)
+    region = _evened_out(places, adjoining, _merged(places, adjoining, min_population))
+    return places[["node", "population", "n_facilities"]].assign(region=places["node"].groupby(region).transform("min"))
+
+
+def _merged(places: pd.DataFrame, adjoining: list[set[int]], min_population: int) -> np.ndarray:
+    """Let the smallest region that falls short join the neighbour that keeps the result smallest and tightest."""
+    people, care, center = (places[name].to_numpy(copy=True) for name in ("population", "n_facilities", "point"))
+    region, size, neighbors = np.arange(len(places)), np.ones(len(places)), [set(others) for others in adjoining]
 
     def cost(one: int, other: int) -> tuple[float, int]:
         distance = abs(center[one] - center[other])
@@ -91,15 +98,44 @@ def _merge_tile(places: pd.DataFrame, borders: pd.DataFrame, min_population: int
         if queued_people != people[one] or not neighbors[one] or (people[one] >= min_population and care[one]):
             continue
         _, other = min(cost(one, other) for other in neighbors[one])
-        for neighbor in neighbors.pop(one):
-            neighbors[neighbor].remove(one)
-            if neighbor != other:
-                neighbors[neighbor].add(other)
-                neighbors[other].add(neighbor)
+        for neighbor in neighbors[one]:
+            neighbors[neighbor] = (neighbors[neighbor] | {other}) - {one}
+        neighbors[one], neighbors[other] = set(), (neighbors[other] | neighbors[one]) - {one, other}
         located = [part for part in (one, other) if not np.isnan(center[part])] or [other]
-        center[other] = np.average(center[located], weights=size[located])
+        center[other] = center[located] @ size[located] / size[located].sum()
         for amount in (people, care, size):
             amount[other] += amount[one]
         region[region == one] = other
         heapq.heappush(queue, (people[other], other))
-    return places[["node", "population", "n_facilities"]].assign(region=places["node"].to_numpy()[region])
+    return region
+
+
+def _evened_out(places: pd.DataFrame, adjoining: list[set[int]], region: np.ndarray) -> np.ndarray:
+    """Hand places to a nearby, smaller region while that narrows the gap and the giver stays whole and served."""
+    people, care, point = (places[name].to_numpy() for name in ("population", "n_facilities", "point"))
+    total, center = np.bincount(region, people), places["point"].groupby(region).mean().to_dict()
+    has_moved = True
+    while has_moved:
+        has_moved = False
+        for place in np.flatnonzero(people):
+            giver = region[place]
+            reach = _MAX_DETOUR * abs(point[place] - center[giver])
+            takers = {region[other] for other in adjoining[place]}
+            near = (taker for taker in takers if abs(point[place] - center[taker]) <= reach)
+            taker = min(near, key=lambda one: (total[one], one), default=giver)
+            if total[taker] + people[place] >= total[giver]:
+                continue
+            rest = set(np.flatnonzero(region == giver)) - {place}
+            if care[list(rest)].any() and _is_connected(rest, adjoining):
+                region[place], has_moved = taker, True
+                total[[giver, taker]] += [-people[place], people[place]]
+    return region
+
+
+def _is_connected(members: set[int], adjoining: list[set[int]]) -> bool:
+    unseen = set(members)
+    frontier = {unseen.pop()}
+    while frontier:
+        frontier = {other for member in frontier for other in adjoining[member] & unseen}
+        unseen -= frontier
+    return not unseen

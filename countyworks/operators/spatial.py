@@ -55,15 +55,15 @@ def covering_areas(points: DataFrame, areas: DataFrame, key: str, wkt: str) -> D
         .withColumn("cell_y", cells_between("south", "north"))
         .withColumn("sides", F.filter("sides", is_in_band))
         .withColumn("cell_x", cells_between("west", "east"))
-        .select(key, *cell, F.filter("sides", is_not_west).alias("sides"))
+        .select(key, *cell, "west", "east", "south", "north", F.filter("sides", is_not_west).alias("sides"))
     )
     sizes = [cell_size for (cell_size,) in cells.select("cell_size").distinct().collect()]
     probes = points.withColumn("cell_size", F.explode(F.lit(sizes).cast("array<double>"))).withColumns({
         "cell_x": F.floor(F.col("lon") / size),
         "cell_y": F.floor(F.col("lat") / size),
     })
-    covered = lookup(probes, cells, cell).where(segments_cover("sides", F.col("lon"), F.col("lat")))
-    return covered.select(*points.columns, key)
+    in_box = lookup(probes, cells, cell).where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
+    return in_box.where(segments_cover("sides", F.col("lon"), F.col("lat"))).select(*points.columns, key)
 
 
 def pairs_within(centers: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:

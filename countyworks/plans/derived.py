@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from countyworks.concurrency import map_concurrently
 from countyworks.functions.geo import geo_point
 from countyworks.functions.keys import geoid_of
+from countyworks.operators.columns import exact_column
 from countyworks.operators.grouping import nest
 from countyworks.operators.joins import fan_out
 from countyworks.plans.loads import replace_care_facilities, replace_death_counts
@@ -47,15 +48,17 @@ def rebuild_derived_table(
         lambda reload: reload(spark, files_location or location, warehouse),
         [replace_death_counts, replace_care_facilities],
     )
-    return _store(warehouse, deaths, read_table(spark, location, "county_boundaries"), facilities)
+    boundaries = read_table(spark, location, "county_boundaries")
+    return _store(warehouse, deaths.select(*DEATH_COLUMNS), boundaries, facilities)
 
 
 def join_deaths_and_facilities(
     deaths: DataFrame, boundaries: DataFrame, facilities: DataFrame, legacy: bool = False
 ) -> DataFrame:
-    """One row per death row with a known county. ``deaths`` must be the scan of a stored table.
+    """One row per death row with a known county, keeping whatever columns it has besides ``fips_code``.
 
-    The ``uuid`` is random: store the result before relying on it. The ``legacy`` form differs in that
+    ``deaths`` must be the scan of a stored table. The ``uuid`` is random: store the result before relying on it.
+    The ``legacy`` form differs in that
 
     * facility codes are not zero-padded, so counties in states 01 to 09 match no facility,
     * a county without facilities has one element of nulls instead of an empty list, and
@@ -64,11 +67,10 @@ def join_deaths_and_facilities(
     counties = materialize(_counties_with_facilities(boundaries, facilities, legacy))
     # In a file scan a row's number is the same on every retry, and it tells even exact copies apart.
     row_number = F.monotonically_increasing_id().alias("_row")
-    keyed = deaths.select(geoid_of("fips_code").alias("fips"), *DEATH_COLUMNS, row_number)
-    joined = fan_out(keyed, counties, "fips", payload_bytes=F.col("n_bytes"), spread_by="_row")
-    return joined.select(
-        F.uuid().alias("uuid"), "geo_county_geom", "geo_lsad_name", "fips", *DEATH_COLUMNS, "ucf_count", "ucf_ids"
-    )
+    keyed = deaths.select(geoid_of("fips_code").alias("fips"), "*", row_number)
+    joined = fan_out(keyed, counties, ["fips"], payload_bytes=F.col("n_bytes"), spread_by="_row")
+    county = ("geo_county_geom", "geo_lsad_name", "fips")
+    return joined.select(F.uuid().alias("uuid"), *county, *map(exact_column, deaths.columns), "ucf_count", "ucf_ids")
 
 
 def facility_record() -> Column:

@@ -22,6 +22,8 @@ from countyworks.scratch import materialize, scratch_folder
 from countyworks.sinks.json_records import read_json_records, write_json_records
 from countyworks.sources.tables import TYPICAL_FACILITY_BYTES, read_table
 
+_PAIR_BYTES = 32
+
 
 def locate_facilities(spark: SparkSession, location: str) -> DataFrame:
     """The county whose geometry contains each facility, and whether that is the county it states."""
@@ -75,9 +77,10 @@ def similar_facility_names(spark: SparkSession, location: str, threshold: Fracti
     )
     namesakes = facilities.groupBy("fips", "name").count().where("count > 1").select("fips", "name", "name", F.lit(1.0))
     matches = similar_texts(facilities, "fips", "name", threshold).union(namesakes)
-    for side in "ab":
-        matches = lookup(matches, facilities.toDF("fips", side, f"text_{side}"), ["fips", f"text_{side}"])
-    return matches.where("text_a != text_b OR a < b").select(
+    firsts = materialize(lookup(matches, facilities.toDF("fips", "a", "text_a"), ["fips", "text_a"]))
+    seconds = facilities.toDF("fips", "b", "text_b")
+    pairs = fan_out(firsts, seconds, ["fips", "text_b"], payload_bytes=F.lit(_PAIR_BYTES), spread_by="a")
+    return pairs.where("text_a != text_b OR a < b").select(
         "fips", F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity"
     )
 
@@ -95,7 +98,7 @@ def export_json_records(spark: SparkSession, location: str, export_folder: str |
     records = fan_out(
         facilities.withColumn("row_no", F.monotonically_increasing_id()),
         materialize(lists),
-        "code",
+        ["code"],
         payload_bytes=F.octet_length(F.to_json("neighbor_geoids")) + TYPICAL_FACILITY_BYTES,
         spread_by="row_no",
     ).select("id", "name", "x_26", "y_27", "fips", "directions", "neighbor_geoids")

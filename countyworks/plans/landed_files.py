@@ -89,8 +89,7 @@ def audit_landed_files(spark: SparkSession, location: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, location: str) -> DataFrame:
     """The versions at which a file's columns were added, removed or reordered. Broken downloads are passed over."""
-    grids = well_formed(parse_by_ending(_texts(spark, location).where(~F.col("body").startswith("<"))))
-    headers = materialize(grids.select(*FILE_KEY, *VERSION_ORDER, "header"))
+    headers = materialize(_data_grids(spark, location).select(*FILE_KEY, *VERSION_ORDER, "header"))
     new, old = F.col("header"), F.col("previous.header")
     return (
         with_previous(headers, FILE_KEY, VERSION_ORDER, ["header"])
@@ -106,6 +105,26 @@ def header_drift(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def shrunken_files(spark: SparkSession, location: str, percent: int = 10) -> DataFrame:
+    """The well-formed versions with at least ``percent`` fewer rows than the well-formed one before.
+
+    A download that breaks off between two lines passes every check, and a replacing load would lose its rows.
+    """
+    sizes = _data_grids(spark, location).select(*FILE_KEY, *VERSION_ORDER, F.size("records").alias("n_rows"))
+    before = F.col("previous.n_rows").cast("bigint")
+    return (
+        with_previous(materialize(sizes), FILE_KEY, VERSION_ORDER, ["n_rows"])
+        .where((before > F.col("n_rows")) & ((before - F.col("n_rows")) * 100 >= before * percent))
+        .select(
+            "file_id",
+            F.col("previous.file_id").alias("previous_file_id"),
+            *FILE_KEY,
+            F.col("n_rows").cast("bigint"),
+            before.alias("previous_rows"),
+        )
+    )
+
+
 def infer_csv_schemas(
     spark: SparkSession, location: str, text_columns: tuple[str, ...] = ("fipscounty", "fipsneighbor")
 ) -> DataFrame:
@@ -229,6 +248,11 @@ def _texts(spark: SparkSession, location: str, ending: str | None = None) -> Dat
     return spread(files).withColumn("body", utf8_text("content"))
 
 
+def _data_grids(spark: SparkSession, location: str) -> DataFrame:
+    """The well-formed files, without the error pages that happen to be well-formed CSV."""
+    return well_formed(parse_by_ending(_texts(spark, location).where(~F.col("body").startswith("<"))))
+
+
 def _list_defects(warehouse: Warehouse, table: Table, parsed: DataFrame) -> None:
     warehouse.commit({table: parsed.where(F.col("defect").isNotNull())})
     if n_files := warehouse.read(table).count():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,53 @@ from countyworks.plans import measures
 from countyworks.sources.messages import NOTICE
 from countyworks.sources.tables import read_table
 
+# What must hold within each row of a table, as SQL conditions.
+RULES = {
+    "case_reports": {
+        "counts_are_not_negative": "least(cases, deaths) >= 0",
+        "deaths_within_cases": "deaths <= cases",
+        "cases_add_up": "cases = CAST(confirmed_cases AS DOUBLE) + probable_cases",
+        "deaths_add_up": "deaths = CAST(confirmed_deaths AS DOUBLE) + probable_deaths",
+    },
+    "death_counts": {
+        "covid_within_all_deaths": "covid_19_deaths <= total_deaths",
+        "small_counts_are_withheld": "covid_19_deaths NOT BETWEEN 1 AND 9",
+        "shares_add_up": "abs(non_hispanic_white + non_hispanic_black + non_hispanic_asian + hispanic + other_race - 1)"
+        " <= 0.01",
+    },
+    "population_history": {
+        "total_is_known": "pop_total > 0",
+        "groups_add_up": "pop_total = CAST(pop_his_or_lat AS DOUBLE) + pop_whi_only_nonhis + pop_bla_only_nonhis"
+        " + pop_asi_only_nonhis + pop_other",
+    },
+    "income_history": {
+        "income_within_bounds": "saemhi_pt BETWEEN saemhi_lb90 AND saemhi_ub90",
+        "poverty_within_bounds": "saepovall_pt BETWEEN saepovall_lb90 AND saepovall_ub90",
+        "poverty_rate_matches_counts": "abs(saepovrtall_pt - 1e2 * saepovall_pt / nullif(saepovu_all, 0)) <= 0.5",
+    },
+    "care_facilities": {"point_is_on_earth": "abs(x_26) <= 180 AND abs(y_27) <= 90"},
+}
+
+
+def rule_violations(spark: SparkSession, location: str) -> DataFrame:
+    """For each rule of a table, how many rows break it and how many lack the values to tell. One scan per table."""
+
+    def tally(rule: str, condition: str) -> Column:
+        holds = F.expr(condition)
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            F.count("*").alias("n_rows"),
+            F.count_if(~holds).alias("n_broken"),
+            F.count_if(holds.isNull()).alias("n_unknown"),
+        )
+
+    return union_by_name(
+        read_table(spark, location, table)
+        .agg(F.array(*starmap(tally, rules.items())).alias("tallies"))
+        .select(F.lit(table).alias("table_name"), F.inline("tallies"))
+        for table, rules in RULES.items()
+    )
+
 
 def county_key_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Per geoid, the number of rows in each table, after bringing their shapes of county key together."""

@@ -1,6 +1,7 @@
 """The data quality jobs in DuckDB SQL."""
 
 from countyworks.plans.measures_sql import WITH_MEASURES, cleaned, geoid
+from countyworks.plans.quality import RULES
 
 COUNTY_KEY_COVERAGE = f"""
 SELECT geoid, bool_or(origin = 'boundary') AS has_boundary, count(*) FILTER (origin = 'neighbor') AS neighbor_rows,
@@ -53,3 +54,12 @@ FROM (
 LEFT JOIN case_reports ON fips = fips_code AND date <= data_as_of AND deaths IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY fips_code, data_as_of ORDER BY date DESC, ingestion_time DESC, deaths DESC) = 1
 """
+
+RULE_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS n_rows,
+           count(*) FILTER (NOT holds) AS n_broken, count(*) - count(holds) AS n_unknown
+    FROM (SELECT {condition} AS holds FROM {table})"""
+    for table, rules in RULES.items()
+    for rule, condition in rules.items()
+)

@@ -12,7 +12,7 @@ from countyworks.ingest.file_loads import parse_by_source
 from countyworks.ingest.intake import accepted, read_notices
 from countyworks.ingest.notice_loads import notified_versions
 from countyworks.ingest.source_list import PRIMARY_CARE, SOURCES
-from countyworks.operators.frames import in_all_tasks, union_by_name
+from countyworks.operators.frames import union_by_name
 from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.plans import loads
@@ -121,8 +121,7 @@ def preview_downloads(
     sides = union_by_name(
         rows.select(*FILE_KEY, "source_id", "content", F.lit(side).alias("side"))
         for side, rows in {"held": with_contents(in_place, files, _VERSION), "offered": offered}.items()
-    )
-    sides = in_all_tasks(sides, *FILE_KEY).withColumn("digest", F.sha2("content", 256))
+    ).withColumn("digest", F.sha2("content", 256))
     readers = {source_id: source.dataset or datasets.CARE_FACILITIES for source_id, source in SOURCES.items()}
 
     def facts(side: str) -> Column:

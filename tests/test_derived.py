@@ -4,8 +4,12 @@ import uuid
 
 import pytest
 
+from countyworks.operators.columns import normalize_names
 from countyworks.plans import derived, derived_sql, loads, steps
+from countyworks.sinks.replacement import replace_table
 from countyworks.sinks.warehouse import Warehouse
+from countyworks.sources.files import read_csv
+from countyworks.sources.tables import read_table
 from tests.support.compare import assert_same_rows, records, tuples
 from tests.support.tables import read_rows, run_sql
 
@@ -60,6 +64,20 @@ def test_the_legacy_form_differs_in_its_three_quirks(spark, four_counties):
     ]
 
 
+def test_any_death_columns_pass_through(spark, four_counties, warehouse, tmp_path):
+    (tmp_path / "deaths.csv").write_text("Urban Code,FIPS Code,Share 0.5-4\nmetro,01001,0.25\n")
+    deaths = replace_table(warehouse, "deaths", normalize_names(read_csv(spark, f"{tmp_path}/deaths.csv")))
+    others = (read_table(spark, four_counties, name) for name in ("county_boundaries", "care_facilities"))
+    (row,) = records(derived.join_deaths_and_facilities(deaths, *others))
+    assert list(row.items())[3:-1] == [
+        ("fips", "01001"),
+        ("urban_code", "metro"),
+        ("fips_code", 1001),
+        ("share_0.5_4", 0.25),
+        ("ucf_count", 1),
+    ]
+
+
 def test_table_is_labelled_and_impossible_latitudes_are_reported(spark, four_counties, warehouse):
     first_ids = tuples(derived.deaths_with_facilities(spark, four_counties, warehouse), "uuid")
     derived.deaths_with_facilities(spark, four_counties, warehouse)

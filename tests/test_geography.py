@@ -216,6 +216,13 @@ def test_service_regions_are_connected_and_served(spark, location, monkeypatch,
         assert rows[0]["meets_goal"] or all(neighbors[code] <= codes for code in codes)
 
 
+def test_service_regions_without_a_large_city_have_similar_populations(spark, data_root):
+    assigned = geography.service_regions(spark, str(data_root / "sf0.1")).toPandas()
+    sizes = assigned[assigned.meets_goal].groupby("region_geoid").population.agg(["sum", "max"])
+    people = sizes[sizes["max"] < 500_000]["sum"]
+    assert people.std() < 0.2 * people.mean()
+
+
 def test_service_regions_on_an_even_grid_are_alike_and_compact(spark, tables):
     codes = {(x, y): f"{10 + x}{y:03d}" for x in range(40) for y in range(40)}
     load = {"pop_total": 20_000, "ingestion_time": at()}

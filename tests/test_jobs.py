@@ -13,8 +13,8 @@ from tests.support.compare import assert_same_rows
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
 )
-# An overall row, and a row for each table.
-ROWS_WITHOUT_INPUT = {"approx_reporting_coverage": 1, "refresh_warehouse": 10}
+# An overall row, a row for each table, and a row for each rule.
+ROWS_WITHOUT_INPUT = {"approx_reporting_coverage": 1, "refresh_warehouse": 10, "rule_violations": 13}
 
 
 def plans_run_by(spark, action) -> list[str]:

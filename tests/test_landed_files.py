@@ -112,6 +112,18 @@ def test_header_drift(spark, location):
     assert_same_rows(landed_files.header_drift(spark, location), expected)
 
 
+def test_shrunken_files(spark, location):
+    last, expected = {}, []
+    for file in versions(location):
+        if not file["body"].startswith("<") and (grid := grid_of(file)):
+            key, n_rows = (file["bucket_name"], file["file_name"]), len(grid[1])
+            previous_id, before = last.get(key, (None, 0))
+            if before and 10 * n_rows <= 9 * before:
+                expected.append((file["file_id"], previous_id, *key, n_rows, before))
+            last[key] = file["file_id"], n_rows
+    assert_same_rows(landed_files.shrunken_files(spark, location), expected)
+
+
 def test_csv_schemas(spark, location):
     expected = []
     for file in versions(location):

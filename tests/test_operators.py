@@ -146,10 +146,11 @@ def test_lookup_refuses_keys_of_different_types(spark):
         joins.lookup(spark.range(1), spark.range(1).selectExpr("int(id)"), ["id"])
 
 
-def test_fan_out_spreads_the_output_of_a_hot_key(spark):
+@pytest.mark.parametrize("n_partners", [1, 30])
+def test_fan_out_spreads_the_output_of_a_hot_key(spark, n_partners):
     rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
-    payloads = spark.range(490).selectExpr("id AS key", "if(id = 0, 1e6, 1e2) AS weight")
-    joined = joins.fan_out(rows, payloads, "key", payload_bytes=F.col("weight"), spread_by="id")
+    payloads = spark.range(490 * n_partners).selectExpr("id % 490 AS key", "if(key = 0, 1e6, 1e2) AS weight")
+    joined = joins.fan_out(rows, payloads, ["key"], payload_bytes=F.col("weight"), spread_by="id")
     assert_same_rows(joined, rows.join(payloads, "key"))
     loads = [load for _, load in joined.groupBy(F.spark_partition_id()).sum("weight").collect()]
     assert max(loads) < sum(loads) / 3
