@@ -9,10 +9,13 @@ from datetime import date, datetime
 from fractions import Fraction
 
 from countyworks.jobs import Job, all_jobs
+from countyworks.plans.upkeep import open_for_reports
 from countyworks.session import build_session
 from countyworks.sinks.warehouse import Warehouse
 from countyworks.sources.publishers import WebPublishers
 
+WAREHOUSE_PREFIX = "warehouse:"
+
 # How to read an option, by the annotation of the job parameter that it sets.
 _OPTION_TYPES = {
     "str": str,
@@ -35,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "warehouse" in options:
         options["warehouse"] = Warehouse(spark, options["warehouse"], options.get("database"))
     options.pop("database", None)
+    if options["location"].startswith(WAREHOUSE_PREFIX):
+        options["location"] = open_for_reports(Warehouse(spark, options["location"].removeprefix(WAREHOUSE_PREFIX)))
 
     result = job(spark, **options)
     if output:
@@ -52,9 +57,10 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             name,
             help=description.splitlines()[0].replace("%", "%%"),
             description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,
         )
-        command.add_argument("location", help="a folder of tables, catalog:<database> or landing:<folder>")
+        command.add_argument("location", help="a table folder, catalog:<database>, landing:<dir> or warehouse:<dir>")
         command.add_argument("--output", default=None, help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
         command.add_argument("--local-cores", type=int, default=None, help="run on this machine")

@@ -18,11 +18,12 @@ from countyworks.operators.joins import lookup
 from countyworks.plans import loads
 from countyworks.plans.service import download_manifest, fetch_manifest, recorded_publishers
 from countyworks.scratch import materialize
-from countyworks.sinks.replacement import replace_table
-from countyworks.sinks.warehouse import Warehouse
+from countyworks.sinks.warehouse import Mode, Table, Warehouse
 from countyworks.sources.landing import FILE_KEY, VERSION_ORDER, all_landed_files, with_contents
 from countyworks.sources.publishers import Publishers
-from countyworks.sources.tables import SCHEMAS, read_table
+from countyworks.sources.tables import CATALOG_PREFIX, SCHEMAS, read_table
+
+BOUNDARIES = Table("county_boundaries", mode=Mode.REPLACE)
 
 _LOADERS = {
     datasets.STATE_NAMES: loads.load_state_names,
@@ -69,7 +70,8 @@ def refresh_warehouse(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     map_concurrently(spark, lambda load: load(spark, files_location or location, warehouse), _LOADERS.values())
-    publish_report_inputs(warehouse, read_table(spark, location, "county_boundaries"))
+    warehouse.commit({BOUNDARIES: read_table(spark, location, BOUNDARIES.name)})
+    open_for_reports(warehouse)
 
     def with_table_name(dataset: datasets.Dataset, rows: DataFrame) -> DataFrame:
         return rows.withColumn("table_name", F.lit(dataset.name))
@@ -92,9 +94,9 @@ def refresh_warehouse(
     )
 
 
-def publish_report_inputs(warehouse: Warehouse, boundaries: DataFrame) -> None:
-    """Register the loaded tables, and views of them under the names and columns that the reports read."""
-    replace_table(warehouse, "county_boundaries", boundaries)
+def open_for_reports(warehouse: Warehouse) -> str:
+    """Register a refreshed warehouse's tables and the views that reports read, and return their location."""
+    warehouse.register(BOUNDARIES)
     names = {dataset: warehouse.register(dataset.table) for dataset in _LOADERS}
     views = {
         view: f"SELECT {', '.join(StructType.fromDDL(SCHEMAS[view]).names)} FROM {names[dataset]}"
@@ -103,6 +105,7 @@ def publish_report_inputs(warehouse: Warehouse, boundaries: DataFrame) -> None:
     views["county_neighbors"] = _LATEST_EDGES.format(table=names[datasets.COUNTY_ADJACENCY])
     for view, query in views.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.database}.{view} AS {query}")
+    return f"{CATALOG_PREFIX}{warehouse.database}"
 
 
 def preview_downloads(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import http.client
 import sys
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ from countyworks.operators.joins import lookup
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRST_ERROR_STATUS = 400
+# The error statuses that say a later attempt may succeed.
+TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
 
 
 class Publishers(Protocol):
@@ -64,16 +68,18 @@ class WebPublishers:
     """Answers from the network, fetched by the executors.
 
     ``connections`` bounds the simultaneous requests. Addresses come from messages, so only the listed
-    ``schemes`` are opened. ``opener`` may add authentication or a proxy.
+    ``schemes`` are opened. ``opener`` may add authentication or a proxy. An address that is busy or cannot be
+    reached is asked again after each of the ``retry_delays``, in seconds, before the next one is tried.
     """
 
     connections: int = 64
     timeout_seconds: float = 60.0
+    retry_delays: tuple[float, ...] = (2.0, 30.0)
     schemes: tuple[str, ...] = ("http", "https")
     opener: Callable = urllib.request.urlopen
 
     def download(self, wanted: DataFrame) -> DataFrame:
-        opener, schemes, timeout = self.opener, self.schemes, self.timeout_seconds
+        ask = partial(_ask, self.opener, self.schemes, self.timeout_seconds, self.retry_delays)
         layout = pa.schema(
             {"candidates": pa.list_(pa.string()), "address": pa.string(), "content": pa.binary(), "error": pa.string()}
         )
@@ -81,7 +87,10 @@ class WebPublishers:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for candidates in batch.column("candidates").to_pylist():
-                    answer = _first_answer(candidates, opener, schemes, timeout)
+                    answer = {"error": "no address"}
+                    for answer in map(ask, candidates):
+                        if "content" in answer:
+                            break
                     # A batch per file keeps no more than one download in a task's memory.
                     yield pa.RecordBatch.from_pylist([{"candidates": candidates, **answer}], layout)
 
@@ -93,9 +102,9 @@ class WebPublishers:
         )
 
 
-def _first_answer(candidates: list[str], opener: Callable, schemes: tuple[str, ...], timeout: float) -> dict:
-    error = "no address"
-    for address in candidates:
+def _ask(opener: Callable, schemes: tuple[str, ...], timeout: float, delays: tuple[float, ...], address: str) -> dict:
+    for delay in (0, *delays):
+        time.sleep(delay)
         try:
             if urllib.parse.urlsplit(address).scheme not in schemes:
                 raise ValueError("the scheme is not allowed")
@@ -103,6 +112,10 @@ def _first_answer(candidates: list[str], opener: Callable, schemes: tuple[str, .
                 return {"address": address, "content": response.read()}
         except urllib.error.HTTPError as refusal:
             error = f"HTTP {refusal.code}"
-        except (OSError, ValueError, http.client.HTTPException) as failure:
+            if refusal.code not in TRANSIENT_STATUSES:
+                break
+        except (ValueError, http.client.InvalidURL) as mistake:
+            return {"error": f"bad address: {mistake}"}
+        except (OSError, http.client.HTTPException) as failure:
             error = f"no connection: {failure}"
     return {"error": error}

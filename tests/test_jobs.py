@@ -73,3 +73,13 @@ def test_command_line(spark, small_location, tmp_path, monkeypatch, capsys):
     cli.main(["load_state_names", small_location, "--warehouse", f"{tmp_path}/kept"])
     assert "state_fips_code" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/kept/state_names").count() > 0
+
+
+def test_a_report_from_the_command_line_reads_a_warehouse(spark, small_location, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    cli.main(["refresh_warehouse", small_location, "--warehouse", f"{tmp_path}/kept", "--database", "kept"])
+    cli.main(["current_population", f"warehouse:{tmp_path}/kept", "--output", f"{tmp_path}/people"])
+    loaded = spark.sql("SELECT DISTINCT state_fips_code, county_fips_code FROM kept.population_by_race")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/people").select(loaded.columns), loaded)
+    with pytest.raises(LookupError, match="not been written"):
+        cli.main(["current_population", f"warehouse:{tmp_path}/mistyped"])

@@ -251,7 +251,7 @@ def test_polling_listed_feeds_from_their_publisher(spark, tmp_path):
     (tmp_path / "cases.csv").write_text("," * 9 + "\n2020-10-05,Ash,Alpha,01001,7,1,,,,\n")
     present, absent = ((tmp_path / name).as_uri() for name in ("cases.csv", "gone.csv"))
     (tmp_path / "feeds.txt").write_text(f"{present}\n\n{absent}\n{present}\n")
-    publishers = WebPublishers(connections=2, schemes=("file",))
+    publishers = WebPublishers(connections=2, retry_delays=(0,), schemes=("file",))
     outcomes = service.poll_case_feeds(spark, str(tmp_path), publishers=publishers, feed_list=f"{tmp_path}/feeds.txt")
     assert_same_rows(outcomes, [(present, "loaded", 45, 1, 7, 1), (absent, "failed", None, 0, 0, 0)])
 

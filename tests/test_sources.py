@@ -92,7 +92,7 @@ def test_the_first_address_that_answers_wins(spark, kind):
 
     responses = [(address, status, address[-3:].encode()) for address, status in statuses.items()]
     publishers = {
-        "web": WebPublishers(connections=2, opener=opener),
+        "web": WebPublishers(connections=2, retry_delays=(0,), opener=opener),
         "recorded": RecordedPublishers(spark.createDataFrame(responses, ["address", "http_status", "content"])),
     }[kind]
     good, also, gone, down = statuses
@@ -105,6 +105,19 @@ def test_the_first_address_that_answers_wins(spark, kind):
     ]
 
 
+def test_only_transient_failures_are_tried_again(spark):
+    scripts = {"https://a/busy": [503, 429, 200], "https://a/gone": [404, 200], "https://a/down": [500, 502, 504, 200]}
+
+    def opener(url, timeout):
+        if (status := scripts[url].pop(0)) >= 400:
+            raise urllib.error.HTTPError(url, status, "refused", None, None)
+        return io.BytesIO(b"rows")
+
+    wanted = spark.createDataFrame([([address],) for address in scripts], ["candidates"])
+    answers = WebPublishers(connections=1, retry_delays=(0, 0), opener=opener).download(wanted)
+    assert tuples(answers, "content", "error") == [(None, "HTTP 404"), (None, "HTTP 504"), (b"rows", None)]
+
+
 def test_local_files_are_opened_only_if_allowed(spark, tmp_path):
     (tmp_path / "data.csv").write_text("a,b")
     wanted = spark.createDataFrame([([(tmp_path / "data.csv").as_uri()],)], ["candidates"])
