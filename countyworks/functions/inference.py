@@ -17,19 +17,14 @@ _BIT = {data_type: 1 << index for index, data_type in enumerate(TYPE_PATTERNS)}
 
 def types_fitting(text: Column, keep_leading_zeros: bool = False) -> Column:
     """The types that a text fits; null for null. With ``keep_leading_zeros`` a code such as ``01001`` fits none."""
-    is_code = text.rlike(r"\A0[0-9]+\z") & keep_leading_zeros
-    return _type_bits(text.isNull(), is_code, lambda data_type: fits(text, data_type))
+    settled = F.when(text.isNull(), None).when(text.rlike(r"\A0[0-9]+\z") & keep_leading_zeros, 0)
+    return _type_bits(settled, lambda data_type: fits(text, data_type))
 
 
-def types_fitting_all(texts: Column, keep_leading_zeros: bool = False) -> Column:
-    """The same for a whole array of non-null texts at once; null if it is empty."""
-
-    def is_fit(data_type: str) -> Column:
-        return all_fit(texts, texts.try_cast(f"array<{data_type}>"), data_type)
-
-    # A text that itself holds a comma may pass for a code here, but it fits no type anyway.
-    has_code = F.array_join(texts, ",").rlike(r"(?<![^,])0[0-9]++(?![^,])") & keep_leading_zeros
-    return _type_bits(F.size(texts) == 0, has_code, is_fit)
+def types_fitting_all(texts: Column) -> Column:
+    """The types that a whole array of non-null texts fits; null if it is empty."""
+    settled = F.when(F.size(texts) == 0, None)
+    return _type_bits(settled, lambda data_type: all_fit(texts, texts.try_cast(f"array<{data_type}>"), data_type))
 
 
 def narrowest_type(types: Column) -> Column:
@@ -38,8 +33,8 @@ def narrowest_type(types: Column) -> Column:
     return F.coalesce(*candidates, F.lit("string"))
 
 
-def _type_bits(is_missing: Column, is_code: Column, is_fit: Callable[[str], Column]) -> Column:
-    bits = F.when(is_missing, None).when(is_code, 0)
+def _type_bits(bits: Column, is_fit: Callable[[str], Column]) -> Column:
+    """Continue a chain of ``when`` with a case for each type."""
     for data_type, bit in _BIT.items():
         # Every integer is also a double; no other two types have a spelling in common.
         bits = bits.when(is_fit(data_type), bit | _BIT["double"] if data_type == "bigint" else bit)

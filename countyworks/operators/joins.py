@@ -36,7 +36,7 @@ def _type_of(frame: DataFrame, name: str) -> str:
 
 
 def fan_out(
-    rows: DataFrame, payloads: DataFrame, keys: Sequence[str], *, payload_bytes: Column, spread_by: str
+    rows: DataFrame, payloads: DataFrame, keys: Sequence[str], *, spread_by: str, payload_bytes: Column | int = 32
 ) -> DataFrame:
     """Inner-join slim rows to the payloads of their key, with tasks balanced by what they put out.
 
@@ -45,7 +45,7 @@ def fan_out(
     key's rows to its shards, so it must vary between them and not change on a retry. Both sides are read
     more than once, so they should be scans.
     """
-    weights = payloads.select(*keys, payload_bytes.cast("double").alias("_bytes"))
+    weights = payloads.select(*keys, F.lit(payload_bytes).cast("double").alias("_bytes"))
     demand = (
         union_by_name([rows.select(*keys, F.lit(1).alias("_rows")), weights])
         .groupBy(*keys)

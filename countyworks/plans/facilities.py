@@ -22,8 +22,6 @@ from countyworks.scratch import materialize, scratch_folder
 from countyworks.sinks.json_records import read_json_records, write_json_records
 from countyworks.sources.tables import TYPICAL_FACILITY_BYTES, read_table
 
-_PAIR_BYTES = 32
-
 
 def locate_facilities(spark: SparkSession, location: str) -> DataFrame:
     """The county whose geometry contains each facility, and whether that is the county it states."""
@@ -79,7 +77,7 @@ def similar_facility_names(spark: SparkSession, location: str, threshold: Fracti
     matches = similar_texts(facilities, "fips", "name", threshold).union(namesakes)
     firsts = materialize(lookup(matches, facilities.toDF("fips", "a", "text_a"), ["fips", "text_a"]))
     seconds = facilities.toDF("fips", "b", "text_b")
-    pairs = fan_out(firsts, seconds, ["fips", "text_b"], payload_bytes=F.lit(_PAIR_BYTES), spread_by="a")
+    pairs = fan_out(firsts, seconds, ["fips", "text_b"], spread_by="a")
     return pairs.where("text_a != text_b OR a < b").select(
         "fips", F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyworks.functions.geo import is_on_earth, wkt_polygons
@@ -10,24 +10,28 @@ from countyworks.functions.numbers import count_at_rate
 from countyworks.operators.dissolve import dissolve
 from countyworks.operators.frames import spread
 from countyworks.operators.graphs import component_labels, connected_components, edges_among, relabel
-from countyworks.operators.joins import lookup
+from countyworks.operators.joins import fan_out, lookup
 from countyworks.operators.regions import build_regions
+from countyworks.operators.skew import in_ranges
 from countyworks.operators.weeks import for_each_day, unpack_days
 from countyworks.plans import measures
 from countyworks.scratch import materialize
 from countyworks.sources.tables import read_table
 
+_DAY_SHIFT = 60
+
 
 def adjacency_from_boundaries(spark: SparkSession, location: str) -> DataFrame:
     """The pairs of counties that share vertices or are listed as neighbours, to check one against the other.
 
-    Only the few counties that meet in a vertex are paired, and each such pair is a row of the result.
+    Only the counties that meet in a vertex are paired, and each such pair is a row of the result. A vertex in
+    which many meet, as copies of one geometry do, is spread over tasks.
     """
     counties = measures.counties(spark, location)
     points = spread(counties).select("geoid", F.explode(F.flatten(F.flatten(wkt_polygons("county_geom")))).alias("at"))
-    vertices = points.select("geoid", F.col("at")[0].alias("x"), F.col("at")[1].alias("y")).distinct()
+    vertices = materialize(points.selectExpr("geoid AS a", "at[0] AS x", "at[1] AS y").distinct())
     touching = (
-        lookup(vertices.toDF("a", "x", "y"), vertices.toDF("b", "x", "y"), ["x", "y"])
+        fan_out(vertices, vertices.toDF("b", "x", "y"), ["x", "y"], spread_by="a")
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("n_shared"))
@@ -67,30 +71,28 @@ def outbreak_clusters(spark: SparkSession, location: str, threshold: int = measu
     All days are solved together, as one graph whose nodes are the hot county-days.
     """
     rises = measures.weekly_rises(spark, location).withColumn("hot_from", count_at_rate("population", threshold))
-    hot = materialize(
-        rises.where(F.array_max("new_cases_7d") >= F.col("hot_from"))
-        .withColumn("new_cases_7d", for_each_day("new_cases_7d", lambda rise: F.when(rise >= F.col("hot_from"), rise)))
-        .select("geoid", "week_start", "new_cases_7d", "population")
+    hot_rises = for_each_day("new_cases_7d", lambda rise: F.when(rise >= F.col("hot_from"), rise))
+    hot_weeks = rises.where("array_max(new_cases_7d) >= hot_from").select(
+        "week_start", "geoid", "population", hot_rises.alias("new_cases_7d")
     )
-
-    def county_day(geoid: str) -> Column:
-        return F.concat_ws("|", F.unix_date("date").cast("string"), geoid)
-
-    hot_weeks = hot.drop("population")
-    touching = lookup(measures.borders(spark, location), hot_weeks.toDF("a", "week_start", "rise_a"), ["a"])
-    touching = lookup(touching, hot_weeks.toDF("b", "week_start", "rise_b"), ["b", "week_start"])
-    links = unpack_days(touching, "rise_a", "rise_b").where(F.col("rise_b").isNotNull())
-    labels = component_labels(links.select(county_day("a").alias("a"), county_day("b").alias("b")))
+    # Integer nodes that count up by county within each day keep a day's edges in the same tasks.
+    nodes = F.expr(f"transform(new_cases_7d, (rise, day) -> nvl2(rise, (bigint(day) << {_DAY_SHIFT}) + _serial, NULL))")
+    hot = in_ranges(materialize(hot_weeks), ["week_start", "geoid"]).withColumn("node", nodes)
+
+    ends = hot.select("geoid", "week_start", "node")
+    touching = lookup(measures.borders(spark, location), ends.toDF("a", "week_start", "node_a"), ["a"])
+    touching = lookup(touching, ends.toDF("b", "week_start", "node_b"), ["b", "week_start"])
+    labels = component_labels(unpack_days(touching, "node_a", "node_b").select("node_a", "node_b").toDF("a", "b"))
     return (
-        relabel(unpack_days(hot, "new_cases_7d").withColumn("cluster", county_day("geoid")), "cluster", labels)
-        .groupBy("date", "cluster")
+        relabel(unpack_days(hot, "node", "new_cases_7d"), "node", labels)
+        .groupBy("date", "node")
         .agg(
             F.min("geoid").alias("cluster_geoid"),
             F.count("*").alias("n_counties"),
             F.sum("population").alias("population"),
             F.sum("new_cases_7d").alias("new_cases_7d"),
         )
-        .drop("cluster")
+        .drop("node")
     )
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyworks.functions.inference import narrowest_type, types_fitting_all
+from countyworks.functions.inference import narrowest_type, types_fitting, types_fitting_all
 from countyworks.functions.text import MISSING_TOKENS, fits, normalize_header, utf8_text
 from countyworks.ingest.intake import accepted
 from countyworks.ingest.source_list import INCOME_YEARS
@@ -48,7 +48,7 @@ def scan_values_json(spark: SparkSession, location: str, warehouse: Warehouse |
     """Every value of every header-first JSON file, with its file, row and column. Malformed files are listed."""
     grids = parse_values_json(_texts(spark, location, ending=".json"))
     _list_defects(warehouse or Warehouse.scratch(spark), MALFORMED_JSON_FILES, grids)
-    return grid_cells(well_formed(grids), "file_id")
+    return grid_cells(well_formed(grids), "file_id").where(F.col("row_no").isNotNull())
 
 
 def scan_workbook_cells(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -152,12 +152,12 @@ def infer_income_types(spark: SparkSession, location: str) -> DataFrame:
     # Every file gets a nameless extra column, under which the same pass counts all of the bucket's rows.
     counted = grids.withColumn("header", F.array_append("header", F.lit(None).cast("string")))
     columns = materialize(
-        grid_columns(counted, "bucket_name")
+        grid_cells(counted, "bucket_name")
         .groupBy("bucket_name", "column_name")
         .agg(
-            narrowest_type(F.bit_and(types_fitting_all(F.col("values"), keep_leading_zeros=True))).alias("data_type"),
-            F.sum(F.size("values")).alias("n_values"),
-            F.sum("n_rows").alias("n_rows"),
+            narrowest_type(F.bit_and(types_fitting(F.col("cell_value"), keep_leading_zeros=True))).alias("data_type"),
+            F.count("cell_value").alias("n_values"),
+            F.count("row_no").alias("n_rows"),
         )
     )
     is_named = F.col("column_name").isNotNull()

@@ -101,8 +101,11 @@ def well_formed(grids: DataFrame) -> DataFrame:
 
 
 def grid_cells(grids: DataFrame, *lineage: str) -> DataFrame:
-    """One row per cell of a record: ``row_no`` from 1, ``column_name`` and ``cell_value``."""
-    records = grids.select(*lineage, "header", F.posexplode("records").alias("index", "record"))
+    """One row per cell: ``row_no`` from 1, ``column_name`` and ``cell_value``.
+
+    A file without records still shows its columns, in rows whose ``row_no`` is null.
+    """
+    records = grids.select(*lineage, "header", F.posexplode_outer("records").alias("index", "record"))
     cells = records.select(*lineage, "index", "record", F.posexplode("header").alias("column_no", "column_name"))
     row_no = (F.col("index") + 1).cast("bigint").alias("row_no")
     return cells.select(*lineage, row_no, "column_name", F.get("record", "column_no").alias("cell_value"))
