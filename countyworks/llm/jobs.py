@@ -7,18 +7,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countyworks.llm.chat_format import ChatTemplate, format_reply_trees
 from countyworks.llm.decontamination import find_leaks
+from countyworks.llm.licenses import scan_licenses
+from countyworks.llm.lm_scoring import score_texts
+from countyworks.llm.neighbors import nearest_neighbors
 from countyworks.llm.packing import pack_pieces
+from countyworks.llm.page_templates import extract_main_text
+from countyworks.llm.reply_trees import turns_as_messages
 from countyworks.llm.secret_ledger import SecretLedger
 from countyworks.llm.secret_rules import BASE_RULES
 from countyworks.llm.simhash import near_duplicate_groups
 from countyworks.llm.tokens import Encoder
+from countyworks.llm.toxicity import ToxicityModel, train_toxicity_model
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 SEQUENCE_LENGTH = 4096
+TOXIC_SCORE = 0.5
 
 
 def read_corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -71,3 +79,72 @@ def secret_findings(spark: SparkSession, location: str, ledger: str | None = Non
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed("findings").alias("spans"),
     )
+
+
+def embedding_neighbors(spark: SparkSession, location: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The ``k`` nearest other vectors by cosine, for each vector whose id is divisible by ``query_every``."""
+    vectors = read_corpus_table(spark, location, "embeddings")
+    return nearest_neighbors(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def formatted_conversations(spark: SparkSession, location: str) -> DataFrame:
+    """Every conversation as one text for training, with the spans on which the loss is computed."""
+    return format_reply_trees(turns_as_messages(read_corpus_table(spark, location, "conversations")))
+
+
+def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format conversations and read them back: counts and digests to hold against those of the source."""
+    read_back = format_reply_trees(turns_as_messages(turns), template).withColumns(
+        {
+            "turns": template.read_turns("formatted"),
+            "trained": F.array_join(template.read_spans("formatted", "loss_spans"), ""),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out from training."""
+    documents = read_corpus_table(spark, location, "documents")
+    score = toxicity_model(documents, read_corpus_table(spark, location, "labels")).score()
+    scored = documents.select("doc_id", _in_fold(0, 5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has not seen a fifth of the labels, so that they can measure its accuracy."""
+    return train_toxicity_model(documents, labels.where(~_in_fold(0, 5)))
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's probability under a context tree and a word baseline, with a seventh held out from both."""
+    return score_texts(read_corpus_table(spark, location, "documents"), ~_in_fold(2, 7))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    texts = extract_main_text(read_corpus_table(spark, location, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def license_findings(spark: SparkSession, location: str) -> DataFrame:
+    """Per document, the licences that it names or quotes, the best coverage of any, and each match with its span."""
+    return scan_licenses(read_corpus_table(spark, location, "documents")).select(
+        "doc_id",
+        F.array_join(F.array_sort(F.array_distinct("matches.license")), ",").alias("licenses"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
+        "matches",
+    )
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a document falls into a fold, which depends on its id alone. A null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
