@@ -13,6 +13,8 @@ import numpy as np
 
 _PASSES = 30
 _SMOOTHING = 0.1
+# So many documents it takes before a voter's rate, given its parent's vote, is half its own and half the overall one.
+_DEPENDENCY_EVIDENCE = 5.0
 
 
 class LabelModel(NamedTuple):
@@ -67,7 +69,8 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
     parents = _strongest_tree((tables * np.log(tables * totals / (rows[:, None] * columns[None]))).sum(axis=(0, 1, 2)))
     alone = ((fired + _SMOOTHING) / (sizes[:, 0] + 2 * _SMOOTHING))[:, :, None]
-    given_parent = np.moveaxis((tables[1] / columns)[:, :, voters, parents], 0, -1)
+    with_parent, of_parent = (np.moveaxis(table[:, :, voters, parents], 0, -1) for table in (tables[1], columns))
+    given_parent = (with_parent + _DEPENDENCY_EVIDENCE * alone) / (of_parent + _DEPENDENCY_EVIDENCE)
     covariances = (tables[1, 1] - rows[1] * columns[1] / totals).sum(axis=0)
     spreads = np.sqrt((rows[0] * rows[1] / totals).sum(axis=0))
     return LabelModel(

@@ -1,7 +1,8 @@
-"""Learn from a bounded sample which *terms* mark a label: whole words, and the first four to six bytes of words.
+"""Learn from a bounded sample which *terms* mark a label.
 
-Spark counts all terms of the sample and keeps those that go with the label most strongly. Only a bit matrix of
-these terms by the sample's documents is gathered, so its size is fixed by the two bounds.
+A term is a whole word or the first four to seven bytes of words, and comes in two strengths: a text may merely hold
+it, or dwell on it. Spark counts all terms of the sample and keeps those that go with the label most strongly. Only
+a bit matrix of these terms by the sample's documents is gathered, so its size is fixed by the two bounds.
 """
 
 from __future__ import annotations
@@ -18,34 +19,45 @@ from countyworks.llm.batches import per_text, slices, text_bytes
 from countyworks.llm.label_model import sigmoid
 from countyworks.llm.words import KeySet, Words
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7)
+# A text dwells on a term that it holds more than once, and in at least this share of its words.
+DWELLING_SHARE = 0.005
 
 _SLICE_BYTES = 2 << 20
 _SWEEPS = 40
 _SWEEPS_PER_SEARCH = 10
+# The lowest bit of a term's key is its strength.
+_DWELLS = np.uint64(1)
 
 
-def terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of term, whole words first: the text and the hash of every occurrence."""
-    yield words.text_of, words.hashes
-    for n_bytes in STEM_BYTES:
-        places, stems = words.stems(n_bytes)
-        yield words.text_of[places], stems
+def whole_word_terms(words: str) -> np.ndarray:
+    """The keys for holding each of some words, which are separated by spaces."""
+    return Words(pa.array([words])).hashes & ~_DWELLS
+
 
+class Terms(KeySet):
+    """A set of terms, numbered in the order of their keys."""
 
-def terms_held(words: Words, terms: KeySet) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of one of these terms that it holds."""
-    pairs = []
-    for texts, hashes in terms_of(words):
-        found, numbers = terms.find(hashes)
-        pairs.append(texts[found] << 32 | numbers)
-    return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+    def __init__(self, keys: np.ndarray) -> None:
+        super().__init__(keys)
+        self._in_any_strength = KeySet(keys & ~_DWELLS)
+
+    def in_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and the number of one of its terms."""
+        words, holders, numbers = Words(texts), [], []
+        for text, keys in _occurrences(words):
+            found = self._in_any_strength.find(keys)[0]
+            text, keys = _distinct_terms(words, text[found], keys[found])
+            found, number = self.find(keys)
+            holders.append(text[found])
+            numbers.append(number)
+        return np.concatenate(holders), np.concatenate(numbers)
 
 
 class TermMatrix(NamedTuple):
     """Row ``t`` of ``bits`` says which documents hold term ``t``. A document's label is from 0 to 1."""
 
-    terms: KeySet
+    terms: Terms
     bits: np.ndarray
     labels: np.ndarray
 
@@ -56,12 +68,12 @@ class TermMatrix(NamedTuple):
 class LinearClassifier(NamedTuple):
     """A logistic model of which terms a text holds."""
 
-    terms: KeySet
+    terms: Terms
     weights: np.ndarray
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        text, term = terms_held(Words(texts), self.terms)
+        text, term = self.terms.in_texts(texts)
         return sigmoid(self.bias + np.bincount(text, self.weights[term], len(texts)))
 
 
@@ -71,11 +83,11 @@ def term_matrix(sample: DataFrame, max_terms: int) -> TermMatrix:
     counts = sample.mapInArrow(_count_terms, "term bigint, n bigint, marked double").groupBy("term").sum("n", "marked")
     excess = (F.col("marked") - base_rate * F.col("n")) / F.sqrt("n")
     telling = counts.toDF("term", "n", "marked").where((F.col("marked") > 1) & (excess > 0))
-    terms = KeySet(telling.orderBy(excess.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy().view(np.uint64))
+    terms = Terms(telling.orderBy(excess.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy().view(np.uint64))
 
     def bitmaps(texts: pa.Array) -> list[bytes]:
         holds = np.zeros((len(texts), len(terms)), bool)
-        holds[terms_held(Words(texts), terms)] = True
+        holds[terms.in_texts(texts)] = True
         return list(map(bytes, np.packbits(holds, axis=1)))
 
     rows = sample.select("label", per_text("text", bitmaps, "binary").alias("bitmap")).toArrow()
@@ -107,7 +119,9 @@ def mine_lexicons(matrix: TermMatrix, n_lexicons: int, min_precision: float, min
             uncovered = uncovered & ~matrix.bits[chosen[-1]]
         if chosen:
             lexicons.append(matrix.terms.keys[chosen])
-            unused = np.setdiff1d(unused, chosen)
+            # A term with the same holders as a chosen one would only make the next lexicon an echo.
+            taken = {matrix.bits[term].tobytes() for term in chosen}
+            unused = unused[[matrix.bits[term].tobytes() not in taken for term in unused]]
     return lexicons
 
 
@@ -130,14 +144,32 @@ def fit_classifier(matrix: TermMatrix, penalty: float, ridge: float) -> LinearCl
         expected = sigmoid(np.append(log_odds, bias))
         step = float(np.clip((labels.sum() + 0.1 - expected.sum()) / (expected @ (1 - expected)), -1, 1))
         bias, log_odds = bias + step, log_odds + step
-    return LinearClassifier(KeySet(matrix.terms.keys[weights > 0]), weights[weights > 0], bias)
+    return LinearClassifier(Terms(matrix.terms.keys[weights > 0]), weights[weights > 0], bias)
+
+
+def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and for each length of stem: the text and the key of every occurrence."""
+    yield words.text_of, words.hashes & ~_DWELLS
+    for n_bytes in STEM_BYTES:
+        places, stems = words.stems(n_bytes)
+        yield words.text_of[places], stems & ~_DWELLS
+
+
+def _distinct_terms(words: Words, texts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce occurrences to the distinct pairs of a text and a key, in each strength that the text reaches."""
+    distinct = pa.array(keys).dictionary_encode()
+    pairs, counts = np.unique(texts << 32 | distinct.indices.to_numpy(), return_counts=True)
+    texts, keys = pairs >> 32, distinct.dictionary.to_numpy()[pairs & 0xFFFFFFFF]
+    dwells = (counts > 1) & (counts >= DWELLING_SHARE * np.diff(words.bounds)[texts])
+    return np.append(texts, texts[dwells]), np.append(keys, keys[dwells] | _DWELLS)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
-        for texts, hashes in terms_of(Words(rows["text"])):
-            distinct = pa.array(hashes.view(np.int64)).dictionary_encode()
-            pairs = np.sort(texts << 32 | distinct.indices.to_numpy())
-            text, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-            marked = np.bincount(term, rows["label"].to_numpy()[text]).astype(float)
+        words = Words(rows["text"])
+        for occurrences in _occurrences(words):
+            texts, keys = _distinct_terms(words, *occurrences)
+            distinct = pa.array(keys.view(np.int64)).dictionary_encode()
+            term = distinct.indices.to_numpy()
+            marked = np.bincount(term, rows["label"].to_numpy()[texts]).astype(float)
             yield pa.record_batch({"term": distinct.dictionary, "n": np.bincount(term), "marked": marked})

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from countyworks.llm.batches import per_text, whole_text
 from countyworks.llm.label_model import LabelModel, fit_label_model
-from countyworks.llm.terms import LinearClassifier, fit_classifier, mine_lexicons, term_matrix
-from countyworks.llm.voters import SEED_LEXICONS, SEED_PATTERNS, Voters, lexicon
+from countyworks.llm.terms import LinearClassifier, fit_classifier, mine_lexicons, term_matrix, whole_word_terms
+from countyworks.llm.voters import SEED_LEXICONS, SEED_PATTERNS, Voters
 from countyworks.operators.frames import empty_frame, union_by_name
 from countyworks.scratch import materialize, scratch_scope
 
@@ -36,8 +36,8 @@ class TrainingSettings:
     lexicons: Mapping[str, str] = field(default_factory=SEED_LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=SEED_PATTERNS.copy)
     mined_lexicons: int = 8
-    min_precision: float = 0.9
-    min_support: int = 3
+    min_precision: float = 0.8
+    min_support: int = 2
     max_labelled: int = 20_000
     max_examples: int = 30_000
     max_terms: int = 4096
@@ -103,7 +103,8 @@ def _voters(labelled: DataFrame, settings: TrainingSettings) -> Voters:
     matrix = term_matrix(labelled, settings.max_terms)
     mined = mine_lexicons(matrix, settings.mined_lexicons, settings.min_precision, settings.min_support)
     lexicons = {f"mined_{number}": terms for number, terms in enumerate(mined, 1)}
-    return Voters(lexicons | {name: lexicon(words) for name, words in settings.lexicons.items()}, settings.patterns)
+    lexicons |= {name: whole_word_terms(words) for name, words in settings.lexicons.items()}
+    return Voters(lexicons, settings.patterns)
 
 
 def _fit_to_ballots(voters: Voters, ballots: DataFrame) -> LabelModel:

@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from countyworks.llm.terms import terms_held
-from countyworks.llm.words import KeySet, Words
+from countyworks.llm.terms import Terms
 
 # This bounds the patterns of votes, which are gathered to fit the label model.
 MAX_VOTERS = 20
@@ -34,11 +33,6 @@ SEED_PATTERNS = {
 }
 
 
-def lexicon(words: str) -> np.ndarray:
-    """The terms of some words, separated by spaces."""
-    return Words(pa.array([words])).hashes
-
-
 class Voters:
     """A lexicon fires on a text that holds one of its terms, and a pattern on one that it matches anywhere."""
 
@@ -47,7 +41,7 @@ class Voters:
         if not 0 < len(self.names) <= MAX_VOTERS:
             raise ValueError(f"there must be from 1 to {MAX_VOTERS} voters")
         self._patterns = dict(enumerate(patterns.values(), len(lexicons)))
-        self._terms = KeySet(np.concatenate([np.zeros(0, np.uint64), *lexicons.values()]))
+        self._terms = Terms(np.concatenate([np.zeros(0, np.uint64), *lexicons.values()]))
         self._listed_by = np.zeros(len(self._terms), np.int64)
         for voter, terms in enumerate(lexicons.values()):
             self._listed_by[self._terms.find(terms)[1]] |= 1 << voter
@@ -55,9 +49,10 @@ class Voters:
     def ballots(self, texts: pa.Array) -> np.ndarray:
         """For each text, an integer with one bit for each voter that fires."""
         ballots = np.zeros(len(texts), np.int64)
-        text, term = terms_held(Words(texts), self._terms)
+        text, term = self._terms.in_texts(texts)
         np.bitwise_or.at(ballots, text, self._listed_by[term])
-        suspects = np.flatnonzero(pc.match_substring_regex(texts, "|".join(map("(?:{})".format, self._patterns.values()))))
+        any_pattern = "|".join(f"(?:{pattern})" for pattern in self._patterns.values())
+        suspects = np.flatnonzero(pc.match_substring_regex(texts, any_pattern))
         for voter, pattern in self._patterns.items():
             ballots[suspects[np.asarray(pc.match_substring_regex(texts.take(suspects), pattern))]] |= 1 << voter
         return ballots
