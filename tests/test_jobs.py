@@ -8,34 +8,12 @@ from countyworks import cli
 from countyworks.jobs import all_jobs
 from countyworks.plans import incidence, loads
 from tests.support.compare import assert_same_rows
+from tests.support.plans import UNSCALABLE, plans_run_by
 
-# Operators that pair everything with everything, run Python row by row, or gather all rows in one window.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
-)
 # An overall row, a row for each table, and a row for each rule.
 ROWS_WITHOUT_INPUT = {"approx_reporting_coverage": 1, "refresh_warehouse": 10, "rule_violations": 13}
 
 
-def plans_run_by(spark, action) -> list[str]:
-    """The physical plans of all queries that an action runs, including those that write tables."""
-
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        newest_first = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
-        while newest_first.hasNext():
-            yield newest_first.next()
-
-    last_id = next((execution.executionId() for execution in executions()), -1)
-    action()
-    plans = []
-    for execution in executions():
-        if execution.executionId() <= last_id:
-            break
-        plans.append(execution.physicalPlanDescription())
-    return plans
-
-
 @pytest.mark.parametrize("name", all_jobs())
 def test_job_runs_on_empty_tables_with_scalable_plans(spark, tables, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
