@@ -82,19 +82,32 @@ class SeedIndex:
         hit, offset = unroll(self._posting_bounds[numbers + 1] - self._posting_bounds[numbers])
         word, posting = firsts[found[hit]], self._posting_bounds[numbers[hit]] + offset
         pairs = texts.text_of[word] * len(self.lengths) + self._owners[posting]
-        diagonals = word - texts.bounds[texts.text_of[word]] - self._places[posting]
+        places = word - texts.bounds[texts.text_of[word]]
+        diagonals = places - self._places[posting]
         order = np.lexsort((diagonals, pairs))
-        pairs, diagonals = pairs[order], diagonals[order]
+        pairs, diagonals, places = pairs[order], diagonals[order], places[order]
 
         cuts = np.flatnonzero((np.diff(pairs) != 0) | (np.diff(diagonals) > _BAND_MARGIN)) + 1
         starts, ends = np.append(0, cuts), np.append(cuts, len(pairs))
         is_candidate = ends - starts >= min_hits[pairs[starts] % len(self.lengths)]
         for start, end in zip(starts[is_candidate], ends[is_candidate]):
             text, passage = divmod(int(pairs[start]), len(self.lengths))
-            words, last = self._words[self._bounds[passage] : self._bounds[passage + 1]], int(diagonals[end - 1])
-            for low in range(diagonals[start], last + 1, _BAND_WIDTH):
-                band = low - _BAND_MARGIN, min(low + _BAND_WIDTH, last) + _BAND_MARGIN
-                yield text, passage, align(words, texts.of_text(text), *band)
+            while start < end:
+                band = slice(start, start + np.searchsorted(diagonals[start:end], diagonals[start] + _BAND_WIDTH))
+                for found in self._extend(passage, texts.of_text(text), diagonals[band], places[band]):
+                    yield text, passage, found
+                start = band.stop
+
+    def _extend(self, passage: int, text: np.ndarray, diagonals: np.ndarray, places: np.ndarray) -> Iterator[Alignment]:
+        """Align around some seeds, best first. What is aligned is blanked out, until no seed is left."""
+        words = self._words[self._bounds[passage] : self._bounds[passage + 1]]
+        low, high = int(diagonals[0]) - _BAND_MARGIN, int(diagonals[-1]) + _BAND_MARGIN
+        skipped = max(low, 0)
+        stretch, places = text[skipped : high + len(words)].copy(), places - skipped
+        while len(places) and (found := align(words, stretch, low - skipped, high - skipped)).score:
+            yield found._replace(start=skipped + found.start, end=skipped + found.end)
+            stretch[found.start : found.end] = 0
+            places = places[(places + self._n <= found.start) | (places >= found.end)]
 
 
 def window_minima(values: np.ndarray, window: int) -> np.ndarray:
