@@ -23,6 +23,8 @@ _CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "
 
 _DOMINANT_SHARE = 2 / 3
 _LINKED_SHARE = 0.7
+# Text that stands in a container without a paragraph around it is less often an article.
+_LOOSE_TEXT_WEIGHT = 1 / 3
 # A slot whose texts are this much less varied than the article's is filled from a stock, as adverts are.
 _STOCK_VARIETY = 0.25
 
@@ -50,7 +52,7 @@ class Template(NamedTuple):
 def main_text(page: Page, template: Template) -> str:
     """The article's blocks, from its title on, with an empty line between them."""
     fixed, slots = _fixed_blocks(page, template), _slots(page, template)
-    weights = {path: slot.distinct_chars - slot.linked_chars for path, slot in slots.items()}
+    weights = {path: _weight(page.elements[path], slot) for path, slot in slots.items()}
     furniture = _furniture(page, weights)
     region = _descendants(page, _article_root(page, template, weights, furniture)) - furniture
     if not (filled := [path for path in slots if path in region]):
@@ -83,6 +85,10 @@ def _slots(page: Page, template: Template) -> dict[int, Slot]:
     return {path: template.slots.get(path) or Slot(n, n, linked[path]) for path, n in chars.items()}
 
 
+def _weight(element: Element, slot: Slot) -> float:
+    return (slot.distinct_chars - slot.linked_chars) * (_LOOSE_TEXT_WEIGHT if element.tag in _CONTAINERS else 1)
+
+
 def _totals(page: Page, weights: dict[int, float], records: dict[int, float]) -> Counter:
     """The weight in and below each element. A list of records weighs as much as one of them."""
     totals = Counter(weights)
@@ -120,23 +126,38 @@ def _furniture(page: Page, weights: dict[int, float]) -> set[int]:
 
 def _article_root(page: Page, template: Template, weights: dict[int, float], furniture: set[int]) -> int:
     """The heaviest ``article``, or else the deepest container that holds most of the weight."""
-    totals = _totals(page, {path: weight for path, weight in weights.items() if path not in furniture}, template.records)
-    filled = [path for path in page.elements if path != ROOT and totals[path] > 0]
-    root = max((path for path in filled if page.elements[path].tag == "main"), key=totals.get, default=ROOT)
+    twins = _twins(page, weights)
+    outside_furniture = {path: weight for path, weight in weights.items() if path not in furniture}
+    totals = _totals(page, outside_furniture, template.records | twins)
+    tags = {path: element.tag for path, element in page.elements.items() if path != ROOT and totals[path] > 0}
+    root = max((path for path, tag in tags.items() if tag == "main"), key=totals.get, default=ROOT)
     inside = _descendants(page, root)
-    if articles := [path for path in filled if page.elements[path].tag == "article" and path in inside]:
+    if articles := [path for path, tag in tags.items() if tag == "article" and path in inside]:
         return max(articles, key=totals.get)
 
-    heaviest_child = {page.elements[path].parent: path for path in sorted(filled, key=totals.get)}
+    heaviest_child = {page.elements[path].parent: path for path in sorted(tags, key=totals.get)}
+    titles = _totals(page, {path: 1 for path, tag in tags.items() if tag == "h1"}, {})
     # An element with the title or paragraphs of its own is the article, whatever larger part it contains.
-    has_prose = {page.elements[path].parent for path in filled if page.elements[path].tag in ("h1", "p")} - {ROOT}
-    while root not in has_prose and (child := heaviest_child.get(root)) and page.elements[child].tag in _CONTAINERS:
-        if totals[child] < (0.5 if child in has_prose else _DOMINANT_SHARE) * totals[root]:
+    has_prose = {page.elements[path].parent for path, tag in tags.items() if tag in ("h1", "p")} - {ROOT}
+    while root not in has_prose and tags.get(child := heaviest_child.get(root)) in _CONTAINERS and child not in twins:
+        if totals[child] < (0.5 if child in has_prose or titles[child] else _DOMINANT_SHARE) * totals[root]:
             break
         root = child
     return root
 
 
+def _twins(page: Page, weights: dict[int, float]) -> dict[int, int]:
+    """Records that lack a common name: siblings that are built alike and have several slots, with their number."""
+    n_slots = _totals(page, dict.fromkeys(weights, 1), {})
+    child_shapes, alike = defaultdict(set), defaultdict(list)
+    for path, element in reversed(page.elements.items()):
+        shape = hash((element.tag, element.names, frozenset(child_shapes[path])))
+        child_shapes[element.parent].add(shape)
+        if n_slots[path] > 1:
+            alike[element.parent, shape].append(path)
+    return {path: len(paths) for paths in alike.values() if len(paths) > 1 for path in paths}
+
+
 def _is_prose(element: Element, slot: Slot, body: Slot) -> bool:
     is_linked = slot.linked_chars > _LINKED_SHARE * slot.distinct_chars and element.tag != "h1"
     return not is_linked and (element.tag == "h1" or slot.variety >= _STOCK_VARIETY * body.variety)
