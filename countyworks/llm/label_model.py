@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_PASSES = 30
+_PASSES = 150
 _SMOOTHING = 0.1
 # So many documents it takes before a voter's rate, given its parent's vote, is half its own and half the overall one.
 _DEPENDENCY_EVIDENCE = 5.0
@@ -51,7 +51,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labelled: np.ndarray)
     corpus, which ties the hidden label to their meaning however large the corpus is.
     """
     scale = labelled.sum() / counts.sum() if labelled.any() else 1.0
-    posterior = np.minimum(votes.sum(axis=1) / 2, 1)
+    # To begin with, every vote halves the doubt, and voters that echo each other share one vote.
+    echoes = (_maximise(votes, np.stack([counts, 0 * counts]).astype(float)).correlations ** 2).sum(axis=1)
+    posterior = 1 - 0.5 ** (votes @ (1 / echoes.clip(1)))
     for _ in range(_PASSES):
         model = _maximise(votes, labelled + scale * counts * np.stack([1 - posterior, posterior]))
         # Voters only ever accuse, so a text that none of them fires on is evidence for label 0 alone.

@@ -98,21 +98,23 @@ def term_matrix(sample: DataFrame, max_terms: int) -> TermMatrix:
     return TermMatrix(terms, bits[: len(terms)], rows["label"].to_numpy())
 
 
-def mine_lexicons(matrix: TermMatrix, n_lexicons: int, min_precision: float, min_support: int) -> list[np.ndarray]:
+def mine_lexicons(matrix: TermMatrix, n_lexicons: int, min_precision: float) -> list[np.ndarray]:
     """Lexicons without common terms, each a greedy cover of the marked documents by terms that spare the others.
 
     A cover takes nothing for documents that it already explains, so the ordinary words of a much-copied
-    document do not flood it.
+    document do not flood it. Nor does it take a term whose gain could well be chance in a sample of this size.
     """
-    marked = np.packbits(matrix.labels >= 0.5)
-    n_marked, n_all = (np.bitwise_count(bits).sum(axis=1, dtype=int) for bits in (matrix.bits & marked, matrix.bits))
+    marked, n_documents = np.packbits(matrix.labels >= 0.5), max(len(matrix.labels), 1)
+    n_marked, n_all = _n_set(matrix.bits & marked), _n_set(matrix.bits)
     unused = np.flatnonzero(n_marked >= min_precision * n_all)
     lexicons = []
     for _ in range(n_lexicons):
         chosen, rivals, uncovered = [], unused, marked
         while True:
-            gains = np.bitwise_count(matrix.bits[rivals] & uncovered).sum(axis=1, dtype=int) - (n_all - n_marked)[rivals]
-            rivals, gains = rivals[gains >= min_support], gains[gains >= min_support]
+            gains = _n_set(matrix.bits[rivals] & uncovered) - (n_all - n_marked)[rivals]
+            by_chance = (_n_set(uncovered) / n_documents) ** gains.clip(0)
+            is_telling = (gains > 1) & (by_chance <= 1 / n_documents)
+            rivals, gains = rivals[is_telling], gains[is_telling]
             if not len(rivals):
                 break
             chosen.append(rivals[np.lexsort((n_marked[rivals], gains))[-1]])
@@ -147,6 +149,10 @@ def fit_classifier(matrix: TermMatrix, penalty: float, ridge: float) -> LinearCl
     return LinearClassifier(Terms(matrix.terms.keys[weights > 0]), weights[weights > 0], bias)
 
 
+def _n_set(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).sum(axis=-1, dtype=int)
+
+
 def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For whole words and for each length of stem: the text and the key of every occurrence."""
     yield words.text_of, words.hashes & ~_DWELLS

@@ -37,7 +37,6 @@ class TrainingSettings:
     patterns: Mapping[str, str] = field(default_factory=SEED_PATTERNS.copy)
     mined_lexicons: int = 8
     min_precision: float = 0.8
-    min_support: int = 2
     max_labelled: int = 20_000
     max_examples: int = 30_000
     max_terms: int = 4096
@@ -101,7 +100,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame | None, size: int)
 
 def _voters(labelled: DataFrame, settings: TrainingSettings) -> Voters:
     matrix = term_matrix(labelled, settings.max_terms)
-    mined = mine_lexicons(matrix, settings.mined_lexicons, settings.min_precision, settings.min_support)
+    mined = mine_lexicons(matrix, settings.mined_lexicons, settings.min_precision)
     lexicons = {f"mined_{number}": terms for number, terms in enumerate(mined, 1)}
     lexicons |= {name: whole_word_terms(words) for name, words in settings.lexicons.items()}
     return Voters(lexicons, settings.patterns)
