@@ -1,21 +1,21 @@
 """Graph algorithms over an edge list with the columns ``a`` and ``b``.
 
-Paths on a map are long, so moving one edge per Spark job would take thousands of jobs. In each pass
-here Spark range-partitions the edges, which keeps nearby codes together, and every task carries its
-own edges to a fixed point with NumPy. An aggregate then reconciles what the tasks found. A task takes
-its edges in chunks of bounded size, and a hub's edges may lie in many tasks. Every pass is written to
-shared storage, so a lost executor costs part of one pass.
+Paths on a map are long, so moving one edge per Spark job would take thousands of jobs. Here Spark
+range-partitions the edges, which keeps nearby codes together, and every task carries its own edges to a
+fixed point with NumPy. An aggregate then reconciles what the tasks found. A task takes its edges in chunks
+of bounded size, and a hub's edges may lie in many tasks. Every pass is written to shared storage, so a lost
+executor costs part of one pass.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +53,13 @@ def component_labels(edges: DataFrame) -> DataFrame:
     edges = edges.select("a", "b")
     contractions = []
     for seed in count():
-        ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-        ranked = materialize(edges.where("a != b")).withColumns(ranks)
-        leaders = materialize(_in_chunks(ranked, _local_leaders, f"node {node_type}, leader {node_type}"))
+        edges = materialize(edges.where("a != b"))
+        n_chunks = count_chunks(edges)
+        ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+        leaders = materialize(_chunk_leaders(in_chunks(ranked, n_chunks), f"node {node_type}, leader {node_type}"))
+        if n_chunks == 1:
+            contractions.append(leaders.toDF("node", "label"))
+            break
         is_shared = (F.min("leader") < F.max("leader")).alias("is_shared")
         labels = materialize(leaders.groupBy("node").agg(F.min("leader").alias("label"), is_shared))
         contractions.append(labels.drop("is_shared"))
@@ -89,76 +93,36 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(members, components, ["label"]).drop("label")
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``node``, ``hops`` and ``source`` for every node that directed edges lead to from a source.
+def count_chunks(edges: DataFrame) -> int:
+    return max(math.ceil(edges.count() / EDGES_PER_CHUNK), 1)
+
+
+def in_chunks(edges: DataFrame, n_chunks: int) -> DataFrame:
+    """The edges in so many ranges, so that the number of tasks follows the size of the graph."""
+    return edges.repartitionByRange(n_chunks, "a", "b") if n_chunks > 1 else edges.coalesce(1)
 
-    ``sources`` is a one-column frame of distinct nodes. Of equally near ones the least wins.
-    """
-    node_type = edges.schema["a"].dataType.simpleString()
-    start = {"hops": F.lit(0), "source": F.col("node"), "is_new": F.lit(True)}
-    best = materialize(sources.toDF("node").withColumns(start))
-    edges = materialize(lookup(edges, best.select(F.col("node").alias("b")), ["b"], "left_anti"))
-    while not (news := best.where("is_new")).isEmpty():
-        seeded = lookup(edges, news.select(F.col("node").alias("a"), "hops", "source"), ["a"], "left")
-        offers = _in_chunks(seeded, _local_distances, f"node {node_type}, hops int, source {node_type}")
-        # False sorts first, so an offer that only equals what is known does not count as new.
-        contest = best.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
-        winner = F.min(F.struct("hops", "source", "is_new")).alias("winner")
-        best = materialize(contest.groupBy("node").agg(winner).select("node", "winner.*"))
-    return best.drop("is_new")
-
-
-def propagate_means(edges: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend ``node`` and ``value`` along acyclic edges: a node takes the mean of all nodes that point to it.
-
-    Every node without an incoming edge must be among the ``known`` ones.
-    """
-    node_type = edges.schema["a"].dataType.simpleString()
-    in_degrees = edges.groupBy("b").agg(F.count("*").alias("n_inputs"))
-    pending = materialize(lookup(edges.select("a", "b"), in_degrees, ["b"]))
-    n_pending = pending.count()
-    while n_pending:
-        seeded = lookup(pending, known.select(F.col("node").alias("a"), "value"), ["a"], "left")
-        settled = (
-            _in_chunks(seeded, _local_sums, f"node {node_type}, total double, n_known bigint, n_inputs bigint")
-            .groupBy("node", "n_inputs")
-            .agg(F.sum("total").alias("total"), F.sum("n_known").alias("n_known"))
-            .where("n_known = n_inputs")
-            .select("node", (F.col("total") / F.col("n_inputs")).alias("value"))
-        )
-        known = materialize(known.unionByName(settled))
-        pending = materialize(lookup(pending, known.select(F.col("node").alias("b")), ["b"], "left_anti"))
-        n_before, n_pending = n_pending, pending.count()
-        if n_pending == n_before:
-            raise ValueError("the edges have a cycle, or start at a node without a value")
-    return known
-
-
-def _in_chunks(edges: DataFrame, solve: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    chunk_size = EDGES_PER_CHUNK
+
+def _chunk_leaders(edges: DataFrame, schema: str) -> DataFrame:
+    # Ranges are estimated from a sample, and copies of one edge cannot be told apart, so some run over.
+    most_edges = 2 * EDGES_PER_CHUNK
 
     def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
             held.append(batch)
             n_held += len(batch)
-            if n_held >= chunk_size:
-                yield solve(pa.concat_batches(held))
+            if n_held >= most_edges:
+                yield _local_leaders(pa.concat_batches(held))
                 held, n_held = [], 0
         if n_held:
-            yield solve(pa.concat_batches(held))
-
-    return edges.repartitionByRange("b", "a").sortWithinPartitions("b", "a").mapInArrow(solve_partition, schema)
+            yield _local_leaders(pa.concat_batches(held))
 
-
-def _numbered_ends(edges: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The chunk's nodes, and the positions of each edge's two ends among them."""
-    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
-    return ends.dictionary, *np.split(ends.indices.to_numpy(), 2)
+    return edges.mapInArrow(solve_partition, schema)
 
 
 def _local_leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, a, b = _numbered_ends(edges)
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
     ranks = np.empty(len(nodes), np.int64)
     ranks[a], ranks[b] = edges["rank_a"], edges["rank_b"]
     by_rank = np.argsort(ranks)
@@ -173,39 +137,3 @@ def _local_leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
         apart = leader[a] != leader[b]
         a, b = leader[a[apart]], leader[b[apart]]
     return pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
-
-
-def _local_distances(edges: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, a, b = _numbered_ends(edges)
-    is_seeded = np.asarray(edges["hops"].is_valid())
-    seeds = edges.filter(is_seeded)
-    sources = seeds["source"].unique().sort()
-
-    # Hops and source are packed into one integer, so that one minimum orders by both.
-    step, unreached = max(len(sources), 1), np.iinfo(np.int64).max
-    cost = np.full(len(nodes), unreached)
-    cost[a[is_seeded]] = np.asarray(seeds["hops"], np.int64) * step + pc.index_in(seeds["source"], sources).to_numpy()
-    given, active = cost.copy(), is_seeded
-    while active.any():
-        before = cost.copy()
-        np.minimum.at(cost, b[active], cost[a[active]] + step)
-        active = (cost < before)[a]
-    improved = cost < given
-    hops, numbers = np.divmod(cost[improved], step)
-    found = {"node": nodes.filter(improved), "hops": hops.astype(np.int32), "source": sources.take(numbers)}
-    return pa.record_batch(found)
-
-
-def _local_sums(edges: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, a, b = _numbered_ends(edges)
-    value, n_inputs = np.full(len(nodes), np.nan), np.zeros(len(nodes), np.int64)
-    value[a], n_inputs[b] = edges["value"].fill_null(np.nan), edges["n_inputs"]
-    while True:
-        is_known = ~np.isnan(value[a])
-        n_known = np.bincount(b[is_known], minlength=len(nodes))
-        total = np.bincount(b[is_known], value[a[is_known]], minlength=len(nodes)).astype(float)
-        ready = np.isnan(value) & (n_known == n_inputs) & (n_known > 0) & ~np.isnan(total)
-        if not ready.any():
-            sums = pa.record_batch({"node": nodes, "total": total, "n_known": n_known, "n_inputs": n_inputs})
-            return sums.filter(n_known > 0)
-        value[ready] = total[ready] / n_inputs[ready]

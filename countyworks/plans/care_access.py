@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from countyworks.functions.geo import is_on_earth
 from countyworks.functions.keys import geoid_of
 from countyworks.functions.numbers import per_100k
-from countyworks.operators.graphs import both_directions, edges_among, nearest_sources, propagate_means
+from countyworks.operators.frontiers import nearest_sources, propagate_means
+from countyworks.operators.graphs import both_directions, edges_among
 from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.operators.spatial import nearest_sites, pairs_within

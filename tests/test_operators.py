@@ -9,7 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from countyworks.operators import graphs, joins, sequences, skew, spatial
+from countyworks.operators import frontiers, graphs, joins, sequences, skew, spatial
 from countyworks.operators.similarity import similar_texts
 from tests.support import plain_maps
 from tests.support.compare import assert_same_rows, tuples
@@ -168,20 +168,28 @@ def test_nearest_sources(spark, winding_graph, many_tasks):
     sources = [0, 2, 399, 650, 9999]
     edges = graphs.both_directions(spark.createDataFrame(winding_graph, "a long, b long"))
     reached = plain_maps.spread(dict(zip(sources, sources)), plain_maps.adjacency(winding_graph), min)
-    found = graphs.nearest_sources(edges, spark.createDataFrame(sources, "long"))
+    found = frontiers.nearest_sources(edges, spark.createDataFrame(sources, "long"))
     assert_same_rows(found, [(node, *best) for node, best in reached.items()])
 
 
+def test_a_pass_visits_only_the_parts_at_the_frontier(spark, many_tasks, monkeypatch):
+    visited_edges, visit = spark.sparkContext.accumulator(0), frontiers._shortened_distances
+    monkeypatch.setattr(frontiers, "_shortened_distances", lambda part: visited_edges.add(len(part.a)) or visit(part))
+    path = spark.range(1200).selectExpr("id AS a", "id + 1 AS b")
+    assert tuples(frontiers.nearest_sources(path, spark.range(1))) == [(node, node, 0) for node in range(1201)]
+    assert visited_edges.value == 1200
+
+
 def test_means_flow_through_a_hub_split_over_tasks(spark, dice, winding_graph, many_tasks):
     known = {node: dice.random() for node in (0, 399, *range(400, 600))}
     neighbors = plain_maps.adjacency(winding_graph)
     reached = plain_maps.spread(known, neighbors, fmean)
     inward = [(a, b) for a in reached for b in neighbors[a] if reached[a][0] < reached[b][0]]
     values = spark.createDataFrame(list(known.items()), "node long, value double")
-    found = graphs.propagate_means(spark.createDataFrame(inward, "a long, b long"), values)
+    found = frontiers.propagate_means(spark.createDataFrame(inward, "a long, b long"), values)
     assert_same_rows(found, [(node, value) for node, (_, value) in reached.items()])
     with pytest.raises(ValueError, match="cycle"):
-        graphs.propagate_means(spark.createDataFrame([(1, 2), (2, 1)], "a long, b long"), values)
+        frontiers.propagate_means(spark.createDataFrame([(1, 2), (2, 1)], "a long, b long"), values)
 
 
 def test_distance_joins_across_poles_and_date_line(spark, dice):
