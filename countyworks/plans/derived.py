@@ -112,8 +112,6 @@ def _store(
     warehouse: Warehouse, deaths: DataFrame, boundaries: DataFrame, facilities: DataFrame, legacy: bool = False
 ) -> DataFrame:
     table = LEGACY_DEATHS_WITH_FACILITIES if legacy else DEATHS_WITH_FACILITIES
-    warehouse.commit({
-        table: join_deaths_and_facilities(deaths, boundaries, facilities, legacy),
-        IMPOSSIBLE_LATITUDES: facilities.where(~F.col("y_27").between(-90, 90)),
-    })
+    report = {} if legacy else {IMPOSSIBLE_LATITUDES: facilities.where(~F.col("y_27").between(-90, 90))}
+    warehouse.commit({table: join_deaths_and_facilities(deaths, boundaries, facilities, legacy), **report})
     return warehouse.spark.table(warehouse.register(table))

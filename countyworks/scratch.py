@@ -7,7 +7,6 @@ or earlier if it was written inside a ``scratch_scope``.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,15 +20,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back to its own disk."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    """The session's checkpoint folder. A local session that names none works in its SQL warehouse folder."""
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="countyworks-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> str:

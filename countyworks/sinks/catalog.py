@@ -26,9 +26,10 @@ def point_table_at(
         if spark.table(name).dtypes == [(field.name, field.dataType.simpleString()) for field in data_first]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
             return
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_quoted(location)}")
+    definition = f"({schema.toDDL()}) USING parquet {partitioning} LOCATION {_quoted(location)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
 
 
 def point_partitions_at(spark: SparkSession, name: str, column: str, locations: Mapping[str, str]) -> None:

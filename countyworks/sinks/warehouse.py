@@ -3,21 +3,26 @@
 Spark writes the tables of a commit into a staging folder. One rename then decides the commit, and
 further renames move each table's part into place::
 
-    <table>/batch=<label>/      one per append; the table is an ordinary partitioned Parquet folder
-    <table>/version=<number>/   one per replacement; the greatest number is current
-    _staging/  _ready/  _done/  commits being written, decided, and moved into place
+    <table>/batch=<label>/              one per append; the table is an ordinary partitioned Parquet folder
+    <table>/version=<number>-<label>/   one per replacement; the last in order is current
+    _staging/  _ready/  _done/          commits being written, decided, and moved into place
 
 A job that stops before the deciding rename has changed nothing. One that stops after it is finished
 by the next job that opens the warehouse. This needs a file system that renames folders atomically.
-Jobs may run side by side, as long as each table has one writer at a time.
+
+Jobs may run side by side. No two commits ever want the same folder, and replacements that are decided at the
+same moment rank by label, alike in all their tables. Only a job that reads a table in order to change it, as
+an upsert or a load with a log does, must be that table's one writer.
 Nothing committed is ever deleted, so readers of an older version are never disturbed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from enum import Enum
 from functools import cached_property
@@ -32,6 +37,8 @@ from countyworks.operators.frames import empty_frame
 from countyworks.scratch import scratch_folder
 from countyworks.sinks import catalog
 
+_log = logging.getLogger(__name__)
+
 
 class Mode(Enum):
     """What a write does to the rows that a table already has."""
@@ -56,6 +63,14 @@ class Table:
         return StructType.fromDDL(self.columns) if self.columns else None
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written already. They can be read until a commit moves their folder into the table."""
+
+    rows: DataFrame
+    folder: str
+
+
 class Warehouse:
     """The tables under one root folder.
 
@@ -76,12 +91,12 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever committed to the table."""
-        self._finish_decided_commits()
+        self._finish_decided_commits(table)
         return self.folder.exists(table.name)
 
     def is_committed(self, label: str) -> bool:
         self._finish_decided_commits()
-        return self.folder.exists(f"_done/{label}")
+        return self.folder.exists(f"_ready/{label}") or self.folder.exists(f"_done/{label}")
 
     def read(self, table: Table, labels: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or only what the commits with the given ``labels`` appended to it.
@@ -101,14 +116,22 @@ class Warehouse:
 
     def read_stream(self, table: Table, max_batch_files: int = 1000) -> DataFrame:
         """The rows appended to an unpartitioned table with declared columns, as a stream."""
-        self._finish_decided_commits()
+        self._finish_decided_commits(table)
         return (
             self.spark.readStream.schema(table.schema)
             .options(maxFilesPerTrigger=max_batch_files, recursiveFileLookup=True)
             .parquet(self.folder.resolve(f"{table.name}/batch=*"))
         )
 
-    def commit(self, writes: Mapping[Table, DataFrame], label: str | None = None) -> None:
+    @contextmanager
+    def staged(self, table: Table, rows: DataFrame) -> Iterator[Staged]:
+        """Write rows for a table with declared columns now, so that a job can use them and then commit that copy."""
+        staging = f"_staging/{uuid.uuid4().hex}"
+        with self.folder.temporary(staging) as location:
+            self._write(table, rows, f"{staging}/rows")
+            yield Staged(self.spark.read.schema(table.schema).parquet(f"{location}/rows"), f"{staging}/rows")
+
+    def commit(self, writes: Mapping[Table, DataFrame | Staged], label: str | None = None) -> None:
         """Write several tables as one unit. A commit under a label that is already used does nothing."""
         label = label or uuid.uuid4().hex
         if not label.replace("-", "").replace("_", "").isalnum():
@@ -117,22 +140,43 @@ class Warehouse:
             return
         staging = f"_staging/{uuid.uuid4().hex}"
 
-        def stage(numbered: tuple[int, Table]) -> None:
-            position, table = numbered
-            part = f"batch={label}" if table.mode is Mode.APPEND else f"version={self._next_version(table):09d}"
-            self._write(table, writes[table], f"{staging}/{position:03d}.{table.name}.{part}")
+        def stage(table: Table) -> None:
+            if isinstance(rows := writes[table], Staged):
+                self.folder.move(rows.folder, f"{staging}/{table.name}")
+            else:
+                self._write(table, rows, f"{staging}/{table.name}")
 
         with self.folder.temporary(staging):
-            map_concurrently(self.spark, stage, enumerate(writes))
-            self.folder.move(staging, f"_ready/{label}")
-        self._finish_decided_commits()
+            map_concurrently(self.spark, stage, writes)
+            version = 1 + max(map(self._last_version, writes), default=0)
+            for position, table in enumerate(writes):
+                part = f"batch={label}" if table.mode is Mode.APPEND else f"version={version:09d}-{label}"
+                self.folder.create(f"{staging}/_manifest/{position:06d}.{table.name}.{part}")
+            if not self.is_committed(label):
+                self.folder.move(staging, f"_ready/{label}")
+        self._finish_decided_commits(*writes)
         if self._registers_commits:
             for table in writes:
                 self.register(table)
 
     def register(self, table: Table) -> str:
         """Make the table's current rows readable from SQL, and return its qualified name in the catalog."""
-        name, schema, parts = f"{self.database}.{table.name}", self.read(table).schema, self._current_parts(table)
+        name, registered = f"{self.database}.{table.name}", None
+        # Another job may publish and register a newer version in between.
+        while (parts := self._current_parts(table)) != registered:
+            self._point_catalog_at(name, table, registered := parts)
+        return name
+
+    def superseded(self, table: Table) -> list[str]:
+        """The versions that no longer hold any current rows, for a retention job to clear."""
+        if table.mode is Mode.APPEND:
+            return []
+        in_use = {part.split("/")[1] for part in self._current_parts(table)}
+        older = self.folder.children(table.name)[:-1]
+        return [self.folder.resolve(f"{table.name}/{version}") for version in older if version not in in_use]
+
+    def _point_catalog_at(self, name: str, table: Table, parts: list[str]) -> None:
+        schema = self.read(table).schema
         partition_by = [table.partition_by] if table.partition_by else []
         if table.mode is Mode.APPEND:
             schema, partition_by = StructType([StructField("batch", StringType()), *schema]), ["batch", *partition_by]
@@ -146,15 +190,6 @@ class Warehouse:
             catalog.point_partitions_at(self.spark, name, table.partition_by, locations)
         elif partition_by:
             self.spark.catalog.recoverPartitions(name)
-        return name
-
-    def superseded(self, table: Table) -> list[str]:
-        """The versions that no longer hold any current rows, for a retention job to clear."""
-        if table.mode is Mode.APPEND:
-            return []
-        in_use = {part.split("/")[1] for part in self._current_parts(table)}
-        older = self.folder.children(table.name)[:-1]
-        return [self.folder.resolve(f"{table.name}/{version}") for version in older if version not in in_use]
 
     def _write(self, table: Table, rows: DataFrame, target: str) -> None:
         if table.schema is not None:
@@ -169,9 +204,9 @@ class Warehouse:
             writer = rows.write
         writer.parquet(self.folder.resolve(target))
 
-    def _next_version(self, table: Table) -> int:
-        versions = self.folder.children(table.name)
-        return int(versions[-1].removeprefix("version=")) + 1 if versions else 1
+    def _last_version(self, table: Table) -> int:
+        versions = self.folder.children(table.name) if table.mode is not Mode.APPEND and self.has(table) else []
+        return int(versions[-1].removeprefix("version=").partition("-")[0]) if versions else 0
 
     def _current_parts(self, table: Table) -> list[str]:
         if not self.has(table):
@@ -189,10 +224,20 @@ class Warehouse:
         }
         return list(newest.values())
 
-    def _finish_decided_commits(self) -> None:
-        """Move the parts of decided commits into their tables, in the order of the commit's writes."""
+    def _finish_decided_commits(self, *needed: Table) -> None:
+        """Move the parts of decided commits into their tables, in the order of the commit's writes.
+
+        A commit that cannot be finished is tried again next time. Until then it bars only its own tables.
+        """
         for label in self.folder.children("_ready"):
-            for staged in self.folder.children(f"_ready/{label}"):
-                _, name, part = staged.split(".")
-                self.folder.move(f"_ready/{label}/{staged}", f"{name}/{part}")
-            self.folder.move(f"_ready/{label}", f"_done/{label}")
+            parts = dict(entry.split(".")[1:] for entry in self.folder.children(f"_ready/{label}/_manifest"))
+            if self.folder.exists(f"_done/{label}"):
+                continue
+            try:
+                for name, part in parts.items():
+                    self.folder.move(f"_ready/{label}/{name}", f"{name}/{part}")
+                self.folder.move(f"_ready/{label}", f"_done/{label}")
+            except OSError as error:
+                if any(table.name in parts for table in needed):
+                    raise
+                _log.warning("commit %s to %s is unfinished: %s", label, ", ".join(parts), error)
