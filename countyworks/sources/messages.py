@@ -18,55 +18,69 @@ REQUEST = "request"
 NOTICE = "notice"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MEMBERS = "map<string,variant>"
+# Read as a map of text, a JSON object may repeat keys, and nested values stay JSON. To tell "7" from 7 and "{}" from
+# {} afterwards, every string first gets a mark behind its opening quote, with which no other value can begin.
+_MEMBERS = "map<string,string>"
+_MARK = "$"
+_STRING = r'(?s)"((?:[^"\\]++|\\.?)*+"?)'
 
 
 def decode_request_envelopes(messages: DataFrame) -> DataFrame:
     """Defects: ``no_message``, ``no_data``, and ``bad_payload`` for bad base64, UTF-8 or JSON."""
     data = F.col("_data")
     is_base64 = data.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z") & (F.octet_length(data) % 4 == 0)
-    payload = _json_object(F.when(is_base64, utf8_text(F.unbase64(data))), _MEMBERS)
+    payload = _whole_object(F.when(is_base64, utf8_text(F.unbase64(data))))
     defect = (
         F.when(F.col("_message").isNull(), "no_message")
-        .when(~F.map_contains_key("_message", "data"), "no_data")
+        .when(~F.map_contains_key("_message", f"{_MARK}data"), "no_data")
         .when(F.col("fields").isNull(), "bad_payload")
     )
-    opened = _open(messages).withColumn("_data", _text_value(F.col("_message")["data"]))
+    opened = _open(messages).withColumn("_data", _as_text(_member(F.col("_message"), "data")))
     return _with_fields(opened, payload).withColumn("defect", defect).drop("_message", "_data")
 
 
 def decode_notice_envelopes(messages: DataFrame) -> DataFrame:
     """Defects: ``no_message`` and ``no_attributes``."""
-    attributes = F.col("_message")["attributes"].try_cast(_MEMBERS)
+    attributes = _as_object(_member(F.col("_message"), "attributes"))
     defect = F.when(F.col("_message").isNull(), "no_message").when(F.col("fields").isNull(), "no_attributes")
     return _with_fields(_open(messages), attributes).withColumn("defect", defect).drop("_message")
 
 
 def _open(messages: DataFrame) -> DataFrame:
-    envelope = _json_object(F.col("envelope"), f"struct<message:{_MEMBERS}>")
-    return evaluate_once(messages, _message=envelope["message"])
+    return evaluate_once(messages, _message=let(_member(_whole_object(F.col("envelope")), "message"), _as_object))
 
 
-def _json_object(text: Column, data_type: str) -> Column:
-    """The JSON object that is all of a text, or null.
+def _whole_object(text: Column) -> Column:
+    """The marked members of the JSON object that is all of a text, or null.
 
-    ``from_json`` ignores whatever follows the first value. Inside an array, such text is an error
-    or a surplus element.
+    ``from_json`` ignores whatever follows the first value. So the text goes into an array, and the next element
+    must be one with an unmarked key, which no text can supply.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
-    return let(elements, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    marked = F.regexp_replace(text, _STRING, rf'"\{_MARK}$1')
+    elements = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":0}]')), f"array<{_MEMBERS}>", _STRICT_JSON)
+    return let(elements, lambda parsed: F.when(F.map_contains_key(F.get(parsed, 1), "end"), parsed[0]))
 
 
-def _text_value(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _member(members: Column, key: str) -> Column:
+    """Of a repeated key, the last value counts."""
+    return F.try_element_at(F.filter(F.map_entries(members), lambda one: one["key"] == _MARK + key), F.lit(-1))["value"]
+
+
+def _as_object(value: Column) -> Column:
+    return F.from_json(F.when(value.startswith("{"), value), _MEMBERS)
+
+
+def _as_text(value: Column) -> Column:
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def _with_fields(messages: DataFrame, members: Column) -> DataFrame:
     """Add the members of a JSON object as ``fields``. Of a repeated key, the last value counts."""
-    names, values = F.reverse(F.map_keys("_members")), F.reverse(F.map_values("_members"))
-    keys = F.array_distinct(F.map_keys("_members"))
-    last_values = F.transform(keys, lambda key: F.element_at(values, F.array_position(names, key).cast("int")))
-    has_repeats = F.size(keys) < F.size("_members")
-    unique = F.when(has_repeats, F.map_from_arrays(keys, last_values)).otherwise(F.col("_members"))
-    fields = F.transform_values(unique, lambda _, value: _text_value(value))
-    return evaluate_once(messages.withColumn("_members", members), fields=fields).drop("_members")
+
+    def fields(entries: Column) -> Column:
+        is_unique = F.size(F.array_distinct(entries["key"])) == F.size(entries)
+        lasts = F.filter(entries, lambda one, index: F.array_position(entries["key"], one["key"]) == index + 1)
+        counted = F.when(is_unique, entries).otherwise(lasts)
+        return F.map_from_entries(F.transform(counted, lambda one: F.struct(*map(_as_text, (one["key"], one["value"])))))
+
+    return evaluate_once(messages, fields=let(F.reverse(F.map_entries(members)), fields))
