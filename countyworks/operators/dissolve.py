@@ -1,159 +1,90 @@
-"""Dissolve areas that tile a region into the region's simplified outline.
+"""Dissolve areas that tile a region into the region's simplified border lines.
 
-Spark does the dissolving: with all rings turned the same way, a side between two areas of one region is
-walked once in each direction and cancels out in a sum. Such sides also link the areas into connected
-pieces. What is left is thinned tile by tile, and only the thinned lines of one piece are brought together,
-to become its row of the result. This relies on neighbouring areas having the same vertices along their
-border, as those of one boundary file do.
+With all rings turned the same way, a side between two areas of one region is walked once in each direction and
+cancels out in a sum. The sides that are left are chained only as far as they follow each other in one area's ring,
+so no step ever holds a region's whole outline. This relies on neighbouring areas having the same vertices along
+their border, as those of one boundary file do.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import count
 
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countyworks.functions.geo import ring_segments, wkt_polygons
-from countyworks.operators.frames import evaluate_once
-from countyworks.operators.graphs import connected_components, relabel
 from countyworks.operators.grouping import nest
-from countyworks.scratch import materialize
-
-# Send this module's functions along with the tasks, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TILE_DEGREES = 1.0
-
-Line = list[tuple[float, float]]
 
 
 def dissolve(areas: DataFrame, key: str, region: str, wkt: str, tolerance: float) -> DataFrame:
-    """Per region and connected ``piece`` of it: ``outline`` as a WKT POLYGON, ``n_holes`` and ``n_vertices``.
+    """Per region and square degree (``tile_lon``, ``tile_lat``): the lines that begin there, and their ``n_vertices``.
 
-    A piece is named after the ``key`` and number of its first polygon. No dropped vertex is further than
-    ``tolerance`` degrees from the outline. A border between two regions is thinned in the same way for both,
-    so maps show neither gaps nor overlaps along it.
+    ``outline`` is a WKT MULTILINESTRING with the region on its left. No dropped vertex is further than ``tolerance``
+    degrees from it. A border between two regions is thinned once for both, so maps show neither gaps nor overlaps.
     """
-    sides = materialize(_summed_sides(areas, key, region, wkt))
-    polygons = sides.select(F.explode(F.array("piece", "other_piece"))).distinct()
-    links = sides.where("balance = 0").select("piece", "other_piece").distinct().toDF("a", "b")
-    pieces = connected_components(polygons, links).select("node", "least")
-
-    on_side = Window.partitionBy("low", "high")
-    outer_sides = relabel(sides.where("balance != 0"), "piece", pieces).select(
-        region,
-        "piece",
-        F.concat_ws("|", F.min("piece").over(on_side), F.max("piece").over(on_side)).alias("between"),
-        F.array(*(F.floor(F.col("low")[axis] / TILE_DEGREES) for axis in (0, 1))).alias("tile"),
-        F.when(F.col("balance") > 0, F.concat("low", "high")).otherwise(F.concat("high", "low")).alias("side"),
-    )
-    stretches = nest(outer_sides, [region, "piece", "between", "tile"], F.col("side"), "sides")
-    thin = F.udf(lambda stretch: _thinned_lines(stretch, tolerance), "array<array<array<double>>>", useArrow=True)
-    lines = stretches.select(region, "piece", F.explode(thin("sides")).alias("line"))
-    assemble = F.udf(_polygon, "struct<outline string, n_holes int, n_vertices int>", useArrow=True)
-    outlines = evaluate_once(nest(lines, [region, "piece"], F.col("line"), "lines"), result=assemble("lines"))
-    return outlines.select(region, "piece", "result.*")
+    if tolerance < 0:
+        raise ValueError("the tolerance cannot be negative")
+    lines = _stretches(_outer_sides(areas, key, region, wkt)).withColumn("line", _thinned("line", tolerance))
+    line = F.when(F.col("is_on_left"), F.col("line")).otherwise(F.reverse("line"))
+    directed = lines.select("line", F.inline("regions")).select(region, line.alias("line"))
 
+    tile = [F.floor(F.col("line")[0][axis]).alias(name) for axis, name in enumerate(("tile_lon", "tile_lat"))]
+    text = F.array_join(F.transform("line", lambda vertex: F.array_join(vertex.cast("array<string>"), " ")), ", ")
+    outline = F.format_string("MULTILINESTRING((%s))", F.array_join(F.sort_array(F.collect_list(text)), "), ("))
+    return directed.groupBy(region, *tile).agg(outline.alias("outline"), F.sum(F.size("line") - 1).alias("n_vertices"))
 
-def _summed_sides(areas: DataFrame, key: str, region: str, wkt: str) -> DataFrame:
-    """Each region's distinct sides from ``low`` to ``high``, with the polygons along them.
 
-    ``balance`` is positive if the region lies to the left of the side, and zero if it lies on both sides.
-    """
+def _outer_sides(areas: DataFrame, key: str, region: str, wkt: str) -> DataFrame:
+    """Each side that bounds some ``regions``, as the first ``ring`` that has it walks it, with its ``place`` there."""
     polygons = areas.select(key, region, F.posexplode(wkt_polygons(wkt)).alias("polygon_no", "rings"))
-    rings = polygons.select(
-        region,
-        F.concat_ws("-", key, F.col("polygon_no") + 1).alias("polygon"),
-        F.posexplode(F.transform("rings", ring_segments)).alias("ring_no", "sides"),
-    )
+    rings = polygons.select(key, region, "polygon_no", F.posexplode(F.transform("rings", ring_segments)).alias("ring_no", "sides"))
     twice_area = F.aggregate("sides", F.lit(0.0), lambda area, side: area + (side.x1 - side.x2) * (side.y1 + side.y2))
-    start, end = F.array("x1", "y1"), F.array("x2", "y2")
+    start, end = F.array("side.x1", "side.y1"), F.array("side.x2", "side.y2")
+    walk = F.struct(F.struct(key, "polygon_no", "ring_no").alias("ring"), "place", start.alias("start"), end.alias("end"))
+    is_rising = F.col("walk.start") < F.col("walk.end")
+
+    def seen_from_walk(one: Column) -> Column:
+        return F.struct(one[region].alias(region), ((one["balance"] > 0) == is_rising).alias("is_on_left"))
+
     return (
         rings.withColumn("keeps_left", (twice_area > 0) == (F.col("ring_no") == 0))
-        .select(region, "polygon", "keeps_left", F.inline("sides"))
+        .select(key, region, "polygon_no", "ring_no", "keeps_left", F.posexplode("sides").alias("place", "side"))
         .where(start != end)
         .groupBy(region, F.least(start, end).alias("low"), F.greatest(start, end).alias("high"))
-        .agg(
-            F.sum(F.when((start < end) == F.col("keeps_left"), 1).otherwise(-1)).alias("balance"),
-            F.min("polygon").alias("piece"),
-            F.max("polygon").alias("other_piece"),
-        )
+        .agg(F.sum(F.when((start < end) == F.col("keeps_left"), 1).otherwise(-1)).alias("balance"), F.min(walk).alias("walk"))
+        .where("balance != 0")
+        .groupBy("low", "high")
+        .agg(F.min("walk").alias("walk"), F.sort_array(F.collect_list(F.struct(region, "balance"))).alias("regions"))
+        .select("walk.*", F.transform("regions", seen_from_walk).alias("regions"))
     )
 
 
-def _thinned_lines(sides: list, tolerance: float) -> list[Line]:
-    """Chain directed sides into lines that end only at forks and loose ends, and thin each."""
-    onward = defaultdict(list)
-    for x1, y1, x2, y2 in sides:
-        onward[x1, y1].append((x2, y2))
-    n_arriving = Counter(end for ends in onward.values() for end in ends)
-    passed_through = {vertex for vertex, ends in onward.items() if len(ends) == n_arriving[vertex] == 1}
-
-    lines = []
-    # Open lines go first, so what remains are loops, which then start at their least vertex.
-    for start in sorted(onward, key=lambda vertex: (vertex in passed_through, vertex)):
-        while onward[start]:
-            line = [start, onward[start].pop()]
-            while line[-1] in passed_through and onward[line[-1]]:
-                line.append(onward[line[-1]].pop())
-            # Thinning in one agreed direction gives the regions on both sides the same vertices.
-            lines.append(_thin(line, tolerance) if line < line[::-1] else _thin(line[::-1], tolerance)[::-1])
-    return lines
-
-
-def _thin(line: Line, tolerance: float) -> Line:
-    """Douglas-Peucker. The first splits are always made, so that a small island or lake keeps an area."""
-    points = np.array(line) @ [1, 1j]
-    kept = {0, len(line) - 1}
-    spans = [(0, len(line) - 1, 2 if line[0] == line[-1] else 1)]
-    while spans:
-        first, last, n_forced = spans.pop()
-        if last - first < 2:
-            continue
-        chord, offsets = points[last] - points[first], points[first + 1 : last] - points[first]
-        distances = np.abs(offsets - (np.clip((offsets / chord).real, 0, 1) * chord if chord else 0))
-        if distances.max() > (1e-12 if n_forced > 0 else tolerance):
-            farthest = first + 1 + int(distances.argmax())
-            kept.add(farthest)
-            spans += [(first, farthest, n_forced - 1), (farthest, last, n_forced - 1)]
-    return [line[index] for index in sorted(kept)]
-
-
-def _polygon(lines: list) -> dict:
-    """A connected piece has one shell, which is its largest ring. All other rings are holes."""
-    rings = sorted(_rings(lines), key=_area, reverse=True)
-    text = "), (".join(", ".join(f"{x!r} {y!r}" for x, y in ring) for ring in rings)
-    return {
-        "outline": f"POLYGON(({text}))" if rings else None,
-        "n_holes": len(rings[1:]),
-        "n_vertices": sum(len(ring) - 1 for ring in rings),
-    }
-
-
-def _rings(lines: list) -> list[Line]:
-    """Join lines end to start. A walk that meets itself is cut there, so no ring touches itself at a joint."""
-    leaving = defaultdict(list)
-    for line in lines:
-        leaving[tuple(line[0])].append([tuple(vertex) for vertex in line])
-    rings = []
-    for here in sorted(leaving):
-        walk, joints = [], {}
-        while leaving[here]:
-            joints[here] = len(walk)
-            walk.append(leaving[here].pop())
-            here = walk[-1][-1]
-            if here in joints:
-                loop = [walk.pop() for _ in range(len(walk) - joints[here])][::-1]
-                rings.append([*(vertex for line in loop for vertex in line[:-1]), here])
-                for line in loop:
-                    del joints[line[0]]
-    return rings
-
-
-def _area(ring: Line) -> float:
-    return abs(sum((x1 - x2) * (y1 + y2) for (x1, y1), (x2, y2) in pairwise(ring))) / 2
+def _stretches(sides: DataFrame) -> DataFrame:
+    """A ``line`` for each run of sides that follow each other in a ring and bound the same ``regions``."""
+    run = F.col("place") - F.row_number().over(Window.partitionBy("ring", "regions").orderBy("place"))
+    runs = nest(sides.withColumn("run", run), ["ring", "regions", "run"], F.struct("place", "start", "end"), "sides")
+    return runs.select("regions", F.array_prepend("sides.end", F.col("sides")[0]["start"]).alias("line"))
+
+
+def _thinned(line: str, tolerance: float) -> Column:
+    """Douglas-Peucker, on all lines of a batch at once. The first splits are always made, so that islets keep an area."""
+
+    def thin(lines: pa.Array) -> pa.Array:
+        vertices, bounds = lines.flatten(), np.append(0, np.cumsum(lines.value_lengths()))
+        points = vertices.flatten().to_numpy().view(complex)
+        is_kept = np.isin(np.arange(len(points)), [bounds[:-1], bounds[1:] - 1])
+        n_forced = np.repeat(1 + (points[bounds[:-1]] == points[bounds[1:] - 1]), np.diff(bounds))
+        for depth in count():
+            kept, span = np.flatnonzero(is_kept), np.cumsum(is_kept) - 1
+            chords, offsets = np.diff(points[kept], append=0)[span], points - points[kept][span]
+            distances = np.abs(offsets - np.clip((offsets / np.where(chords, chords, 1)).real, 0, 1) * chords)
+            is_farthest = distances == np.maximum.reduceat(distances, kept)[span]
+            splits = np.flatnonzero(is_farthest & (distances > np.where(depth < n_forced, 1e-12, tolerance)))
+            if not len(splits):
+                return pa.ListArray.from_arrays(np.searchsorted(kept, bounds), vertices.take(kept))
+            is_kept[splits[np.unique(span[splits], return_index=True)[1]]] = True
+
+    return F.arrow_udf(thin, "array<array<double>>")(line)

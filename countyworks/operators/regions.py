@@ -1,141 +1,122 @@
 """Merge adjoining places into compact regions that each have enough people and at least one facility.
 
-Places are ordered along a space-filling curve and cut into tiles with equal numbers of them. One task
-per tile merges greedily and then evens the regions out along their borders. Regions that a tile's edge
-left short finally join a neighbour across that edge.
+One rule holds on the whole map. In each pass, every region that falls short picks the neighbour with which it
+would be smallest and tightest, and joins it unless a region that it would disturb goes first. Afterwards, large
+regions hand border places to small ones. All sums are of integers and all ties are broken by ids, so the result
+does not depend on partitioning.
 """
 
 from __future__ import annotations
 
-import heapq
-import sys
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyworks.operators.graphs import both_directions, component_labels, contract, relabel
+from countyworks.concurrency import map_concurrently
+from countyworks.functions.geo import distance_km
+from countyworks.operators.graphs import both_directions, contract, relabel
+from countyworks.operators.grouping import nest, top_rows
 from countyworks.operators.joins import lookup
-from countyworks.operators.sequences import number_globally
 from countyworks.scratch import materialize
 
-# Send this module's functions along with the tasks, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PLACES_PER_TILE = 1024
-_CURVE_BITS = 20
+_STEPS_PER_DEGREE = 100_000
+_AMOUNTS = ("population", "n_facilities", "n_located", "lon_steps", "lat_steps")
 # A place may move to a region whose centre is up to this many times as far away as that of its own.
-_MAX_DETOUR = 1.5
+_MAX_DETOUR = 2
 
 
-def build_regions(places: DataFrame, borders: DataFrame, min_population: int) -> DataFrame:
-    """Add a ``region`` label to places (``node``, ``lon``, ``lat``, ``population``, ``n_facilities``).
+def build_regions(places: DataFrame, borders: DataFrame, min_population: int, balancing_passes: int) -> DataFrame:
+    """Give places (``node``, ``lon``, ``lat``, ``population``, ``n_facilities``) a ``region`` for their coordinates.
 
-    Every region is connected through ``borders``. It has ``min_population`` and a facility unless it is a
-    whole land mass that has not.
+    Every region is connected through the stored ``borders``, which are distinct and have ``a`` < ``b``. It has
+    ``min_population`` and a facility unless it is a whole land mass that has not.
     """
-    numbered, _ = number_globally(places.withColumn("curve", _z_order()), ["curve", "node"], "position")
-    tiled = numbered.select(*places.columns, F.floor(F.col("position") / PLACES_PER_TILE).alias("tile"))
-    inner_borders = lookup(borders, tiled.select(F.col("node").alias("a"), "tile"), ["a"])
-    inner_borders = lookup(inner_borders, tiled.select(F.col("node").alias("b"), "tile"), ["b", "tile"], "left_semi")
-    node_type = places.schema["node"].dataType.simpleString()
-    members = materialize(
-        tiled.groupBy("tile")
-        .cogroup(inner_borders.select(F.col("tile").alias("border_tile"), "a", "b").groupBy("border_tile"))
-        .applyInPandas(
-            lambda tile, tile_borders: _solve_tile(tile, tile_borders, min_population),
-            f"node {node_type}, population bigint, n_facilities bigint, region {node_type}",
-        )
-    )
-    while not (picks := materialize(_picks_of_short_regions(members, borders, min_population))).isEmpty():
-        members = materialize(relabel(members, "region", component_labels(picks)))
+    steps = {f"{axis}_steps": F.coalesce(F.floor(F.col(axis) * _STEPS_PER_DEGREE), F.lit(0)) for axis in ("lon", "lat")}
+    amounts = places.withColumns({**steps, "n_located": F.isnotnull("lon").cast("bigint"), "region": F.col("node")})
+    members = _merged(materialize(amounts.select("node", "region", *_AMOUNTS)), borders, min_population)
+    for _ in range(balancing_passes):
+        members = materialize(members)
+        if (handed := materialize(_handovers(members, borders))).isEmpty():
+            break
+        members = members.join(handed, "node", "left").withColumn("region", F.coalesce("taker", "region")).drop("taker")
+    return members.select("node", "population", "n_facilities", "region")
+
+
+def _merged(members: DataFrame, links: DataFrame, min_population: int) -> DataFrame:
+    """Contract the map until no region that falls short has a neighbour. Each pass works on what the last left."""
+    regions, history = members.drop("node"), []
+    for turn in count():
+        if (joins := materialize(_joins(regions, links, min_population, turn))).isEmpty():
+            break
+        history.append(joins)
+        contracted = _totals(relabel(regions, "region", joins)), contract(links, joins)
+        regions, links = map_concurrently(members.sparkSession, materialize, contracted)
+    for joins in history:
+        members = relabel(members, "region", joins)
     return members
 
 
-def _picks_of_short_regions(members: DataFrame, borders: DataFrame, min_population: int) -> DataFrame:
-    """An edge from each region that falls short to its least populous neighbour."""
-    sizes = members.groupBy("region").agg(F.sum("population").alias("people"), F.sum("n_facilities").alias("care"))
-    short = sizes.where((F.col("people") < min_population) | (F.col("care") == 0)).select(F.col("region").alias("a"))
-    options = lookup(both_directions(contract(borders, members.select("node", "region"))), short, ["a"], "left_semi")
-    weighed = lookup(options, sizes.withColumnRenamed("region", "b"), ["b"])
-    return weighed.groupBy("a").agg(F.min(F.struct("people", "b"))["b"].alias("b"))
-
-
-def _z_order() -> Column:
-    """The bits of longitude and latitude, interleaved: places near in this number are near on the map."""
-    scale = (1 << _CURVE_BITS) / 361
-    x, y = f"CAST((lon + 180) * {scale} AS BIGINT)", f"CAST((lat + 90) * {scale} AS BIGINT)"
-    step = f"(code, bit) -> code * 4 + getbit({x}, bit) * 2 + getbit({y}, bit)"
-    return F.expr(f"aggregate(sequence({_CURVE_BITS - 1}, 0), 0L, {step})")
-
-
-def _solve_tile(places: pd.DataFrame, borders: pd.DataFrame, min_population: int) -> pd.DataFrame:
-    places = places.sort_values("node", ignore_index=True)
-    places["point"] = places["lon"] * np.cos(np.radians(places["lat"].mean())) + 1j * places["lat"]
-    number = {node: index for index, node in enumerate(places["node"])}
-    adjoining = [set() for _ in number]
-    for a, b in zip(borders["a"].map(number), borders["b"].map(number)):
-        adjoining[a].add(b)
-        adjoining[b].add(a)
-    region = _evened_out(places, adjoining, _merged(places, adjoining, min_population))
-    return places[["node", "population", "n_facilities"]].assign(region=places["node"].groupby(region).transform("min"))
-
-
-def _merged(places: pd.DataFrame, adjoining: list[set[int]], min_population: int) -> np.ndarray:
-    """Let the smallest region that falls short join the neighbour that keeps the result smallest and tightest."""
-    people, care, center = (places[name].to_numpy(copy=True) for name in ("population", "n_facilities", "point"))
-    region, size, neighbors = np.arange(len(places)), np.ones(len(places)), [set(others) for others in adjoining]
-
-    def cost(one: int, other: int) -> tuple[float, int]:
-        distance = abs(center[one] - center[other])
-        return float(people[one] + people[other] + 1) * (1.0 if np.isnan(distance) else distance), other
-
-    queue = sorted(zip(people, region))
-    while queue:
-        queued_people, one = heapq.heappop(queue)
-        if queued_people != people[one] or not neighbors[one] or (people[one] >= min_population and care[one]):
-            continue
-        _, other = min(cost(one, other) for other in neighbors[one])
-        for neighbor in neighbors[one]:
-            neighbors[neighbor] = (neighbors[neighbor] | {other}) - {one}
-        neighbors[one], neighbors[other] = set(), (neighbors[other] | neighbors[one]) - {one, other}
-        located = [part for part in (one, other) if not np.isnan(center[part])] or [other]
-        center[other] = center[located] @ size[located] / size[located].sum()
-        for amount in (people, care, size):
-            amount[other] += amount[one]
-        region[region == one] = other
-        heapq.heappush(queue, (people[other], other))
-    return region
-
-
-def _evened_out(places: pd.DataFrame, adjoining: list[set[int]], region: np.ndarray) -> np.ndarray:
-    """Hand places to a nearby, smaller region while that narrows the gap and the giver stays whole and served."""
-    people, care, point = (places[name].to_numpy() for name in ("population", "n_facilities", "point"))
-    total, center = np.bincount(region, people), places["point"].groupby(region).mean().to_dict()
-    has_moved = True
-    while has_moved:
-        has_moved = False
-        for place in np.flatnonzero(people):
-            giver = region[place]
-            reach = _MAX_DETOUR * abs(point[place] - center[giver])
-            takers = {region[other] for other in adjoining[place]}
-            near = (taker for taker in takers if abs(point[place] - center[taker]) <= reach)
-            taker = min(near, key=lambda one: (total[one], one), default=giver)
-            if total[taker] + people[place] >= total[giver]:
-                continue
-            rest = set(np.flatnonzero(region == giver)) - {place}
-            if care[list(rest)].any() and _is_connected(rest, adjoining):
-                region[place], has_moved = taker, True
-                total[[giver, taker]] += [-people[place], people[place]]
-    return region
-
-
-def _is_connected(members: set[int], adjoining: list[set[int]]) -> bool:
-    unseen = set(members)
-    frontier = {unseen.pop()}
-    while frontier:
-        frontier = {other for member in frontier for other in adjoining[member] & unseen}
-        unseen -= frontier
-    return not unseen
+def _joins(regions: DataFrame, links: DataFrame, min_population: int, turn: int) -> DataFrame:
+    """The ``region`` and ``target`` of this pass's merges. No target joins another region at the same time."""
+
+    def rank(end: str) -> Column:
+        """Small regions go first. Among those of similar size chance decides, so no long queue can form."""
+        people, care = F.col(f"at_{end}.population"), F.col(f"at_{end}.n_facilities")
+        order = F.length(F.bin(people)).alias("size"), F.xxhash64(end, F.lit(turn)).alias("lot"), F.col(end).alias("id")
+        return F.when((people < min_population) | (care == 0), F.struct(*order))
+
+    options = _with_totals(both_directions(links), regions, "a", "b").withColumn("rank", rank("a")).dropna(subset="rank")
+    cost = (F.col("at_a.population") + F.col("at_b.population") + 1) * F.coalesce(_apart("at_a", "at_b"), F.lit(1.0))
+    picks = options.groupBy("a", "rank").agg(F.min(F.struct(cost, "b", rank("b").alias("rank"))).alias("pick"))
+
+    target = F.when(F.coalesce(F.col("rank") < F.col("pick.rank"), F.lit(True)), F.col("pick.b"))
+    claims = picks.select("rank", F.stack(F.lit(2), "a", target, "pick.b", F.lit(None)).alias("region", "target"))
+    first = claims.groupBy("region").agg(F.min(F.struct("rank", "target"))["target"].alias("target"))
+    return first.dropna()
+
+
+def _handovers(members: DataFrame, borders: DataFrame) -> DataFrame:
+    """Each ``node`` whose move to a ``taker`` narrows a gap more than any other move of the two regions would."""
+    own = members.select("node", F.col("region").alias("giver"), F.struct(*_AMOUNTS).alias("own"))
+    sides = lookup(both_directions(borders).toDF("node", "neighbor"), own, ["node"])
+    sides = lookup(sides, members.select(F.col("node").alias("neighbor"), F.col("region").alias("taker")), ["neighbor"])
+
+    people = F.col("own.population")
+    gain = people.cast("double") * (F.col("at_giver.population") - F.col("at_taker.population") - people)
+    moves = (
+        _with_totals(sides.where("giver != taker"), _totals(members), "giver", "taker")
+        .where((gain > 0) & (F.col("at_giver.n_facilities") > F.col("own.n_facilities")))
+        .where(_apart("own", "at_taker") <= _MAX_DETOUR * _apart("own", "at_giver"))
+    )
+    moves = lookup(moves, _dispensable(sides.where("giver = taker"), borders), ["node"], "left_semi")
+    wishes = moves.select(F.explode(F.array("giver", "taker")).alias("region"), F.struct(gain, "node", "taker").alias("move"))
+    best = wishes.groupBy("region").agg(F.max("move").alias("move"))
+    return best.groupBy("move.node", "move.taker").count().where("count = 2").drop("count")
+
+
+def _dispensable(inner_sides: DataFrame, borders: DataFrame) -> DataFrame:
+    """Places without which their region surely stays connected: its three or fewer places around them hang together."""
+    around = nest(top_rows(inner_sides, ["node"], ["neighbor"], 4), ["node"], F.col("neighbor"), "around")
+    pairs = F.array(*(F.struct(F.get("around", a).alias("a"), F.get("around", b).alias("b")) for a, b in ((0, 1), (0, 2), (1, 2))))
+    few = around.withColumn("n_around", F.size("around")).where("n_around <= 3")
+    asked = few.select("node", "n_around", F.inline(F.slice(pairs, 1, "n_around")))
+    answered = lookup(asked, borders.withColumn("adjoin", F.lit(True)), ["a", "b"], "left")
+    return answered.groupBy("node", "n_around").agg(F.count("adjoin").alias("n_links")).where("n_links >= n_around - 1")
+
+
+def _totals(members: DataFrame) -> DataFrame:
+    return members.groupBy("region").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+
+
+def _with_totals(rows: DataFrame, regions: DataFrame, *columns: str) -> DataFrame:
+    for column in columns:
+        totals = regions.select(F.col("region").alias(column), F.struct(*_AMOUNTS).alias(f"at_{column}"))
+        rows = lookup(rows, totals, [column])
+    return rows
+
+
+def _apart(*totals: str) -> Column:
+    """The kilometres between two centres; null if one has no located place."""
+    sums = ((f"{one}.{axis}_steps", F.col(f"{one}.n_located")) for one in totals for axis in ("lon", "lat"))
+    return distance_km(*(F.try_divide(steps, n_located * _STEPS_PER_DEGREE) for steps, n_located in sums))

@@ -45,10 +45,10 @@ def adjacency_from_boundaries(spark: SparkSession, location: str) -> DataFrame:
 
 
 def state_outlines(spark: SparkSession, location: str, tolerance_degrees: float = 0.01) -> DataFrame:
-    """Each state's counties dissolved into simplified WKT polygons: a row for its mainland and for each island.
+    """Each state's counties dissolved into simplified WKT border lines, a row for each map tile that they reach.
 
-    Lakes and enclaves are holes. The default tolerance is about a kilometre. A state without readable
-    geometry has one row with a null outline.
+    The state lies to the left of its lines, which close into rings around its mainland, islands, lakes and enclaves.
+    The default tolerance is about a kilometre. A state without readable geometry has one row with a null outline.
     """
     counties = measures.counties(spark, location)
     states = counties.groupBy("state_fips_code").agg(
@@ -96,11 +96,14 @@ def outbreak_clusters(spark: SparkSession, location: str, threshold: int = measu
     )
 
 
-def service_regions(spark: SparkSession, location: str, target_population: int = 500_000) -> DataFrame:
+def service_regions(
+    spark: SparkSession, location: str, target_population: int = 500_000, balancing_passes: int = 4
+) -> DataFrame:
     """Assign every county to a connected, compact region of about the target population that has urgent care.
 
     A region is named after its least geoid. Counties are never split, so a large city exceeds the target.
-    ``meets_goal`` is false only for an island group that has no facility or too few people.
+    ``meets_goal`` is false only for an island group that has no facility or too few people. In each balancing pass,
+    a region may hand one border county to a smaller one; more passes make the populations more alike.
     """
     # Regions stop growing at this size, and on average the last merge carries them up to the target.
     min_population = target_population * 2 // 3
@@ -114,7 +117,7 @@ def service_regions(spark: SparkSession, location: str, target_population: int =
         .withColumnRenamed("geoid", "node")
     )
     borders = edges_among(measures.borders(spark, location), measures.counties(spark, location).select("geoid"))
-    members = build_regions(places, materialize(borders), min_population)
+    members = build_regions(places, materialize(borders), min_population, balancing_passes)
     regions = members.groupBy("region").agg(
         F.min("node").alias("region_geoid"),
         F.count("*").alias("region_counties"),

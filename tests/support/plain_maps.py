@@ -50,7 +50,7 @@ def spread(values: dict, neighbors, combine) -> dict:
 def polygons(wkt: str | None) -> list:
     if not wkt or "(" not in wkt:
         return []
-    nested = re.sub(r"([-\d.e]+) ([-\d.e]+)", r"[\1, \2]", wkt[wkt.index("(") :]).translate(str.maketrans("()", "[]"))
+    nested = re.sub(r"([-\d.eE]+) ([-\d.eE]+)", r"[\1, \2]", wkt[wkt.index("(") :]).translate(str.maketrans("()", "[]"))
     return json.loads(nested) if wkt.startswith("MULTI") else [json.loads(nested)]
 
 
