@@ -4,7 +4,7 @@ It uses the prefix and position filters of Xiao, Wang, Lin and Yu, "Efficient si
 duplicate detection" (2008): with tokens ordered from rare to common, two similar sets must share one of
 their first few tokens. Common tokens, which would pair everything with everything, are never joined on.
 The bitmap filter of Sandes, Teodoro and Melo (2020) then rules out most candidates by one bit count.
-None of the filters can lose a pair.
+None of the filters can lose a pair. A token that many texts of one scope share all the same is salted.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from countyworks.functions.text import trigrams
 from countyworks.operators.frames import evaluate_once, in_all_tasks
-from countyworks.operators.joins import lookup
+from countyworks.operators.joins import fan_out
+from countyworks.scratch import materialize
 
 _FREQUENCY_SLOTS = 1 << 14
 
@@ -31,26 +32,26 @@ def similar_texts(rows: DataFrame, scope: str, text: str, threshold: Fraction) -
     texts = rows.select(scope, F.col(text).alias("text")).distinct()
     tokenized = evaluate_once(in_all_tasks(texts, "text", scope), tokens=_rarest_first(texts))
 
+    def prefix_length(min_overlap: Fraction) -> Column:
+        return F.col("size") - F.ceil(F.col("size") * min_overlap.numerator / min_overlap.denominator) + 1
+
+    postings = materialize(
+        tokenized.withColumn("size", F.size("tokens"))
+        .withColumn("bits", F.expr("aggregate(tokens, 0L, (bits, one) -> bits ^ (1L << hash(one)))"))
+        .select("*", F.posexplode(F.slice("tokens", 1, prefix_length(threshold))).alias("position", "token"))
+        .select(scope, F.xxhash64("token").alias("token"), "text", "bits", "size", "position")
+    )
+
     def prefixes(side: str, min_overlap: Fraction) -> DataFrame:
-        size = F.size("tokens")
-        length = size - F.ceil(size * min_overlap.numerator / min_overlap.denominator) + 1
-        return (
-            tokenized.withColumn("bits", F.expr("aggregate(tokens, 0L, (bits, one) -> bits ^ (1L << hash(one)))"))
-            .select("*", F.posexplode(F.slice("tokens", 1, length)).alias("position", "token"))
-            .select(
-                scope,
-                F.xxhash64("token").alias("token"),
-                F.col("text").alias(f"text_{side}"),
-                F.col("bits").alias(f"bits_{side}"),
-                size.alias(f"size_{side}"),
-                (size - F.col("position")).alias(f"rest_{side}"),
-            )
-        )
+        own = postings.where(F.col("position") < prefix_length(min_overlap))
+        own = own.withColumn("rest", F.col("size") - F.col("position"))
+        return own.select(scope, "token", *(F.col(one).alias(f"{one}_{side}") for one in ("text", "bits", "size", "rest")))
 
     # With side a the smaller set, it must overlap in a larger share of its tokens, and its prefix is shorter.
+    sides = prefixes("a", 2 * threshold / (1 + threshold)), prefixes("b", threshold)
     both_sizes = F.col("size_a") + F.col("size_b")
     candidates = (
-        lookup(prefixes("a", 2 * threshold / (1 + threshold)), prefixes("b", threshold), [scope, "token"])
+        fan_out(*sides, [scope, "token"], spread_by="text_a")
         .where(F.expr("bit_count(bits_a ^ bits_b)") * (q + p) <= both_sizes * (q - p))
         .where(F.least("rest_a", "rest_b") * (p + q) >= both_sizes * p)
         .where("size_a < size_b OR (size_a = size_b AND text_a < text_b)")

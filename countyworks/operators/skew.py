@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize
 
 CROWDED_ROWS = 100_000
 
 # The estimate sees about this many rows of a key that is just crowded.
 _ROWS_SEEN = 200
-# Any key beyond this many of the largest ones has less than 0.02% of the rows.
-_MAX_CROWDED_KEYS = 5000
 
 
 def split_off_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -23,14 +22,13 @@ def split_off_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     Key sizes are estimated, but every row is in exactly one of the two parts. The estimate only decides
     which way a key is computed, never its result.
     """
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    marked = rows.withColumn("_digest", F.xxhash64(*keys))
     fraction = min(1.0, _ROWS_SEEN / CROWDED_ROWS)
-    sizes = rows.selectExpr(f"{digest} AS digest").sample(fraction, seed=0).groupBy("digest").count()
-    largest = sizes.where(F.col("count") >= CROWDED_ROWS * fraction).orderBy(F.desc("count")).take(_MAX_CROWDED_KEYS)
-    if not largest:
+    sizes = marked.select("_digest").sample(fraction, seed=0).groupBy("_digest").count()
+    crowded = materialize(sizes.where(F.col("count") >= CROWDED_ROWS * fraction).drop("count"))
+    if crowded.isEmpty():
         return rows, None
-    is_crowded = F.expr(f"{digest} IN ({', '.join(str(key.digest) for key in largest)})")
-    return rows.where(~is_crowded), rows.where(is_crowded)
+    return tuple(lookup(marked, crowded, ["_digest"], how).drop("_digest") for how in ("left_anti", "left_semi"))
 
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
