@@ -5,37 +5,43 @@ The types that values fit are kept as one bit each, so those of many values comb
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from countyworks.functions.text import TYPE_PATTERNS, all_fit, fits
+from countyworks.functions.text import COMMON_PATTERNS, TYPE_PATTERNS, all_fit, fits
 
-_BIT = {data_type: 1 << index for index, data_type in enumerate(TYPE_PATTERNS)}
+_BIT = {data_type: 1 << index for index, data_type in enumerate(COMMON_PATTERNS)}
 
 
-def types_fitting(text: Column, keep_leading_zeros: bool = False) -> Column:
+def types_fitting(text: Column, keep_leading_zeros: bool = False, patterns: Mapping[str, str] = TYPE_PATTERNS) -> Column:
     """The types that a text fits; null for null. With ``keep_leading_zeros`` a code such as ``01001`` fits none."""
-    settled = F.when(text.isNull(), None).when(text.rlike(r"\A0[0-9]+\z") & keep_leading_zeros, 0)
-    return _type_bits(settled, lambda data_type: fits(text, data_type))
+    settled = F.when(text.isNull(), None).when(_is_code(text) & keep_leading_zeros, 0)
+    return _type_bits(settled, patterns, lambda data_type: fits(text, data_type, patterns))
 
 
-def types_fitting_all(texts: Column) -> Column:
+def types_fitting_all(
+    texts: Column, keep_leading_zeros: bool = False, patterns: Mapping[str, str] = TYPE_PATTERNS
+) -> Column:
     """The types that a whole array of non-null texts fits; null if it is empty."""
-    settled = F.when(F.size(texts) == 0, None)
-    return _type_bits(settled, lambda data_type: all_fit(texts, texts.try_cast(f"array<{data_type}>"), data_type))
+    settled = F.when(F.size(texts) == 0, None).when(F.exists(texts, _is_code) & keep_leading_zeros, 0)
+    return _type_bits(settled, patterns, lambda one: all_fit(texts, texts.try_cast(f"array<{one}>"), one, patterns))
 
 
 def narrowest_type(types: Column) -> Column:
-    """The first of bigint, double, boolean and date that is among the types, otherwise string."""
+    """The first of bigint, double, boolean, date and timestamp that is among the types, otherwise string."""
     candidates = (F.when(types.bitwiseAND(bit) != 0, data_type) for data_type, bit in _BIT.items())
     return F.coalesce(*candidates, F.lit("string"))
 
 
-def _type_bits(bits: Column, is_fit: Callable[[str], Column]) -> Column:
+def _is_code(text: Column) -> Column:
+    return text.rlike(r"\A0[0-9]+\z")
+
+
+def _type_bits(bits: Column, patterns: Mapping[str, str], is_fit: Callable[[str], Column]) -> Column:
     """Continue a chain of ``when`` with a case for each type."""
-    for data_type, bit in _BIT.items():
+    for data_type in patterns:
         # Every integer is also a double; no other two types have a spelling in common.
-        bits = bits.when(is_fit(data_type), bit | _BIT["double"] if data_type == "bigint" else bit)
+        bits = bits.when(is_fit(data_type), _BIT[data_type] | (_BIT["double"] if data_type == "bigint" else 0))
     return bits.otherwise(0)

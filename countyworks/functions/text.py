@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from countyworks.functions.expressions import as_column
 
 # What publishers write for a missing value, besides leaving the field empty.
 MISSING_TOKENS = ("NA", "N/A", "NULL", "NaN")
+# The same, and what other tools write, for files whose columns nobody has declared.
+COMMON_MISSING_TOKENS = (*MISSING_TOKENS, "n/a", "#N/A", "null", "nan")
 
 # The spelling that text must have to be read as each type, from the narrowest type to the widest.
 # Spark's casts alone are more lenient: they accept ' 12 ', '1f', 'yes' and '2020-1'.
@@ -18,29 +22,47 @@ TYPE_PATTERNS = {
     "boolean": r"(?i:true|false)",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
+# The wider spellings that such files may use.
+COMMON_PATTERNS = TYPE_PATTERNS | {
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
+    "timestamp": TYPE_PATTERNS["date"] + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?: UTC|Z)?",
+}
 
 
-def fits(text: Column, data_type: str) -> Column:
+def fits(text: Column, data_type: str, patterns: Mapping[str, str] = TYPE_PATTERNS) -> Column:
     """Whether text can be read as a value of the type. Null fits every type."""
     if data_type == "string":
         return F.lit(True)
-    readable = text.rlike(rf"\A{TYPE_PATTERNS[data_type]}\z")
-    if data_type in ("bigint", "date"):
+    readable = text.rlike(rf"\A{patterns[data_type]}\z")
+    if data_type in ("bigint", "date", "timestamp"):
         # The spelling says nothing about the 64-bit range or the length of a month.
         readable &= text.try_cast(data_type).isNotNull()
     return text.isNull() | readable
 
 
-def all_fit(texts: Column, values: Column, data_type: str) -> Column:
+def all_fit(texts: Column, values: Column, data_type: str, patterns: Mapping[str, str] = TYPE_PATTERNS) -> Column:
     """Whether a whole array of texts fits the type, given ``values``, what ``try_cast`` made of them.
 
     One match over the joined texts is much faster than one match for each. A text that itself holds the
     separator does not slip through, because it cannot be cast.
     """
-    is_spelled_right = F.array_join(texts, ",").rlike(rf"\A(?:{TYPE_PATTERNS[data_type]}(?:,|\z))*+\z")
+    is_spelled_right = F.array_join(texts, ",").rlike(rf"\A(?:{patterns[data_type]}(?:,|\z))*+\z")
     return is_spelled_right & (F.size(F.array_compact(texts)) == F.size(F.array_compact(values)))
 
 
+def read_as(text: Column, data_type: str) -> Column:
+    """Text as a value of a type, or null. A time is in UTC, whatever the session's zone."""
+    if data_type == "timestamp":
+        text = F.concat(F.regexp_replace(text, r"(?: UTC|Z)\z", ""), F.lit("Z"))
+    return text.try_cast(data_type)
+
+
+def unless_missing(text: Column) -> Column:
+    """Null for an empty text and for the common ways to write a missing value."""
+    return F.when(~text.isin("", *COMMON_MISSING_TOKENS), text)
+
+
 def utf8_text(content: Column | str) -> Column:
     """Bytes as text; null if they are not valid UTF-8."""
     return F.try_validate_utf8(as_column(content).cast("string"))

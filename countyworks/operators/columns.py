@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyworks.functions.inference import narrowest_type, types_fitting
-from countyworks.functions.text import TYPE_PATTERNS, fits
+from countyworks.functions.text import COMMON_PATTERNS, fits, read_as, unless_missing
 
 
 def exact_column(name: str) -> Column:
@@ -66,8 +66,8 @@ def cast_strictly(frame: DataFrame, types: Mapping[str, str], required: Sequence
         if wanted != current:
             result = value.try_cast(wanted)
             is_unfit = value.isNotNull() & result.isNull()
-            if current == "string" and wanted in TYPE_PATTERNS:
-                is_unfit = ~fits(value, wanted)
+            if current == "string" and wanted in COMMON_PATTERNS:
+                result, is_unfit = read_as(value, wanted), ~fits(value, wanted, COMMON_PATTERNS)
             elif wanted == "bigint":
                 is_unfit |= result.try_cast(current) != value
             complaint = F.concat(F.lit(f"{name} has a value that is not {wanted}: "), value.cast("string"))
@@ -86,12 +86,21 @@ def detect_types(frame: DataFrame, keep_leading_zeros: bool = False) -> dict[str
     text_columns = [name for name, data_type in types.items() if data_type == "string"]
     if text_columns:
         cells = select_exact(frame, text_columns).select(F.posexplode(F.array("*")).alias("position", "text"))
-        fitting = F.bit_and(types_fitting(F.col("text"), keep_leading_zeros))
+        fitting = F.bit_and(types_fitting(F.col("text"), keep_leading_zeros, COMMON_PATTERNS))
         detected = cells.groupBy("position").agg(narrowest_type(fitting))
         types.update({text_columns[position]: data_type for position, data_type in detected.collect()})
     return types
 
 
+def with_missing_as_null(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """In those of the named columns that are text, turn the common ways to write a missing value into null."""
+    columns = (
+        unless_missing(F.col(f"_{position}")) if name in names and data_type == "string" else f"_{position}"
+        for position, (name, data_type) in enumerate(frame.dtypes)
+    )
+    return _numbered(frame).select(*columns).toDF(*frame.columns)
+
+
 def _numbered(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(f"_{position}" for position in range(len(frame.columns))))
 

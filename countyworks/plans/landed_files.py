@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +11,12 @@ from countyworks.ingest.intake import accepted
 from countyworks.ingest.source_list import INCOME_YEARS
 from countyworks.operators.binding import bind_by_name
 from countyworks.operators.frames import spread, union_by_name
-from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.operators.sequences import with_previous
 from countyworks.plans.loads import FACILITY_FILE_NAME, INCOME_PREFIX
 from countyworks.scratch import materialize
-from countyworks.sinks.warehouse import Mode, Table, Warehouse
+from countyworks.sinks.skipped import list_skipped_files, skipped_files_table
+from countyworks.sinks.warehouse import Warehouse
 from countyworks.sources.grids import (
     grid_cells,
     grid_columns,
@@ -37,24 +35,21 @@ from countyworks.sources.landing import (
 )
 from countyworks.sources.workbooks import parse_cells
 
-_log = logging.getLogger(__name__)
-
-_DEFECTS = "file_id bigint, bucket_name string, file_name string, defect string"
-MALFORMED_JSON_FILES = Table("malformed_json_files", _DEFECTS, Mode.REPLACE)
-UNREADABLE_WORKBOOKS = Table("unreadable_workbooks", _DEFECTS, Mode.REPLACE)
+MALFORMED_JSON_FILES = skipped_files_table("malformed_json_files")
+UNREADABLE_WORKBOOKS = skipped_files_table("unreadable_workbooks")
 
 
 def scan_values_json(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every value of every header-first JSON file, with its file, row and column. Malformed files are listed."""
-    grids = parse_values_json(_texts(spark, location, ending=".json"))
-    _list_defects(warehouse or Warehouse.scratch(spark), MALFORMED_JSON_FILES, grids)
+    grids = materialize(parse_values_json(_texts(spark, location, ending=".json")).drop("content", "body"))
+    list_skipped_files(warehouse or Warehouse.scratch(spark), MALFORMED_JSON_FILES, grids)
     return grid_cells(well_formed(grids), "file_id").where(F.col("row_no").isNotNull())
 
 
 def scan_workbook_cells(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every non-empty cell of every sheet of every workbook. Unreadable workbooks are listed."""
     workbooks = materialize(parse_cells(spread(landed_workbooks(spark, location))))
-    _list_defects(warehouse or Warehouse.scratch(spark), UNREADABLE_WORKBOOKS, workbooks)
+    list_skipped_files(warehouse or Warehouse.scratch(spark), UNREADABLE_WORKBOOKS, workbooks)
     return workbooks.select("file_id", F.inline("cells"))
 
 
@@ -146,9 +141,7 @@ def infer_csv_schemas(
 
 def infer_income_types(spark: SparkSession, location: str) -> DataFrame:
     """The schema of each bucket's stacked current income files. Codes with leading zeros stay strings."""
-    files = landed_text_files(spark, location).where(F.col("file_name").startswith(INCOME_PREFIX))
-    current = with_contents(current_versions(files).select("file_id"), spread(files), ["file_id"])
-    grids = well_formed(parse_values_json(current.withColumn("body", utf8_text("content"))))
+    grids = well_formed(_current_income_grids(spark, location))
     # Every file gets a nameless extra column, under which the same pass counts all of the bucket's rows.
     counted = grids.withColumn("header", F.array_append("header", F.lit(None).cast("string")))
     columns = materialize(
@@ -230,9 +223,8 @@ def missing_income_years(spark: SparkSession, location: str) -> DataFrame:
         .select("*", F.explode(F.lit(list(INCOME_YEARS)).cast("array<bigint>")).alias("year"))
         .select("*", file_name)
     )
-    grids = parse_values_json(_texts(spark, location).where(F.col("file_name").startswith(f"{INCOME_PREFIX}_")))
     problem = F.when(F.col("defect").isNotNull(), "malformed").when(F.size("records") == 0, "no_rows")
-    current = greatest_row(grids.withColumn("problem", problem), FILE_KEY, [*VERSION_ORDER, "problem"])
+    current = _current_income_grids(spark, location).select(*FILE_KEY, "file_id", problem.alias("problem"))
     return (
         expected.join(current, list(FILE_KEY), "left")
         .withColumn("problem", F.when(F.col("file_id").isNull(), "absent").otherwise(F.col("problem")))
@@ -248,12 +240,12 @@ def _texts(spark: SparkSession, location: str, ending: str | None = None) -> Dat
     return spread(files).withColumn("body", utf8_text("content"))
 
 
+def _current_income_grids(spark: SparkSession, location: str) -> DataFrame:
+    files = landed_text_files(spark, location).where(F.col("file_name").startswith(INCOME_PREFIX))
+    current = with_contents(current_versions(files).select("file_id"), spread(files), ["file_id"])
+    return parse_values_json(current.withColumn("body", utf8_text("content")))
+
+
 def _data_grids(spark: SparkSession, location: str) -> DataFrame:
     """The well-formed files, without the error pages that happen to be well-formed CSV."""
     return well_formed(parse_by_ending(_texts(spark, location).where(~F.col("body").startswith("<"))))
-
-
-def _list_defects(warehouse: Warehouse, table: Table, parsed: DataFrame) -> None:
-    warehouse.commit({table: parsed.where(F.col("defect").isNotNull())})
-    if n_files := warehouse.read(table).count():
-        _log.warning("%d files could not be read; they are named in %s", n_files, warehouse.folder.resolve(table.name))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyworks.ingest import datasets
+from countyworks.ingest import datasets, undeclared
 from countyworks.ingest.datasets import Dataset
 from countyworks.ingest.file_loads import append_each_bucket, append_each_version, replace_each_bucket
 from countyworks.ingest.polling import CASE_FILE_NAME
@@ -77,6 +77,16 @@ def replace_death_counts(spark: SparkSession, location: str, warehouse: Warehous
     return _replace_buckets(spark, location, warehouse, datasets.PROVISIONAL_DEATHS, "covid_19_pdccr.csv")
 
 
+def load_undeclared_files(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load all CSV and JSON versions into typed tables, one per file name without its year, with no declared schema.
+
+    Returns each stored column's type, its numbers of values and of missing ones, and its extremes. The table
+    ``undeclared_columns`` says where each is stored, and ``undeclared_skipped_files`` why a file was left out.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return undeclared.column_profiles(warehouse, undeclared.load_files(warehouse, landed_text_files(spark, location)))
+
+
 def _append_versions(
     spark: SparkSession, location: str, warehouse: Warehouse | None, dataset: Dataset, file_name: str
 ) -> DataFrame:

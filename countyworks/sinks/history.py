@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countyworks.functions.dates import hour_label, load_timestamp
-from countyworks.operators.columns import cast_strictly, column_types, detect_types, require_columns
+from countyworks.operators.columns import (
+    cast_strictly,
+    column_types,
+    detect_types,
+    require_columns,
+    with_missing_as_null,
+)
 from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize
 from countyworks.sinks.warehouse import Table, Warehouse
@@ -31,7 +37,8 @@ def append_history(
 
     ``columns`` declares names and types, with ``array<...>`` for a repeated column, and must match the
     frame's columns as a set. Without it an existing table's types apply, and those of a new table are
-    detected from the values. An unfit value, or a null in a ``required`` column, fails the whole load.
+    detected from the values; ``n/a`` and the like are then null in all but text columns. An unfit value, or a
+    null in a ``required`` column, fails the whole load.
     A load under a ``label`` is appended only once, however often it is retried.
     """
     stamps = {"ingestion_time": "timestamp"} | ({"ingestion_hour": "string"} if by_hour else {})
@@ -41,7 +48,9 @@ def append_history(
             raise ValueError(f"{name} is partitioned differently")
         stored = {column: data_type for column, data_type in stored.items() if column not in stamps}
 
-    columns = columns or stored or detect_types(rows, keep_leading_zeros=True)
+    if not columns:
+        columns = stored or detect_types(with_missing_as_null(rows, rows.columns), keep_leading_zeros=True)
+        rows = with_missing_as_null(rows, [column for column, data_type in columns.items() if data_type != "string"])
     typed = cast_strictly(require_columns(rows, list(columns)), columns, required)
     if stored is not None and column_types(typed) != stored:
         raise ValueError(f"{name} is stored as ({ddl(stored)}), not as ({ddl(columns)})")

@@ -6,18 +6,22 @@ price of parsing each file in one task. CSV read here is split over tasks, so it
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyworks.functions.text import MISSING_TOKENS, utf8_text
-from countyworks.operators.columns import cast_strictly, detect_types, drop_exact, exact_column
-from countyworks.sources.grids import parse_values_json, select_positions, well_formed
+from countyworks.functions.text import COMMON_MISSING_TOKENS, utf8_text
+from countyworks.operators.columns import cast_strictly, detect_types, drop_exact
+from countyworks.scratch import materialize, scratch_folder
+from countyworks.sources.grids import parse_values_json, select_positions, stack_grids, well_formed
 from countyworks.sources.tables import ddl
 from countyworks.sources.workbooks import parse_sheet
 
+_log = logging.getLogger(__name__)
+
 _CSV_DIALECT = {"header": True, "escape": '"', "mode": "FAILFAST"}
 
 
@@ -26,7 +30,7 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     *,
-    missing: Sequence[str] = MISSING_TOKENS,
+    missing: Sequence[str] = COMMON_MISSING_TOKENS,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files that share a header, detecting the type of every column that ``types`` does not fix.
@@ -35,9 +39,8 @@ def read_csv(
     fields, but then a file cannot be split.
     """
     types = dict(types or {})
-    text = spark.read.csv(path, enforceSchema=False, multiLine=multi_line, **_CSV_DIALECT)
-    values = {name: exact_column(name) for name in text.columns}
-    text = text.select([F.when(~value.isin("", *missing), value).alias(name) for name, value in values.items()])
+    header, records = _csv_records(spark, path, multi_line)
+    text = records.select([F.when(~value.isin("", *missing), value) for value in map(F.col, records.columns)]).toDF(*header)
     return cast_strictly(text, detect_types(drop_exact(text, list(types))) | types)
 
 
@@ -54,14 +57,10 @@ def read_values_json(spark: SparkSession, path: str, prefix: str = "", *, skip_m
     Each file is read under its own header; a column that it lacks is null. Only the names are collected.
     """
     files = _whole_files(spark, path, prefix).withColumn("body", utf8_text("content"))
-    grids = _checked(parse_values_json(files), skip_malformed)
-    places = grids.select(F.posexplode("header")).groupBy("col").agg(F.min("pos")).collect()
-    names = [name for name, _ in sorted(places, key=lambda place: place[::-1])]
-    if not names:
+    stacked = stack_grids(_checked(parse_values_json(files), skip_malformed))
+    if not stacked.columns:
         raise FileNotFoundError(f"there is no readable file that starts with '{prefix}' in {path}")
-    positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
-    records = grids.withColumn("at", positions).select("at", F.explode("records").alias("record"))
-    return records.selectExpr([f"get(record, at[{index}])" for index in range(len(names))]).toDF(*names)
+    return stacked
 
 
 def read_workbook_sheet(
@@ -72,6 +71,25 @@ def read_workbook_sheet(
     return select_positions(_checked(grids, skip_malformed=False), {name: index for index, name in enumerate(columns)})
 
 
+def _csv_records(spark: SparkSession, path: str, multi_line: bool) -> tuple[list[str], DataFrame]:
+    """The header, and the records as text under positional names. A file with another header fails the job."""
+    dialect = {**_CSV_DIALECT, "multiLine": multi_line}
+    lines = spark.read.csv(path, **{**dialect, "header": False})
+    first = lines.first() or ()
+    header = [name or positional for name, positional in zip(first, lines.columns)]
+    if len(set(header)) < len(header):
+        raise ValueError(f"the header in {path} repeats a name: {header}")
+    if len({name.lower() for name in header}) == len(header):
+        return header, spark.read.csv(path, enforceSchema=False, **dialect).toDF(*lines.columns)
+
+    # Spark cannot check names that differ only in case. Every line that it skips as a header must equal the first.
+    records = spark.read.csv(path, lines.schema, **dialect)
+    differs = F.array(*lines.columns) != F.lit(list(first))
+    if lines.where(differs).count() != records.where(differs).count():
+        raise ValueError(f"the files in {path} do not all have the header {header}")
+    return header, records
+
+
 def _whole_files(spark: SparkSession, path: str, prefix: str) -> DataFrame:
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix) + "*"
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
@@ -79,6 +97,10 @@ def _whole_files(spark: SparkSession, path: str, prefix: str) -> DataFrame:
 
 def _checked(grids: DataFrame, skip_malformed: bool) -> DataFrame:
     if skip_malformed:
+        grids = materialize(grids.select("path", "header", "records", "defect"))
+        if not (skipped := grids.select("path", "defect").dropna()).isEmpty():
+            skipped.write.json(listing := f"{scratch_folder(grids.sparkSession)}/skipped")
+            _log.warning("%d files could not be read; they are named in %s", skipped.count(), listing)
         return well_formed(grids)
     complaint = F.concat(F.lit("cannot read "), "path", F.lit(": "), "defect")
     return grids.where(F.when(F.col("defect").isNull(), True).otherwise(F.raise_error(complaint)))

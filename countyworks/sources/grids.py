@@ -122,6 +122,21 @@ def grid_columns(grids: DataFrame, *lineage: str) -> DataFrame:
     return counted.select(*lineage, "n_rows", F.inline(F.transform("header", column)))
 
 
+def stack_grids(grids: DataFrame, *lineage: str, names: Sequence[str] | None = None) -> DataFrame:
+    """One row per record, with a text column for each of the ``names``, which each file may have anywhere or lack.
+
+    By default these are all names in any header, which are collected for that.
+    """
+    if names is None:
+        places = grids.select(F.posexplode("header")).groupBy("col").agg(F.min("pos")).collect()
+        names = [name for name, _ in sorted(places, key=lambda place: place[::-1])]
+    wanted = F.lit(list(names)).cast("array<string>")
+    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    records = grids.withColumn("_at", positions).select(*lineage, "_at", F.explode("records").alias("_record"))
+    cells = [f"get(_record, _at[{index}])" for index in range(len(names))]
+    return records.selectExpr([*lineage, *cells]).toDF(*lineage, *names)
+
+
 def select_positions(grids: DataFrame, positions: Mapping[str, int], *lineage: str) -> DataFrame:
     """One row per record, with the text at each zero-based position under its name; null beyond the record's end."""
     records = grids.select(*lineage, F.explode("records").alias("_record"))

@@ -6,7 +6,7 @@ import json
 import re
 import zipfile
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime, timezone
 from xml.dom import minidom
 
 from countyworks.sources.tables import CASE_COLUMNS, DEATH_COLUMNS, FACILITY_COLUMNS, INCOME_COLUMNS, PHYSICIAN_COLUMNS
@@ -15,6 +15,7 @@ from tests.support.tables import read_rows
 csv.field_size_limit(1 << 30)
 
 MISSING = ("", "NA", "N/A", "NULL", "NaN")
+COMMONLY_MISSING = (*MISSING, None, "n/a", "#N/A", "null", "nan")
 RACE_FIELDS = [f"DP05_00{number}E" for number in (70, 71, 77, 78, 80, 79, 81, 82, 83)]
 
 
@@ -113,6 +114,27 @@ def detected_type(values: list[str]) -> str:
     return next(fitting, "string")
 
 
+def commonly_typed(text: str, kind: str):
+    """Like ``typed``, for files without a declared schema."""
+    if kind == "timestamp":
+        require(re.fullmatch(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?( UTC|Z)?", text, re.ASCII))
+        return datetime.fromisoformat(text.removesuffix(" UTC")).replace(tzinfo=timezone.utc)
+    require(not re.fullmatch(r"0\d+", text))
+    if kind in ("bigint", "double"):
+        text = re.sub(r"(?<=\d)\.(?!\d)", ".0", re.sub(r"(?<!\d)\.(?=\d)", "0.", re.sub(r"^\+(?!-)", "", text)))
+    return typed(text, kind)
+
+
+def detected_column(texts: list) -> tuple[str, list]:
+    """The type and the values of a column without a declared schema. A text column stays as it is."""
+    present = set(texts) - set(COMMONLY_MISSING)
+    for kind in ("bigint", "double", "boolean", "date", "timestamp"):
+        values = {text: attempt(commonly_typed, text, kind) for text in present}
+        if values and None not in values.values():
+            return kind, [values.get(text) for text in texts]
+    return "string", texts
+
+
 def normalized(name: str) -> str:
     return name.replace(" ", "_").replace("-", "_").lower()
 
@@ -188,12 +210,16 @@ def cases(content):
     return _pick(list(CASE_COLUMNS), records, CASE_COLUMNS)
 
 
-def measure_records(content):
+def measure_rows(content):
     sheets, rows = workbook_cells(content), defaultdict(dict)
     require("Ranked Measure Data" in sheets)
     for row, column, value, _ in sheets["Ranked Measure Data"]:
         rows[row][column] = value
-    return [[cells.get(column) for column in (0, 1, 2, 108, 109, 110)] for row, cells in rows.items() if row > 3]
+    return [cells for row, cells in rows.items() if row > 3]
+
+
+def measure_records(content):
+    return [[cells.get(column) for column in (0, 1, 2, 108, 109, 110)] for cells in measure_rows(content)]
 
 
 def physicians(content):

@@ -2,11 +2,14 @@
 
 import json
 import random
+import re
 from collections import Counter, defaultdict
+from datetime import datetime, time, timezone
 
 import pytest
 
-from countyworks.plans import landed_files
+from countyworks.ingest import undeclared
+from countyworks.plans import landed_files, loads
 from tests.support import plain_files
 from tests.support.compare import assert_same_rows
 from tests.support.plain_files import attempt, csv_grid, current, detected_type, json_grid, versions
@@ -22,7 +25,8 @@ JSON_FLAWS = ["", "", "", "", " ", "\n", "x", "]", "[", ",", "1", "'", '"', "\\"
 EDGE_VALUES = [
     *("0", "-0", "007", "+1", " 1", "1 ", "1\n", "9223372036854775807", "9223372036854775808", "-9223372036854775808"),
     *("1.5", "1.", ".5", "-1.5e-3", "1E+3", "1e", "1f", "Infinity", "１", "TRUE", "false", "yes", "", "NaN", "nan"),
-    *("2020-02-29", "2021-02-29", "2020-1-1", "2020-01-01 00:00", "0000-01-01"),
+    *("2020-02-29", "2021-02-29", "2020-1-1", "2020-01-01 00:00", "0000-01-01", "2020-10-05 01:02:03.5 UTC"),
+    *("2020-10-05T01:02:03Z", "2020-10-05 01:02:03", "2020-02-30 01:02:03", "2020-10-05 25:00:00", "n/a", "+-1", "."),
 ]
 
 
@@ -153,6 +157,28 @@ def test_income_types(spark, location):
     assert_same_rows(landed_files.infer_income_types(spark, location), expected)
 
 
+def test_undeclared_files(spark, location, warehouse):
+    stacked, skipped, expected = defaultdict(list), [], []
+    for file in versions(location):
+        header, records = grid_of(file) or ([], [])
+        if not records or len(set(header) - {""}) < len(header):
+            skipped.append((file["file_id"],))
+            continue
+        stamp = {"ingestion_time": f"{file['landed_at']:%Y-%m-%d %H:%M:%S.%f} UTC"}
+        table = re.sub(r"(_\d{4})?\.\w+$", "", file["file_name"])
+        stacked[table] += [dict(zip(header, record)) | stamp for record in records]
+    for table, rows in stacked.items():
+        for column in {name for row in rows for name in row}:
+            present = [row[column] for row in rows if row.get(column) not in plain_files.COMMONLY_MISSING]
+            kind, values = plain_files.detected_column(present)
+            values = [datetime.combine(value, time(), timezone.utc) for value in values] if kind == "date" else values
+            numbers = (float(min(values)), float(max(values))) if kind in ("bigint", "double") else (None, None)
+            times = (min(values), max(values)) if kind in ("date", "timestamp") else (None, None)
+            expected.append((table, column, kind, len(values), len(rows) - len(values), *numbers, *times))
+    assert_same_rows(loads.load_undeclared_files(spark, location, warehouse), expected)
+    assert_same_rows(warehouse.read(undeclared.SKIPPED_FILES).select("file_id"), skipped)
+
+
 def test_facility_changes(spark, location):
     last, expected = {}, []
     for file in (file for file in versions(location) if file["file_name"] == "Urgent_Care_Facilities.csv"):

@@ -41,6 +41,7 @@ def archived(spark, landing, small_location, tmp_path_factory) -> str:
         loads.load_county_adjacency,
         loads.load_household_income,
         loads.load_primary_care_access,
+        loads.load_undeclared_files,
         loads.replace_death_counts,
         landed_files.audit_landed_files,
         landed_files.header_drift,

@@ -26,6 +26,25 @@ def test_csv_types_are_detected_unless_fixed(spark, tmp_path):
     ]
 
 
+def test_csv_times_spellings_and_names_that_differ_in_case(spark, tmp_path):
+    header = "STATE,state,seen,rate,count\n"
+    (tmp_path / "a.csv").write_text(header + "01,x,2020-10-05 01:02:00,.5,+3\n")
+    (tmp_path / "b.csv").write_text(header + "48,y,2020-10-05T01:03:00.0Z,n/a,null\n")
+    detected = files.read_csv(spark, str(tmp_path), {"STATE": "string"})
+    assert detected.dtypes == list(zip(header.strip().split(","), ["string", "string", "timestamp", "double", "bigint"]))
+    assert sorted(tuples(detected)) == [("01", "x", at(62), 0.5, 3), ("48", "y", at(63), None, None)]
+    (tmp_path / "c.csv").write_text("state,STATE,seen,rate,count\n")
+    with pytest.raises(ValueError, match="header"):
+        files.read_csv(spark, str(tmp_path))
+
+
+def test_a_large_csv_file_is_split_over_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    (tmp_path / "a.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(10_000)))
+    numbers = files.read_csv(spark, str(tmp_path))
+    assert numbers.rdd.getNumPartitions() > 3 and tuples(numbers) == [(number,) for number in range(10_000)]
+
+
 def test_csv_by_position_ignores_names_and_fails_on_bad_values(spark, tmp_path):
     declared = {"fips": "bigint", "county": "string"}
     (tmp_path / "good.csv").write_text("x,y\n01001,Ash\n")

@@ -1,6 +1,7 @@
 """Commits, history appends and replacements."""
 
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from countyworks import scratch
 from countyworks.concurrency import map_concurrently
 from countyworks.filesystem import Folder
+from countyworks.plans import derived
 from countyworks.plans.case_history import append_required_columns
 from countyworks.plans.incidence import daily_new_cases
 from countyworks.sinks.history import append_history, append_whole_loads
@@ -65,7 +67,8 @@ def test_jobs_side_by_side_finish_each_others_commits(spark, warehouse):
     root, labels = Path(warehouse.folder.location.removeprefix("file:")), [f"load-{index}" for index in range(60)]
     for label in labels:
         for position, name in enumerate(("events", "others")):
-            (root / f"_ready/{label}/{position:03d}.{name}.batch={label}/rows").mkdir(parents=True)
+            (root / f"_ready/{label}/{name}/rows").mkdir(parents=True)
+            (root / f"_ready/{label}/_manifest/{position:06d}.{name}.batch={label}").mkdir(parents=True)
 
     map_concurrently(spark, lambda _: Warehouse(spark, str(root)), range(8))
     assert all(map(warehouse.is_committed, labels))
@@ -73,6 +76,52 @@ def test_jobs_side_by_side_finish_each_others_commits(spark, warehouse):
         assert sorted((root / name).glob("*/*")) == sorted(root / f"{name}/batch={label}/rows" for label in labels)
 
 
+def test_both_derived_jobs_run_side_by_side(spark, small_location, warehouse):
+    root, jobs = warehouse.folder.location, [derived.deaths_with_facilities, derived.deaths_with_facilities_literal]
+    counts = map_concurrently(spark, lambda job: job(spark, small_location, Warehouse(spark, root)).count(), jobs)
+    tables = derived.DEATHS_WITH_FACILITIES, derived.LEGACY_DEATHS_WITH_FACILITIES
+    assert all(counts) and [Warehouse(spark, root).read(table).count() for table in tables] == counts
+
+
+def test_replacements_decided_at_the_same_moment_stay_whole(spark, warehouse, monkeypatch):
+    move, all_numbered, other = Folder.move, Barrier(4, timeout=120), Table("other", "id bigint", Mode.REPLACE)
+
+    def decide_together(self, source, target):
+        if target.startswith("_ready/"):
+            all_numbered.wait()
+        move(self, source, target)
+
+    def replace(number):
+        rows = spark.range(number, number + 1)
+        Warehouse(spark, warehouse.folder.location).commit({LATEST: rows, other: rows, EVENTS: rows})
+
+    warehouse.commit({other: spark.range(9)})
+    monkeypatch.setattr(Folder, "move", decide_together)
+    map_concurrently(spark, replace, range(4))
+    reopened = Warehouse(spark, warehouse.folder.location)
+    assert len(tuples(reopened.read(LATEST))) == 1 and tuples(reopened.read(LATEST)) == tuples(reopened.read(other))
+    assert reopened.read(EVENTS).count() == 4 and not reopened.folder.children("_ready")
+
+
+def test_a_stuck_commit_bars_only_its_own_tables(spark, warehouse):
+    warehouse.folder.create("events/batch=stuck/in-the-way")
+    with pytest.raises(OSError, match="cannot move"):
+        warehouse.commit({LATEST: spark.range(1), EVENTS: spark.range(1)}, "stuck")
+    reopened, other = Warehouse(spark, warehouse.folder.location), Table("other")
+    reopened.commit({other: spark.range(2)})
+    assert reopened.read(other).count() == 2
+    with pytest.raises(OSError, match="cannot move"):
+        reopened.read(LATEST)
+
+
+def test_staged_rows_are_committed_without_a_copy(spark, warehouse):
+    with warehouse.staged(EVENTS, spark.range(3)) as staged:
+        written = {Path(file).name for file in staged.rows.inputFiles()}
+        assert (staged.rows.count(), warehouse.has(EVENTS)) == (3, False)
+        warehouse.commit({EVENTS: staged})
+    assert {Path(file).name for file in warehouse.read(EVENTS).inputFiles()} == written
+
+
 def test_only_written_partitions_are_replaced(spark, warehouse):
     def write(*rows):
         warehouse.commit({PARTS: spark.createDataFrame(list(rows), PARTS.columns)})
@@ -85,7 +134,8 @@ def test_only_written_partitions_are_replaced(spark, warehouse):
     assert tuples(earlier) == [(1, "01"), (2, "02")]
     assert warehouse.superseded(PARTS) == []
     write((5, "01"))
-    assert [Path(version).name for version in warehouse.superseded(PARTS)] == ["version=000000001", "version=000000003"]
+    numbers = [Path(version).name.partition("-")[0] for version in warehouse.superseded(PARTS)]
+    assert numbers == ["version=000000001", "version=000000003"]
 
 
 def test_history_keeps_every_load_under_the_declared_schema(spark, warehouse):
@@ -120,6 +170,12 @@ def test_detected_types_bind_later_loads(spark, warehouse):
     assert warehouse.read(table).count() == 2
 
 
+def test_history_detects_times_and_the_usual_spellings(spark, warehouse):
+    rows = [("2020-10-05 01:02:00", ".5", "+3", "n/a"), ("null", "n/a", "NULL", "x")]
+    table = append_history(warehouse, "spelled", spark.createDataFrame(rows, ["seen", "rate", "count", "note"]))
+    assert tuples(warehouse.read(table).drop("ingestion_time")) == [(None, None, None, "x"), (at(62), 0.5, 3, "n/a")]
+
+
 def test_loads_with_missing_values_are_quarantined_whole(spark, warehouse):
     schema = "ingestion_time timestamp, note string, name string"
     rows = spark.createDataFrame([(at(0), None, ""), (at(1), "x", "a"), (at(1), "y", None)], schema)
