@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from datetime import date, datetime
 from fractions import Fraction
@@ -24,6 +25,7 @@ _OPTION_TYPES = {
     "Fraction": Fraction,
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
+    "Defaults": json.loads,
 }
 
 

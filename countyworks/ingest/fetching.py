@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyworks.ingest.intake import REJECTED_REQUESTS, accepted, not_yet_handled, read_requests, rejected
+from countyworks.ingest.intake import (
+    REJECTED_REQUESTS,
+    Defaults,
+    accepted,
+    defaults_of_source,
+    fill_requests,
+    not_yet_handled,
+    read_requests,
+    rejected,
+)
 from countyworks.ingest.source_list import candidate_addresses, expand_files
 from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
+from countyworks.operators.sequences import from_start_of
 from countyworks.scratch import materialize
 from countyworks.sinks.landing import land_files
 from countyworks.sinks.warehouse import Table, Warehouse
@@ -25,10 +36,15 @@ REQUESTS = Table(
 DOWNLOADS = Table(
     "downloads",
     "message_id bigint, source_id string, bucket_name string, file_name string, landed boolean, "
-    "address string, n_bytes bigint, sha256 string, error string, download_key string, fetch_run string",
+    "address string, n_bytes bigint, sha256 string, error string, download_key string, fetch_run string, "
+    "publish_time timestamp",
 )
 # A later request may replace a landed file before it is loaded, so the load stage reads from here.
-DOWNLOADED_CONTENTS = Table("downloaded_contents", "download_key string, content binary, fetch_run string")
+DOWNLOADED_CONTENTS = Table(
+    "downloaded_contents",
+    "download_key string, content binary, fetch_run string, candidates array<string>, landed boolean, "
+    "address string, n_bytes bigint, sha256 string, error string",
+)
 NOTICES = Table(
     "notices",
     "message_id bigint, publish_time timestamp, source_id string, bucket_name string, "
@@ -41,55 +57,78 @@ def default_landing_folder(warehouse: Warehouse) -> str:
 
 
 def land_requests(
-    warehouse: Warehouse, deliveries: DataFrame, publishers: Publishers, landing_folder: str | None = None
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    publishers: Publishers,
+    landing_folder: str | None = None,
+    defaults: Defaults | None = None,
+) -> None:
+    """Serve the requests among the deliveries that have not been handled before, and keep the refused ones."""
+    requests = read_requests(not_yet_handled(deliveries, warehouse, REQUESTS, REJECTED_REQUESTS))
+    requests = materialize(fill_requests(requests, defaults_of_source(defaults)) if defaults else requests)
+    refusals = {REJECTED_REQUESTS: rejected(requests)}
+    serve_requests(warehouse, accepted(requests), publishers, landing_folder, lambda _: refusals)
+
+
+def serve_requests(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    publishers: Publishers,
+    landing_folder: str | None,
+    more_writes: Callable[[DataFrame], Mapping[Table, DataFrame]],
 ) -> None:
-    """Serve the requests among the deliveries that have not been handled before.
+    """Download and land the files of stored, valid requests, and announce each request whose files all landed.
 
-    A file that many requests ask for is downloaded once. Only a request whose files all landed is
-    announced. The logs and notices are committed after the files have landed, so a stop in between
-    only means that the next run lands them again.
+    A file that many requests ask for is downloaded once, straight into the table that keeps it. The logs and notices
+    are committed after the files have landed, so a stop in between only means that the next run lands them again.
+    ``more_writes`` gets the requests with ``n_files``, ``n_failed`` and ``n_bytes``, and adds to that commit.
     """
     run = uuid.uuid4().hex
-    requests = materialize(read_requests(not_yet_handled(deliveries, warehouse, REQUESTS, REJECTED_REQUESTS)))
-    wanted = expand_files(accepted(requests)).select(
+    wanted = expand_files(requests).select(
         "message_id", "publish_time", "source_id", *FILE_KEY, candidate_addresses().alias("candidates")
     )
-    fetched = download_once(publishers, wanted, run)
-    downloads = materialize(lookup(wanted, fetched.drop("content"), ["candidates"]).drop("candidates"))
-    contents = fetched.where("landed").select("download_key", "content", "fetch_run")
+    with warehouse.staged(DOWNLOADED_CONTENTS, _answers(publishers, wanted, run)) as fetched:
+        downloads = materialize(lookup(wanted, fetched.rows.drop("content"), ["candidates"]).drop("candidates"))
+        due = lookup(_not_outdated(warehouse, downloads, run), fetched.rows, ["download_key"])
+        land_files(due, landing_folder or default_landing_folder(warehouse))
 
-    newest = greatest_row(downloads.where("landed"), FILE_KEY, ["publish_time", "message_id", "download_key"])
-    land_files(lookup(newest, contents, ["download_key"]), landing_folder or default_landing_folder(warehouse))
+        tallies = downloads.groupBy("message_id").agg(
+            F.count("*").alias("n_files"),
+            F.count_if(~F.col("landed")).alias("n_failed"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
+        served = requests.join(tallies, "message_id", "left").fillna(0, tallies.columns[1:])
+        notices = served.where("n_failed = 0").withColumns({
+            "attributes": F.map_filter("fields", lambda _, value: value.isNotNull()),
+            "fetch_run": F.lit(run),
+        })
+        # Notices come last, so that whoever follows them finds the downloads in place.
+        logs = {REQUESTS: served, DOWNLOADS: downloads, DOWNLOADED_CONTENTS: fetched, NOTICES: notices}
+        warehouse.commit({**more_writes(served), **logs}, label=run)
 
-    tallies = downloads.groupBy("message_id").agg(
-        F.count("*").alias("n_files"), F.count_if(~F.col("landed")).alias("n_failed")
-    )
-    served = accepted(requests).join(tallies, "message_id", "left").fillna({"n_files": 0, "n_failed": 0})
-    notices = served.where("n_failed = 0").withColumns({
-        "attributes": F.map_filter("fields", lambda _, value: value.isNotNull()),
-        "fetch_run": F.lit(run),
-    })
-    # Notices come last, so that whoever follows them finds the downloads in place.
-    warehouse.commit(
-        {
-            REJECTED_REQUESTS: rejected(requests),
-            REQUESTS: served,
-            DOWNLOADS: downloads,
-            DOWNLOADED_CONTENTS: contents,
-            NOTICES: notices,
-        },
-        label=run,
-    )
+
+def newest_downloads(downloads: DataFrame) -> DataFrame:
+    """For each file, the successful download of the newest request, which is the one that its bucket holds."""
+    return greatest_row(downloads.where("landed"), FILE_KEY, ["publish_time", "message_id", "download_key", "fetch_run"])
 
 
 def download_once(publishers: Publishers, wanted: DataFrame, run: str = "") -> DataFrame:
     """Download each distinct list of ``candidates`` and store the answers, so no later step asks again."""
-    return materialize(
-        publishers.download(wanted).withColumns({
-            "landed": F.col("address").isNotNull(),
-            "n_bytes": F.length("content").cast("bigint"),
-            "sha256": F.sha2("content", 256),
-            "download_key": F.sha2(F.concat(F.lit(run), F.to_json("candidates")), 256),
-            "fetch_run": F.lit(run),
-        })
-    )
+    return materialize(_answers(publishers, wanted, run))
+
+
+def _answers(publishers: Publishers, wanted: DataFrame, run: str) -> DataFrame:
+    return publishers.download(wanted).withColumns({
+        "landed": F.col("address").isNotNull(),
+        "n_bytes": F.length("content").cast("bigint"),
+        "sha256": F.sha2("content", 256),
+        "download_key": F.sha2(F.concat(F.lit(run), F.to_json("candidates")), 256),
+        "fetch_run": F.lit(run),
+    })
+
+
+def _not_outdated(warehouse: Warehouse, downloads: DataFrame, run: str) -> DataFrame:
+    """The files for which this run has the newest request. An earlier run may have served a newer one."""
+    if warehouse.has(DOWNLOADS):
+        downloads = downloads.unionByName(warehouse.read(DOWNLOADS).where(from_start_of(downloads, "publish_time")))
+    return newest_downloads(downloads).where(F.col("fetch_run") == run).select(*FILE_KEY, "download_key")

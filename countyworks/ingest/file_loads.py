@@ -11,11 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyworks.concurrency import map_concurrently
 from countyworks.functions.dates import hour_label
 from countyworks.ingest.datasets import Dataset
 from countyworks.ingest.intake import accepted
-from countyworks.operators.frames import cached, spread
+from countyworks.operators.frames import cached, spread, union_by_name
 from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize
@@ -61,15 +60,29 @@ def replace_each_bucket(warehouse: Warehouse, dataset: Dataset, files: DataFrame
         warehouse.commit({dataset.table: kept.unionByName(added), dataset.file_log: entries})
 
 
-def parse_by_source(files: DataFrame, datasets: Mapping[str, Dataset]) -> dict[str, DataFrame]:
-    """Parse each file as the dataset of its ``source_id``, and store the result with ``n_rows`` added."""
-    files = materialize(files, partition_by="source_id")
+def parse_by_source(files: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
+    """Parse each file as the dataset of its ``source_id``, into ``n_rows``, ``reject_reason`` and a column of rows.
 
-    def parse(source_id: str) -> DataFrame:
-        parsed = datasets[source_id].parse(spread(files.where(F.col("source_id") == source_id)))
-        return materialize(parsed.withColumn("n_rows", _n_rows()))
+    That column is named after the dataset. The parsers of all text formats follow each other in one scan, and each
+    sees the others' files as null, so no content has to be stored or read again. Workbooks take a scan of their own.
+    """
 
-    return dict(zip(datasets, map_concurrently(files.sparkSession, parse, datasets)))
+    def parse_all(source_ids: list[str]) -> DataFrame:
+        parsed = files.where(F.col("source_id").isin(source_ids)).withColumnRenamed("content", "_content")
+        parsed = parsed.withColumn("_verdict", F.lit(None).cast("struct<n_rows bigint, reject_reason string>"))
+        for source_id in source_ids:
+            dataset, is_own = datasets[source_id], F.col("source_id") == source_id
+            verdict = F.struct(_n_rows().alias("n_rows"), "reject_reason")
+            parsed = (
+                dataset.parse(parsed.withColumn("content", F.when(is_own, F.col("_content"))))
+                .withColumn("_verdict", F.when(is_own, verdict).otherwise(F.col("_verdict")))
+                .withColumnRenamed("rows", dataset.name)
+                .drop("reject_reason")
+            )
+        return parsed.select("*", "_verdict.*").drop("_content", "_verdict")
+
+    workbooks = [source_id for source_id, dataset in datasets.items() if dataset.is_workbook]
+    return union_by_name(map(parse_all, [workbooks, [one for one in datasets if one not in workbooks]]))
 
 
 def load_writes(dataset: Dataset, parsed: DataFrame) -> dict[Table, DataFrame]:

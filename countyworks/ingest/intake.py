@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ MESSAGE_FIELDS = {
     "states": "states",
 }
 
+# For a source id, the values of the fields that its requests may leave out.
+Defaults = Mapping[str, Mapping[str, str]]
+
 _REJECTED = "message_id bigint, publish_time timestamp, reject_reason string, envelope string"
 REJECTED_REQUESTS = Table("rejected_requests", _REJECTED)
 REJECTED_NOTICES = Table("rejected_notices", _REJECTED)
@@ -33,8 +39,37 @@ def decode_requests(deliveries: DataFrame) -> DataFrame:
 
 def read_requests(deliveries: DataFrame) -> DataFrame:
     """Like ``decode_requests``, but also refusing requests that do not say what to fetch or from where."""
-    incomplete = F.when(~_names_files(), "no_file").when(F.col("url").isNull(), "no_url")
-    return decode_requests(deliveries).withColumn("reject_reason", F.coalesce("reject_reason", incomplete))
+    return decode_requests(deliveries).withColumn("reject_reason", F.coalesce("reject_reason", _incompleteness()))
+
+
+def is_usable() -> Column:
+    """Whether a request names a known source and a bucket, so that defaults can supply the rest."""
+    return _is_known() & F.col("bucket_name").isNotNull()
+
+
+def missing_fields() -> Column:
+    """The fields that a usable request still needs, in order."""
+    for_workbooks, for_others = F.lit(["fileprefix", "states", "url"]), F.lit(["filename", "url"])
+    needed = F.when(F.col("source_id") == PRIMARY_CARE, for_workbooks).otherwise(for_others)
+    return F.filter(needed, lambda field: is_usable() & F.col("fields")[field].isNull())
+
+
+def defaults_of_source(defaults: Defaults | None) -> Column:
+    """The map of default fields for a row's ``source_id``."""
+    return F.from_json(F.lit(json.dumps(defaults or {})), "map<string,map<string,string>>")[F.col("source_id")]
+
+
+def fill_requests(requests: DataFrame, values: Column) -> DataFrame:
+    """Take the missing fields of requests from a map, and judge them again. Given values stay, even empty ones."""
+    given = F.map_filter("fields", lambda _, value: value.isNotNull())
+    added = F.map_filter(values, lambda field, _: F.array_contains(missing_fields(), field))
+    filled = with_field_columns(requests.withColumn("fields", F.coalesce(F.map_concat(given, added), "fields")))
+    return filled.withColumn("reject_reason", F.when(is_usable(), _incompleteness()).otherwise(F.col("reject_reason")))
+
+
+def with_field_columns(messages: DataFrame, fields: str = "fields") -> DataFrame:
+    """Read a map of message fields into the columns of ``MESSAGE_FIELDS``."""
+    return messages.withColumns({column: F.col(fields)[field] for field, column in MESSAGE_FIELDS.items()})
 
 
 def read_notices(deliveries: DataFrame) -> DataFrame:
@@ -76,10 +111,16 @@ def _messages(deliveries: DataFrame, topic: str) -> DataFrame:
 
 def _with_named_fields(decoded: DataFrame) -> DataFrame:
     has_keys = F.map_contains_key("fields", "id") & F.map_contains_key("fields", "gcs_bucket")
-    is_known = F.coalesce(F.col("source_id").isin(*SOURCES), F.lit(False))
-    reason = F.coalesce("defect", F.when(~has_keys, "missing_field").when(~is_known, "unknown_id"))
-    named = decoded.withColumns({column: F.col("fields")[field] for field, column in MESSAGE_FIELDS.items()})
-    return named.withColumn("reject_reason", reason).drop("defect")
+    reason = F.coalesce("defect", F.when(~has_keys, "missing_field").when(~_is_known(), "unknown_id"))
+    return with_field_columns(decoded).withColumn("reject_reason", reason).drop("defect")
+
+
+def _is_known() -> Column:
+    return F.coalesce(F.col("source_id").isin(*SOURCES), F.lit(False))
+
+
+def _incompleteness() -> Column:
+    return F.when(~_names_files(), "no_file").when(F.col("url").isNull(), "no_url")
 
 
 def _names_files() -> Column:

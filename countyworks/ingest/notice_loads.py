@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyworks.concurrency import map_concurrently
-from countyworks.ingest.fetching import DOWNLOADED_CONTENTS, DOWNLOADS
+from countyworks.ingest.fetching import DOWNLOADED_CONTENTS, DOWNLOADS, NOTICES
 from countyworks.ingest.file_loads import parse_by_source, table_rows
-from countyworks.ingest.intake import REJECTED_NOTICES, accepted, not_yet_handled, read_notices, rejected
+from countyworks.ingest.intake import (
+    REJECTED_NOTICES,
+    accepted,
+    not_yet_handled,
+    read_notices,
+    rejected,
+    with_field_columns,
+)
 from countyworks.ingest.source_list import INCOME, PRIMARY_CARE, SOURCES, expand_files, target_table
 from countyworks.operators.frames import union_by_name
 from countyworks.operators.joins import fan_out, lookup, prefix_join
@@ -22,20 +30,33 @@ LOADS = Table(
     "message_id bigint, publish_time timestamp, source_id string, target_table string, "
     "outcome string, n_rows bigint, file_at_fault string, reject_reason string",
 )
+NOTIFIED_FILES = Table(
+    "notified_files",
+    "message_id bigint, bucket_name string, file_name string, file_id bigint, "
+    "outcome string, n_rows bigint, reject_reason string",
+)
 
 _LOADED_SOURCES = {source_id: source.dataset for source_id, source in SOURCES.items() if source.dataset}
 _NOTICE = ["message_id", "publish_time", "source_id", "bucket_name"]
 _BYTES_PER_VALUE = 16
+_FILES_PER_TASK = 1000
+
+
+class Loads(NamedTuple):
+    """Each notice's outcome, the same with the verdict on each of its files, and the rows for the history tables."""
+
+    outcomes: DataFrame
+    files: DataFrame
+    history: dict[Table, DataFrame]
+
+    def writes(self) -> dict[Table, DataFrame]:
+        return {**self.history, NOTIFIED_FILES: self.files, LOADS: self.outcomes}
 
 
 def load_from_buckets(warehouse: Warehouse, deliveries: DataFrame, files: DataFrame) -> None:
     """Serve new notices from the versions of the landed ``files`` that were current when each was published."""
     judged = materialize(read_notices(not_yet_handled(deliveries, warehouse, LOADS, REJECTED_NOTICES)).drop("fields"))
-    notices = accepted(judged)
-    content_key = F.concat(F.col("is_workbook").cast("string"), F.col("file_id").cast("string")).alias("content_key")
-    parts = notified_versions(notices, files).select("*", content_key)
-    writes = _load_writes(notices, parts, files.select("*", content_key))
-    warehouse.commit({**writes, REJECTED_NOTICES: rejected(judged)})
+    warehouse.commit({**loads_as_published(accepted(judged), files).writes(), REJECTED_NOTICES: rejected(judged)})
 
 
 def load_from_downloads(warehouse: Warehouse, notices: DataFrame) -> None:
@@ -47,62 +68,99 @@ def load_from_downloads(warehouse: Warehouse, notices: DataFrame) -> None:
     downloads = warehouse.read(DOWNLOADS, labels=runs).select("message_id", "file_name", content_key)
     parts = notices.join(downloads, "message_id").withColumn("file_id", F.lit(None).cast("bigint"))
     contents = warehouse.read(DOWNLOADED_CONTENTS, labels=runs).select(content_key, "content")
-    warehouse.commit(_load_writes(notices, parts, contents))
+    warehouse.commit(_loads(notices, parts, contents).writes())
 
 
-def notified_versions(notices: DataFrame, files: DataFrame) -> DataFrame:
-    """A row per notice and file that it names, with the ``file_id`` current at its time; null if none had landed.
+def load_from_current_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Serve new entries of the first stage's notice log from ``files``, which has one version of each name."""
+    announced = with_field_columns(warehouse.read(NOTICES), "attributes").drop("attributes")
+    notices = materialize(not_yet_handled(announced, warehouse, LOADS))
+    contents = files.withColumn("content_key", F.to_json(F.array(*FILE_KEY)))
+    listing = materialize(contents.drop("content"))
+    parts = lookup(named_files(notices, listing, *_NOTICE), listing, FILE_KEY, "left")
+    warehouse.commit(_loads(notices, parts, contents).writes())
+
+
+def loads_as_published(notices: DataFrame, files: DataFrame) -> Loads:
+    """What stored notices load from the versions of the files that are current at their ``publish_time``."""
+    parts = notified_versions(notices, files).withColumn("content_key", version_key())
+    return _loads(notices, parts, files.withColumn("content_key", version_key()))
+
+
+def version_key() -> Column:
+    """What identifies a version among text files and workbooks together."""
+    return F.concat(F.col("is_workbook").cast("string"), F.col("file_id").cast("string"))
 
-    An income notice names a prefix, and with it just those files that exist at the time.
+
+def named_files(notices: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each notice with each ``file_name`` that it names, and whether that ``is_workbook``.
+
+    An income notice names a prefix, and with it all those ``texts`` of its bucket that start so.
     """
     is_income = F.col("source_id") == INCOME
     by_prefix = notices.where(is_income)
-    matches = prefix_join(by_prefix, files.where("NOT is_workbook"), "bucket_name", "filename", "file_name")
-    named = union_by_name(
-        part.select(*_NOTICE, "file_name", (F.col("source_id") == PRIMARY_CARE).alias("is_workbook"))
+    matches = prefix_join(by_prefix, texts, "bucket_name", "filename", "file_name")
+    return union_by_name(
+        part.select(*columns, "file_name", (F.col("source_id") == PRIMARY_CARE).alias("is_workbook"))
         for part in (lookup(by_prefix, matches, ["bucket_name", "filename"]), expand_files(notices.where(~is_income)))
     )
-    key = ["is_workbook", *FILE_KEY]
+
+
+def notified_versions(notices: DataFrame, files: DataFrame) -> DataFrame:
+    """A row per notice and file that it names, with the ``file_id`` current at its time; null if none had landed.
+
+    A prefix names just those files that exist at the time.
+    """
+    named, key = named_files(notices, files.where("NOT is_workbook"), *_NOTICE), ["is_workbook", *FILE_KEY]
     found = as_of_join(materialize(named), files, key, probe_time="publish_time", event_order=VERSION_ORDER)
-    return found.where(F.col("file_id").isNotNull() | ~is_income)
+    return found.where(F.col("file_id").isNotNull() | (F.col("source_id") != INCOME))
+
 
+def parse_needed(parts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Parse each distinct ``source_id`` and ``content_key`` of stored rows, straight from the scan of ``contents``."""
+    needed = parts.where(F.col("source_id").isin(*_LOADED_SOURCES)).select("source_id", "content_key").distinct()
+    n_files = dict(needed.groupBy("source_id").count().collect())
+    files = with_contents(needed, contents, ["content_key"]).select(*needed.columns, "content")
+    cores = parts.sparkSession.sparkContext.defaultParallelism
+    if sum(n_files.values()) < cores * _FILES_PER_TASK:
+        # So few files may all lie in one split.
+        files = files.repartition(cores, "content_key")
+    return parse_by_source(files, {source_id: _LOADED_SOURCES[source_id] for source_id in sorted(n_files)})
 
-def _load_writes(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> dict[Table, DataFrame]:
-    """The rows for all history tables, and each notice's outcome.
 
-    ``parts`` lists the files of each notice; its ``content_key`` points into ``contents`` and is null
-    for a file that is missing. A file is parsed once, however many notices name it.
+def _loads(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> Loads:
+    """``parts`` lists the files of each notice; its ``content_key`` points into ``contents`` and is null for a file
+    that is missing. A file is parsed once, however many notices name it.
     """
-    spark = notices.sparkSession
-    parts = materialize(
-        parts.where(F.col("source_id").isin(*_LOADED_SOURCES)).select(*_NOTICE, "file_name", "file_id", "content_key")
+    parts = materialize(parts.select(*_NOTICE, "file_name", "file_id", "content_key"))
+    parsed, content = materialize(parse_needed(parts, contents)), ["source_id", "content_key"]
+    reason = F.when(F.col("content_key").isNull(), "the file has not landed").otherwise(F.col("reject_reason"))
+    verdicts = parsed.select(*content, "n_rows", "reject_reason")
+    judged = lookup(parts, verdicts, content, "left").withColumn("reject_reason", reason)
+    outcomes = materialize(_outcomes(notices, judged))
+    files = materialize(lookup(judged, outcomes.select("message_id", "outcome"), ["message_id"]))
+
+    datasets = {source_id: one for source_id, one in _LOADED_SOURCES.items() if one.name in parsed.columns}
+    widths = (F.when(F.col("source_id") == source_id, len(one.columns)) for source_id, one in datasets.items())
+    loads = fan_out(
+        files.where("outcome = 'loaded'").drop("n_rows").withColumnRenamed("publish_time", "ingestion_time"),
+        accepted(parsed).drop("reject_reason"),
+        content,
+        payload_bytes=F.col("n_rows") * F.coalesce(*widths, F.lit(0)) * float(_BYTES_PER_VALUE),
+        spread_by="message_id",
     )
-    needed = parts.select("source_id", "content_key").distinct()
-    files = with_contents(needed, contents, ["content_key"]).select(*needed.columns, "content")
-    parsed = parse_by_source(files, _LOADED_SOURCES)
-    outcomes = materialize(_outcomes(notices, parts, union_by_name(one.drop("rows") for one in parsed.values())))
-    loaded_parts = materialize(parts.join(outcomes.where("outcome != 'loaded'"), "message_id", "left_anti"))
-
-    def history_rows(source_id: str) -> tuple[Table, DataFrame]:
-        dataset = _LOADED_SOURCES[source_id]
-        loads = fan_out(
-            loaded_parts.where(F.col("source_id") == source_id),
-            accepted(parsed[source_id]).select("content_key", "n_rows", "rows"),
-            ["content_key"],
-            payload_bytes=F.col("n_rows") * float(len(dataset.columns) * _BYTES_PER_VALUE),
-            spread_by="message_id",
-        )
-        return dataset.table, table_rows(dataset, loads.withColumnRenamed("publish_time", "ingestion_time"))
-
-    return {**dict(map_concurrently(spark, history_rows, _LOADED_SOURCES)), LOADS: outcomes}
-
-
-def _outcomes(notices: DataFrame, parts: DataFrame, verdicts: DataFrame) -> DataFrame:
-    is_missing = F.col("content_key").isNull()
-    reason = F.when(is_missing, "the file has not landed").otherwise(F.col("reject_reason"))
+    history = {
+        one.table: table_rows(one, loads.where(F.col("source_id") == source_id).withColumnRenamed(one.name, "rows"))
+        for source_id, one in datasets.items()
+    }
+    return Loads(outcomes, files, history)
+
+
+def _outcomes(notices: DataFrame, files: DataFrame) -> DataFrame:
+    is_missing, reason = F.col("content_key").isNull(), F.col("reject_reason")
     fault = F.when(reason.isNotNull(), F.struct(~is_missing, "file_name", reason.alias("reason")))
     tallies = (
-        lookup(parts, verdicts, ["source_id", "content_key"], "left")
+        files.where(F.col("source_id").isin(*_LOADED_SOURCES))
         .groupBy("message_id")
         .agg(F.bool_or(is_missing).alias("lacks_file"), F.min(fault).alias("fault"), F.sum("n_rows").alias("n_rows"))
     )

@@ -31,6 +31,11 @@ def within_period_of(rows: DataFrame, time: str, seconds_before: int = 0, second
     return F.col(time).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
 
 
+def from_start_of(rows: DataFrame, time: str) -> Column:
+    """Like ``within_period_of``, but without an end."""
+    return F.col(time) >= F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.min(time))).first()[0]).cast("bigint"))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
     """The named columns and ``previous``: the ``order`` and ``values`` of the key's preceding row, if any.
 

@@ -10,9 +10,23 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyworks.ingest.fetching import DOWNLOADS, download_once, land_requests
-from countyworks.ingest.intake import accepted, decode_requests, not_yet_handled, read_requests, rejected
-from countyworks.ingest.notice_loads import LOADS, load_from_buckets
+from countyworks.ingest import recovery
+from countyworks.ingest.fetching import (
+    DOWNLOADS,
+    NOTICES,
+    default_landing_folder,
+    download_once,
+    land_requests,
+    newest_downloads,
+)
+from countyworks.ingest.intake import Defaults, accepted, decode_requests, not_yet_handled, read_requests, rejected
+from countyworks.ingest.notice_loads import (
+    LOADS,
+    NOTIFIED_FILES,
+    load_from_buckets,
+    load_from_current_files,
+    load_from_downloads,
+)
 from countyworks.ingest.polling import CASE_FILE_NAME, poll_feeds
 from countyworks.ingest.source_list import candidate_addresses, expand_files
 from countyworks.operators.frames import cached
@@ -21,7 +35,7 @@ from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize, scratch_folder
 from countyworks.sinks.landing import land_files
 from countyworks.sinks.warehouse import Table, Warehouse
-from countyworks.sources.landing import FILE_KEY, all_landed_files
+from countyworks.sources.landing import FILE_KEY, all_landed_files, files_after_landing
 from countyworks.sources.publishers import Publishers, RecordedPublishers
 from countyworks.sources.tables import read_table
 
@@ -81,15 +95,17 @@ def land_requested_files(
     warehouse: Warehouse | None = None,
     publishers: Publishers | None = None,
     landing_folder: str | None = None,
+    defaults: Defaults | None = None,
 ) -> DataFrame:
     """Download and land the files of every new request, and announce those that are complete.
 
-    Returns the outcome for each request and file.
+    Returns the outcome for each request and file. ``defaults`` supplies fields that requests leave out, by source:
+    ``{"PRIMARY_CARE_ACCESS": {"url": "https://example.org/rankings", "states": "Alpha,Beta"}}``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     publishers = publishers or recorded_publishers(spark, location)
-    land_requests(warehouse, read_table(spark, location, "topic_messages"), publishers, landing_folder)
-    return warehouse.read(DOWNLOADS).drop("error", "download_key", "fetch_run")
+    land_requests(warehouse, read_table(spark, location, "topic_messages"), publishers, landing_folder, defaults)
+    return warehouse.read(DOWNLOADS).drop("error", "download_key", "fetch_run", "publish_time")
 
 
 def load_notified_files(
@@ -98,14 +114,91 @@ def load_notified_files(
     """Append the files that each new notice names to its source's history table.
 
     Returns whether each notice was loaded, rejected, skipped or found a file missing. The landed files
-    are taken from ``files_location`` if they are not in the same place as the messages.
+    are taken from ``files_location`` if they are not in the same place as the messages. Notices that
+    ``land_requested_files`` wrote to this warehouse are served too, each from the bytes downloaded for it.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     files = all_landed_files(spark, files_location or location)
     load_from_buckets(warehouse, read_table(spark, location, "topic_messages"), files)
+    if warehouse.has(NOTICES):
+        load_from_downloads(warehouse, warehouse.read(NOTICES))
     return warehouse.read(LOADS).select("message_id", "source_id", "target_table", "outcome", "n_rows")
 
 
+def serve_request_backlog(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    publishers: Publishers | None = None,
+    landing_folder: str | None = None,
+    defaults: Defaults | None = None,
+) -> DataFrame:
+    """Land all new requests over the existing buckets, then load history from the buckets as they now stand.
+
+    Returns each file that the buckets hold: the request whose download it is, if any, its digest, how many of the
+    landing's notices name it, how many of those were loaded, and the rows that they appended from it.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    land_requested_files(spark, location, warehouse, publishers, landing_folder, defaults)
+    files = files_after_landing(spark, location, landing_folder or default_landing_folder(warehouse))
+    load_from_current_files(warehouse, files)
+
+    is_loaded = F.col("outcome") == "loaded"
+    uses = warehouse.read(NOTIFIED_FILES).groupBy(*FILE_KEY).agg(
+        F.count("*").alias("n_notices"),
+        F.count_if(is_loaded).alias("n_loads"),
+        F.sum(F.when(is_loaded, F.col("n_rows"))).alias("n_rows"),
+    )
+    counts = uses.drop(*FILE_KEY).columns
+    return (
+        files.select(*FILE_KEY, F.sha2("content", 256).alias("sha256"))
+        .join(newest_downloads(warehouse.read(DOWNLOADS)), [*FILE_KEY], "left")
+        .join(uses, [*FILE_KEY], "left")
+        .select(*FILE_KEY, "message_id", "sha256", *counts)
+        .fillna(0, counts)
+    )
+
+
+def replay_refused_requests(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    publishers: Publishers | None = None,
+    landing_folder: str | None = None,
+    defaults: Defaults | None = None,
+) -> DataFrame:
+    """Complete refused requests that name a source and a bucket, then land and announce them, each once.
+
+    A missing field is taken from ``defaults``, given as for ``land_requested_files``, or else from the newest valid
+    request for that source and bucket, which is ``defaults_from``. The outcome of each refused request is
+    ``unusable``, ``no_defaults``, ``announced``, or ``incomplete`` if a file could not be downloaded.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    deliveries, publishers = read_table(spark, location, "topic_messages"), publishers or recorded_publishers(spark, location)
+    recovery.replay_requests(warehouse, deliveries, publishers, landing_folder, defaults)
+    replayed = warehouse.read(recovery.REPLAYED_REQUESTS)
+    return replayed.union(warehouse.read(recovery.UNREPAIRED_REQUESTS).select(replayed.columns))
+
+
+def retry_failed_loads(
+    spark: SparkSession,
+    location: str,
+    warehouse: Warehouse | None = None,
+    files_location: str | None = None,
+    backoff_seconds: int = 30,
+) -> DataFrame:
+    """Serve new notices, then load each failed one as of the first instant at which all its files were acceptable.
+
+    That instant is ``loaded_at``, and lies at least the backoff after the notice. Returns every notice that failed
+    at first. Those that still do are kept with the files at fault, and the next run tries them again.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    deliveries, files = read_table(spark, location, "topic_messages"), all_landed_files(spark, files_location or location)
+    load_from_buckets(warehouse, deliveries, files)
+    recovery.retry_loads(warehouse, deliveries, files, backoff_seconds)
+    return warehouse.read(recovery.RECOVERED_LOADS).union(warehouse.read(recovery.WAITING_LOADS))
+
+
 def poll_case_feeds(
     spark: SparkSession,
     location: str,

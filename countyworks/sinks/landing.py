@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_NAME_LENGTH = 240
 
+# This hidden folder keeps the true name behind each path segment that had to be shortened.
+_LONG_NAMES = ".names"
+
 
 def land_files(files: DataFrame, landing_folder: str) -> None:
     """Store each row's ``content`` unchanged under its ``bucket_name`` and ``file_name``.
@@ -33,12 +36,12 @@ def land_files(files: DataFrame, landing_folder: str) -> None:
         filesystem, root = FileSystem.from_uri(root_uri)
         for batch in batches:
             for file in batch.to_pylist():
-                bucket = f"{root}/{path_segment(file['bucket_name'])}"
-                partial = f"{bucket}/.partial-{uuid.uuid4().hex}"
-                filesystem.create_dir(bucket)
-                with filesystem.open_output_stream(partial, compression=None) as stream:
-                    stream.write(file["content"])
-                filesystem.move(partial, f"{bucket}/{path_segment(file['file_name'])}")
+                names = file["bucket_name"], file["file_name"]
+                segments = [path_segment(name) for name in names]
+                for name, segment in zip(names, segments):
+                    if len(segment) > MAX_NAME_LENGTH:
+                        _replace_file(filesystem, f"{root}/{_LONG_NAMES}", segment, name.encode())
+                _replace_file(filesystem, f"{root}/{segments[0]}", segments[1], file["content"])
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     written = files.select("bucket_name", "file_name", "content").mapInArrow(write, "n_files bigint")
@@ -48,12 +51,29 @@ def land_files(files: DataFrame, landing_folder: str) -> None:
 def path_segment(name: str) -> str:
     """A name from a message as one visible path segment, so that it cannot lead out of its folder.
 
-    Special characters are percent-encoded. A name too long for a file system ends in its digest.
+    Special characters are percent-encoded. A name too long for a file system ends in its digest instead, and
+    is then one character over the limit.
     """
     segment = urllib.parse.quote(name, safe=" ") or "%"
     if segment[0] in "._":
         segment = f"%{ord(segment[0]):02X}{segment[1:]}"
     if len(segment) > MAX_NAME_LENGTH:
         digest = hashlib.sha256(name.encode()).hexdigest()
-        segment = f"{segment[: MAX_NAME_LENGTH - len(digest) - 1]}~{digest}"
+        segment = f"{segment[: MAX_NAME_LENGTH - len(digest)]}~{digest}"
     return segment
+
+
+def true_name(filesystem: FileSystem, root: str, segment: str) -> str:
+    """The name that ``path_segment`` turned into this segment of a path below a landing folder."""
+    if len(segment) == MAX_NAME_LENGTH + 1 and filesystem.get_file_info(f"{root}/{_LONG_NAMES}/{segment}").is_file:
+        with filesystem.open_input_file(f"{root}/{_LONG_NAMES}/{segment}") as file:
+            return file.read().decode()
+    return "" if segment == "%" else urllib.parse.unquote(segment)
+
+
+def _replace_file(filesystem: FileSystem, folder: str, name: str, content: bytes) -> None:
+    partial = f"{folder}/.partial-{uuid.uuid4().hex}"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(partial, compression=None) as stream:
+        stream.write(content)
+    filesystem.move(partial, f"{folder}/{name}")

@@ -6,7 +6,9 @@ from a landing folder that holds the current version of each as ``<bucket>/<file
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -17,6 +19,7 @@ from countyworks.filesystem import Folder
 from countyworks.operators.frames import empty_frame
 from countyworks.operators.grouping import greatest_row
 from countyworks.scratch import materialize
+from countyworks.sinks.landing import true_name
 from countyworks.sources.tables import read_table
 
 LANDING_PREFIX = "landing:"
@@ -26,6 +29,7 @@ VERSION_ORDER = ("landed_at", "file_id")
 _SCHEMA = "file_id bigint, bucket_name string, file_name string, landed_at timestamp, content binary"
 _BYTES_PER_TASK = 128 << 20
 _OPENING_COST_BYTES = 64 << 10
+_FILES_PER_BATCH = 10_000
 
 
 def landed_text_files(spark: SparkSession, location: str) -> DataFrame:
@@ -55,6 +59,14 @@ def current_versions(files: DataFrame) -> DataFrame:
     return greatest_row(files, FILE_KEY, VERSION_ORDER)
 
 
+def files_after_landing(spark: SparkSession, location: str, landing_folder: str) -> DataFrame:
+    """One file per bucket and name: that in the landing folder, or else the location's current one, workbook first."""
+    columns, version = ["file_id", *FILE_KEY, "content"], ["is_workbook", "file_id"]
+    landed, earlier = read_landing_folder(spark, landing_folder).select(columns), all_landed_files(spark, location)
+    untouched = greatest_row(earlier, FILE_KEY, ["is_workbook", *VERSION_ORDER]).join(landed, [*FILE_KEY], "left_anti")
+    return landed.union(with_contents(untouched.select(version), earlier, version).select(columns))
+
+
 def with_contents(wanted: DataFrame, files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join slim rows to the files that they name, moving and opening as few contents as possible.
 
@@ -74,14 +86,12 @@ def read_landing_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
     folder = Folder(spark, landing_folder)
     if not folder.exists(""):
         return empty_frame(spark, _SCHEMA)
-    listing = materialize(_list_files(spark, folder.uri).where(~F.col("path").rlike("(^|/)[._]")))
+    listing = materialize(_list_files(spark, folder.uri))
     total_bytes = listing.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    segments = F.split("path", "/", 2)
     files = listing.repartition(n_tasks, "path").select(
         F.xxhash64("path", "modified").alias("file_id"),
-        _decoded(F.get(segments, 0)).alias("bucket_name"),
-        _decoded(F.get(segments, 1)).alias("file_name"),
+        *FILE_KEY,
         F.timestamp_micros("modified").alias("landed_at"),
         F.lit(folder.uri).alias("folder_uri"),
         "path",
@@ -105,36 +115,33 @@ def landed_content(folder_uri: Column | str, path: Column | str) -> Column:
 
 
 def _list_files(spark: SparkSession, root_uri: str) -> DataFrame:
-    layout = pa.schema({"path": pa.string(), "modified": pa.int64(), "n_bytes": pa.int64()})
+    hidden = re.compile("(^|/)[._]")
 
     def list_buckets(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(root_uri)
         names = [entry.base_name for entry in filesystem.get_file_info(FileSelector(root)) if not entry.is_file]
-        yield pa.record_batch({"bucket": pa.array(names, pa.string())})
+        yield pa.record_batch({"bucket": pa.array([name for name in names if not hidden.match(name)], pa.string())})
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def files_in(bucket: str) -> Iterator[dict]:
         filesystem, root = FileSystem.from_uri(root_uri)
-        for bucket in (name for batch in batches for name in batch["bucket"].to_pylist()):
-            files = [
-                {"path": entry.path.removeprefix(f"{root}/"), "modified": entry.mtime_ns // 1000, "n_bytes": entry.size}
-                for entry in filesystem.get_file_info(FileSelector(f"{root}/{bucket}", recursive=True))
-                if entry.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(files, layout)
+        bucket_name = true_name(filesystem, root, bucket)
+        for entry in filesystem.get_file_info(FileSelector(f"{root}/{bucket}", recursive=True)):
+            if entry.is_file and not hidden.search(name := entry.path.removeprefix(f"{root}/{bucket}/")):
+                names = {"bucket_name": bucket_name, "file_name": true_name(filesystem, root, name)}
+                yield {**names, "path": f"{bucket}/{name}", "modified": entry.mtime_ns // 1000, "n_bytes": entry.size}
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (file for batch in batches for bucket in batch["bucket"].to_pylist() for file in files_in(bucket))
+        while some := list(islice(files, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
 
     return (
         spark.range(1, numPartitions=1)
         .mapInArrow(list_buckets, "bucket string")
         .repartition(spark.sparkContext.defaultParallelism, "bucket")
-        .mapInArrow(list_files, "path string, modified bigint, n_bytes bigint")
+        .mapInArrow(list_files, "bucket_name string, file_name string, path string, modified bigint, n_bytes bigint")
     )
 
 
-def _decoded(segment: Column) -> Column:
-    """Undo the percent-encoding of a landed name, in which a lone ``%`` stands for the empty name."""
-    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-    return F.when(segment == "%", "").otherwise(F.coalesce(decoded, segment))
-
-
 def _is_workbook() -> Column:
     return F.col("file_name").endswith(".xlsx")

@@ -4,13 +4,14 @@ import base64
 import hashlib
 import json
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from functools import cache
 from itertools import pairwise
 
 import pytest
 
-from countyworks.ingest import fetching, intake
+from countyworks.ingest import fetching, intake, recovery
 from countyworks.ingest.source_list import SOURCES
 from countyworks.plans import quality, service, steps, upkeep
 from countyworks.sources.landing import read_landing_folder
@@ -19,7 +20,7 @@ from countyworks.sources.tables import SCHEMAS
 from countyworks.streaming import monitoring
 from countyworks.streaming import service as streams
 from tests.support import plain_files
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.plain_files import attempt, current, versions
 from tests.support.plain_messages import TARGETS, delivery, messages, successful_answers, valid
 from tests.support.tables import at, read_rows, write_tables
@@ -31,16 +32,23 @@ ODD_FIELDS = [
     *({**GOOD, name: value} for name in GOOD for value in (None, 7, {"a": "b"}, "")),
     *({key: value for key, value in GOOD.items() if key != name} for name in GOOD),
     *({**CARE, "states": states} for states in ("", ",", "A,,A, A", None)),
-    *({**GOOD, "filename": name} for name in ("../../escape", "_hidden", "a:b+c%20=é")),
+    *({**GOOD, "filename": name} for name in ("../../escape", "_hidden", "a:b+c%20=é", "é" * 295 + ".json")),
+    {**GOOD, "gcs_bucket": "b" * 300},
+    {**GOOD, "gcs_bucket": "never served", "url": None},
     {**GOOD, "ID": "other", "note": "é\n", "count": 1, "gcs_bucket": ".."},
     {**GOOD, "url": "https://example.org/latin", "filename": "latin.json"},
     {**GOOD, "id": "state_names"},
 ]
 ODD_PAYLOADS = ["{} {}", "{},{}", "{'id': 'x'}", "null", '"text"', "", '{"id": "x", ' + json.dumps(GOOD)[1:]]
+REPEATING = json.dumps(GOOD)[:-1] + ', "x": "1", "x": "2", "extra": {"k": 1, "k": 2}, "$": "$", "big": 1e999}'
+TRAILERS = ["", ",null] junk", ',{"end":0}] junk', "]", ' "', "\\"]
+ODD_PAYLOADS += [*(REPEATING + trailer for trailer in TRAILERS), "1," + REPEATING]
 ODD_ENVELOPES = [
     *(None, "", "null", "[]", '{"message": 1}', '{"message": "{}"}', '{"Message": {}}', '[{"message": {}}]'),
     *('{"message": {}} x', '{"message": {"data": null, "attributes": null}}', '{"message": {"data": "e30"}}'),
     *('{"message": {"data": 1234, "attributes": "{}"}}', '{"message": {"data": "e30=", "attributes": {}}}'),
+    *(f'{{"message": 1, "message": {{"attributes": {REPEATING}}}}}{trailer}' for trailer in TRAILERS),
+    *(delivery(0, "request", GOOD)["envelope"] + trailer for trailer in TRAILERS),
     *(json.dumps({"message": {"data": base64.b64encode(payload.encode()).decode()}}) for payload in ODD_PAYLOADS),
 ]
 ODD_ANSWERS = {"s": b'[["NAME","state"],["Alpha","01"]]', "latin": b'[["NAME","state"],["Pe\xf1a","01"]]'}
@@ -153,26 +161,103 @@ def test_landing(spark, location, warehouse, tmp_path):
     assert warehouse.read(intake.REJECTED_REQUESTS).count() == len(messages(location, "request")) - len(requests)
 
 
-def test_loading_notified_files(spark, location, warehouse):
+def file_finder(location):
+    """What a notice finds at an instant, and the instants at which that may change."""
     buckets = defaultdict(list)
     for table in ("landed_files", "landed_workbooks"):
         for file in versions(location, table):
             buckets[table, file["bucket_name"]].append(file)
 
+    def bucket_of(notice):
+        return buckets["landed_workbooks" if notice.source == "PRIMARY_CARE_ACCESS" else "landed_files", notice.bucket]
+
     def contents(notice):
-        table = "landed_workbooks" if notice.source == "PRIMARY_CARE_ACCESS" else "landed_files"
-        landed = current([file for file in buckets[table, notice.bucket] if file["landed_at"] <= notice.time])
+        landed = current([file for file in bucket_of(notice) if file["landed_at"] <= notice.time])
         present = {name: file["content"] for (_, name), file in landed.items()}
         if notice.source == "HOUSEHOLD_INCOME":
             return [present[name] for name in present if name.startswith(notice.fields["filename"])] or [None]
         return [present.get(name) for name in notice.files() if notice.source != "URGENT_CARE_FACILITIES"]
 
+    return contents, lambda notice: {file["landed_at"] for file in bucket_of(notice)}
+
+
+def test_loading_notified_files(spark, location, warehouse):
+    contents, _ = file_finder(location)
     outcomes, stored = expected_loads([(notice, contents(notice)) for notice in valid(location, "notice")], "missing")
     assert_same_rows(service.load_notified_files(spark, location, warehouse), outcomes)
     assert_history(warehouse, stored)
     assert warehouse.read(intake.REJECTED_NOTICES).count() == len(messages(location, "notice")) - len(outcomes)
 
 
+def test_failed_loads_are_retried(spark, location, warehouse):
+    def load(notice):
+        return expected_loads([(notice, contents(notice))], "missing")[0][0][3:]
+
+    (contents, changes), expected, last_attempts = file_finder(location), [], []
+    for notice in valid(location, "notice"):
+        if (first := load(notice)[0]) in ("missing", "rejected"):
+            earliest = notice.time + timedelta(seconds=30)
+            for instant in sorted({max(change, earliest) for change in {earliest, *changes(notice)}}):
+                final, n_rows = load(notice := replace(notice, time=instant))
+                if final == "loaded":
+                    break
+            loaded_at = instant if final == "loaded" else None
+            expected.append((notice.id, notice.source, notice.bucket, first, final, loaded_at, n_rows))
+        last_attempts.append((notice, contents(notice)))
+    assert_same_rows(service.retry_failed_loads(spark, location, warehouse), expected)
+    assert_history(warehouse, expected_loads(last_attempts, "missing")[1])
+    blamed = {message_id for (message_id,) in tuples(warehouse.read(recovery.FILES_AT_FAULT), "message_id")}
+    assert {row[0] for row in expected if row[4] == "rejected"} <= blamed <= {row[0] for row in expected if not row[5]}
+
+
+def test_the_backlog_is_landed_and_loaded(spark, location, warehouse):
+    answers, requests = successful_answers(location), valid(location, "request")
+    files = {key: (None, file["content"]) for key, file in current([*versions(location), *versions(location, "landed_workbooks")]).items()}
+    for request in sorted(requests, key=lambda request: (request.time, request.id)):
+        winners = request.winners(answers).items()
+        files |= {(request.bucket, name): (request.id, answers[address]) for name, address in winners if address}
+
+    uses, loads = defaultdict(Counter), []
+    for request in (request for request in requests if all(request.winners(answers).values())):
+        keys = [(request.bucket, name) for name in request.files()]
+        if request.source == "HOUSEHOLD_INCOME":
+            keys = [key for key in files if key[0] == request.bucket and key[1].startswith(request.fields["filename"])]
+        loads.append((request, [files[key][1] for key in keys]))
+        is_loaded = expected_loads(loads[-1:], "missing")[0][0][3] == "loaded"
+        for key in keys:
+            n_rows = is_loaded and len(read_once(TARGETS[request.source][1], files[key][1]))
+            uses[key].update(notices=1, loads=int(is_loaded), rows=int(n_rows))
+    expected = [
+        (*key, message_id, hashlib.sha256(content).hexdigest(), *(uses[key][use] for use in ("notices", "loads", "rows")))
+        for key, (message_id, content) in files.items()
+    ]
+    assert_same_rows(service.serve_request_backlog(spark, location, warehouse), expected)
+    assert_history(warehouse, expected_loads(loads, "missing")[1])
+
+
+def test_refused_requests_are_replayed_once(spark, location, warehouse):
+    answers, good, expected, announced = successful_answers(location), valid(location, "request"), [], []
+    examples = {(one.source, one.bucket): one for one in sorted(good, key=lambda one: (one.time, one.id))}
+    for request in (request for request in messages(location, "request") if request not in good):
+        key, needed = (request.source, request.bucket), ["filename", "url"]
+        if request.source == "PRIMARY_CARE_ACCESS":
+            needed = ["fileprefix", "states", "url"]
+        missing = [name for name in needed if name not in request.fields]
+        if request.source not in TARGETS or request.bucket is None:
+            expected.append((request.id, *key, [], None, 0, 0, 0, "unusable"))
+        elif key not in examples:
+            expected.append((request.id, *key, missing, None, 0, 0, 0, "no_defaults"))
+        else:
+            request.fields |= {name: examples[key].fields[name] for name in missing}
+            winners = list(request.winners(answers).values())
+            sizes, outcome = [len(answers[one]) for one in winners if one], "announced" if all(winners) else "incomplete"
+            expected.append((request.id, *key, missing, examples[key].id, len(winners), len(sizes), sum(sizes), outcome))
+            announced += [(request.id, request.fields)] * all(winners)
+    for _ in range(2):
+        assert_same_rows(service.replay_refused_requests(spark, location, warehouse), expected)
+    assert_same_rows(warehouse.read(fetching.NOTICES).select("message_id", "attributes"), announced)
+
+
 def test_unannounced_files(spark, location):
     histories, named, announced = defaultdict(list), set(), set()
     for file in (*versions(location), *versions(location, "landed_workbooks")):
