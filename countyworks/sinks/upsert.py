@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyworks.scratch import materialize
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
 
+# Stored tables depend on this number. After changing it, they must be built again.
+N_SHARDS = 32
+
+
+def shard_of(key: str) -> Column:
+    """A partition value for tables whose changes follow no calendar, so that a few changes rewrite few rows."""
+    return F.pmod(F.hash(key), F.lit(N_SHARDS))
+
 
 def combined_with_stored(
     warehouse: Warehouse, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -21,7 +29,7 @@ def combined_with_stored(
     """
     if not warehouse.has(table):
         return combine(changes)
-    stored = _affected_rows(warehouse, table, changes)
+    stored = affected_rows(warehouse, table, changes)
     return combine(stored.unionByName(changes.select(stored.columns)))
 
 
@@ -31,11 +39,12 @@ def replacing_stored(warehouse: Warehouse, table: Table, changes: DataFrame, key
         return changes
     changes = materialize(changes)
     key = F.struct(*keys).alias("_key")
-    stored = _affected_rows(warehouse, table, changes).select("*", key)
+    stored = affected_rows(warehouse, table, changes).select("*", key)
     return stored.join(changes.select(key), "_key", "left_anti").drop("_key").unionByName(changes)
 
 
-def _affected_rows(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
+def affected_rows(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
+    """The stored rows that a commit of these changes replaces."""
     stored = warehouse.read(table)
     if table.mode is not Mode.REPLACE_PARTITIONS:
         return stored

@@ -16,7 +16,7 @@ from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.plans import measures
 from countyworks.scratch import materialize
-from countyworks.sinks.upsert import combined_with_stored, replacing_stored
+from countyworks.sinks.upsert import combined_with_stored, replacing_stored, shard_of
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
 from countyworks.sources.tables import stream_table
 from countyworks.streaming.runner import run_into_tables
@@ -26,13 +26,15 @@ ALERT_LEVELS = (1000, 2000, 4000)
 
 LATEST_COUNTS = Table(
     "latest_county_counts",
-    "fips bigint, date date, cases bigint, deaths bigint, ingestion_time timestamp, peak_cases bigint",
-    Mode.REPLACE,
+    "fips bigint, date date, cases bigint, deaths bigint, ingestion_time timestamp, peak_cases bigint, shard int",
+    Mode.REPLACE_PARTITIONS,
+    "shard",
 )
 ALERTS = Table(
     "case_rate_alerts",
-    "fips bigint, alert_level int, alerted_at timestamp, date date, cases bigint, population bigint",
-    Mode.REPLACE,
+    "fips bigint, alert_level int, alerted_at timestamp, date date, cases bigint, population bigint, shard int",
+    Mode.REPLACE_PARTITIONS,
+    "shard",
 )
 FEED_HEALTH = Table(
     "feed_health",
@@ -51,8 +53,8 @@ def stream_latest_county_counts(
     reports = measures.counted(stream_table(spark, location, "case_reports"))
     newest = ["date", "ingestion_time", "cases", "deaths"]
     latest = greatest_row(reports, ["fips"], newest, F.max("cases").alias("peak_cases"))
-    _keep_updated(latest, warehouse, LATEST_COUNTS, ["fips"], interval)
-    return warehouse.read(LATEST_COUNTS)
+    _keep_updated(latest.withColumn("shard", shard_of("fips")), warehouse, LATEST_COUNTS, ["fips"], interval)
+    return warehouse.read(LATEST_COUNTS).drop("shard")
 
 
 def stream_case_rate_alerts(
@@ -68,29 +70,29 @@ def stream_case_rate_alerts(
     report = F.struct("alerted_at", "date", (-F.col("cases")).alias("rank"), "cases", "population")
 
     def earliest(alerts: DataFrame) -> DataFrame:
-        reduced = alerts.groupBy("fips", "alert_level").agg(F.min(report).alias("first"))
-        return reduced.select("fips", "alert_level", "first.*").drop("rank")
+        reduced = alerts.groupBy("fips", "alert_level", "shard").agg(F.min(report).alias("first"))
+        return reduced.select("fips", "alert_level", "shard", "first.*").drop("rank")
 
     def first_at(level: int) -> Column:
         first = F.min(F.when(F.col("cases") >= F.col(f"cases_at_{level}"), report))
         return F.struct(F.lit(level).alias("alert_level"), first.alias("first"))
 
     def raise_alerts(reports: DataFrame) -> dict[Table, DataFrame]:
-        alerts = (
+        alerts = materialize(
             lookup(reports.withColumn("geoid", geoid_of("fips")), counties, ["geoid"])
             .where(F.col("cases") >= F.col(f"cases_at_{min(ALERT_LEVELS)}"))
             .groupBy("fips")
             .agg(F.array(*map(first_at, ALERT_LEVELS)).alias("levels"))
             .select("fips", F.inline("levels"))
             .where(F.col("first").isNotNull())
-            .select("fips", "alert_level", "first.*")
+            .select("fips", "alert_level", "first.*", shard_of("fips").alias("shard"))
         )
         return {ALERTS: combined_with_stored(warehouse, ALERTS, alerts, earliest)}
 
     reports = measures.counted(stream_table(spark, location, "case_reports"))
     slim = reports.select("fips", "date", "cases", F.col("ingestion_time").alias("alerted_at"))
     run_into_tables(warehouse, ALERTS.name, slim, raise_alerts, interval)
-    return warehouse.read(ALERTS)
+    return warehouse.read(ALERTS).drop("shard")
 
 
 def stream_feed_health(

@@ -13,9 +13,9 @@ from countyworks.functions import dates
 from countyworks.ingest.intake import not_yet_handled, valid_messages
 from countyworks.operators.frames import union_by_name
 from countyworks.operators.joins import lookup
-from countyworks.operators.sequences import as_of_join, within_period_of
+from countyworks.operators.sequences import as_of_join, from_start_of, within_period_of
 from countyworks.scratch import materialize
-from countyworks.sinks.upsert import combined_with_stored, replacing_stored
+from countyworks.sinks.upsert import affected_rows, combined_with_stored, replacing_stored, shard_of
 from countyworks.sinks.warehouse import Mode, Table, Warehouse
 from countyworks.sources.messages import NOTICE, REQUEST
 from countyworks.sources.tables import stream_table
@@ -44,8 +44,9 @@ ARRIVAL_LOG = Table("arrival_log", "bucket_name string, file_name string, landed
 SESSIONS = Table(
     "landing_sessions",
     "bucket_name string, first_landed_at timestamp, last_landed_at timestamp, "
-    "n_versions bigint, n_names bigint, n_bytes bigint",
-    Mode.REPLACE,
+    "n_versions bigint, n_names bigint, n_bytes bigint, shard int",
+    Mode.REPLACE_PARTITIONS,
+    "shard",
 )
 
 
@@ -122,8 +123,10 @@ def stream_landing_sessions(
     bounds = ["first_landed_at", "last_landed_at"]
 
     def extend_sessions(batch: DataFrame) -> dict[Table, DataFrame]:
-        arrived, stored = materialize(batch), warehouse.read(SESSIONS)
-        grown = materialize(_sessions_with_news(stored, arrived))
+        arrived, shard = materialize(batch), shard_of("bucket_name")
+        stored = affected_rows(warehouse, SESSIONS, arrived.withColumn("shard", shard)).drop("shard")
+        reach = arrived.select(F.timestamp_add("SECOND", F.lit(-SESSION_GAP_SECONDS), "landed_at").alias("last_landed_at"))
+        grown = materialize(_sessions_with_news(stored.where(from_start_of(reach, "last_landed_at")), arrived))
         # Sessions are more than a slot apart, so a bucket and a slot belong to at most one of them.
         slots = grown.withColumn("slot", F.explode(F.sequence(*map(_slot, bounds))))
         period = within_period_of(grown.select(F.explode(F.array(*bounds)).alias("landed_at")), "landed_at")
@@ -138,7 +141,7 @@ def stream_landing_sessions(
             )
         )
         others = stored.withColumn("slot", _slot("first_landed_at")).join(slots, ["bucket_name", "slot"], "left_anti")
-        return {ARRIVAL_LOG: arrived, SESSIONS: others.drop("slot").unionByName(recounted)}
+        return {ARRIVAL_LOG: arrived, SESSIONS: others.drop("slot").unionByName(recounted).withColumn("shard", shard)}
 
     n_bytes = F.octet_length("body").cast("bigint").alias("n_bytes")
     arrivals = stream_table(spark, location, "landed_files").select("bucket_name", "file_name", "landed_at", n_bytes)

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -12,6 +13,7 @@ from pyspark import TaskContext
 from countyworks.ingest import datasets
 from countyworks.plans import case_history, derived, loads, service
 from countyworks.sinks.warehouse import Warehouse
+from countyworks.sources.landing import read_landing_folder
 from countyworks.sources.tables import SCHEMAS
 from countyworks.streaming import case_feed, monitoring
 from countyworks.streaming import service as streams
@@ -19,6 +21,13 @@ from tests.support.compare import assert_same_rows, tuples
 from tests.support.plain_messages import delivery
 from tests.support.tables import add_rows, at, read_rows
 
+# Made up for the test: a name too long for a file system, and two publishers' answers.
+LONG_NAME = "é" * 295 + ".json"
+ANSWERS = [
+    {"address": f"{url}?get=NAME&for=state:*", "http_status": 200, "content": f'[["NAME","state"],["{url}","01"]]'.encode()}
+    for url in ("old", "new")
+]
+
 
 @contextmanager
 def stopped(monkeypatch, after_commit: bool, n_commits: int = 1):
@@ -127,6 +136,89 @@ def test_the_running_service_loads_arrivals_until_a_stage_is_stopped(spark, tabl
     assert not spark.streams.active
 
 
+def names_request(message_id, minutes, url="old", **changes):
+    fields = {"id": "STATE_NAMES", "gcs_bucket": "b", "filename": LONG_NAME, "url": url, **changes}
+    return delivery(message_id, "request", fields, minutes)
+
+
+@pytest.mark.parametrize("runs", [[["new", "old"]], [["new"], ["old"]]], ids=["together", "older one later"])
+def test_the_newest_request_decides_the_landed_bytes(spark, tables, warehouse, tmp_path, runs):
+    requests = {"old": names_request(1, 0), "new": names_request(2, 5, "new")}
+    location, folder = tables(source_responses=ANSWERS), str(tmp_path / "landing")
+    for run in runs:
+        add_rows(location, "topic_messages", [requests[name] for name in run])
+        service.land_requested_files(spark, location, warehouse, landing_folder=folder)
+    assert tuples(read_landing_folder(spark, folder), "file_name", "content") == [(LONG_NAME, ANSWERS[1]["content"])]
+
+    assert tuples(service.load_notified_files(spark, location, warehouse), "outcome") == [("loaded",)] * 2
+    assert tuples(warehouse.read(datasets.STATE_NAMES.table), "message_id", "state_name") == [(1, "old"), (2, "new")]
+
+
+def test_the_backlog_resumes_between_its_stages(spark, tables, warehouse, monkeypatch):
+    location = tables(source_responses=ANSWERS, topic_messages=[names_request(2, 5, "new")])
+    with stopped(monkeypatch, after_commit=False, n_commits=2):
+        service.serve_request_backlog(spark, location, warehouse)
+    add_rows(location, "topic_messages", [names_request(1, 0), names_request(2, 5, "new")])
+    for _ in range(2):
+        served = service.serve_request_backlog(spark, location, warehouse)
+        assert tuples(served.drop("sha256")) == [("b", LONG_NAME, 2, 2, 2, 2)]
+    assert tuples(warehouse.read(datasets.STATE_NAMES.table), "state_name") == [("new",)] * 2
+
+
+def test_the_caller_can_supply_what_requests_leave_out(spark, tables, warehouse):
+    request = delivery(1, "request", {"id": "PRIMARY_CARE_ACCESS", "gcs_bucket": "b", "fileprefix": "care"})
+    answers = [{"address": f"u {state} Data - v1.xlsx", "http_status": 200, "content": b"xy"} for state in "AB"]
+    location = tables(topic_messages=[request], source_responses=answers)
+    defaults = {"PRIMARY_CARE_ACCESS": {"url": "u", "states": "A,B", "fileprefix": "unused"}}
+    landed = service.land_requested_files(spark, location, defaults=defaults)
+    assert tuples(landed, "file_name", "landed") == [("care-A.xlsx", True), ("care-B.xlsx", True)]
+
+    assert tuples(service.replay_refused_requests(spark, location, warehouse), "outcome") == [("no_defaults",)]
+    replayed = service.replay_refused_requests(spark, location, warehouse, defaults=defaults)
+    assert tuples(replayed) == [(1, "PRIMARY_CARE_ACCESS", "b", ["states", "url"], None, 2, 2, 4, "announced")]
+
+
+def test_a_waiting_notice_is_loaded_once_when_its_file_is_repaired(spark, tables, warehouse, monkeypatch):
+    def version(minutes, body):
+        return {"file_id": minutes, "bucket_name": "b", "file_name": "f", "landed_at": at(minutes), "body": body}
+
+    notice = delivery(1, "notice", {"id": "STATE_NAMES", "gcs_bucket": "b", "filename": "f"})
+    location = tables(topic_messages=[notice], landed_files=[version(1, "<html>")])
+    assert tuples(service.retry_failed_loads(spark, location, warehouse), "final_outcome") == [("rejected",)]
+    add_rows(location, "landed_files", [version(2, ANSWERS[0]["content"].decode()), version(3, "")])
+    with stopped(monkeypatch, after_commit=True, n_commits=2):
+        service.retry_failed_loads(spark, location, warehouse)
+    retried = service.retry_failed_loads(spark, location, warehouse)
+    assert tuples(retried) == [(1, "STATE_NAMES", "b", "missing", "loaded", at(2), 1)]
+    assert tuples(warehouse.read(datasets.STATE_NAMES.table), "ingestion_time") == [(at(2),)]
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "table"),
+    [
+        (case_feed.stream_latest_county_counts, "case_reports", case_feed.LATEST_COUNTS),
+        (case_feed.stream_case_rate_alerts, "case_reports", case_feed.ALERTS),
+        (monitoring.stream_landing_sessions, "landed_files", monitoring.SESSIONS),
+    ],
+    ids=["counts", "alerts", "sessions"],
+)
+def test_a_batch_of_one_row_rewrites_one_shard(spark, tables, warehouse, job, source, table):
+    def arrival(number, minutes):
+        file = {"file_id": number + minutes, "bucket_name": str(number), "file_name": "f", "body": ""}
+        report = {"fips": 1000 + number, "date": at().date(), "cases": 50 + minutes, "ingestion_time": at(minutes)}
+        return {**file, **report, "landed_at": at(minutes)}
+
+    county = {"state_fips_code": "01", "pop_total": 100, "ingestion_time": at()}
+    people = [{**county, "county_fips_code": f"{number:03d}"} for number in range(20)]
+    location = tables(population_history=people, **{source: [arrival(number, 0) for number in range(20)]})
+    n_rows = job(spark, location, warehouse).count()
+    add_rows(location, source, [arrival(7, 25)])
+    assert job(spark, location, warehouse).count() == n_rows
+    versions = sorted(Path(warehouse.folder.resolve(table.name).removeprefix("file:")).iterdir())
+    first, second = (len(list(version.glob("shard=*"))) for version in versions)
+    assert first > 10 and second == 1
+
+
 def test_a_late_file_joins_two_sessions(spark, tables, warehouse):
     def arrival(minutes, name="a"):
         return {"file_id": minutes, "bucket_name": "b", "file_name": name, "landed_at": at(minutes), "body": "é"}
