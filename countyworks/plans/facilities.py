@@ -20,7 +20,18 @@ from countyworks.operators.spatial import covering_areas
 from countyworks.plans import measures
 from countyworks.scratch import materialize, scratch_folder
 from countyworks.sinks.json_records import read_json_records, write_json_records
-from countyworks.sources.tables import TYPICAL_FACILITY_BYTES, read_table
+from countyworks.sinks.replacement import DERIVED
+from countyworks.sinks.warehouse import Mode, Table, Warehouse
+from countyworks.sources.tables import FACILITY_COLUMNS, TYPICAL_FACILITY_BYTES, ddl, read_table
+
+CLEAN_FACILITIES = Table(
+    "clean_facilities",
+    "facility_id bigint, member_ids array<bigint>, name string, address string, "
+    "lon double, lat double, geoid string, located_by string",
+    Mode.REPLACE,
+    properties=DERIVED,
+)
+FACILITIES_WITHOUT_ID = Table("ucf_without_id", ddl(FACILITY_COLUMNS), Mode.REPLACE)
 
 
 def locate_facilities(spark: SparkSession, location: str) -> DataFrame:
@@ -28,11 +39,7 @@ def locate_facilities(spark: SparkSession, location: str) -> DataFrame:
     facilities = read_table(spark, location, "care_facilities").select("id", "x_26", "y_27", "fips")
     is_usable = is_on_earth("x_26", "y_27")
     points = facilities.where(is_usable).select(F.col("x_26").alias("lon"), F.col("y_27").alias("lat")).distinct()
-    located = (
-        covering_areas(points, spread(measures.counties(spark, location)), "geoid", "county_geom")
-        .groupBy(F.col("lon").alias("x_26"), F.col("lat").alias("y_27"))
-        .agg(F.min("geoid").alias("located_geoid"))
-    )
+    located = _covering_counties(spark, location, points).toDF("x_26", "y_27", "located_geoid")
     verdict = (
         F.when(finite("x_26").isNull() | finite("y_27").isNull(), "no_point")
         .when(~is_usable, "bad_point")
@@ -61,6 +68,39 @@ def facility_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     return connected_components(facilities.select("id").distinct(), links).toDF("id", "group_id", "group_size")
 
 
+def clean_facility_registry(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store one record per real facility: its ids, the best of their rows, a repaired point and its true county.
+
+    The best row has a point, then a name, then the least id. ``located_by`` says whether the county covers the
+    ``point`` as given or with its coordinates ``swapped``, or is only ``stated``, or whether there is ``none``.
+    Rows without an id are set aside in ``ucf_without_id``.
+    """
+    registry, point = read_table(spark, location, "care_facilities"), ["x_26", "y_27"]
+    rows = registry.where(F.isnotnull("id")).select("id", "name", "address", *point, "fips")
+    readings = rows.select(F.stack(F.lit(2), *point, *reversed(point)).alias("lon", "lat"))
+    covered = materialize(_covering_counties(spark, location, readings.where(is_on_earth("lon", "lat")).distinct()))
+    for way, (x, y) in {"point": ("lon", "lat"), "swapped": ("lat", "lon")}.items():
+        place = F.struct("lon", "lat", "geoid", F.lit(way).alias("located_by"))
+        rows = lookup(rows, covered.select(x, y, place).toDF(*point, way), point, "left")
+
+    members = lookup(rows, facility_duplicate_groups(spark, location), ["id"])
+    preference = F.struct(F.isnull("place"), F.isnull("name"), "id", "name", "address", *point, "fips", "place")
+    chosen = (
+        members.withColumn("place", F.coalesce("point", "swapped"))
+        .groupBy(F.col("group_id").alias("facility_id"))
+        .agg(F.sort_array(F.collect_set("id")).alias("member_ids"), F.min(preference).alias("best"))
+        .select("*", "best.name", "best.address", "best.place.*", geoid_of("best.fips").alias("code"))
+    )
+    known = measures.counties(spark, location).select("geoid", "geoid").toDF("code", "stated")
+    records = lookup(chosen, known, ["code"], "left").withColumns({
+        "geoid": F.coalesce("geoid", "stated"),
+        "located_by": F.coalesce("located_by", F.when(F.isnull("stated"), "none").otherwise("stated")),
+    })
+    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse.commit({CLEAN_FACILITIES: records, FACILITIES_WITHOUT_ID: registry.where(F.isnull("id"))})
+    return spark.table(warehouse.register(CLEAN_FACILITIES))
+
+
 def similar_facility_names(spark: SparkSession, location: str, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """All pairs of facilities in one county whose names are nearly the same, for someone to look at.
 
@@ -103,3 +143,9 @@ def export_json_records(spark: SparkSession, location: str, export_folder: str |
     export_folder = export_folder or f"{scratch_folder(spark)}/facilities"
     write_json_records(records, export_folder)
     return read_json_records(spark, export_folder, records.schema)
+
+
+def _covering_counties(spark: SparkSession, location: str, points: DataFrame) -> DataFrame:
+    """``lon``, ``lat`` and the least ``geoid`` that covers it, for those of some distinct points that have one."""
+    covering = covering_areas(points, spread(measures.counties(spark, location)), "geoid", "county_geom")
+    return covering.groupBy("lon", "lat").agg(F.min("geoid").alias("geoid"))

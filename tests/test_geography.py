@@ -9,8 +9,7 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
-from countyworks.operators import regions
-from countyworks.plans import care_access, facilities, geography
+from countyworks.plans import care_access, facilities, facilities_sql, geography
 from countyworks.plans.measures_sql import WITH_MEASURES
 from tests.support import plain_maps
 from tests.support.compare import assert_same_rows, records, tuples
@@ -82,7 +81,7 @@ def test_shared_vertices(spark, location):
     assert_same_rows(geography.adjacency_from_boundaries(spark, location), expected)
 
 
-def test_locating_facilities(spark, location):
+def locator(location):
     pieces = [(code, polygon) for code, shape in shapes(location).items() for polygon in shape]
     low, high = (np.array([bound(polygon[0], axis=0) for _, polygon in pieces]) for bound in (np.min, np.max))
 
@@ -96,10 +95,41 @@ def test_locating_facilities(spark, location):
             return None, "outside"
         return code, "recovered" if fips is None else "agrees" if geoid(fips) == code else "differs"
 
+    return locate
+
+
+def test_locating_facilities(spark, location):
+    locate = locator(location)
     rows = [(row["id"], row["x_26"], row["y_27"], row["fips"]) for row in read_rows(location, "care_facilities")]
     assert_same_rows(facilities.locate_facilities(spark, location), [(*row, *locate(*row[1:])) for row in rows])
 
 
+def test_the_clean_registry(spark, location, warehouse):
+    locate, counties, registry = locator(location), shapes(location), read_rows(location, "care_facilities")
+    group_of = {row[0]: row[1] for row in tuples(run_sql(location, facilities_sql.FACILITY_DUPLICATE_GROUPS))}
+
+    def place(row):
+        readings = {"point": (row["x_26"], row["y_27"]), "swapped": (row["y_27"], row["x_26"])}
+        covered = ((*point, code, way) for way, point in readings.items() if (code := locate(*point, None)[0]))
+        stated = geoid(row["fips"])
+        return next(covered, (None, None, stated, "stated") if stated in counties else (None, None, None, "none"))
+
+    def preference(row):
+        values = [row[name] for name in ("id", "name", "address", "x_26", "y_27", "fips")]
+        ranks = [(0,) if value is None else (2,) if value != value else (1, value) for value in values]
+        return place(row)[0] is None, row["name"] is None, ranks
+
+    groups = defaultdict(list)
+    for row in sorted((row for row in registry if row["id"] is not None), key=preference):
+        groups[group_of[row["id"]]].append(row)
+    expected = [
+        (group, sorted({row["id"] for row in rows}), rows[0]["name"], rows[0]["address"], *place(rows[0]))
+        for group, rows in groups.items()
+    ]
+    assert_same_rows(facilities.clean_facility_registry(spark, location, warehouse), expected)
+    assert warehouse.read(facilities.FACILITIES_WITHOUT_ID).count() == sum(row["id"] is None for row in registry)
+
+
 def test_borders_count_and_holes_do_not(spark, tables):
     counties = [
         county("01003", f"POLYGON({square(0, 0, 4)}, {square(1, 1)})"),
@@ -147,27 +177,32 @@ def test_exported_records_survive_the_round_trip(spark, location, tables):
         assert json.loads(line) == row
 
 
+def outline_sides(outlines) -> dict[str, list[tuple]]:
+    """Each state's directed sides, with the vertices as complex numbers."""
+    sides = defaultdict(list)
+    for state, text in tuples(outlines, "state_fips_code", "outline"):
+        lines = ([complex(*vertex) for vertex in line] for line in plain_maps.polygons(text))
+        sides[state] += [side for line in lines for side in pairwise(line)]
+    return sides
+
+
+def enclosed_area(sides: list[tuple]) -> float:
+    assert Counter(start for start, _ in sides) == Counter(end for _, end in sides), "the lines do not close"
+    return sum((start.real - end.real) * (start.imag + end.imag) for start, end in sides) / 2
+
+
 def test_outlines_keep_the_area_and_stay_within_tolerance(spark, location):
     areas = Counter()
     for code, shape in shapes(location).items():
         areas[code[:-3]] += plain_maps.area(shape)
 
-    def outlines(tolerance):
-        pieces = defaultdict(list)
-        for state, text in tuples(geography.state_outlines(spark, location, tolerance), "state_fips_code", "outline"):
-            pieces[state] += plain_maps.polygons(text)
-        return pieces
-
-    def sides(polygons):
-        return (np.array([side for polygon in polygons for ring in polygon for side in pairwise(ring)]) @ [1, 1j]).T
-
-    exact, thinned = outlines(0.0), outlines(0.01)
+    exact, thinned = (outline_sides(geography.state_outlines(spark, location, tolerance)) for tolerance in (0.0, 0.01))
     assert exact.keys() == thinned.keys() == areas.keys()
     assert len(str(thinned)) < len(str(exact)) / 2
     for state in (state for state in areas if areas[state]):
-        assert plain_maps.area(exact[state]) == pytest.approx(areas[state])
-        start, end = sides(thinned[state])
-        offsets = sides(exact[state])[0][:, None] - start
+        assert enclosed_area(exact[state]) == pytest.approx(areas[state]) and enclosed_area(thinned[state]) > 0
+        start, end = np.transpose(thinned[state])
+        offsets = np.array(exact[state])[:, :1] - start
         nearest = np.clip((offsets / (end - start)).real, 0, 1) * (end - start)
         assert np.abs(offsets - nearest).min(axis=1).max() <= 0.01
 
@@ -181,26 +216,26 @@ def test_outline_of_a_state_around_another(spark, tables):
         county("03001"),
     ]
     outlines = geography.state_outlines(spark, tables(county_boundaries=counties))
-    summary = tuples(outlines, "state_fips_code", "state_counties", "n_holes", "outline")
-    assert [(*facts, plain_maps.area(plain_maps.polygons(outline))) for *facts, outline in summary] == [
-        ("01", 9, 0, 1),
-        ("01", 9, 1, 8),
-        ("02", 1, 0, 1),
-        ("03", 1, None, 0),
-    ]
+    assert {state: enclosed_area(sides) for state, sides in outline_sides(outlines).items()} == {"01": 9, "02": 1, "03": 0}
+    sizes = outlines.groupBy("state_fips_code", "state_counties").sum("n_vertices")
+    assert_same_rows(sizes, [("01", 9, 12 + 4 + 4), ("02", 1, 4), ("03", 1, None)])
 
 
 def test_states_agree_on_their_thinned_border(spark, tables):
     border = ", ".join(f"{round(math.sin(step) / 50, 4) + 0.0} {step / 50}" for step in range(151))
     halves = [county(f"0{n}001", f"POLYGON(({border}, {x} 3, {x} 0, 0.0 0.0))") for n, x in ((1, -2), (2, 2))]
-    outlines = tuples(geography.state_outlines(spark, tables(county_boundaries=halves)), "outline")
-    west, east = ({(x, y) for x, y in plain_maps.polygons(text)[0][0] if abs(x) < 1} for (text,) in outlines)
+    outlines = outline_sides(geography.state_outlines(spark, tables(county_boundaries=halves)))
+    west, east = ({start for start, _ in sides if abs(start.real) < 1} for sides in outlines.values())
     assert west == east and 10 < len(west) < 100
 
 
-@pytest.mark.parametrize("tile_size", [1024, 7])
-def test_service_regions_are_connected_and_served(spark, location, monkeypatch, tile_size):
-    monkeypatch.setattr(regions, "PLACES_PER_TILE", tile_size)
+def test_service_regions_do_not_depend_on_partitioning(spark, small_location, configure):
+    expected = geography.service_regions(spark, small_location, 150_000).toArrow()
+    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert_same_rows(geography.service_regions(spark, small_location, 150_000), expected)
+
+
+def test_service_regions_are_connected_and_served(spark, location):
     counties, members = shapes(location), defaultdict(list)
     neighbors = adjacency(listed_pairs(location), counties)
     assigned = records(geography.service_regions(spark, location, 300_000))
