@@ -65,8 +65,9 @@ def reproduction_numbers(spark: SparkSession, location: str) -> DataFrame:
     """Per county and week, the new cases that each case led to, with a 95% interval. Above 1 the outbreak grows.
 
     This is the estimate of Cori, Ferguson, Fraser and Cauchemez (2013) on the repaired series: the week's
-    cases over those of the weeks ending 1 to 14 days earlier, weighted by the serial interval. Weeks with
-    too few cases, or without three weeks of reports behind them, are left out.
+    cases over those of the weeks ending 1 to 14 days earlier, weighted by the serial interval. A week with
+    few cases, or none before it, has a wide interval and is marked as not ``is_reliable``. So is a week without
+    three weeks of reports behind it, which has no estimate.
     """
     by_date = Window.partitionBy("fips").orderBy("date")
     pressure = sum(F.lag("new_cases", days).over(by_date) * weight for days, weight in serial_weights().items())
@@ -80,7 +81,7 @@ def reproduction_numbers(spark: SparkSession, location: str) -> DataFrame:
         repaired_case_series(spark, location)
         .withColumn("new_cases", F.col("cases") - F.lag("cases", 7).over(by_date))
         .withColumn("pressure", pressure)
-        .where((weekday("date") == SUNDAY) & (F.col("new_cases") >= MIN_WEEKLY_CASES) & (F.col("pressure") > 0))
+        .where(weekday("date") == SUNDAY)
         .select(
             "fips",
             week_start("date").alias("week_start"),
@@ -88,6 +89,7 @@ def reproduction_numbers(spark: SparkSession, location: str) -> DataFrame:
             (shape / rate).alias("reproduction_number"),
             quantile(-Z_95).alias("low"),
             quantile(Z_95).alias("high"),
+            ((F.col("new_cases") >= MIN_WEEKLY_CASES) & (F.col("pressure") > 0)).eqNullSafe(True).alias("is_reliable"),
         )
     )
 

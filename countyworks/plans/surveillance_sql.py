@@ -25,17 +25,20 @@ REPRODUCTION_NUMBERS = f"""
 WITH weights (delay, weight) AS (VALUES {", ".join(map(str, serial_weights().items()))}),
 days AS (
     SELECT fips, date, cases - lag(cases) OVER (PARTITION BY fips ORDER BY date) AS new_cases
-    FROM ({REPAIRED_CASE_SERIES}) QUALIFY new_cases IS NOT NULL),
+    FROM ({REPAIRED_CASE_SERIES})),
 exposed AS (
-    SELECT now.*, sum(earlier.new_cases * weight::DOUBLE) AS pressure
+    SELECT now.fips, now.date, sum(earlier.new_cases * weight::DOUBLE) AS pressure
     FROM days now JOIN days earlier USING (fips) JOIN weights ON now.date - earlier.date = delay
-    GROUP BY ALL HAVING count(*) = 14),
+    GROUP BY ALL HAVING count(earlier.new_cases) = 14),
 weeks AS (
-    SELECT fips, date_trunc('week', date)::DATE AS week_start, sum(new_cases)::BIGINT AS n, sum(pressure) AS total
-    FROM exposed GROUP BY ALL HAVING count(*) = 7 AND n >= 12 AND total > 0)
+    SELECT fips, date_trunc('week', date)::DATE AS week_start,
+           if(count(new_cases) = 7, sum(new_cases), NULL)::BIGINT AS n,
+           if(count(pressure) = 7, sum(pressure), NULL) AS total
+    FROM days LEFT JOIN exposed USING (fips, date) GROUP BY ALL HAVING max(isodow(date)) = 7)
 SELECT fips, week_start, n AS new_cases, (n + 1) / (total + 0.2) AS reproduction_number,
        reproduction_number * (1 - 1 / (9 * (n + 1)) - 1.96 / sqrt(9 * (n + 1))) ** 3 AS low,
-       reproduction_number * (1 - 1 / (9 * (n + 1)) + 1.96 / sqrt(9 * (n + 1))) ** 3 AS high
+       reproduction_number * (1 - 1 / (9 * (n + 1)) + 1.96 / sqrt(9 * (n + 1))) ** 3 AS high,
+       coalesce(n >= 12 AND total > 0, false) AS is_reliable
 FROM weeks
 """
 

@@ -164,7 +164,7 @@ def test_reproduction_numbers_recover_those_of_a_made_up_outbreak(spark, tables)
             daily.append(dice.poisson(number * sum(daily[-delay] * weight for delay, weight in weights.items())))
         for day, cases in enumerate(np.cumsum(daily).tolist()):
             reports.append({"fips": fips, "date": at(days=day).date(), "cases": cases, "ingestion_time": at()})
-    weeks = surveillance.reproduction_numbers(spark, tables(case_reports=reports)).toPandas()
+    weeks = surveillance.reproduction_numbers(spark, tables(case_reports=reports)).where("is_reliable").toPandas()
     true_numbers = weeks.fips.map(truth)
     assert len(weeks) == 5 * len(truth)
     assert (weeks.reproduction_number - true_numbers).abs().mean() < 0.05
