@@ -7,6 +7,7 @@ stamped with the time at which the location's last file landed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,33 +17,41 @@ from countyworks.functions.dates import hour_label, load_timestamp
 from countyworks.functions.geo import geo_point
 from countyworks.functions.keys import geoid_of, state_of
 from countyworks.functions.numbers import row_sum
-from countyworks.functions.text import utf8_text
+from countyworks.functions.text import normalize_header, utf8_text
 from countyworks.ingest import datasets
-from countyworks.ingest.intake import accepted, read_notices, read_requests
+from countyworks.ingest.intake import read_notices, read_requests
 from countyworks.operators.binding import bind_by_name
-from countyworks.operators.columns import rename_exact, select_exact
+from countyworks.operators.columns import cast_strictly, drop_exact, normalize_names, rename_exact, select_exact
 from countyworks.operators.frames import spread, union_by_name
 from countyworks.operators.grouping import nest, nest_in_order
 from countyworks.operators.joins import lookup
 from countyworks.plans import measures
 from countyworks.plans.derived import facility_record, legacy_facility_count
-from countyworks.plans.loads import INCOME_PREFIX
+from countyworks.plans.loads import FACILITY_FILE_NAME, INCOME_PREFIX
 from countyworks.scratch import materialize
 from countyworks.sinks.history import append_history
 from countyworks.sinks.replacement import store_query
-from countyworks.sinks.warehouse import Warehouse
-from countyworks.sources.grids import parse_values_json, select_positions, well_formed
+from countyworks.sinks.skipped import list_skipped_files, skipped_files_table
+from countyworks.sinks.warehouse import Table, Warehouse
+from countyworks.sources.grids import parse_csv, parse_values_json, select_positions, stack_grids, well_formed
 from countyworks.sources.landing import landed_text_files, landed_workbooks
 from countyworks.sources.tables import (
     DEATH_COLUMNS,
     FACILITY_COLUMNS,
     INCOME_COLUMNS,
     PHYSICIAN_COLUMNS,
+    RACE_VARIABLES,
     SMALL_GROUP_COUNTS,
     read_table,
 )
 from countyworks.sources.workbooks import parse_sheet
 
+UNREADABLE_MEASURE_SHEETS = skipped_files_table("unreadable_measure_sheets")
+MALFORMED_INCOME_FILES = skipped_files_table("malformed_income_files")
+MALFORMED_DEATH_FILES = skipped_files_table("malformed_death_files")
+REJECTED_INCOME_FILES = skipped_files_table("rejected_income_files")
+REJECTED_POPULATION_FILES = skipped_files_table("rejected_population_files")
+
 
 def message_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Every request and notice with the reason why the service would refuse it, if any."""
@@ -51,15 +60,50 @@ def message_verdicts(spark: SparkSession, location: str) -> DataFrame:
     return judged.select("message_id", "topic", "reject_reason")
 
 
-def measure_sheet_records(spark: SparkSession, location: str) -> DataFrame:
-    """The cells that the physician load takes from each data row of each workbook, as stored."""
-    return _measure_sheets(spark, location).select("file_id", F.posexplode("records").alias("record_no", "cells"))
+def measure_sheet_records(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """All cells of each data row of each workbook's measure sheet, as stored. Workbooks without it are listed."""
+    sheets = _measure_sheets(spark, location, warehouse)
+    return sheets.select("file_id", F.posexplode("records").alias("record_no", "cells"))
+
 
+def physician_cells(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The cells of those rows that the physician load takes, before any is typed or a workbook rejected for one."""
+    sheets = _measure_sheets(spark, location, warehouse, datasets.PHYSICIAN_POSITIONS)
+    return select_positions(sheets, {name: index for index, name in enumerate(PHYSICIAN_COLUMNS)}, "file_id")
 
-def physician_cells(spark: SparkSession, location: str) -> DataFrame:
-    """The same cells under their column names, before any is typed or a workbook rejected for one."""
-    positions = {name: index for index, name in enumerate(PHYSICIAN_COLUMNS)}
-    return select_positions(_measure_sheets(spark, location), positions, "file_id")
+
+def income_records(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The records of all income files as text, without the columns that only echo the request. Bad files are listed.
+
+    ``state`` and ``county`` go, while ``STATE`` and ``COUNTY`` stay.
+    """
+    grids = parse_values_json(_income_files(spark, location).withColumn("body", utf8_text("content")))
+    stacked = stack_grids(_without_skipped(grids, "defect", warehouse, MALFORMED_INCOME_FILES), "file_id")
+    return drop_exact(stacked, [name for name in ("state", "county", "time") if name in stacked.columns])
+
+
+def population_counts(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The counts in the loadable population files as integers, under the publisher's names. Other files are listed."""
+    files = spread(landed_text_files(spark, location).where(F.col("file_name") == "population_by_race.json"))
+    judged = datasets.POPULATION_BY_RACE.parse(files.withColumn("text", utf8_text("content"))).drop("rows")
+    loadable = _without_skipped(judged, "reject_reason", warehouse, REJECTED_POPULATION_FILES)
+    grids = parse_values_json(loadable.withColumnRenamed("text", "body"))
+    text = stack_grids(grids, "file_id", names=["state", "county", *RACE_VARIABLES])
+    return cast_strictly(text, dict.fromkeys(RACE_VARIABLES, "bigint"), required=list(RACE_VARIABLES))
+
+
+def death_records(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The records of all death files as text, under the names that their headers give. Bad files are listed."""
+    files = spread(landed_text_files(spark, location).where(F.col("file_name") == "covid_deaths.csv"))
+    grids = parse_csv(files.withColumn("body", utf8_text("content")))
+    collides = F.size(F.array_distinct(F.transform("header", normalize_header))) < F.size("header")
+    judged = grids.withColumn("defect", F.coalesce("defect", F.when(collides, "names collide once normalized")))
+    grids = _without_skipped(judged, "defect", warehouse, MALFORMED_DEATH_FILES).withColumn("names", F.sort_array("header"))
+    layouts = sorted(names for (names,) in grids.select("names").distinct().collect()) or [[]]
+    return union_by_name(
+        normalize_names(stack_grids(grids.where(F.col("names") == F.lit(names)), "file_id", names=names))
+        for names in layouts
+    )
 
 
 def edge_codes(spark: SparkSession, location: str) -> DataFrame:
@@ -87,9 +131,10 @@ def other_population_sums(spark: SparkSession, location: str) -> DataFrame:
     return loads.select("geoid", "ingestion_time", "pop_other", row_sum(SMALL_GROUP_COUNTS).alias("sum_of_parts"))
 
 
-def all_income_estimates(spark: SparkSession, location: str) -> DataFrame:
-    """The income history stacked with the rows of every loadable income file, which also have a ``file_id``."""
-    parsed = accepted(datasets.HOUSEHOLD_INCOME.parse(_income_files(spark, location)))
+def all_income_estimates(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The income history stacked with the rows of the income files, which have a ``file_id``. Bad files are listed."""
+    parsed = datasets.HOUSEHOLD_INCOME.parse(_income_files(spark, location))
+    parsed = _without_skipped(parsed, "reject_reason", warehouse, REJECTED_INCOME_FILES)
     landed = parsed.select("file_id", F.col("landed_at").alias("ingestion_time"), F.inline("rows"))
     return union_by_name([read_table(spark, location, "income_history"), landed])
 
@@ -134,12 +179,15 @@ def archive_neighbor_lists(
 def archive_income_files(
     spark: SparkSession, location: str, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Append all well-formed income files under types detected from their values, so that no value is refused."""
+    """Append all well-formed income files under types detected from their values, so that no value is refused.
+
+    The other files are listed.
+    """
     warehouse, loaded_at = warehouse or Warehouse.scratch(spark), loaded_at or _last_landing(spark, location)
     grids = parse_values_json(_income_files(spark, location).withColumn("body", utf8_text("content")))
     names = [name.upper() for name in INCOME_COLUMNS]
     bound = bind_by_name(grids, dict.fromkeys(INCOME_COLUMNS, "string"), names, allow_absent=True, allow_extra=True)
-    text = materialize(accepted(bound).select(F.inline("rows")))
+    text = _without_skipped(bound, "reject_reason", warehouse, MALFORMED_INCOME_FILES).select(F.inline("rows"))
     return warehouse.read(append_history(warehouse, "raw_income", text, loaded_at=loaded_at))
 
 
@@ -193,15 +241,15 @@ def facilities_by_county(spark: SparkSession, location: str) -> DataFrame:
 
 
 def first_facility_names(spark: SparkSession, location: str) -> DataFrame:
-    """The name in the first element of each list, on which the legacy count depends."""
-    return facilities_by_county(spark, location).select("geoid", F.get("ucf_ids", 0)["name"].alias("first_name"))
+    """The name of the first facility in each version of the registry file, on which the legacy count depends."""
+    first_name = F.get("rows", 0)["name"].alias("first_name")
+    return _registry_versions(spark, location).select("file_id", first_name, "reject_reason")
 
 
 def legacy_facility_counts(spark: SparkSession, location: str) -> DataFrame:
-    """The true length of each list beside the legacy count, to find the counties that it reports as empty."""
-    return facilities_by_county(spark, location).select(
-        "geoid", F.size("ucf_ids").alias("n_listed"), legacy_facility_count("ucf_ids").alias("legacy_count")
-    )
+    """The true number of facilities in each of those versions beside the legacy count, which may call it empty."""
+    counts = F.array_size("rows").alias("n_listed"), legacy_facility_count("rows").alias("legacy_count")
+    return _registry_versions(spark, location).select("file_id", *counts, "reject_reason")
 
 
 def legacy_facility_matches(spark: SparkSession, location: str) -> DataFrame:
@@ -243,9 +291,24 @@ def _last_landing(spark: SparkSession, location: str) -> datetime | None:
     return None if micros is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
 
 
-def _measure_sheets(spark: SparkSession, location: str) -> DataFrame:
-    layout = (datasets.MEASURE_SHEET, datasets.MEASURE_TITLE_ROWS, datasets.PHYSICIAN_POSITIONS)
-    return well_formed(parse_sheet(spread(landed_workbooks(spark, location)), *layout))
+def _without_skipped(parsed: DataFrame, reason: str, warehouse: Warehouse | None, table: Table) -> DataFrame:
+    """The parsed files against which there is no ``reason``. The others are listed in the table."""
+    judged = materialize(parsed.drop("content", "body").withColumnRenamed(reason, "defect"))
+    list_skipped_files(warehouse or Warehouse.scratch(parsed.sparkSession), table, judged)
+    return well_formed(judged)
+
+
+def _measure_sheets(
+    spark: SparkSession, location: str, warehouse: Warehouse | None, positions: Sequence[int] = ()
+) -> DataFrame:
+    layout = (datasets.MEASURE_SHEET, datasets.MEASURE_TITLE_ROWS, positions)
+    sheets = parse_sheet(spread(landed_workbooks(spark, location)), *layout)
+    return _without_skipped(sheets, "defect", warehouse, UNREADABLE_MEASURE_SHEETS)
+
+
+def _registry_versions(spark: SparkSession, location: str) -> DataFrame:
+    files = spread(landed_text_files(spark, location).where(F.col("file_name") == FACILITY_FILE_NAME))
+    return datasets.CARE_FACILITIES.parse(files).withColumn("rows", F.when(F.isnull("reject_reason"), F.col("rows")))
 
 
 def _income_files(spark: SparkSession, location: str) -> DataFrame:

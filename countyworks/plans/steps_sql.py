@@ -52,11 +52,6 @@ FACILITY_RECORDS = f"SELECT {geoid('fips')} AS geoid, {FACILITY_RECORD} AS facil
 FACILITIES_BY_COUNTY = f"""
 SELECT geoid, {SORTED_FACILITIES} AS ucf_ids FROM ({FACILITY_RECORDS}) WHERE geoid IS NOT NULL GROUP BY geoid
 """
-FIRST_FACILITY_NAMES = f"SELECT geoid, ucf_ids[1].name AS first_name FROM ({FACILITIES_BY_COUNTY})"
-LEGACY_FACILITY_COUNTS = f"""
-SELECT geoid, len(ucf_ids)::INTEGER AS n_listed, if(ucf_ids[1].name IS NULL, 0, n_listed) AS legacy_count
-FROM ({FACILITIES_BY_COUNTY})
-"""
 LEGACY_FACILITY_MATCHES = """
 SELECT county_fips_code AS geoid, id, name
 FROM county_boundaries LEFT JOIN care_facilities ON county_fips_code = fips::VARCHAR

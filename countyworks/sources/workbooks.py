@@ -48,32 +48,34 @@ def parse_cells(workbooks: DataFrame) -> DataFrame:
     """
 
     @F.udf(f"struct<cells array<{_CELL_TYPE}>, defect string>", useArrow=True)
-    def decode(content: bytes):
+    def decode_workbook(content: bytes):
         try:
             return {"cells": list(_read_cells(content)), "defect": None}
         except _DAMAGE as error:
             return {"cells": None, "defect": f"unreadable workbook: {error}"}
 
-    return _unpack(workbooks, decode)
+    return _unpack(workbooks, decode_workbook)
 
 
-def parse_sheet(workbooks: DataFrame, sheet_name: str, skip_rows: int, positions: Sequence[int]) -> DataFrame:
+def parse_sheet(workbooks: DataFrame, sheet_name: str, skip_rows: int, positions: Sequence[int] = ()) -> DataFrame:
     """Replace ``content`` by a grid (``header``, ``records``, ``defect``) of one sheet.
 
-    There is a record for each row below the first ``skip_rows`` that has any value. It holds the cells
-    at the zero-based ``positions``, which are also the header; other cells never leave the decoder.
+    There is a record for each row below the first ``skip_rows`` that has any value, up to its last one. If zero-based
+    ``positions`` are given, it holds those cells instead, and they are the header; other cells never leave the decoder.
     """
 
     @F.udf("struct<records array<array<string>>, defect string>", useArrow=True)
-    def decode(content: bytes):
+    def decode_workbook(content: bytes):
         try:
             rows = groupby(_read_cells(content, sheet_name), key=itemgetter(1))
             values = ({cell[2]: cell[3] for cell in cells} for row_no, cells in rows if row_no > skip_rows)
-            return {"records": [[row.get(position) for position in positions] for row in values], "defect": None}
+            records = [[row.get(position) for position in positions or range(max(row) + 1)] for row in values]
+            return {"records": records, "defect": None}
         except _DAMAGE as error:
             return {"records": None, "defect": f"unreadable workbook: {error}"}
 
-    return _unpack(workbooks, decode).withColumn("header", F.lit([str(position) for position in positions]))
+    header = F.lit([str(position) for position in positions]).cast("array<string>")
+    return _unpack(workbooks, decode_workbook).withColumn("header", header)
 
 
 def _unpack(workbooks: DataFrame, decode) -> DataFrame:

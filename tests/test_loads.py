@@ -144,15 +144,60 @@ def test_reports_run_on_the_refreshed_warehouse(spark, small_location, warehouse
         assert_same_rows(published, expected)
 
 
-def test_measure_sheet_steps(spark, location):
-    workbooks = versions(location, "landed_workbooks")
-    sheets = {file["file_id"]: attempt(plain_files.measure_records, file["content"]) or [] for file in workbooks}
-    numbered = [(file_id, number, cells) for file_id, sheet in sheets.items() for number, cells in enumerate(sheet)]
-    assert_same_rows(steps.measure_sheet_records(spark, location), numbered)
-    assert_same_rows(steps.physician_cells(spark, location), [(file_id, *cells) for file_id, _, cells in numbered])
+def assert_lists_skipped(warehouse, table, parsed):
+    assert_same_rows(warehouse.read(table).select("file_id"), [(file["file_id"],) for file, rows in parsed if rows is None])
+
+
+def test_measure_sheet_steps(spark, location, warehouse):
+    sheets = [(file, attempt(plain_files.measure_rows, file["content"])) for file in versions(location, "landed_workbooks")]
+    rows = [(file["file_id"], number, cells) for file, sheet in sheets for number, cells in enumerate(sheet or [])]
+    whole = [(*key, [cells.get(column) for column in range(max(cells) + 1)]) for *key, cells in rows]
+    assert_same_rows(steps.measure_sheet_records(spark, location, warehouse), whole)
+    assert_lists_skipped(warehouse, steps.UNREADABLE_MEASURE_SHEETS, sheets)
+    chosen = [(file_id, *map(cells.get, (0, 1, 2, 108, 109, 110))) for file_id, _, cells in rows]
+    assert_same_rows(steps.physician_cells(spark, location), chosen)
+
+
+def test_column_steps_on_published_files(spark, location, warehouse):
+    def assert_records(result, grids, rename):
+        named = [
+            {"file_id": file["file_id"], **dict(zip(map(rename, grid[0]), record))}
+            for file, grid in grids
+            if grid
+            for record in grid[1]
+        ]
+        assert {name for record in named for name in record} - {None} <= set(result.columns)
+        assert_same_rows(result, [tuple(map(record.get, result.columns)) for record in named])
+
+    deaths = [
+        (file, grid if grid and len({*map(plain_files.normalized, grid[0])}) == len(grid[0]) else None)
+        for file, grid in parsed_versions(location, "covid_deaths.csv", plain_files.csv_grid)
+    ]
+    assert_records(steps.death_records(spark, location, warehouse), deaths, plain_files.normalized)
+    assert_lists_skipped(warehouse, steps.MALFORMED_DEATH_FILES, deaths)
+
+    files = [file for file in versions(location) if file["file_name"].startswith("SAIPE")]
+    income, echoes = steps.income_records(spark, location), {"state", "county", "time"}
+    assert echoes.isdisjoint(income.columns)
+    grids = [(file, attempt(plain_files.json_grid, file["content"])) for file in files]
+    assert_records(income, grids, lambda name: None if name in echoes else name)
+
+    people = parsed_versions(location, "population_by_race.json", plain_files.population)
+    counts = [(file["file_id"], *row[10:], *row[:9]) for file, rows in people for row in rows or []]
+    assert_same_rows(steps.population_counts(spark, location, warehouse), counts)
+    assert_lists_skipped(warehouse, steps.REJECTED_POPULATION_FILES, people)
+
+
+def test_registry_steps(spark, location):
+    parsed = [(file["file_id"], rows) for file, rows in parsed_versions(location, loads.FACILITY_FILE_NAME, plain_files.facilities)]
+    names = [(file_id, rows[0][1] if rows else None) for file_id, rows in parsed]
+    assert_same_rows(steps.first_facility_names(spark, location).drop("reject_reason"), names)
+    sizes = [None if rows is None else len(rows) for _, rows in parsed]
+    counts = [(file_id, size, 0 if name is None else size) for (file_id, name), size in zip(names, sizes)]
+    assert_same_rows(steps.legacy_facility_counts(spark, location).drop("reject_reason"), counts)
 
 
-def test_income_steps(spark, location):
+def test_income_steps(spark, location, warehouse):
     files = [file for file in versions(location) if file["file_name"].startswith("SAIPE")]
     landed = [
         (*row, file["landed_at"], file["file_id"])
@@ -161,15 +206,12 @@ def test_income_steps(spark, location):
     ]
     columns = [*INCOME_COLUMNS, "ingestion_time"]
     stored = [(*(row[name] for name in columns), None) for row in read_rows(location, "income_history")]
-    assert_same_rows(steps.all_income_estimates(spark, location), landed + stored)
+    assert_same_rows(steps.all_income_estimates(spark, location, warehouse), landed + stored)
+    parsed = [(file, attempt(plain_files.income, file["content"])) for file in files]
+    assert_lists_skipped(warehouse, steps.REJECTED_INCOME_FILES, parsed)
 
     grids = filter(None, (attempt(plain_files.json_grid, file["content"]) for file in files))
     named = [dict(zip(header, record)) for header, records in grids for record in records]
-    typed_columns = []
-    for name in INCOME_COLUMNS:
-        texts = [record.get(name.upper()) for record in named]
-        values = [text for text in texts if text is not None]
-        is_code = any(len(value) > 1 and value.isdigit() and value[0] == "0" for value in values)
-        kind = "string" if is_code else plain_files.detected_type(values)
-        typed_columns.append([plain_files.typed(text, kind) for text in texts])
+    texts = ([record.get(name.upper()) for record in named] for name in INCOME_COLUMNS)
+    typed_columns = [plain_files.detected_column(column)[1] for column in texts]
     assert_same_rows(steps.archive_income_files(spark, location).drop("ingestion_time"), list(zip(*typed_columns)))
