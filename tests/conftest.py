@@ -9,8 +9,10 @@ from countyworks.session import build_session
 from countyworks.sinks.warehouse import Warehouse
 from tests.support.tables import write_awkward_copy, write_tables
 
+# The folder odd, where there is one, is sf0.01 with nulls, repeated rows and repeated keys.
 # TEST_DATASETS can name other folders below TEST_DATA_DIR for a longer run.
-DATASETS = os.environ.get("TEST_DATASETS", "sf0.01,awkward").split(",")
+GIVEN = "odd" if Path(os.environ["TEST_DATA_DIR"], "odd").is_dir() else "sf0.01"
+DATASETS = os.environ.get("TEST_DATASETS", f"{GIVEN},awkward").split(",")
 
 
 @pytest.fixture(scope="session")

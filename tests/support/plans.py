@@ -3,8 +3,10 @@
 import re
 
 # Operators that pair everything with everything, run Python row by row, or gather all rows in one window.
+# Evaluation type 101 is a row function with Arrow transport; it is in order where a row is a whole workbook.
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
+    r"|Arguments: \[(?!decode_workbook).*\[pythonUDF.*\], 101\b"
 )
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from countyworks.jobs import all_jobs
 from tests.support.compare import assert_same_rows
+from tests.support.plans import UNSCALABLE, plans_run_by
 from tests.support.tables import run_sql
 
 
@@ -16,5 +17,6 @@ def _statement(job) -> str | None:
 
 
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if _statement(job)], ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, location, job):
-    assert_same_rows(job(spark, location), run_sql(location, _statement(job)))
+def test_job_matches_its_sql_with_scalable_plans(spark, location, job):
+    plans = plans_run_by(spark, lambda: assert_same_rows(job(spark, location), run_sql(location, _statement(job))))
+    assert not any(map(UNSCALABLE.search, plans))

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from countyworks import cli
 from countyworks.jobs import all_jobs
-from countyworks.plans import incidence, loads
+from countyworks.operators import graphs, joins, skew
+from countyworks.plans import care_access, case_history, derived, facilities, geography, incidence, loads, quality
 from tests.support.compare import assert_same_rows
 from tests.support.plans import UNSCALABLE, plans_run_by
+from tests.support.tables import write_awkward_copy
 
 # An overall row, a row for each table, and a row for each rule.
 ROWS_WITHOUT_INPUT = {"approx_reporting_coverage": 1, "refresh_warehouse": 10, "rule_violations": 13}
@@ -26,6 +29,34 @@ def test_job_runs_on_empty_tables_with_scalable_plans(spark, tables, configure,
         assert "BroadcastExchange" not in plan, "a broadcast is forced, whatever the size"
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        care_access.impute_physician_rates,
+        case_history.compact_case_history,
+        derived.deaths_with_facilities,
+        facilities.similar_facility_names,
+        geography.adjacency_components,
+        geography.state_outlines,
+        quality.source_freshness,
+    ],
+)
+def test_the_paths_for_large_and_skewed_input_scale_and_agree(spark, data_root, tmp_path, configure, monkeypatch, job):
+    location = write_awkward_copy(data_root / "sf0.001", tmp_path)
+    expected = job(spark, location).drop("uuid").toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 5)
+    monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", 15)
+    monkeypatch.setattr(joins, "MIN_OUTPUT_BYTES_PER_TASK", 1)
+    plans = plans_run_by(spark, lambda: assert_same_rows(job(spark, location).drop("uuid"), expected))
+    assert expected and not any(UNSCALABLE.search(plan) or "BroadcastExchange" in plan for plan in plans)
+
+
+def test_the_plan_check_sees_row_functions_with_arrow_transport(spark):
+    (plan,) = plans_run_by(spark, spark.range(1).select(F.udf(lambda one: one, "bigint", useArrow=True)("id")).collect)
+    assert UNSCALABLE.search(plan)
+
+
 def test_scans_are_pruned_and_rankings_limited_before_the_shuffle(spark, small_location):
     (plan,) = plans_run_by(spark, incidence.top_counties_by_incidence(spark, small_location).collect)
     assert "ReadSchema: struct<date:date,fips:bigint,cases:bigint,ingestion_time:timestamp>" in plan
