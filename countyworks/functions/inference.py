@@ -15,7 +15,9 @@ from countyworks.functions.text import COMMON_PATTERNS, TYPE_PATTERNS, all_fit,
 _BIT = {data_type: 1 << index for index, data_type in enumerate(COMMON_PATTERNS)}
 
 
-def types_fitting(text: Column, keep_leading_zeros: bool = False, patterns: Mapping[str, str] = TYPE_PATTERNS) -> Column:
+def types_fitting(
+    text: Column, keep_leading_zeros: bool = False, patterns: Mapping[str, str] = TYPE_PATTERNS
+) -> Column:
     """The types that a text fits; null for null. With ``keep_leading_zeros`` a code such as ``01001`` fits none."""
     settled = F.when(text.isNull(), None).when(_is_code(text) & keep_leading_zeros, 0)
     return _type_bits(settled, patterns, lambda data_type: fits(text, data_type, patterns))

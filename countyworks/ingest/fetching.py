@@ -109,7 +109,8 @@ def serve_requests(
 
 def newest_downloads(downloads: DataFrame) -> DataFrame:
     """For each file, the successful download of the newest request, which is the one that its bucket holds."""
-    return greatest_row(downloads.where("landed"), FILE_KEY, ["publish_time", "message_id", "download_key", "fetch_run"])
+    newest = ["publish_time", "message_id", "download_key", "fetch_run"]
+    return greatest_row(downloads.where("landed"), FILE_KEY, newest)
 
 
 def download_once(publishers: Publishers, wanted: DataFrame, run: str = "") -> DataFrame:

@@ -87,7 +87,8 @@ def retry_loads(warehouse: Warehouse, deliveries: DataFrame, files: DataFrame, b
     """
     failed = warehouse.read(LOADS).where("outcome IN ('missing', 'rejected')")
     failed = failed.join(warehouse.read(RECOVERED_LOADS), "message_id", "left_anti")
-    notices = intake.read_notices(lookup(deliveries, failed.selectExpr("message_id", "outcome AS first_outcome"), ["message_id"]))
+    first_outcomes = failed.selectExpr("message_id", "outcome AS first_outcome")
+    notices = intake.read_notices(lookup(deliveries, first_outcomes, ["message_id"]))
     waiting = materialize(
         notices.drop("fields", "envelope").withColumns({
             "file_set": F.sha2(F.to_json(F.array("source_id", "bucket_name", *_FILLABLE)), 256),
@@ -95,9 +96,12 @@ def retry_loads(warehouse: Warehouse, deliveries: DataFrame, files: DataFrame, b
         })
     )
     periods = materialize(_ready_periods(waiting, files))
-    timed = as_of_join(waiting, periods, ["file_set"], probe_time="earliest", event_order=["until", "since"], forward=True)
+    timed = as_of_join(
+        waiting, periods, ["file_set"], probe_time="earliest", event_order=["until", "since"], forward=True
+    )
     loaded_at = F.when(F.isnotnull("since"), F.greatest("since", "earliest"))
-    attempts = materialize(timed.withColumns({"loaded_at": loaded_at, "publish_time": F.coalesce(loaded_at, F.lit(_END_OF_TIME))}))
+    tried_at = F.coalesce(loaded_at, F.lit(_END_OF_TIME))
+    attempts = materialize(timed.withColumns({"loaded_at": loaded_at, "publish_time": tried_at}))
 
     loads = loads_as_published(attempts, files)
     retries = attempts.join(loads.outcomes.selectExpr("message_id", "outcome AS final_outcome", "n_rows"), "message_id")
@@ -112,11 +116,14 @@ def retry_loads(warehouse: Warehouse, deliveries: DataFrame, files: DataFrame, b
 def _ready_periods(notices: DataFrame, files: DataFrame) -> DataFrame:
     """For each ``file_set``, the periods ``since`` and ``until`` which, inclusive, a load of it would succeed."""
     owner = ["file_set", "source_id", "bucket_name"]
-    members = materialize(named_files(notices.select(*owner, *_FILLABLE).distinct(), files.where("NOT is_workbook"), *owner))
+    file_sets = notices.select(*owner, *_FILLABLE).distinct()
+    members = materialize(named_files(file_sets, files.where("NOT is_workbook"), *owner))
     contents, file = files.withColumn("content_key", version_key()), ["source_id", *_FILE]
-    versions = materialize(lookup(contents.select(*_FILE, *VERSION_ORDER, "content_key"), members.select(file).distinct(), _FILE))
+    listing = contents.select(*_FILE, *VERSION_ORDER, "content_key")
+    versions = materialize(lookup(listing, members.select(file).distinct(), _FILE))
     verdicts = parse_needed(versions, contents).join(versions, ["source_id", "content_key"])
-    verdicts = materialize(verdicts.select(*file, *VERSION_ORDER, F.isnotnull("reject_reason").cast("int").alias("faults")))
+    faults = F.isnotnull("reject_reason").cast("int").alias("faults")
+    verdicts = materialize(verdicts.select(*file, *VERSION_ORDER, faults))
 
     # A file that is named outright is at fault until it first lands. One under a prefix does not count until then.
     is_named = F.col("source_id") != INCOME

@@ -112,7 +112,7 @@ def _grids(files: DataFrame) -> DataFrame:
     others = files.where(~F.col("file_name").rlike(_ENDING)).withColumn("defect", F.lit("neither CSV nor JSON"))
     parsed = parse_by_ending(spread(files).withColumn("body", utf8_text("content")))
     has_bad_name = F.size(F.array_except("header", F.lit([""]))) < F.size("header")
-    unfit = F.when(has_bad_name, "the header has an empty or repeated name").when(F.size("records") == 0, "no data rows")
+    unfit = F.when(has_bad_name, "an empty or repeated column name").when(F.size("records") == 0, "no data rows")
     return (
         union_by_name([parsed, others])
         .withColumns({"defect": F.coalesce("defect", unfit), "table_name": F.regexp_replace("file_name", _ENDING, "")})

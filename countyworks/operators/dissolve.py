@@ -40,10 +40,12 @@ def dissolve(areas: DataFrame, key: str, region: str, wkt: str, tolerance: float
 def _outer_sides(areas: DataFrame, key: str, region: str, wkt: str) -> DataFrame:
     """Each side that bounds some ``regions``, as the first ``ring`` that has it walks it, with its ``place`` there."""
     polygons = areas.select(key, region, F.posexplode(wkt_polygons(wkt)).alias("polygon_no", "rings"))
-    rings = polygons.select(key, region, "polygon_no", F.posexplode(F.transform("rings", ring_segments)).alias("ring_no", "sides"))
+    rings = polygons.select("*", F.posexplode(F.transform("rings", ring_segments)).alias("ring_no", "sides"))
     twice_area = F.aggregate("sides", F.lit(0.0), lambda area, side: area + (side.x1 - side.x2) * (side.y1 + side.y2))
     start, end = F.array("side.x1", "side.y1"), F.array("side.x2", "side.y2")
-    walk = F.struct(F.struct(key, "polygon_no", "ring_no").alias("ring"), "place", start.alias("start"), end.alias("end"))
+    ring = F.struct(key, "polygon_no", "ring_no").alias("ring")
+    walk = F.struct(ring, "place", start.alias("start"), end.alias("end"))
+    leaning = F.when((start < end) == F.col("keeps_left"), 1).otherwise(-1)
     is_rising = F.col("walk.start") < F.col("walk.end")
 
     def seen_from_walk(one: Column) -> Column:
@@ -54,7 +56,7 @@ def _outer_sides(areas: DataFrame, key: str, region: str, wkt: str) -> DataFrame
         .select(key, region, "polygon_no", "ring_no", "keeps_left", F.posexplode("sides").alias("place", "side"))
         .where(start != end)
         .groupBy(region, F.least(start, end).alias("low"), F.greatest(start, end).alias("high"))
-        .agg(F.sum(F.when((start < end) == F.col("keeps_left"), 1).otherwise(-1)).alias("balance"), F.min(walk).alias("walk"))
+        .agg(F.sum(leaning).alias("balance"), F.min(walk).alias("walk"))
         .where("balance != 0")
         .groupBy("low", "high")
         .agg(F.min("walk").alias("walk"), F.sort_array(F.collect_list(F.struct(region, "balance"))).alias("regions"))
@@ -70,7 +72,7 @@ def _stretches(sides: DataFrame) -> DataFrame:
 
 
 def _thinned(line: str, tolerance: float) -> Column:
-    """Douglas-Peucker, on all lines of a batch at once. The first splits are always made, so that islets keep an area."""
+    """Douglas-Peucker, on a whole batch at once. The first splits are always made, so that islets keep an area."""
 
     def thin(lines: pa.Array) -> pa.Array:
         vertices, bounds = lines.flatten(), np.append(0, np.cumsum(lines.value_lengths()))

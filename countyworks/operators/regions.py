@@ -8,7 +8,7 @@ does not depend on partitioning.
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def _joins(regions: DataFrame, links: DataFrame, min_population: int, turn: int)
         order = F.length(F.bin(people)).alias("size"), F.xxhash64(end, F.lit(turn)).alias("lot"), F.col(end).alias("id")
         return F.when((people < min_population) | (care == 0), F.struct(*order))
 
-    options = _with_totals(both_directions(links), regions, "a", "b").withColumn("rank", rank("a")).dropna(subset="rank")
+    options = _with_totals(both_directions(links), regions, "a", "b").withColumn("rank", rank("a")).dropna()
     cost = (F.col("at_a.population") + F.col("at_b.population") + 1) * F.coalesce(_apart("at_a", "at_b"), F.lit(1.0))
     picks = options.groupBy("a", "rank").agg(F.min(F.struct(cost, "b", rank("b").alias("rank"))).alias("pick"))
 
@@ -90,7 +90,8 @@ def _handovers(members: DataFrame, borders: DataFrame) -> DataFrame:
         .where(_apart("own", "at_taker") <= _MAX_DETOUR * _apart("own", "at_giver"))
     )
     moves = lookup(moves, _dispensable(sides.where("giver = taker"), borders), ["node"], "left_semi")
-    wishes = moves.select(F.explode(F.array("giver", "taker")).alias("region"), F.struct(gain, "node", "taker").alias("move"))
+    move = F.struct(gain, "node", "taker").alias("move")
+    wishes = moves.select(F.explode(F.array("giver", "taker")).alias("region"), move)
     best = wishes.groupBy("region").agg(F.max("move").alias("move"))
     return best.groupBy("move.node", "move.taker").count().where("count = 2").drop("count")
 
@@ -98,7 +99,8 @@ def _handovers(members: DataFrame, borders: DataFrame) -> DataFrame:
 def _dispensable(inner_sides: DataFrame, borders: DataFrame) -> DataFrame:
     """Places without which their region surely stays connected: its three or fewer places around them hang together."""
     around = nest(top_rows(inner_sides, ["node"], ["neighbor"], 4), ["node"], F.col("neighbor"), "around")
-    pairs = F.array(*(F.struct(F.get("around", a).alias("a"), F.get("around", b).alias("b")) for a, b in ((0, 1), (0, 2), (1, 2))))
+    ends = ((F.get("around", a).alias("a"), F.get("around", b).alias("b")) for a, b in combinations(range(3), 2))
+    pairs = F.array(*(F.struct(*pair) for pair in ends))
     few = around.withColumn("n_around", F.size("around")).where("n_around <= 3")
     asked = few.select("node", "n_around", F.inline(F.slice(pairs, 1, "n_around")))
     answered = lookup(asked, borders.withColumn("adjoin", F.lit(True)), ["a", "b"], "left")

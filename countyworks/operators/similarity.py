@@ -45,7 +45,8 @@ def similar_texts(rows: DataFrame, scope: str, text: str, threshold: Fraction) -
     def prefixes(side: str, min_overlap: Fraction) -> DataFrame:
         own = postings.where(F.col("position") < prefix_length(min_overlap))
         own = own.withColumn("rest", F.col("size") - F.col("position"))
-        return own.select(scope, "token", *(F.col(one).alias(f"{one}_{side}") for one in ("text", "bits", "size", "rest")))
+        columns = (F.col(name).alias(f"{name}_{side}") for name in ("text", "bits", "size", "rest"))
+        return own.select(scope, "token", *columns)
 
     # With side a the smaller set, it must overlap in a larger share of its tokens, and its prefix is shorter.
     sides = prefixes("a", 2 * threshold / (1 + threshold)), prefixes("b", threshold)

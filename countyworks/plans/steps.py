@@ -98,7 +98,8 @@ def death_records(spark: SparkSession, location: str, warehouse: Warehouse | Non
     grids = parse_csv(files.withColumn("body", utf8_text("content")))
     collides = F.size(F.array_distinct(F.transform("header", normalize_header))) < F.size("header")
     judged = grids.withColumn("defect", F.coalesce("defect", F.when(collides, "names collide once normalized")))
-    grids = _without_skipped(judged, "defect", warehouse, MALFORMED_DEATH_FILES).withColumn("names", F.sort_array("header"))
+    grids = _without_skipped(judged, "defect", warehouse, MALFORMED_DEATH_FILES)
+    grids = grids.withColumn("names", F.sort_array("header"))
     layouts = sorted(names for (names,) in grids.select("names").distinct().collect()) or [[]]
     return union_by_name(
         normalize_names(stack_grids(grids.where(F.col("names") == F.lit(names)), "file_id", names=names))

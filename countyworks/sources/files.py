@@ -40,7 +40,8 @@ def read_csv(
     """
     types = dict(types or {})
     header, records = _csv_records(spark, path, multi_line)
-    text = records.select([F.when(~value.isin("", *missing), value) for value in map(F.col, records.columns)]).toDF(*header)
+    values = [F.when(~value.isin("", *missing), value) for value in map(F.col, records.columns)]
+    text = records.select(values).toDF(*header)
     return cast_strictly(text, detect_types(drop_exact(text, list(types))) | types)
 
 

@@ -81,6 +81,7 @@ def _with_fields(messages: DataFrame, members: Column) -> DataFrame:
         is_unique = F.size(F.array_distinct(entries["key"])) == F.size(entries)
         lasts = F.filter(entries, lambda one, index: F.array_position(entries["key"], one["key"]) == index + 1)
         counted = F.when(is_unique, entries).otherwise(lasts)
-        return F.map_from_entries(F.transform(counted, lambda one: F.struct(*map(_as_text, (one["key"], one["value"])))))
+        texts = F.transform(counted, lambda one: F.struct(_as_text(one["key"]), _as_text(one["value"])))
+        return F.map_from_entries(texts)
 
     return evaluate_once(messages, fields=let(F.reverse(F.map_entries(members)), fields))

@@ -125,7 +125,8 @@ def stream_landing_sessions(
     def extend_sessions(batch: DataFrame) -> dict[Table, DataFrame]:
         arrived, shard = materialize(batch), shard_of("bucket_name")
         stored = affected_rows(warehouse, SESSIONS, arrived.withColumn("shard", shard)).drop("shard")
-        reach = arrived.select(F.timestamp_add("SECOND", F.lit(-SESSION_GAP_SECONDS), "landed_at").alias("last_landed_at"))
+        gap_before = F.timestamp_add("SECOND", F.lit(-SESSION_GAP_SECONDS), "landed_at")
+        reach = arrived.select(gap_before.alias("last_landed_at"))
         grown = materialize(_sessions_with_news(stored.where(from_start_of(reach, "last_landed_at")), arrived))
         # Sessions are more than a slot apart, so a bucket and a slot belong to at most one of them.
         slots = grown.withColumn("slot", F.explode(F.sequence(*map(_slot, bounds))))
@@ -146,7 +147,7 @@ def stream_landing_sessions(
     n_bytes = F.octet_length("body").cast("bigint").alias("n_bytes")
     arrivals = stream_table(spark, location, "landed_files").select("bucket_name", "file_name", "landed_at", n_bytes)
     run_into_tables(warehouse, SESSIONS.name, arrivals, extend_sessions, interval)
-    return warehouse.read(SESSIONS)
+    return warehouse.read(SESSIONS).drop("shard")
 
 
 def _sessions_with_news(sessions: DataFrame, arrivals: DataFrame) -> DataFrame:

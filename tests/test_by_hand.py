@@ -27,11 +27,16 @@ def test_each_rule_holds_at_its_limit_and_breaks_just_beyond(spark, tables):
     deaths = "covid_19_deaths total_deaths non_hispanic_white non_hispanic_black non_hispanic_asian hispanic other_race"
     groups = "pop_total pop_his_or_lat pop_whi_only_nonhis pop_bla_only_nonhis pop_asi_only_nonhis pop_other"
     income = "saemhi_lb90 saemhi_pt saemhi_ub90 saepovall_lb90 saepovall_pt saepovall_ub90 saepovu_all saepovrtall_pt"
+    shares = 0.5, 0.2, 0.1, 0.15
     location = tables(
         case_reports=[*[row(cases, 3, 2, 1, 3, 1, 2)] * 2, row(cases, -1, 2, 1, 0, 1, 2), {}],
-        death_counts=[*[row(deaths, 10, 10, 0.5, 0.2, 0.1, 0.15, 0.055)] * 2, row(deaths, 9, 8, 0.5, 0.2, 0.1, 0.15, 0.03), {}],
+        death_counts=[*[row(deaths, 10, 10, *shares, 0.055)] * 2, row(deaths, 9, 8, *shares, 0.03), {}],
         population_history=[*[row(groups, 31, 1, 2, 4, 8, 16)] * 2, row(groups, 0, 1, 0, 0, 0, 0), {}],
-        income_history=[*[row(income, 5, 5, 9, 1, 20, 20, 200, 10.5)] * 2, row(income, 5, 4, 9, 1, 21, 20, 200, 11.1), {}],
+        income_history=[
+            *[row(income, 5, 5, 9, 1, 20, 20, 200, 10.5)] * 2,
+            row(income, 5, 4, 9, 1, 21, 20, 200, 11.1),
+            {},
+        ],
         care_facilities=[*[{"x_26": -180.0, "y_27": 90.0}] * 2, {"x_26": 30.0, "y_27": -90.5}, {}],
     )
     assert tuples(quality.rule_violations(spark, location), "n_rows", "n_broken", "n_unknown") == [(4, 1, 1)] * 13
@@ -61,12 +66,13 @@ def test_hot_spots_in_a_row_of_six_counties(spark, tables):
 
 def test_vulnerability_is_the_mean_share_of_counties_that_are_better_off(spark, tables):
     estimates = {"01001": (60_000, 5.0), "01002": (40_000, 20.0), "01003": (30_000, 20.0)}
+    whites = {1001: 90, 1002: 10, 1003: 50}
     location = tables(
         income_history=[
             {"geoid": code, "year": 2018, "saemhi_pt": income, "saepovrtall_pt": poverty, "ingestion_time": at()}
             for code, (income, poverty) in estimates.items()
         ],
-        population_history=[people(fips, 100, pop_whi_only_nonhis=white) for fips, white in ((1001, 90), (1002, 10), (1003, 50))],
+        population_history=[people(fips, 100, pop_whi_only_nonhis=white) for fips, white in whites.items()],
         physician_history=[
             {"county_fips_code": code, "primary_care_physicians_rate": rate, "ingestion_time": at()}
             for code, rate in (("01001", 20.0), ("01002", 80.0))
@@ -85,7 +91,7 @@ def test_site_gains_along_the_equator(spark, tables):
     sizes = dict(zip(range(1000, 1005), [1, 10, 100, 1000, 10_000]))
     location = tables(
         county_boundaries=[
-            {"county_fips_code": f"0{fips}", "state_fips_code": "01", "int_point_lon": fips % 10 / 10, "int_point_lat": 0.0}
+            {"county_fips_code": f"0{fips}", "int_point_lon": fips % 10 / 10, "int_point_lat": 0.0}
             for fips in sizes
         ],
         population_history=[people(*county) for county in sizes.items()],

@@ -216,7 +216,8 @@ def test_outline_of_a_state_around_another(spark, tables):
         county("03001"),
     ]
     outlines = geography.state_outlines(spark, tables(county_boundaries=counties))
-    assert {state: enclosed_area(sides) for state, sides in outline_sides(outlines).items()} == {"01": 9, "02": 1, "03": 0}
+    areas = {state: enclosed_area(sides) for state, sides in outline_sides(outlines).items()}
+    assert areas == {"01": 9, "02": 1, "03": 0}
     sizes = outlines.groupBy("state_fips_code", "state_counties").sum("n_vertices")
     assert_same_rows(sizes, [("01", 9, 12 + 4 + 4), ("02", 1, 4), ("03", 1, None)])
 

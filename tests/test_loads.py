@@ -145,11 +145,13 @@ def test_reports_run_on_the_refreshed_warehouse(spark, small_location, warehouse
 
 
 def assert_lists_skipped(warehouse, table, parsed):
-    assert_same_rows(warehouse.read(table).select("file_id"), [(file["file_id"],) for file, rows in parsed if rows is None])
+    skipped = [(file["file_id"],) for file, rows in parsed if rows is None]
+    assert_same_rows(warehouse.read(table).select("file_id"), skipped)
 
 
 def test_measure_sheet_steps(spark, location, warehouse):
-    sheets = [(file, attempt(plain_files.measure_rows, file["content"])) for file in versions(location, "landed_workbooks")]
+    workbooks = versions(location, "landed_workbooks")
+    sheets = [(file, attempt(plain_files.measure_rows, file["content"])) for file in workbooks]
     rows = [(file["file_id"], number, cells) for file, sheet in sheets for number, cells in enumerate(sheet or [])]
     whole = [(*key, [cells.get(column) for column in range(max(cells) + 1)]) for *key, cells in rows]
     assert_same_rows(steps.measure_sheet_records(spark, location, warehouse), whole)
@@ -189,7 +191,8 @@ def test_column_steps_on_published_files(spark, location, warehouse):
 
 
 def test_registry_steps(spark, location):
-    parsed = [(file["file_id"], rows) for file, rows in parsed_versions(location, loads.FACILITY_FILE_NAME, plain_files.facilities)]
+    registries = parsed_versions(location, loads.FACILITY_FILE_NAME, plain_files.facilities)
+    parsed = [(file["file_id"], rows) for file, rows in registries]
     names = [(file_id, rows[0][1] if rows else None) for file_id, rows in parsed]
     assert_same_rows(steps.first_facility_names(spark, location).drop("reject_reason"), names)
     sizes = [None if rows is None else len(rows) for _, rows in parsed]

@@ -24,7 +24,11 @@ from tests.support.tables import add_rows, at, read_rows
 # Made up for the test: a name too long for a file system, and two publishers' answers.
 LONG_NAME = "é" * 295 + ".json"
 ANSWERS = [
-    {"address": f"{url}?get=NAME&for=state:*", "http_status": 200, "content": f'[["NAME","state"],["{url}","01"]]'.encode()}
+    {
+        "address": f"{url}?get=NAME&for=state:*",
+        "http_status": 200,
+        "content": f'[["NAME","state"],["{url}","01"]]'.encode(),
+    }
     for url in ("old", "new")
 ]
 

@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import cache
 from itertools import pairwise
+from operator import itemgetter
 
 import pytest
 
@@ -212,7 +213,8 @@ def test_failed_loads_are_retried(spark, location, warehouse):
 
 def test_the_backlog_is_landed_and_loaded(spark, location, warehouse):
     answers, requests = successful_answers(location), valid(location, "request")
-    files = {key: (None, file["content"]) for key, file in current([*versions(location), *versions(location, "landed_workbooks")]).items()}
+    at_first = current([*versions(location), *versions(location, "landed_workbooks")])
+    files = {key: (None, file["content"]) for key, file in at_first.items()}
     for request in sorted(requests, key=lambda request: (request.time, request.id)):
         winners = request.winners(answers).items()
         files |= {(request.bucket, name): (request.id, answers[address]) for name, address in winners if address}
@@ -228,7 +230,7 @@ def test_the_backlog_is_landed_and_loaded(spark, location, warehouse):
             n_rows = is_loaded and len(read_once(TARGETS[request.source][1], files[key][1]))
             uses[key].update(notices=1, loads=int(is_loaded), rows=int(n_rows))
     expected = [
-        (*key, message_id, hashlib.sha256(content).hexdigest(), *(uses[key][use] for use in ("notices", "loads", "rows")))
+        (*key, message_id, hashlib.sha256(content).hexdigest(), *itemgetter("notices", "loads", "rows")(uses[key]))
         for key, (message_id, content) in files.items()
     ]
     assert_same_rows(service.serve_request_backlog(spark, location, warehouse), expected)
@@ -250,8 +252,9 @@ def test_refused_requests_are_replayed_once(spark, location, warehouse):
         else:
             request.fields |= {name: examples[key].fields[name] for name in missing}
             winners = list(request.winners(answers).values())
-            sizes, outcome = [len(answers[one]) for one in winners if one], "announced" if all(winners) else "incomplete"
-            expected.append((request.id, *key, missing, examples[key].id, len(winners), len(sizes), sum(sizes), outcome))
+            sizes = [len(answers[one]) for one in winners if one]
+            tally = len(winners), len(sizes), sum(sizes), "announced" if all(winners) else "incomplete"
+            expected.append((request.id, *key, missing, examples[key].id, *tally))
             announced += [(request.id, request.fields)] * all(winners)
     for _ in range(2):
         assert_same_rows(service.replay_refused_requests(spark, location, warehouse), expected)

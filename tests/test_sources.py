@@ -31,7 +31,8 @@ def test_csv_times_spellings_and_names_that_differ_in_case(spark, tmp_path):
     (tmp_path / "a.csv").write_text(header + "01,x,2020-10-05 01:02:00,.5,+3\n")
     (tmp_path / "b.csv").write_text(header + "48,y,2020-10-05T01:03:00.0Z,n/a,null\n")
     detected = files.read_csv(spark, str(tmp_path), {"STATE": "string"})
-    assert detected.dtypes == list(zip(header.strip().split(","), ["string", "string", "timestamp", "double", "bigint"]))
+    assert detected.columns == header.strip().split(",")
+    assert [data_type for _, data_type in detected.dtypes] == ["string", "string", "timestamp", "double", "bigint"]
     assert sorted(tuples(detected)) == [("01", "x", at(62), 0.5, 3), ("48", "y", at(63), None, None)]
     (tmp_path / "c.csv").write_text("state,STATE,seen,rate,count\n")
     with pytest.raises(ValueError, match="header"):
