@@ -29,8 +29,8 @@ _OPTION_TYPES = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     options = vars(parser.parse_args(argv))
     if "warehouse" not in options and options.keys() & {"database", "interval"}:

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,10 @@ def all_jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     return {
         name: function
         for module in modules
