@@ -13,6 +13,8 @@ import numpy as np
 
 _PASSES = 150
 _SMOOTHING = 0.1
+# Without labels, the belief that a vote is right counts as much as so many labelled documents.
+_TRUST_IN_VOTERS = 200
 # So many documents it takes before a voter's rate, given its parent's vote, is half its own and half the overall one.
 _DEPENDENCY_EVIDENCE = 5.0
 
@@ -50,12 +52,16 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labelled: np.ndarray)
     ``labelled`` has a row for each label, and may be all zero. Together the labelled rows weigh as much as the
     corpus, which ties the hidden label to their meaning however large the corpus is.
     """
-    scale = labelled.sum() / counts.sum() if labelled.any() else 1.0
-    # To begin with, every vote halves the doubt, and voters that echo each other share one vote.
+    # The first guess: every vote leaves a quarter of the doubt, and voters that echo each other share one vote.
     echoes = (_maximise(votes, np.stack([counts, 0 * counts]).astype(float)).correlations ** 2).sum(axis=1)
-    posterior = 1 - 0.5 ** (votes @ (1 / echoes.clip(1)))
+    posterior = 1 - 0.25 ** (votes @ (1 / echoes.clip(1)))
+    if labelled.any():
+        counts = counts * (labelled.sum() / counts.sum())
+    else:
+        is_accused = votes.any(axis=1)
+        labelled = counts * min(_TRUST_IN_VOTERS / max(counts.sum(), 1), 1) * np.stack([~is_accused, is_accused])
     for _ in range(_PASSES):
-        model = _maximise(votes, labelled + scale * counts * np.stack([1 - posterior, posterior]))
+        model = _maximise(votes, labelled + counts * np.stack([1 - posterior, posterior]))
         # Voters only ever accuse, so a text that none of them fires on is evidence for label 0 alone.
         posterior = model.posterior(votes) * votes.any(axis=1)
     return model
