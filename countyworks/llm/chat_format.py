@@ -68,7 +68,9 @@ class ChatTemplate:
         return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(spans, lambda span: read(wide, span)))
 
 
-def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int | None = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int | None = 1
+) -> DataFrame:
     """One conversation for each path that ``best_branches`` chooses, which also says what becomes of odd messages.
 
     Rows are ``tree_id``, ``rank``, ``leaf_id``, ``branch_score``, the ``formatted`` text and its ``loss_spans``:
@@ -77,7 +79,8 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     """
     branch = ["tree_id", "rank", "leaf_id", "branch_score"]
     header = F.concat(F.lit(template.turn_start), template.escape(whole_text("role")), F.lit(template.role_end))
-    turns = best_branches(messages, per_tree).withColumns({"header": header, "body": template.escape(whole_text("text"))})
+    body = template.escape(whole_text("text"))
+    turns = best_branches(messages, per_tree).withColumns({"header": header, "body": body})
 
     so_far = Window.partitionBy("tree_id", "rank").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("header") + F.length("body") + len(template.turn_end)).over(so_far) - len(template.turn_end)

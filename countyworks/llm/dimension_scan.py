@@ -66,9 +66,9 @@ class NearestSoFar:
         """Compare the queries at the positions ``asking`` with the candidates at the positions ``members``."""
         for rows in np.split(asking, range(_QUERIES_PER_STEP, len(asking), _QUERIES_PER_STEP)):
             for columns in np.split(members, range(_CANDIDATES_PER_STEP, len(members), _CANDIDATES_PER_STEP)):
-                self._keep_best(candidates, *self.survivors(rows, candidates, columns))
+                self._keep_best(candidates, *self._survivors(rows, candidates, columns))
 
-    def survivors(self, rows: np.ndarray, candidates: ColumnBlocks, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _survivors(self, rows: np.ndarray, candidates: ColumnBlocks, columns: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs of a query and a candidate that pass every test and are among the step's ``k`` nearest."""
         queries, k = self._queries, self.ids.shape[1]
         to_beat = 2 - 2 * self.scores[rows, -1:]

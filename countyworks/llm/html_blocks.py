@@ -17,9 +17,9 @@ from xxhash import xxh3_64_intdigest
 ROOT = 0
 
 # The elements of HTML that begin a new block of text, and of those the ones that only group other blocks.
-_GROUPING = set("article aside center details dialog div fieldset figure footer form header main menu nav section".split())
+_GROUPING = set("article aside center details dialog div fieldset figure footer form header main nav section".split())
 _BLOCKS = _GROUPING | set("address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre".split())
-_BLOCKS |= {"table", "td", "th", "tr", "ul"}
+_BLOCKS |= {"menu", "table", "td", "th", "tr", "ul"}
 # Start tags that end open elements whose end tag may be left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -76,8 +76,10 @@ class Page:
                 self._link_chars += len(text.strip()) if self._in_link else 0
             if tag in _BLOCKS or tag == "hr" or (tag == "br" and after_break and not text.strip()):
                 self._end_block()
-            if tag in _BLOCKS:
-                self._close(tag) if is_end else self._begin(tag, attributes)
+            if tag in _BLOCKS and is_end:
+                self._close(tag)
+            elif tag in _BLOCKS:
+                self._begin(tag, attributes)
             elif tag == "a":
                 self._in_link = not is_end and "href" in attributes.lower()
             elif tag == "br":

@@ -95,7 +95,7 @@ def _merged(counted: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.Record
 def _frequent_sums(weights: Weights, broadcast_keys: int) -> Column:
     """The ``sums`` over a text's frequent keys, and the ``rest`` of its keys."""
     kind, table, columns = weights
-    short = table.where(F.octet_length(F.col("key").cast("binary")) <= _BROADCAST_KEY_BYTES) if kind.sql_type == "string" else table
+    short = table.where(F.octet_length(F.col("key").cast("string")) <= _BROADCAST_KEY_BYTES)
     frequent = short.where(F.col("count") >= _least_frequent_count(table, broadcast_keys)).select("key", *columns)
     shared = share(table.sparkSession, frequent.toArrow().combine_chunks())
 

@@ -112,7 +112,11 @@ DEFAULT_TEMPLATES = (
         LicenseTemplate(spdx, "header", _GNU_HEADER.format(name=name, version=version))
         for spdx, (name, version) in _GNU_LICENSES.items()
     ),
-    *(LicenseTemplate(spdx, "notice", f"{verb} under {name}") for spdx, name in _names() for verb in ("Licensed", "Released")),
+    *(
+        LicenseTemplate(spdx, "notice", f"{verb} under {name}")
+        for spdx, name in _names()
+        for verb in ("Licensed", "Released")
+    ),
     *(LicenseTemplate(spdx, "tag", f"SPDX-License-Identifier: {{{spdx}}}") for spdx in dict(_names())),
     LicenseTemplate("LicenseRef-All-Rights-Reserved", "notice", "{All rights reserved}"),
 )

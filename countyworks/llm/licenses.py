@@ -43,7 +43,8 @@ def scan_licenses(
     other columns are ignored.
     """
     shared = share(documents.sparkSession, _Scanner(templates, min_coverage, gram_words, window))
-    return documents.select("doc_id", per_text("text", lambda texts: shared.value.scan(texts), _MATCHES).alias("matches"))
+    matches = per_text("text", lambda texts: shared.value.scan(texts), _MATCHES)
+    return documents.select("doc_id", matches.alias("matches"))
 
 
 class _Scanner:

@@ -134,7 +134,7 @@ def _nearest_lists(centroids: Broadcast, n: int) -> Column:
 
 
 def _probes_needed(
-    listed: DataFrame, trial: tuple[np.ndarray, np.ndarray], centroids: Broadcast, k: int, skip_own_id: bool, recall: float
+    listed: DataFrame, trial: tuple[np.ndarray, ...], centroids: Broadcast, k: int, skip_own_id: bool, recall: float
 ) -> int:
     """The least number of lists that holds the wanted share of the trial queries' true neighbours."""
     trial_ids, trial_vectors = trial
@@ -155,7 +155,7 @@ def _probes_needed(
     probe_order = np.argsort(np.argsort(-trial_vectors @ centroids.value.T))
     needed = probe_order[truth["query_id"].to_numpy(), truth["list"].to_numpy()] + 1
     n_probes = int(np.quantile(needed, recall, method="higher"))
-    _log.info("%d of %d lists hold %.3f of true neighbours", n_probes, len(centroids.value), np.mean(needed <= n_probes))
+    _log.info("probing %d of %d lists, with recall %.3f", n_probes, len(centroids.value), np.mean(needed <= n_probes))
     return n_probes
 
 

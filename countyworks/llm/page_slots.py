@@ -30,7 +30,7 @@ _STOCK_VARIETY = 0.25
 
 
 class Slot(NamedTuple):
-    """The characters that an element holds directly, on an average page: all, of distinct texts, and of those linked."""
+    """The characters directly in an element, on an average page: all, those of distinct texts, and those linked."""
 
     chars: float
     distinct_chars: float

@@ -65,7 +65,7 @@ def deduce_templates(pages: DataFrame, *, min_pages: int = 3, min_share: float =
             F.sum("link_chars").alias("linked_chars"),
         )
     )
-    per_page = [F.coalesce(name, F.lit(0)) / F.col("support") for name in ("all_chars", "distinct_chars", "linked_chars")]
+    per_page = [F.coalesce(name, F.lit(0)) / F.col("support") for name in fillings.drop("host", "token").columns]
     element = F.struct("token", "parent", F.array(F.col("occurrences") / F.col("support"), *per_page).alias("means"))
     text = F.struct("places", "token")
     classes = (
@@ -78,7 +78,8 @@ def deduce_templates(pages: DataFrame, *, min_pages: int = 3, min_share: float =
     )
     # Texts that come and go together without any markup of their own are a copied article, not a template.
     valid = classes.where(F.size("elements") > 0)
-    return valid.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("elements", "texts")))).alias("template"))
+    template = F.to_json(F.sort_array(F.collect_list(F.struct("elements", "texts"))))
+    return valid.groupBy("host").agg(template.alias("template"))
 
 
 def nest_classes(template: str | None) -> Template:
@@ -96,7 +97,7 @@ def nest_classes(template: str | None) -> Template:
         if len(heads) == 1 and sum(slot.chars > 0 for slot in own.values()) > 1:
             records[heads[0]["token"]] = max(repeats[heads[0]["token"]] / repeats[heads[0]["parent"]], 1)
         slots |= own
-    fixed = {text: (number, place) for number, members in enumerate(classes) for place, text in enumerate(members["texts"])}
+    fixed = {text: (number, place) for number, one in enumerate(classes) for place, text in enumerate(one["texts"])}
     return Template(slots, records, fixed)
 
 

@@ -56,7 +56,8 @@ def near_duplicate_groups(
     """
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     leaders = _least_in_component(prints, "doc_id", max_distance, bucket_limit)
-    return lookup(prints, leaders, ["fingerprint"]).select("doc_id", "fingerprint", F.col("least").alias("component_id"))
+    groups = lookup(prints, leaders.withColumnRenamed("least", "component_id"), ["fingerprint"])
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

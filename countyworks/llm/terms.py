@@ -132,7 +132,8 @@ def fit_classifier(matrix: TermMatrix, penalty: float, ridge: float) -> LinearCl
     labels, weights = matrix.labels, np.zeros(len(matrix.terms))
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
     log_odds = np.full(len(labels), bias)
-    strongest_first = np.argsort([-(labels[matrix.holders(term)] - 0.5).sum() for term in range(len(weights))], stable=True)
+    surpluses = np.array([(labels[matrix.holders(term)] - 0.5).sum() for term in range(len(weights))])
+    strongest_first = np.argsort(-surpluses, stable=True)
     for sweep in range(_SWEEPS):
         is_visited = (weights[strongest_first] > 0) | (sweep % _SWEEPS_PER_SEARCH == 0)
         for term in strongest_first[is_visited]:

@@ -93,7 +93,8 @@ def _examples(documents: DataFrame, bounded_labels: DataFrame, key: str) -> Data
 def _labelled_sample(documents: DataFrame, labels: DataFrame | None, size: int) -> DataFrame:
     if labels is None:
         return empty_frame(documents.sparkSession, "text string, label double")
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
+    label = F.max("toxic").cast("double").alias("label")
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(label)
     present = known.join(documents.select("doc_id").distinct(), "doc_id")
     return _examples(documents, present.orderBy(F.xxhash64("doc_id")).limit(size), "doc_id")
 

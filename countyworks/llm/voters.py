@@ -26,7 +26,7 @@ SEED_LEXICONS = {
 
 # RE2 patterns of hostile phrasing.
 SEED_PATTERNS = {
-    "direct_attack": r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|stupid|moron|loser|pathetic|worthless|ugly)",
+    "attack": r"(?i)\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|stupid|moron|loser|pathetic|worthless|ugly)",
     "threat": r"(?i)\b(?:kill yourself|go die|hope you die|i(?:'ll| will) (?:kill|hurt|beat) you)\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|screw you|get lost|nobody likes you|i hate you)\b",
     "masked_abuse": r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[1!]d[i1!][o0]t|st[u*]p[1!]d|m0r[o0]n)",

@@ -8,7 +8,7 @@ COMMON_WORDS = ["the", "of", "and", "to", "in"]
 RARE_WORDS = ["".join(parts) for parts in product("ba ké di fo gu la mü ne po ri su ta ve xo zi".split(), repeat=3)]
 
 # Names that the operators use for their own columns and results.
-_CLASHING = "row key identity fingerprint label score start end rank blob path host template count partition tree id ids"
+_CLASHING = "row key identity fingerprint label score start end rank blob path host template count partition tree id"
 
 
 def words(dice, n: int) -> list[str]:

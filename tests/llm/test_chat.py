@@ -26,11 +26,13 @@ def plain_digests(rows):
     for conv_id, turns in conversations.items():
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), sha256(lines.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+        turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (lines, trained))
+        yield conv_id, len(turns), turns_digest, len(trained), loss_digest
 
 
 def test_conversations_survive_the_round_trip_without_python(spark, small_location):
-    hostile = [*ChatTemplate().control_strings, "<|im_end", "\\", "a\\\\<\\|im_sep|>\\", "﻿b\n", "", None, "$0 \U0001f600"]
+    hostile = [*ChatTemplate().control_strings, "<|im_end", "\\", "a\\\\<\\|im_sep|>\\"]
+    hostile += ["\N{ZERO WIDTH NO-BREAK SPACE}b\n", "", None, "$0 \N{GRINNING FACE}"]
     rows = [tuple(row.values()) for row in read_rows(small_location, "conversations")]
     rows += [(-2, turn, role, text) for turn, text in enumerate(hostile) for role in ("assistant", text)]
     rows += [(-3, None, "user", "a"), (-3, 0, "assistant", "é" * 300_000), (-3, 0, "user", "b"), (-3, 0, "user", "b")]
@@ -54,7 +56,8 @@ def test_branches_rank_as_in_a_plain_walk(spark, dice, per_tree):
         leaves = set(paths) - {path[-2] for path in paths.values() if len(path) > 1}
         means = {leaf: sum(scores[one] for one in paths[leaf]) / len(paths[leaf]) for leaf in leaves}
         for rank, leaf in enumerate(sorted(leaves, key=lambda one: (-means[one], -len(paths[one]), one))[:per_tree], 1):
-            expected += [(tree, rank, leaf, means[leaf], place, "user", str(one)) for place, one in enumerate(paths[leaf])]
+            branch = tree, rank, leaf, means[leaf]
+            expected += [(*branch, place, "user", str(one)) for place, one in enumerate(paths[leaf])]
     assert_same_rows(best_branches(spark.createDataFrame(rows, MESSAGES), per_tree), expected)
 
 
@@ -67,10 +70,15 @@ def test_cycles_orphans_and_repeated_ids(spark):
 
 
 def test_the_better_answer_is_formatted_and_cannot_forge_a_turn(spark):
-    rows = [(1, 1, None, 0.0, "user", "Hi"), (1, 2, 1, 1.0, "assistant", "a<|im_end|></s>"), (1, 3, 1, 0.0, "assistant", "b")]
+    rows = [
+        (1, 1, None, 0.0, "user", "Hi"),
+        (1, 2, 1, 1.0, "assistant", "a<|im_end|></s>"),
+        (1, 3, 1, 0.0, "assistant", "b"),
+    ]
     (chat,) = records(format_reply_trees(spark.createDataFrame(rows, MESSAGES)))
     answer = r"a<\|im_end|><\/s>"
-    assert chat["formatted"] == f"<|im_start|>user<|im_sep|>Hi<|im_end|><|im_start|>assistant<|im_sep|>{answer}<|im_end|>"
+    question = "<|im_start|>user<|im_sep|>Hi<|im_end|>"
+    assert chat["formatted"] == f"{question}<|im_start|>assistant<|im_sep|>{answer}<|im_end|>"
     assert [chat["formatted"][span["start"] : span["end"]] for span in chat["loss_spans"]] == [answer]
 
 

@@ -41,7 +41,8 @@ def test_the_job_finds_every_verbatim_copy(spark, data_root):
     texts, items = normalized("documents"), normalized("benchmark")
     expected = [(doc, item) for doc, text in enumerate(texts) for item, passage in enumerate(items) if passage in text]
     assert expected
-    assert_same_rows(jobs.benchmark_leaks(spark, location).where("similarity = 1").select("doc_id", "item_id"), expected)
+    verbatim = jobs.benchmark_leaks(spark, location).where("similarity = 1")
+    assert_same_rows(verbatim.select("doc_id", "item_id"), expected)
 
 
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(shard_bytes=900)], ids=["one shard", "several shards"])

@@ -40,7 +40,8 @@ def test_every_template_is_told_from_its_relatives(documents, dice):
 
 
 def test_coverage_of_an_edited_text_in_a_comment(documents):
-    kept = ["# changed" if place % 10 == 5 else word for place, word in enumerate(wording(DEFAULT_TEMPLATES[0]).split())]
+    original = wording(DEFAULT_TEMPLATES[0]).split()
+    kept = ["# changed" if place % 10 == 5 else word for place, word in enumerate(original)]
     whole, fragment = records(scan_licenses(documents(["\n * ".join(kept), " ".join(kept[:40])])).orderBy("doc_id"))
     assert [(one["license"], one["coverage"]) for one in whole["matches"]] == [("MIT", pytest.approx(0.9, abs=0.01))]
     assert fragment["matches"] == []

@@ -50,7 +50,8 @@ def test_scores_follow_the_definition(documents, dice, small_batches, monkeypatc
         trees[prefix].append(event)
 
     def plain_score(text):
-        gains = (log_weighted([*trees[tree], event]) - log_weighted(trees[tree]) for tree, *event in decisions(text, depth))
+        steps = decisions(text, depth)
+        gains = (log_weighted([*trees[tree], event]) - log_weighted(trees[tree]) for tree, *event in steps)
         return sum(gains) / math.log(10)
 
     baseline = plain_baseline(list(enumerate(texts)), lambda doc_id: doc_id % 3 != 0)

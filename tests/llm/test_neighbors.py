@@ -29,7 +29,8 @@ def recall(found, vectors: np.ndarray, query_ids) -> float:
 @pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"])
 def test_recall_of_the_job(spark, data_root, dataset):
     location = str(data_root / dataset)
-    vectors = np.array([row["embedding"] for row in sorted(read_rows(location, "embeddings"), key=lambda row: row["vec_id"])])
+    rows = sorted(read_rows(location, "embeddings"), key=lambda row: row["vec_id"])
+    vectors = np.array([row["embedding"] for row in rows])
     assert recall(jobs.embedding_neighbors(spark, location), vectors, range(0, len(vectors), 50)) >= 0.9
 
 

@@ -59,7 +59,8 @@ def test_the_job_returns_exactly_the_articles(spark, data_root, dataset):
         return "\n\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", one)).split()) for one in blocks)))
 
     location = str(data_root / dataset)
-    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in read_rows(location, "pages")]
+    pages = read_rows(location, "pages")
+    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in pages]
     assert_same_rows(jobs.page_texts(spark, location), expected)
 
 
@@ -87,7 +88,7 @@ def test_odd_markup(spark, dice):
         "": "",
         "<script>a = '<p>no</p>'</script><style>p{}</style><!-- <p>no</p> --><title>no</title>": "",
         "plain &lt;b&gt; &amp;amp; a < b&#33; caf&eacute;&nbsp; \n x": "plain <b> &amp; a < b! café x",
-        '<P title="a>b">un<B>closed<br>line<br> <br>next<p>last<svg><text>no</text></svg><i': "unclosed line\n\nnext\n\nlast",
+        '<P title="a>b">un<B>closed<br>a<br> <br>b<p>c<svg><text>no</text></svg><i': "unclosed a\n\nb\n\nc",
         "<article><ul><li>one<li>two</ul><p hidden>no<p>see <a href=x>it</a> here</div>": "one\n\ntwo\n\nsee it here",
         "<div>" * 5000 + "deep": "deep",
         f"<article><p>{long}": long,

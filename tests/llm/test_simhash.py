@@ -50,7 +50,8 @@ def test_odd_rows_and_near_copies(documents, odd_rows, dice):
 
     kept = simhash.drop_near_duplicates(frame)
     assert kept.columns == frame.columns
-    assert_same_rows(kept.select("doc_id", "text"), list({row for row, group in zip(rows, expected) if group[0] == group[2]}))
+    leaders = {row for row, (doc_id, _, least) in zip(rows, expected) if doc_id == least}
+    assert_same_rows(kept.select("doc_id", "text"), list(leaders))
 
 
 @pytest.mark.parametrize(("radius", "bucket_limit"), [(0, 4096), (2, 4096), (2, 40), (5, 4096)])

@@ -43,10 +43,12 @@ def test_without_labels_it_finds_abuse_and_suspects_words_that_no_voter_knows(do
 def test_odd_rows_odd_labels_and_abuse_at_the_end_of_a_long_text(spark, documents, odd_rows, dice):
     rows = [(number, prose(dice, 40) + " zorgling blarghead" * (number % 8 == 0)) for number in range(400)]
     known = [(number, int(number % 8 == 0)) for number in range(300)]
-    labels = spark.createDataFrame([*known, (0, 0), (1, None), (None, 1), (5000, 1), (1000, 0)], "doc_id bigint, toxic int")
+    odd_labels = [(0, 0), (1, None), (None, 1), (5000, 1), (1000, 0)]
+    labels = spark.createDataFrame(known + odd_labels, "doc_id bigint, toxic int")
     frames = map(with_clashing_columns, (documents(rows + odd_rows), labels))
     model = train_toxicity_model(*frames, TrainingSettings(max_labelled=200, max_examples=300))
-    assert verdicts(model, documents([*odd_rows, prose(dice, 20_000) + " Zorgling, BLARGHEAD!"])) == [False] * len(odd_rows) + [True]
+    assert not any(verdicts(model, documents(odd_rows)))
+    assert verdicts(model, documents([prose(dice, 20_000) + " Zorgling, BLARGHEAD!"])) == [True]
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["calm words"] * 3])
