@@ -18,7 +18,7 @@ from countyworks.llm.reply_trees import turns_as_messages
 from countyworks.llm.secret_ledger import SecretLedger
 from countyworks.llm.secret_rules import BASE_RULES
 from countyworks.llm.simhash import near_duplicate_groups
-from countyworks.llm.tokens import Encoder
+from countyworks.llm.tokens import WordEncoder
 from countyworks.llm.toxicity import ToxicityModel, train_toxicity_model
 
 SHINGLE_WORDS = 3
@@ -53,7 +53,7 @@ def packed_pieces(spark: SparkSession, location: str, tokenizer_dir: str | None
 
 def piece_records(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of sequences, with their ids. The folder defaults to ``TOKENIZER_DIR``."""
-    encoder = Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), by_word=True)
+    encoder = WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     pieces = pack_pieces(documents, encoder, end_id=END_OF_DOCUMENT_ID, sequence_length=SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

@@ -23,7 +23,7 @@ ID_BYTES = 4
 
 # A long document is stored as several runs, so that cutting a piece never copies all of it.
 _RUN_TOKENS = 1 << 16
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 
 
 def pack_pieces(documents: DataFrame, encoder: Encoder, *, end_id: int, sequence_length: int = 4096) -> DataFrame:
@@ -82,7 +82,8 @@ def _token_runs(documents: DataFrame, encoder: Encoder, end_id: int) -> DataFram
     def tokenize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, n_before = TaskContext.get().partitionId(), 0
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
-            ids, bounds = shared.value.encode(rows["text"])
+            encoded = shared.value.encode(rows["text"])
+            ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             document, run = unroll(-(-doc_tokens // _RUN_TOKENS))
             n_tokens = np.minimum(doc_tokens[document] - run * _RUN_TOKENS, _RUN_TOKENS)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-from functools import cached_property
+import string
 from itertools import chain
-from pathlib import Path
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,74 +15,82 @@ from countyworks.llm.batches import bounds_of
 
 _IDS = pa.large_list(pa.uint32())
 _REMEMBERED_BYTES = 48 << 20
-_TEXTS_PER_CALL = 64
-_WORDS_PER_CALL = 256
+_WORDS_PER_STEP = 256
+
+# The letters of Latin-1 and of Russian, which no normalisation joins or splits, and ASCII signs that end a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100), *range(0x410, 0x450)])))
+_SIGNS = string.punctuation.replace("'", "")
 
 
 class Encoder:
-    """The tokenizer in a JSON file, which only the machine that submits the job needs to have.
+    """The tokenizer in a JSON file, which only the machine that submits the job needs to have."""
+
+    def __init__(self, path: str) -> None:
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text, without special tokens around it."""
+        ids = (self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+        return pa.array([np.array(own, np.uint32) for own in ids], _IDS)
 
-    ``by_word`` declares that the tokenizer drops white space and never looks across it. Each distinct word is
-    then encoded once and remembered, within a fixed budget of memory, which is several times faster.
+
+class WordEncoder(Encoder):
+    """The same ids many times faster, for a tokenizer that ignores case and white space and parts letters from signs.
+
+    Each distinct word is encoded once and remembered, within a fixed budget of memory. A word of plain letters
+    needs none of the tokenizer's preparation, and goes straight to its model.
     """
 
-    def __init__(self, path: str, *, by_word: bool = False) -> None:
-        self._definition, self._by_word = Path(path).read_text(encoding="utf-8"), by_word
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        prepare = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): prepare(letter)[0][0] for letter in _LETTERS}
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-        if by_word and not _ignores_spacing(Tokenizer.from_str(self._definition)):
-            raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
+        probe = pa.array([" One  two,\nthree's\t4 ", _LETTERS, *(f"Word{sign}." for sign in _SIGNS)])
+        if self.encode(probe) != super().encode(probe):
+            raise ValueError(f"{path} heeds case or white space, so it cannot be applied word by word")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without special tokens around them, and the bounds of each text among them."""
-        if not self._by_word:
-            return self._encode_whole(texts)
+    def encode(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         distinct = words.flatten().dictionary_encode()
-        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark gives a task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            np.array(encoding.ids, np.uint32)
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL].to_pylist(), add_special_tokens=False
-            )
-        ]
-        return np.concatenate(ids), bounds_of(list(map(len, ids)))
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
+        halves = _halves(distinct.dictionary).dictionary_encode()
+        word_ids = _joined(self._recall(halves.dictionary).take(halves.indices), np.arange(0, len(halves) + 1, 2))
+        return _joined(word_ids.take(distinct.indices), words.offsets)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words."""
         places = pc.index_in(self._words, value_set=words)
-        known = places.drop_null().to_numpy()
+        known, known_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
         new = np.delete(np.arange(len(words)), known)
-        new_ids = self._encode_words(words.take(new))
-        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        is_plain = np.asarray(pc.equal(pc.utf8_ltrim(words.take(new), _LETTERS), ""))
+        plain, others = new[is_plain], new[~is_plain]
+        new_ids = [*self._encode_plain(words.take(plain)), super().encode(words.take(others))]
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([known, new])))
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            sizes[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return pa.LargeListArray.from_arrays(bounds_of(sizes), np.fromiter(chain.from_iterable(ids), np.uint32))
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    probe = " One  two,\nthree's\t4 "
-    whole, *words = tokenizer.encode_batch([probe, *probe.split()], add_special_tokens=False)
-    return whole.ids == [token for word in words for token in word.ids]
+            self._words = pa.concat_arrays([self._words, words.take(plain), words.take(others)])
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return pa.concat_arrays([known_ids, *new_ids]).take(np.argsort(np.concatenate([known, plain, others])))
+
+    def _encode_plain(self, words: pa.Array) -> list[pa.Array]:
+        tokenize, lists = self._tokenizer.model.tokenize, []
+        for first in range(0, len(words), _WORDS_PER_STEP):
+            text = " ".join(words[first : first + _WORDS_PER_STEP].to_numpy(zero_copy_only=False))
+            tokens = list(map(tokenize, text.translate(self._spelling).split(" ")))
+            ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32)
+            lists.append(pa.LargeListArray.from_arrays(bounds_of(list(map(len, tokens))), ids))
+        return lists
+
+
+def _halves(words: pa.Array) -> pa.Array:
+    """Two parts for each word: its letters in lower case and the signs after them, or else all of it and nothing."""
+    rest = pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.ascii_rtrim(rest, _SIGNS), "")
+    letters = pc.utf8_lower(pc.ascii_rtrim(words, _SIGNS))
+    parts = pa.concat_arrays([pc.if_else(is_plain, letters, words), pc.if_else(is_plain, rest, "")])
+    return parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel())
+
+
+def _joined(lists: pa.Array, bounds: pa.Array | np.ndarray) -> pa.Array:
+    """One list for each run of lists between two bounds."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from countyworks.llm import jobs, tokens
 from countyworks.llm.packing import assemble_sequences, pack_pieces
-from countyworks.llm.tokens import Encoder
+from countyworks.llm.tokens import Encoder, WordEncoder
 from tests.llm.made_up import with_clashing_columns
 from tests.support.compare import records, tuples
 from tests.support.tables import read_rows
@@ -22,7 +22,8 @@ def vocabulary(name: str = jobs.TOKENIZER_FILE) -> str:
 
 
 def plain_ids(texts, path) -> list[list[int]]:
-    return [one.ids for one in Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    tokenizer = Tokenizer.from_file(path)
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def test_the_job_tiles_documents_and_sequences(spark, small_location):
@@ -39,9 +40,9 @@ def test_the_job_tiles_documents_and_sequences(spark, small_location):
     assert packed == {doc_id: len(own) for doc_id, own in ids.items()}
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(jobs.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
-def test_odd_rows_survive_the_round_trip(documents, odd_rows, small_batches, name, by_word):
-    frame, encoder = with_clashing_columns(documents(odd_rows)), Encoder(vocabulary(name), by_word=by_word)
+@pytest.mark.parametrize(("name", "kind"), [(jobs.TOKENIZER_FILE, WordEncoder), ("byte_bpe_50k.json", Encoder)])
+def test_odd_rows_survive_the_round_trip(documents, odd_rows, small_batches, name, kind):
+    frame, encoder = with_clashing_columns(documents(odd_rows)), kind(vocabulary(name))
     pieces = pack_pieces(frame, encoder, end_id=2, sequence_length=1000)
     sequences = records(assemble_sequences(pieces, pad_id=7, sequence_length=1000).orderBy("sequence_id"))
     expected = [token for own in plain_ids([text for _, text in odd_rows], vocabulary(name)) for token in (*own, 2)]
@@ -55,16 +56,16 @@ def test_odd_rows_survive_the_round_trip(documents, odd_rows, small_batches, nam
 def test_encoding_by_word_changes_no_id(dice, monkeypatch, budget):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", budget)
     signs = [*"aAb1'sİßΣ.  \n\t\x0b\x1c\x00\x85 ́̈́क़가 中\U0001f600", "<|endoftext|>"]
-    encoder = Encoder(vocabulary(), by_word=True)
+    signs += [*"ÉéЖJ,!   ", "\N{COMBINING CARON}", "<|ENDOFTEXT|>"]
+    encoder = WordEncoder(vocabulary())
     for _ in range(2):
         texts = ["".join(dice.choices(signs, k=dice.randrange(25))) for _ in range(2000)]
-        ids, bounds = encoder.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == plain_ids(texts, vocabulary())
+        assert encoder.encode(pa.array(texts)).to_pylist() == plain_ids(texts, vocabulary())
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_by_word():
     with pytest.raises(ValueError, match="white space"):
-        Encoder(vocabulary("byte_bpe_50k.json"), by_word=True)
+        WordEncoder(vocabulary("byte_bpe_50k.json"))
 
 
 @pytest.mark.parametrize(("n_documents", "lengths"), [(0, []), (3, [(8,)]), (4, [(4,)])])
