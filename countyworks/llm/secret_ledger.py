@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from countyworks.filesystem import Folder
 from countyworks.llm.batches import whole_text
 from countyworks.llm.secret_rules import DEFAULT_RULES, Rule
+from countyworks.llm.sieve import sieve
 from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize, scratch_folder
 
@@ -63,22 +64,24 @@ class SecretLedger:
         Texts without findings, and null texts, stay as they are.
         """
         self._catch_up(versions, path)
+        findings = materialize(self._findings())
         rows = versions.select(blob_address("text").alias("blob"), F.struct("*").alias("row"))
+        clean, suspect = sieve(rows, findings, "blob")
         text = F.when(F.isnull("findings"), F.col("row.text")).otherwise(_redacted(whole_text("row.text"), "findings"))
-        joined = lookup(rows, self._findings(), ["blob"], "left")
-        return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        redacted = lookup(suspect, findings, ["blob"], "left").select(F.col("row").withField("text", text))
+        return clean.select("row").union(redacted).select("row.*")
 
     def _catch_up(self, versions: DataFrame, path: Sequence[str]) -> DataFrame:
         """Scan what the ledger lacks, and return the ``path`` and ``blob`` of every version."""
         address = [blob_address("text").alias("blob"), F.xxhash64(*path).alias("copy")]
         paths = materialize(versions.select(F.struct(*path).alias("path"), *address))
         done = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
-        blobs = paths.groupBy("blob").agg(F.min("copy").alias("copy")).join(done, "blob", "left")
-        due = F.coalesce(F.array_except(self._in_force, "done"), self._in_force)
-        pending = materialize(blobs.select("blob", "copy", due.alias("rules")).where(F.size("rules") > 0))
-        if not pending.isEmpty():
-            # One path stands for each blob, so the copies of a common blob do not meet in one task.
-            texts = versions.select(*address, whole_text("text").alias("text")).join(pending, ["blob", "copy"])
+        copies = paths.groupBy("blob").agg(F.min("copy").alias("copy"), F.count("*").alias("n_copies"))
+        due = F.coalesce(F.array_except(self._in_force, "done"), self._in_force).alias("rules")
+        is_new_and_lone = (F.isnull("done") & (F.col("n_copies") == 1)).alias("is_new_and_lone")
+        blobs = materialize(copies.join(done, "blob", "left").select("blob", "copy", due, is_new_and_lone))
+        texts = _due_texts(versions.select(*address, whole_text("text").alias("text")), blobs, self._in_force)
+        if texts is not None:
             scans = texts.select("blob", "rules", _apply_rules(self._rules, "text", "rules").alias("found"))
             scans.write.parquet(self._location, mode="append")
         return paths
@@ -93,6 +96,23 @@ class SecretLedger:
         return ranked.groupBy("blob").agg(findings.cast(_FINDINGS).alias("findings"))
 
 
+def _due_texts(texts: DataFrame, blobs: DataFrame, all_rules: Column) -> DataFrame | None:
+    """One text for each blob that has ``rules`` due, with those rules, or ``None`` if there is no such blob.
+
+    One path's ``copy`` stands for each blob, so the copies of a common blob do not meet in one task. Most texts are
+    not shuffled at all: in a first run they are scanned where they lie, and in a later one they are passed over.
+    """
+    is_due = F.size("rules") > 0
+    n_blobs, n_due, n_lone = blobs.agg(F.count("*"), F.count_if(is_due), F.count_if("is_new_and_lone")).first()
+    if not n_due:
+        return None
+    pending = blobs.where(is_due).drop("is_new_and_lone")
+    if 2 * n_lone < n_blobs:
+        return sieve(texts, pending, "blob")[1].join(pending, ["blob", "copy"])
+    lone, others = sieve(texts, blobs.where("NOT is_new_and_lone"), "blob")
+    return lone.withColumn("rules", all_rules).unionByName(others.join(pending, ["blob", "copy"]))
+
+
 def _apply_rules(rules: Sequence[Rule], text: str, due: str) -> Column:
     def scan_batch(texts: pa.Array, due_versions: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
