@@ -11,10 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyworks.concurrency import map_concurrently
 from countyworks.functions.dates import hour_label
 from countyworks.ingest.datasets import Dataset
 from countyworks.ingest.intake import accepted
-from countyworks.operators.frames import cached, spread, union_by_name
+from countyworks.operators.frames import cached, empty_frame, spread, union_by_name
 from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize
@@ -61,28 +62,23 @@ def replace_each_bucket(warehouse: Warehouse, dataset: Dataset, files: DataFrame
 
 
 def parse_by_source(files: DataFrame, datasets: Mapping[str, Dataset]) -> DataFrame:
-    """Parse each file as the dataset of its ``source_id``, into ``n_rows``, ``reject_reason`` and a column of rows.
+    """Parse each file as the dataset of its ``source_id``, and store ``n_rows``, ``reject_reason`` and its rows.
 
-    That column is named after the dataset. The parsers of all text formats follow each other in one scan, and each
-    sees the others' files as null, so no content has to be stored or read again. Workbooks take a scan of their own.
+    The rows are in a column named after the dataset; a source without files has none. The contents are scanned
+    once and stay on the executors while the sources' parsers run side by side.
     """
 
-    def parse_all(source_ids: list[str]) -> DataFrame:
-        parsed = files.where(F.col("source_id").isin(source_ids)).withColumnRenamed("content", "_content")
-        parsed = parsed.withColumn("_verdict", F.lit(None).cast("struct<n_rows bigint, reject_reason string>"))
-        for source_id in source_ids:
-            dataset, is_own = datasets[source_id], F.col("source_id") == source_id
-            verdict = F.struct(_n_rows().alias("n_rows"), "reject_reason")
-            parsed = (
-                dataset.parse(parsed.withColumn("content", F.when(is_own, F.col("_content"))))
-                .withColumn("_verdict", F.when(is_own, verdict).otherwise(F.col("_verdict")))
-                .withColumnRenamed("rows", dataset.name)
-                .drop("reject_reason")
-            )
-        return parsed.select("*", "_verdict.*").drop("_content", "_verdict")
-
-    workbooks = [source_id for source_id, dataset in datasets.items() if dataset.is_workbook]
-    return union_by_name(map(parse_all, [workbooks, [one for one in datasets if one not in workbooks]]))
+    def parse(source_id: str) -> DataFrame:
+        dataset, own = datasets[source_id], files.where(F.col("source_id") == source_id)
+        parsed = materialize(dataset.parse(own).withColumn("n_rows", _n_rows()))
+        # As a constant, the source lets a filter on it skip the other sources' tables.
+        return parsed.withColumnRenamed("rows", dataset.name).withColumn("source_id", F.lit(source_id))
+
+    with cached(files):
+        present = [source_id for (source_id,) in files.select("source_id").distinct().collect()]
+        tables = map_concurrently(files.sparkSession, parse, present)
+    verdicts = empty_frame(files.sparkSession, "n_rows bigint, reject_reason string")
+    return union_by_name(tables or [files.drop("content").limit(0), verdicts])
 
 
 def load_writes(dataset: Dataset, parsed: DataFrame) -> dict[Table, DataFrame]:

@@ -18,7 +18,7 @@ from countyworks.ingest.intake import (
     with_field_columns,
 )
 from countyworks.ingest.source_list import INCOME, PRIMARY_CARE, SOURCES, expand_files, target_table
-from countyworks.operators.frames import union_by_name
+from countyworks.operators.frames import spread, union_by_name
 from countyworks.operators.joins import fan_out, lookup, prefix_join
 from countyworks.operators.sequences import as_of_join
 from countyworks.scratch import materialize
@@ -39,7 +39,6 @@ NOTIFIED_FILES = Table(
 _LOADED_SOURCES = {source_id: source.dataset for source_id, source in SOURCES.items() if source.dataset}
 _NOTICE = ["message_id", "publish_time", "source_id", "bucket_name"]
 _BYTES_PER_VALUE = 16
-_FILES_PER_TASK = 1000
 
 
 class Loads(NamedTuple):
@@ -117,15 +116,10 @@ def notified_versions(notices: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def parse_needed(parts: DataFrame, contents: DataFrame) -> DataFrame:
-    """Parse each distinct ``source_id`` and ``content_key`` of stored rows, straight from the scan of ``contents``."""
+    """Parse each distinct ``source_id`` and ``content_key`` of some rows, from the scan of ``contents``."""
     needed = parts.where(F.col("source_id").isin(*_LOADED_SOURCES)).select("source_id", "content_key").distinct()
-    n_files = dict(needed.groupBy("source_id").count().collect())
-    files = with_contents(needed, contents, ["content_key"]).select(*needed.columns, "content")
-    cores = parts.sparkSession.sparkContext.defaultParallelism
-    if sum(n_files.values()) < cores * _FILES_PER_TASK:
-        # So few files may all lie in one split.
-        files = files.repartition(cores, "content_key")
-    return parse_by_source(files, {source_id: _LOADED_SOURCES[source_id] for source_id in sorted(n_files)})
+    files = with_contents(needed, spread(contents, n_scans=2), ["content_key"])
+    return parse_by_source(files.select(*needed.columns, "content"), _LOADED_SOURCES)
 
 
 def _loads(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> Loads:
@@ -133,7 +127,7 @@ def _loads(notices: DataFrame, parts: DataFrame, contents: DataFrame) -> Loads:
     that is missing. A file is parsed once, however many notices name it.
     """
     parts = materialize(parts.select(*_NOTICE, "file_name", "file_id", "content_key"))
-    parsed, content = materialize(parse_needed(parts, contents)), ["source_id", "content_key"]
+    parsed, content = parse_needed(parts, contents), ["source_id", "content_key"]
     reason = F.when(F.col("content_key").isNull(), "the file has not landed").otherwise(F.col("reject_reason"))
     verdicts = parsed.select(*content, "n_rows", "reject_reason")
     judged = lookup(parts, verdicts, content, "left").withColumn("reject_reason", reason)

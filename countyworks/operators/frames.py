@@ -34,14 +34,14 @@ def evaluate_once(frame: DataFrame, **expressions: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(record)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, n_scans: int = 1) -> DataFrame:
     """Deal the rows of a file scan out to all cores unless it has more splits than there are cores.
 
     Meant for rows that are costly to decode. The few splits of a small input may all lie in one row group,
-    which a single task reads. A large input is not shuffled.
+    which a single task reads. A large input is not shuffled. For a union, ``n_scans`` says how many it stacks.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= n_scans * cores else scan
 
 
 def in_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:

@@ -12,7 +12,7 @@ from countyworks.ingest.file_loads import parse_by_source
 from countyworks.ingest.intake import accepted, read_notices
 from countyworks.ingest.notice_loads import notified_versions
 from countyworks.ingest.source_list import PRIMARY_CARE, SOURCES
-from countyworks.operators.frames import in_all_tasks, union_by_name
+from countyworks.operators.frames import spread, union_by_name
 from countyworks.operators.grouping import greatest_row
 from countyworks.operators.joins import lookup
 from countyworks.plans import loads
@@ -130,7 +130,7 @@ def preview_downloads(
     def facts(side: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.struct("digest", "n_rows", "reject_reason"))).alias(side)
 
-    judged = parse_by_source(in_all_tasks(sides, *FILE_KEY), readers)
+    judged = parse_by_source(spread(sides), readers)
     compared = judged.groupBy(*FILE_KEY).agg(facts("held"), facts("offered"))
     loads_now, would_load = F.col("held.reject_reason").isNull(), F.col("offered.reject_reason").isNull()
     effect = (
