@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from countyworks.llm.batches import per_text
 from countyworks.llm.bit_planes import BITS, close_groups
+from countyworks.llm.sieve import sieve
 from countyworks.operators.frames import union_by_name
 from countyworks.operators.graphs import component_labels, relabel
 from countyworks.operators.joins import lookup
@@ -67,12 +68,18 @@ def drop_near_duplicates(
 
     Exactly one stays even if ids are null or rows are repeated.
     """
-    identity = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-    prints = documents.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
-    leaders = _least_in_component(materialize(prints), "identity", max_distance, bucket_limit)
-    kept = leaders.where("own = least").select(F.col("least").alias("identity"))
-    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(kept, "identity", "left_semi").select("row.*")
+    identity = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+    precedence = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", *identity).alias("row")
+    prints = materialize(documents.select(precedence, fingerprint("text", shingle_words).alias("fingerprint")))
+    groups = lookup(prints, _least_in_component(prints, "row", max_distance, bucket_limit), ["fingerprint"])
+    verdicts = groups.where("n_rows > 1").select("row.id_hash", "row.text_hash", F.expr("row = least").alias("stays"))
+    verdicts = materialize(verdicts)
+
+    # Only the texts that may belong to a group of several rows are shuffled.
+    lone, grouped = sieve(documents.select(*identity, F.struct("*").alias("row")), verdicts, "id_hash")
+    keys = ["id_hash", "text_hash"]
+    kept = grouped.dropDuplicates(keys).join(verdicts.where("NOT stays").select(keys).distinct(), keys, "left_anti")
+    return lone.unionByName(kept).select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -100,11 +107,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_limit:
 
 
 def _least_in_component(prints: DataFrame, column: str, max_distance: int, bucket_limit: int) -> DataFrame:
-    """Per ``fingerprint``, the least value of a column among its ``own`` rows, and the ``least`` in its component."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(column).alias("own")))
+    """Per ``fingerprint``, the ``least`` value of a column in its component, and that component's ``n_rows``."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(column).alias("own"), F.count("*").alias("n_own")))
     labels = component_labels(fingerprint_links(distinct, max_distance, bucket_limit))
     members = relabel(distinct.withColumn("label", F.col("fingerprint")), "label", labels)
-    return lookup(members, members.groupBy("label").agg(F.min("own").alias("least")), ["label"]).drop("label")
+    components = members.groupBy("label").agg(F.min("own").alias("least"), F.sum("n_own").alias("n_rows"))
+    return lookup(members, components, ["label"]).select("fingerprint", "least", "n_rows")
 
 
 def _finer_masks(mask: int, n_parts: int) -> list[int]:
