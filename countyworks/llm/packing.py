@@ -23,7 +23,7 @@ ID_BYTES = 4
 
 # A long document is stored as several runs, so that cutting a piece never copies all of it.
 _RUN_TOKENS = 1 << 16
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def pack_pieces(documents: DataFrame, encoder: Encoder, *, end_id: int, sequence_length: int = 4096) -> DataFrame:
@@ -101,6 +101,7 @@ def _token_runs(documents: DataFrame, encoder: Encoder, end_id: int) -> DataFram
                 }
             )
             n_before += len(ids)
+            pa.default_memory_pool().release_unused()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{name} bigint" for name in ("doc_tokens", "start", "partition", "position", "n_tokens"))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from countyworks.llm.batches import bounds_of
 
 _IDS = pa.large_list(pa.uint32())
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_STEP = 256
 
 # The letters of Latin-1 and of Russian, which no normalisation joins or splits, and ASCII signs that end a word.
