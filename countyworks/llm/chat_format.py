@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countyworks.functions.expressions import let
 from countyworks.llm.batches import whole_text
 from countyworks.llm.reply_trees import best_branches
+from countyworks.llm.spans import cut_spans
 
 
 @dataclass(frozen=True)
@@ -58,14 +58,7 @@ class ChatTemplate:
 
     def read_spans(self, formatted: Column | str, spans: Column | str) -> Column:
         """The unescaped text of each span of a formatted conversation."""
-
-        # In UTF-32 a span is found without walking the text before it. The extra character in front keeps the
-        # decoder from swallowing a byte-order mark with which a span begins.
-        def read(wide: Column, span: Column) -> Column:
-            cut = F.substring(wide, 4 * (span["start"] - 1) + 1, 4 * (span["end"] - span["start"] + 1))
-            return self.unescape(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
-
-        return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(spans, lambda span: read(wide, span)))
+        return F.transform(cut_spans(formatted, spans), self.unescape)
 
 
 def format_reply_trees(

@@ -21,6 +21,7 @@ from countyworks.filesystem import Folder
 from countyworks.llm.batches import whole_text
 from countyworks.llm.secret_rules import DEFAULT_RULES, Rule
 from countyworks.llm.sieve import sieve
+from countyworks.llm.spans import replace_spans
 from countyworks.operators.joins import lookup
 from countyworks.scratch import materialize, scratch_folder
 
@@ -67,7 +68,8 @@ class SecretLedger:
         findings = materialize(self._findings())
         rows = versions.select(blob_address("text").alias("blob"), F.struct("*").alias("row"))
         clean, suspect = sieve(rows, findings, "blob")
-        text = F.when(F.isnull("findings"), F.col("row.text")).otherwise(_redacted(whole_text("row.text"), "findings"))
+        replaced = replace_spans(whole_text("row.text"), "findings", PLACEHOLDER)
+        text = F.when(F.isnull("findings"), F.col("row.text")).otherwise(replaced)
         redacted = lookup(suspect, findings, ["blob"], "left").select(F.col("row").withField("text", text))
         return clean.select("row").union(redacted).select("row.*")
 
@@ -127,16 +129,3 @@ def _apply_rules(rules: Sequence[Rule], text: str, due: str) -> Column:
         return pa.array(found, pa.list_(pa.struct({"rule": pa.string(), "start": pa.int64(), "end": pa.int64()})))
 
     return F.arrow_udf(scan_batch, _FOUND)(text, due)
-
-
-def _redacted(text: Column, findings: str) -> Column:
-    """The text with its findings replaced. Overlapping and adjoining ones share a placeholder."""
-
-    def skip(state: Column, finding: Column) -> Column:
-        between = F.substring(text, state["end"] + 1, finding["start"] - state["end"])
-        is_apart = (finding["start"] > state["end"]) | (state["end"] == 0)
-        kept = F.when(is_apart, F.concat(state["kept"], between, F.lit(PLACEHOLDER))).otherwise(state["kept"])
-        return F.struct(kept.alias("kept"), F.greatest(state["end"], finding["end"]).alias("end"))
-
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate(findings, start, skip, lambda state: F.concat(state["kept"], F.substr(text, state["end"] + 1)))
