@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from countyworks.llm.batches import bounds_of, unroll
+from countyworks.llm.batches import unroll
 from countyworks.llm.words import KeySet, Words
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -15,6 +15,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # How many diagonals an alignment may stray from its seeds, and how many one band of seeds may cover.
 _BAND_MARGIN = 32
 _BAND_WIDTH = 256
+# A seed that many passages share multiplies its hits, so only about this many are held at once.
+HITS_PER_STEP = 1 << 20
 
 
 class Alignment(NamedTuple):
@@ -67,8 +69,7 @@ class SeedIndex:
         firsts, keys = (values[is_seed] for values in passages.ngrams(n))
         self._seeds = KeySet(keys)
         numbers, owners = self._seeds.find(keys)[1], passages.text_of[firsts]
-        postings = np.unique(numbers * len(self.lengths) + owners, return_index=True)[1]
-        self._posting_bounds = bounds_of(np.bincount(numbers[postings]))
+        self._posting_keys, postings = np.unique(numbers * len(self.lengths) + owners, return_index=True)
         self._owners = owners[postings]
         self._places = firsts[postings] - passages.bounds[self._owners]
         self.n_seeds = np.bincount(self._owners, minlength=len(self.lengths))
@@ -77,10 +78,30 @@ class SeedIndex:
         """Text, passage and alignment wherever ``min_hits[passage]`` seeds lie on nearby diagonals, in that order."""
         firsts, keys = texts.ngrams(self._n)
         found, numbers = self._seeds.find(keys)
-        if not len(found):
-            return
-        hit, offset = unroll(self._posting_bounds[numbers + 1] - self._posting_bounds[numbers])
-        word, posting = firsts[found[hit]], self._posting_bounds[numbers[hit]] + offset
+        for word, posting in self._hits(texts, firsts[found], numbers, range(len(self.lengths))):
+            yield from self._align_hits(texts, word, posting, min_hits)
+
+    def _hits(
+        self, texts: Words, words: np.ndarray, seeds: np.ndarray, passages: range
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pair each word with the postings of its seed, in steps that never part the hits of one text and passage."""
+        keys = seeds * len(self.lengths)
+        first, end = np.searchsorted(self._posting_keys, [keys + passages.start, keys + passages.stop])
+        n_hits, text = (end - first).sum(), texts.text_of[words]
+        if n_hits > HITS_PER_STEP and text[0] < text[-1]:
+            is_early = text <= (text[0] + text[-1]) // 2
+            for half in (is_early, ~is_early):
+                yield from self._hits(texts, words[half], seeds[half], passages)
+        elif n_hits > HITS_PER_STEP and (middle := len(passages) // 2):
+            for half in (passages[:middle], passages[middle:]):
+                yield from self._hits(texts, words, seeds, half)
+        elif n_hits:
+            hit, offset = unroll(end - first)
+            yield words[hit], first[hit] + offset
+
+    def _align_hits(
+        self, texts: Words, word: np.ndarray, posting: np.ndarray, min_hits: np.ndarray
+    ) -> Iterator[tuple[int, int, Alignment]]:
         pairs = texts.text_of[word] * len(self.lengths) + self._owners[posting]
         places = word - texts.bounds[texts.text_of[word]]
         diagonals = places - self._places[posting]
