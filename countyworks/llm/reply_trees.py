@@ -49,8 +49,10 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     ends = chosen.withColumns({"leaf_id": F.col("message_id"), "position": F.col("length") - 1})
 
     branch = ["rank", "leaf_id", "branch_score", "position"]
-    members = lookup(_with_ancestors(ends.select(*_MESSAGE, *branch), levels), nodes, _MESSAGE)
-    return members.select("tree.tree_id", *branch, "role", "text")
+    # Both hold ids only. Storing them keeps adaptive execution from planning all joins anew after each one.
+    ends = materialize(ends.select(*_MESSAGE, *branch))
+    members = materialize(_with_ancestors(ends, levels))
+    return lookup(members, nodes, _MESSAGE).select("tree.tree_id", *branch, "role", "text")
 
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
