@@ -57,6 +57,14 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> Alignme
     return Alignment(best, i + lane + low, end, matched[::-1])
 
 
+def _score_bound(passage: np.ndarray, text: np.ndarray) -> int:
+    """No alignment scores more than the best run of the text would if all its words that the passage has matched."""
+    in_order = np.sort(passage)
+    is_shared = in_order.take(in_order.searchsorted(text), mode="clip") == text
+    totals = np.where(is_shared, MATCH, max(MISMATCH, GAP)).cumsum()
+    return int((totals - np.minimum.accumulate(np.minimum(totals, 0))).max(initial=0))
+
+
 class SeedIndex:
     """Passages, and an inverted index from some of their n-grams to the places where they stand.
 
@@ -72,14 +80,19 @@ class SeedIndex:
         self._posting_keys, postings = np.unique(numbers * len(self.lengths) + owners, return_index=True)
         self._owners = owners[postings]
         self._places = firsts[postings] - passages.bounds[self._owners]
-        self.n_seeds = np.bincount(self._owners, minlength=len(self.lengths))
 
-    def search(self, texts: Words, min_hits: np.ndarray) -> Iterator[tuple[int, int, Alignment]]:
-        """Text, passage and alignment wherever ``min_hits[passage]`` seeds lie on nearby diagonals, in that order."""
+    def search(
+        self, texts: Words, min_hits: np.ndarray, min_scores: np.ndarray | float = 0
+    ) -> Iterator[tuple[int, int, Alignment]]:
+        """Text, passage and alignment wherever ``min_hits[passage]`` seeds lie on nearby diagonals, in that order.
+
+        A stretch of text in which no alignment can reach ``min_scores[passage]`` may be passed over.
+        """
+        min_scores = np.broadcast_to(min_scores, self.lengths.shape)
         firsts, keys = texts.ngrams(self._n)
         found, numbers = self._seeds.find(keys)
         for word, posting in self._hits(texts, firsts[found], numbers, range(len(self.lengths))):
-            yield from self._align_hits(texts, word, posting, min_hits)
+            yield from self._align_hits(texts, word, posting, min_hits, min_scores)
 
     def _hits(
         self, texts: Words, words: np.ndarray, seeds: np.ndarray, passages: range
@@ -100,7 +113,7 @@ class SeedIndex:
             yield words[hit], first[hit] + offset
 
     def _align_hits(
-        self, texts: Words, word: np.ndarray, posting: np.ndarray, min_hits: np.ndarray
+        self, texts: Words, word: np.ndarray, posting: np.ndarray, min_hits: np.ndarray, min_scores: np.ndarray
     ) -> Iterator[tuple[int, int, Alignment]]:
         pairs = texts.text_of[word] * len(self.lengths) + self._owners[posting]
         places = word - texts.bounds[texts.text_of[word]]
@@ -113,18 +126,23 @@ class SeedIndex:
         is_candidate = ends - starts >= min_hits[pairs[starts] % len(self.lengths)]
         for start, end in zip(starts[is_candidate], ends[is_candidate]):
             text, passage = divmod(int(pairs[start]), len(self.lengths))
+            own_words = texts.of_text(text)
             while start < end:
                 band = slice(start, start + np.searchsorted(diagonals[start:end], diagonals[start] + _BAND_WIDTH))
-                for found in self._extend(passage, texts.of_text(text), diagonals[band], places[band]):
+                for found in self._extend(passage, own_words, diagonals[band], places[band], min_scores[passage]):
                     yield text, passage, found
                 start = band.stop
 
-    def _extend(self, passage: int, text: np.ndarray, diagonals: np.ndarray, places: np.ndarray) -> Iterator[Alignment]:
+    def _extend(
+        self, passage: int, text: np.ndarray, diagonals: np.ndarray, places: np.ndarray, min_score: float
+    ) -> Iterator[Alignment]:
         """Align around some seeds, best first. What is aligned is blanked out, until no seed is left."""
         words = self._words[self._bounds[passage] : self._bounds[passage + 1]]
         low, high = int(diagonals[0]) - _BAND_MARGIN, int(diagonals[-1]) + _BAND_MARGIN
         skipped = max(low, 0)
         stretch, places = text[skipped : high + len(words)].copy(), places - skipped
+        if _score_bound(words, stretch) < min_score:
+            return
         while len(places) and (found := align(words, stretch, low - skipped, high - skipped)).score:
             yield found._replace(start=skipped + found.start, end=skipped + found.end)
             stretch[found.start : found.end] = 0

@@ -1,8 +1,9 @@
 """Find copies of benchmark items in training documents, even where they were edited or reworded.
 
-A first pass counts the benchmark's word n-grams in the whole corpus, and each item keeps its rare ones as seeds.
-A second pass joins passages to items by those seeds and scores each by Smith-Waterman alignment. The corpus is
-never shuffled. The benchmark is broadcast in shards of bounded size, and each shard costs these two passes.
+Every word n-gram of an item is a seed. Passages are joined to items by those seeds and scored by Smith-Waterman
+alignment, unless a cheap upper bound shows that they cannot score enough. A document's result thus never depends on
+the other documents. The corpus is never shuffled. The benchmark is broadcast in shards of bounded size, and each
+shard costs one pass.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -18,38 +19,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countyworks.llm.alignment import MATCH, Alignment, SeedIndex, window_minima
-from countyworks.llm.batches import per_text, share, slices, whole_text
-from countyworks.llm.words import KeySet, Words
+from countyworks.llm.alignment import MATCH, Alignment, SeedIndex
+from countyworks.llm.batches import per_text, share, whole_text
+from countyworks.llm.words import Words
 from countyworks.operators.frames import union_by_name
 from countyworks.scratch import materialize
 
-# An item's rarest n-gram among so many successive ones is always a seed, however often that stretch was copied.
-_SEED_SPACING = 5
-# One seed is reason enough to align an item with fewer seeds than this. Other items need two.
-_FEW_SEEDS = 20
-
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a copy. An alignment gains 2 per equal word and loses 1 per changed, added or missing one.
 
     It must match ``min_words`` words, so shorter items never match. It must also score ``min_similarity`` of
-    what a verbatim copy would, or as much as ``verbatim_words`` words in a row. An n-gram is rare if the corpus
-    holds it at most twice as often as the item's median n-gram, plus ``rare_share`` of all n-grams; an item
-    therefore keeps its seeds however often it has leaked.
+    what a verbatim copy would, or as much as ``verbatim_words`` words in a row. It is looked for wherever
+    ``seed_words`` successive words of the item stand unedited, however many documents hold them.
     """
 
     seed_words: int = 3
-    rare_share: float = 1e-7
     min_words: int = 5
     min_similarity: float = 0.5
     verbatim_words: int = 13
     shard_bytes: int = 8 << 20
 
+    def needed_score(self, item_words: int | np.ndarray) -> float | np.ndarray:
+        return MATCH * np.minimum(self.min_similarity * item_words, self.verbatim_words)
+
     def accepts(self, alignment: Alignment, item_words: int) -> bool:
-        needed = MATCH * min(self.min_similarity * item_words, self.verbatim_words)
-        return alignment.score >= needed and len(alignment.matched) >= self.min_words
+        return alignment.score >= self.needed_score(item_words) and len(alignment.matched) >= self.min_words
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -60,12 +56,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     row. Null and empty texts match nothing, repeated rows repeat their matches, ids may be null, and other
     columns are ignored.
     """
-    return union_by_name(documents.select("doc_id", F.inline(leaks)) for leaks in _leaks(documents, benchmark, rules))
+    return union_by_name(documents.select("doc_id", F.inline(leaks)) for leaks in _leaks(benchmark, rules))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    first, *others = (F.size(leaks) == 0 for leaks in _leaks(documents, benchmark, rules))
+    first, *others = (F.size(leaks) == 0 for leaks in _leaks(benchmark, rules))
     clean = documents.where(first)
     for is_clean in others:
         # Stored in between, so that a task holds one shard at a time.
@@ -73,19 +69,20 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return clean
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterator[Column]:
+def _leaks(benchmark: DataFrame, rules: LeakRules) -> Iterator[Column]:
     """For each shard of the benchmark, the array of its items that the column ``text`` holds."""
     items = benchmark.select("item_id", whole_text("text").alias("text"))
     n_bytes = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     n_shards = math.ceil(n_bytes / rules.shard_bytes)
     for shard in range(n_shards):
-        yield _shard_leaks(documents, items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard), rules)
+        yield _shard_leaks(items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard), rules)
 
 
-def _shard_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules) -> Column:
+def _shard_leaks(items: DataFrame, rules: LeakRules) -> Column:
     shard = items.distinct().toArrow().sort_by("item_id")
-    index = _rare_seed_index(documents, Words(shard["text"].combine_chunks()), rules)
-    shared = share(documents.sparkSession, (shard["item_id"].to_pylist(), index))
+    words = Words(shard["text"].combine_chunks())
+    index = SeedIndex(words, rules.seed_words, np.ones(len(words.ngrams(rules.seed_words)[0]), bool))
+    shared = share(items.sparkSession, (shard["item_id"].to_pylist(), index))
 
     def leaks_of(texts: pa.Array) -> list[list[tuple]]:
         return _best_copies(texts, *shared.value, rules)
@@ -95,42 +92,10 @@ def _shard_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules) -> Co
     return per_text("text", leaks_of, f"array<struct<{leak}>>")
 
 
-def _rare_seed_index(documents: DataFrame, items: Words, rules: LeakRules) -> SeedIndex:
-    firsts, keys = items.ngrams(rules.seed_words)
-    ngrams = KeySet(keys)
-    numbers = ngrams.find(keys)[1]
-    in_corpus, n_all = _count_in_corpus(documents, ngrams, rules.seed_words)
-    counts = (in_corpus + np.bincount(numbers))[numbers]
-    is_seed = np.zeros(len(keys), bool)
-    for start, end in pairwise(np.unique(np.searchsorted(firsts, items.bounds))):
-        own = counts[start:end]
-        is_seed[start:end] = (own <= 2 * np.median(own) + rules.rare_share * n_all) | window_minima(own, _SEED_SPACING)
-    return SeedIndex(items, rules.seed_words, is_seed)
-
-
-def _count_in_corpus(documents: DataFrame, ngrams: KeySet, n: int) -> tuple[np.ndarray, int]:
-    """How often the corpus holds each of the n-grams, and how many n-grams it has in all."""
-    shared, n_slots = share(documents.sparkSession, ngrams), len(ngrams) + 1
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_slots, np.int64)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                keys = Words(batch["text"][part]).ngrams(n)[1]
-                np.add.at(counts, shared.value.find(keys)[1], 1)
-                counts[-1] += len(keys)
-        yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    partial = documents.select(whole_text("text").alias("text")).mapInArrow(count_partition, "slot bigint, n bigint")
-    totals = partial.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_slots, np.int64)
-    counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return counts[:-1], int(counts[-1])
-
-
 def _best_copies(texts: pa.Array, item_ids: list, index: SeedIndex, rules: LeakRules) -> list[list[tuple]]:
     words, leaks = Words(texts), [[] for _ in range(len(texts))]
-    for text, candidates in groupby(index.search(words, np.where(index.n_seeds < _FEW_SEEDS, 1, 2)), itemgetter(0)):
+    alignments = index.search(words, np.ones(len(item_ids)), rules.needed_score(index.lengths))
+    for text, candidates in groupby(alignments, itemgetter(0)):
         best: dict[int, Alignment] = {}
         for _, item, found in candidates:
             if rules.accepts(found, index.lengths[item]) and (item not in best or found.score > best[item].score):

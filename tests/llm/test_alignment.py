@@ -21,3 +21,18 @@ def test_wording_that_all_passages_share_is_searched_in_steps(monkeypatch, dice,
 
     monkeypatch.setattr(alignment, "HITS_PER_STEP", hits_per_step)
     assert list(index.search(texts, np.full(len(items), 2))) == at_once
+
+
+@pytest.mark.parametrize("min_score", [6, 15, 26])
+def test_passing_over_hopeless_stretches_loses_no_alignment(dice, min_score):
+    def edited(item):
+        return " ".join(word if dice.random() < 0.6 else prose(dice, dice.randrange(3)) for word in item.split())
+
+    def good_alignments(*bound):
+        return [one for one in index.search(texts, np.ones(len(items)), *bound) if one[2].score >= min_score]
+
+    items = [prose(dice, dice.randint(5, 60)) for _ in range(40)]
+    passages = Words(pa.array(items))
+    texts = Words(pa.array([f"{prose(dice, dice.randrange(3))} {edited(item)}" for item in items * 10]))
+    index = alignment.SeedIndex(passages, 3, np.ones(len(passages.ngrams(3)[0]), bool))
+    assert good_alignments(min_score) == good_alignments() != []

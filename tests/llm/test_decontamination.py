@@ -60,6 +60,15 @@ def test_an_item_that_leaked_everywhere_keeps_its_seeds(documents, benchmark, it
     assert tuples(find_leaks(frame, benchmark).groupBy("item_id").count()) == [(0, 150), (1, 150)]
 
 
+@pytest.mark.parametrize("n_copies", [2, 20, 1000])
+def test_a_reworded_copy_is_found_however_many_documents_share_it(documents, benchmark, items, dice, n_copies):
+    one_run_of_three = ["other" if place % 3 == 0 and place else word for place, word in enumerate(items[1])]
+    passages = [EDITS["reworded"](items[0]), one_run_of_three, items[2][:7]] * n_copies
+    frame = documents([f"{prose(dice, 20)} {' '.join(passage)} {prose(dice, 20)}" for passage in passages])
+    assert tuples(find_leaks(frame, benchmark).groupBy("item_id").count()) == [(0, n_copies), (1, n_copies)]
+    assert drop_contaminated(frame, benchmark).count() == n_copies
+
+
 def test_odd_rows_and_the_span_at_the_end_of_a_long_text(spark, documents, odd_rows, items, dice):
     item, before = " ".join(items[0]), f"İ \N{GRINNING FACE} {prose(dice, 50_000)} «"
     odd_items = [(None, item), (None, item), (1, None), (2, ""), (3, "of the"), (4, "la " * 500)]
