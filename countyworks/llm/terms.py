@@ -1,8 +1,9 @@
 """Learn from a bounded sample which *terms* mark a label.
 
 A term is a whole word or the first four to seven bytes of words, and comes in two strengths: a text may merely hold
-it, or dwell on it. Spark counts all terms of the sample and keeps those that go with the label most strongly. Only
-a bit matrix of these terms by the sample's documents is gathered, so its size is fixed by the two bounds.
+it, or dwell on it. Spark counts all terms of the sample and keeps those that go with the label most strongly, then
+further ones for the marked documents that these leave unexplained. Only a bit matrix of the chosen terms by the
+sample's documents is gathered.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyworks.llm.batches import per_text, slices, text_bytes
 from countyworks.llm.label_model import sigmoid
 from countyworks.llm.words import KeySet, Words
+from countyworks.scratch import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
 # A text dwells on a term that it holds more than once, and in at least this share of its words.
@@ -55,11 +57,12 @@ class Terms(KeySet):
 
 
 class TermMatrix(NamedTuple):
-    """Row ``t`` of ``bits`` says which documents hold term ``t``. A document's label is from 0 to 1."""
+    """Row ``t`` of ``bits`` says which documents hold term ``t``. A document's label and weight are from 0 to 1."""
 
     terms: Terms
     bits: np.ndarray
     labels: np.ndarray
+    weights: np.ndarray
 
     def holders(self, term: int) -> np.ndarray:
         return np.flatnonzero(np.unpackbits(self.bits[term]).view(bool))
@@ -77,25 +80,25 @@ class LinearClassifier(NamedTuple):
         return sigmoid(self.bias + np.bincount(text, self.weights[term], len(texts)))
 
 
-def term_matrix(sample: DataFrame, max_terms: int) -> TermMatrix:
-    """The matrix of a stored sample of ``text`` and ``label``. It does not depend on the order of the rows."""
-    base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    counts = sample.mapInArrow(_count_terms, "term bigint, n bigint, marked double").groupBy("term").sum("n", "marked")
-    excess = (F.col("marked") - base_rate * F.col("n")) / F.sqrt("n")
-    telling = counts.toDF("term", "n", "marked").where((F.col("marked") > 1) & (excess > 0))
-    terms = Terms(telling.orderBy(excess.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy().view(np.uint64))
+def term_matrix(sample: DataFrame, known: np.ndarray, terms_per_pass: int, min_precision: float) -> TermMatrix:
+    """The matrix of a stored sample of ``text``, ``label`` and ``weight``, whatever the order of its rows.
+
+    It has the ``known`` terms, and a *precise* term for every marked document that holds any: one whose holders'
+    labels add up to more than 1, with a weighted mean of at least ``min_precision`` and above the sample's.
+    """
+    terms = Terms(np.concatenate([known, *_telling_terms(sample, terms_per_pass, min_precision)]))
 
     def bitmaps(texts: pa.Array) -> list[bytes]:
         holds = np.zeros((len(texts), len(terms)), bool)
         holds[terms.in_texts(texts)] = True
         return list(map(bytes, np.packbits(holds, axis=1)))
 
-    rows = sample.select("label", per_text("text", bitmaps, "binary").alias("bitmap")).toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("bitmap", "ascending")])
+    rows = sample.select("label", "weight", per_text("text", bitmaps, "binary").alias("bitmap")).toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("bitmap", "ascending"), ("weight", "ascending")])
     by_document = text_bytes(rows["bitmap"].combine_chunks())[0].reshape(len(rows), (len(terms) + 7) // 8)
     by_term = [np.packbits(np.unpackbits(column[None], axis=0), axis=1) for column in by_document.T]
     bits = np.concatenate([np.zeros((0, (len(rows) + 7) // 8), np.uint8), *by_term])
-    return TermMatrix(terms, bits[: len(terms)], rows["label"].to_numpy())
+    return TermMatrix(terms, bits[: len(terms)], rows["label"].to_numpy(), rows["weight"].to_numpy())
 
 
 def mine_lexicons(matrix: TermMatrix, n_lexicons: int, min_precision: float) -> list[np.ndarray]:
@@ -106,7 +109,9 @@ def mine_lexicons(matrix: TermMatrix, n_lexicons: int, min_precision: float) ->
     """
     marked, n_documents = np.packbits(matrix.labels >= 0.5), max(len(matrix.labels), 1)
     n_marked, n_all = _n_set(matrix.bits & marked), _n_set(matrix.bits)
-    unused = np.flatnonzero(n_marked >= min_precision * n_all)
+    holders = map(matrix.holders, range(len(matrix.terms)))
+    weights = (np.bincount(matrix.labels[own] >= 0.5, matrix.weights[own], 2) for own in holders)
+    unused = np.flatnonzero([by_label[1] >= min_precision * by_label.sum() for by_label in weights])
     lexicons = []
     for _ in range(n_lexicons):
         chosen, rivals, uncovered = [], unused, marked
@@ -150,6 +155,44 @@ def fit_classifier(matrix: TermMatrix, penalty: float, ridge: float) -> LinearCl
     return LinearClassifier(Terms(matrix.terms.keys[weights > 0]), weights[weights > 0], bias)
 
 
+def _telling_terms(sample: DataFrame, terms_per_pass: int, min_precision: float) -> Iterator[np.ndarray]:
+    """The strongest terms, and then precise ones for the marked documents without any, until there are no more."""
+
+    def strongest(candidates: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        rows = candidates.orderBy(F.desc("excess"), "term").limit(terms_per_pass).toArrow()
+        return rows["term"].to_numpy().view(np.uint64), np.asarray(rows["is_precise"], bool)
+
+    base_rate = sample.agg(F.expr("sum(label * weight) / sum(weight)")).first()[0] or 0.0
+    excess = ((F.col("marked") - base_rate * F.col("n")) / F.sqrt("n")).alias("excess")
+    precision = (F.col("marked") >= min_precision * F.col("n")).alias("is_precise")
+    telling = _term_counts(sample).where("support > 1").select("term", excess, precision)
+    telling = materialize(telling.where("excess > 0"))
+    keys, is_precise = strongest(telling)
+    yield keys
+    if len(keys) < terms_per_pass:
+        return
+
+    # With a hash for a label, terms with the same holders have the same sum, so a shared passage takes one place.
+    holder = F.pmod(F.xxhash64("text"), 1 << 32).cast("double").alias("label")
+    unexplained = sample.where("label >= 0.5").select("text", holder, F.lit(1.0).alias("weight"))
+    while len(keys) == terms_per_pass:
+        unexplained = materialize(unexplained.where(_lacks_all(Terms(keys[is_precise]))))
+        candidates = _term_counts(unexplained).join(telling.where("is_precise"), "term")
+        best = F.max(F.struct("excess", "term", "is_precise")).alias("best")
+        keys, is_precise = strongest(candidates.groupBy("n", "marked").agg(best).select("best.*"))
+        yield keys
+
+
+def _lacks_all(terms: Terms) -> Column:
+    return per_text("text", lambda texts: np.bincount(terms.in_texts(texts)[0], minlength=len(texts)) == 0, "boolean")
+
+
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """Each ``term`` with sums over its holders: ``n`` of weights, ``support`` of labels, ``marked`` of products."""
+    counts = sample.mapInArrow(_count_terms, "term bigint, n double, support double, marked double")
+    return counts.groupBy("term").sum("n", "support", "marked").toDF(*counts.columns)
+
+
 def _n_set(bits: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bits).sum(axis=-1, dtype=int)
 
@@ -173,10 +216,11 @@ def _distinct_terms(words: Words, texts: np.ndarray, keys: np.ndarray) -> tuple[
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
-        words = Words(rows["text"])
+        words, labels, weights = Words(rows["text"]), rows["label"].to_numpy(), rows["weight"].to_numpy()
+        addends = {"n": weights, "support": labels, "marked": labels * weights}
         for occurrences in _occurrences(words):
             texts, keys = _distinct_terms(words, *occurrences)
             distinct = pa.array(keys.view(np.int64)).dictionary_encode()
             term = distinct.indices.to_numpy()
-            marked = np.bincount(term, rows["label"].to_numpy()[texts]).astype(float)
-            yield pa.record_batch({"term": distinct.dictionary, "n": np.bincount(term), "marked": marked})
+            sums = {name: np.bincount(term, values[texts]).astype(float) for name, values in addends.items()}
+            yield pa.record_batch({"term": distinct.dictionary, **sums})

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from countyworks.llm.batches import per_text, whole_text
 from countyworks.llm.label_model import LabelModel, fit_label_model
-from countyworks.llm.terms import LinearClassifier, fit_classifier, mine_lexicons, term_matrix, whole_word_terms
+from countyworks.llm.near_copies import weigh_near_copies
+from countyworks.llm.terms import (
+    LinearClassifier,
+    TermMatrix,
+    fit_classifier,
+    mine_lexicons,
+    term_matrix,
+    whole_word_terms,
+)
 from countyworks.llm.voters import SEED_LEXICONS, SEED_PATTERNS, Voters
 from countyworks.operators.frames import empty_frame, union_by_name
 from countyworks.scratch import materialize, scratch_scope
@@ -30,7 +38,9 @@ _LABEL_STEP = 2.0**-16
 @dataclass(frozen=True)
 class TrainingSettings:
     """Lexicons are mined from at most ``max_labelled`` labelled documents, and the classifier is fitted to at most
-    ``max_examples`` distinct texts with their posterior labels. Each step weighs at most ``max_terms`` terms.
+    ``max_examples`` distinct texts with their posterior labels. Both steps take up to ``max_terms`` terms in one pass,
+    and make passes until no precise term is left for a toxic example that has none. The classifier also weighs all
+    the voters' terms.
     """
 
     lexicons: Mapping[str, str] = field(default_factory=SEED_LEXICONS.copy)
@@ -62,8 +72,9 @@ def train_toxicity_model(
     """Train on rows of ``doc_id`` and ``text``, helped by whichever ``labels`` (``doc_id``, ``toxic``) are given.
 
     Labels that are null or name no document are ignored, and of conflicting ones "toxic" counts. Equal texts are
-    one example, and other columns are ignored. If nothing points to toxicity, as in an empty corpus, the model
-    finds nothing toxic. It does not depend on the order or partitioning of the rows.
+    one example, near copies weigh as one when terms are chosen, and other columns are ignored. If nothing points to
+    toxicity, as in an empty corpus, the model finds nothing toxic. It does not depend on the order or partitioning
+    of the rows.
     """
     with scratch_scope(documents.sparkSession):
         labelled = materialize(_labelled_sample(documents, labels, settings.max_labelled))
@@ -76,7 +87,7 @@ def train_toxicity_model(
         posterior = label_model.posterior(voters.votes(chosen["ballot"].to_numpy()))
         soft = pa.table({"digest": chosen["digest"], "label": np.round(posterior / _LABEL_STEP) * _LABEL_STEP})
         examples = _examples(documents, documents.sparkSession.createDataFrame(soft), "digest")
-        matrix = term_matrix(materialize(examples), settings.max_terms)
+        matrix = _matrix(materialize(examples), voters.terms.keys, settings)
     return ToxicityModel(voters, label_model, fit_classifier(matrix, settings.penalty, settings.ridge))
 
 
@@ -99,8 +110,12 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame | None, size: int)
     return _examples(documents, present.orderBy(F.xxhash64("doc_id")).limit(size), "doc_id")
 
 
+def _matrix(sample: DataFrame, known: np.ndarray, settings: TrainingSettings) -> TermMatrix:
+    return term_matrix(weigh_near_copies(sample), known, settings.max_terms, settings.min_precision)
+
+
 def _voters(labelled: DataFrame, settings: TrainingSettings) -> Voters:
-    matrix = term_matrix(labelled, settings.max_terms)
+    matrix = _matrix(labelled, np.zeros(0, np.uint64), settings)
     mined = mine_lexicons(matrix, settings.mined_lexicons, settings.min_precision)
     lexicons = {f"mined_{number}": terms for number, terms in enumerate(mined, 1)}
     lexicons |= {name: whole_word_terms(words) for name, words in settings.lexicons.items()}

@@ -41,15 +41,15 @@ class Voters:
         if not 0 < len(self.names) <= MAX_VOTERS:
             raise ValueError(f"there must be from 1 to {MAX_VOTERS} voters")
         self._patterns = dict(enumerate(patterns.values(), len(lexicons)))
-        self._terms = Terms(np.concatenate([np.zeros(0, np.uint64), *lexicons.values()]))
-        self._listed_by = np.zeros(len(self._terms), np.int64)
+        self.terms = Terms(np.concatenate([np.zeros(0, np.uint64), *lexicons.values()]))
+        self._listed_by = np.zeros(len(self.terms), np.int64)
         for voter, terms in enumerate(lexicons.values()):
-            self._listed_by[self._terms.find(terms)[1]] |= 1 << voter
+            self._listed_by[self.terms.find(terms)[1]] |= 1 << voter
 
     def ballots(self, texts: pa.Array) -> np.ndarray:
         """For each text, an integer with one bit for each voter that fires."""
         ballots = np.zeros(len(texts), np.int64)
-        text, term = self._terms.in_texts(texts)
+        text, term = self.terms.in_texts(texts)
         np.bitwise_or.at(ballots, text, self._listed_by[term])
         any_pattern = "|".join(f"(?:{pattern})" for pattern in self._patterns.values())
         suspects = np.flatnonzero(pc.match_substring_regex(texts, any_pattern))

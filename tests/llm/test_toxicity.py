@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from countyworks.llm import jobs
 from countyworks.llm.label_model import fit_label_model
+from countyworks.llm.near_copies import weigh_near_copies
+from countyworks.llm.terms import term_matrix, whole_word_terms
 from countyworks.llm.toxicity import TrainingSettings, train_toxicity_model
 from tests.llm.made_up import prose, with_clashing_columns
 from tests.support.compare import tuples
@@ -51,6 +53,40 @@ def test_odd_rows_odd_labels_and_abuse_at_the_end_of_a_long_text(spark, document
     assert verdicts(model, documents([prose(dice, 20_000) + " Zorgling, BLARGHEAD!"])) == [True]
 
 
+def jargon(dice, n_words: int) -> str:
+    return " ".join("".join(dice.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(n_words))
+
+
+@pytest.mark.parametrize("has_labels", [True, False])
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark, documents, dice, has_labels):
+    rant = f"{jargon(dice, 1500)} connard"
+    texts = [f"{prose(dice, 40)} {' '.join(dice.sample(INSULTS, 3 * (number % 8 == 0)))}" for number in range(800)]
+    frame = documents(texts + [f"{rant} {prose(dice, 30)}" for _ in range(400)])
+    truth = [number % 8 == 0 for number in range(800)] + [True] * 400
+    labels = spark.createDataFrame(list(enumerate(map(int, truth))), "doc_id bigint, toxic int")
+    assert verdicts(train_toxicity_model(frame, labels.where("doc_id % 5 > 0") if has_labels else None), frame) == truth
+
+
+def test_near_copies_are_one_example_for_each_label(spark, dice):
+    text = prose(dice, 300)
+    rows = [(f"{text} {prose(dice, 9)}", float(number % 2)) for number in range(40)]
+    rows += [(other, 0.25) for other in ("", "one", "two words", *(prose(dice, 30) for _ in range(20)))]
+    weighed = weigh_near_copies(spark.createDataFrame(rows, "text string, label double"))
+    assert weighed.count() == len(rows)
+    assert dict(tuples(weighed.groupBy("label").sum("weight"))) == pytest.approx({0: 1, 0.25: 23, 1: 1}, abs=1e-4)
+
+
+def test_terms_are_added_until_every_marked_text_is_explained(spark, dice):
+    passages = [jargon(dice, 50) for _ in range(6)]
+    rows = [(f"{passage} {copy}", 1.0) for size, passage in enumerate(passages, 2) for copy in range(size)]
+    rows += [(f"{prose(dice, 20)} {number % 8}", 0.0) for number in range(80)]
+    known = whole_word_terms("idiot")
+    sample = spark.createDataFrame(rows, "text string, label double").withColumn("weight", F.lit(1.0))
+    matrix = term_matrix(sample, known, 2, 0.8)
+    explained = {text for term in range(len(matrix.terms)) for text in matrix.holders(term)}
+    assert explained == set(np.flatnonzero(matrix.labels)) and known[0] in matrix.terms.keys
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["calm words"] * 3])
 def test_a_corpus_without_evidence_accuses_nothing(documents, texts):
     assert verdicts(train_toxicity_model(documents(texts)), documents(["calm words", ""])) == [False, False]
