@@ -20,6 +20,8 @@ _FURNITURE_NAMES = set(
     widget""".split()
 )
 _CONTAINERS = {"article", "center", "div", "form", "main", "section", "table", "td", "tr"}
+# These give an article its structure, and their wording recurs from one article to the next.
+_STRUCTURE = {"dl", "h2", "h3", "h4", "h5", "h6", "li", "table"}
 
 _DOMINANT_SHARE = 2 / 3
 _LINKED_SHARE = 0.7
@@ -54,7 +56,8 @@ def main_text(page: Page, template: Template) -> str:
     fixed, slots = _fixed_blocks(page, template), _slots(page, template)
     weights = {path: _weight(page.elements[path], slot) for path, slot in slots.items()}
     furniture = _furniture(page, weights)
-    region = _descendants(page, _article_root(page, template, weights, furniture)) - furniture
+    root = _article_root(page, template, weights, furniture)
+    region = _descendants(page, root) - furniture
     if not (filled := [path for path in slots if path in region]):
         return ""
 
@@ -62,8 +65,11 @@ def main_text(page: Page, template: Template) -> str:
     # Where most of the article recurs, the pages are copies of each other, and what they share says nothing.
     if 2 * sum(len(block.text) for block in fixed if block.slot == body) > slots[body].chars:
         fixed = set()
-    kept = {path for path in filled if path == body or _is_prose(page.elements[path], slots[path], slots[body])}
-    blocks = [block for block in page.blocks if block not in fixed]
+    structure = _structure(page, region - {root})
+    kept = {body} | {
+        path for path in filled if _is_prose(page.elements[path], slots[path], slots[body], path in structure)
+    }
+    blocks = [block for block in page.blocks if block not in fixed or block.slot in structure]
     return "\n\n".join(block.text for block in _with_title(page, blocks, kept, furniture))
 
 
@@ -158,9 +164,15 @@ def _twins(page: Page, weights: dict[int, float]) -> dict[int, int]:
     return {path: len(paths) for paths in alike.values() if len(paths) > 1 for path in paths}
 
 
-def _is_prose(element: Element, slot: Slot, body: Slot) -> bool:
-    is_linked = slot.linked_chars > _LINKED_SHARE * slot.distinct_chars and element.tag != "h1"
-    return not is_linked and (element.tag == "h1" or slot.variety >= _STOCK_VARIETY * body.variety)
+def _structure(page: Page, inside: set[int]) -> set[int]:
+    """The article's subheadings, lists and tables with all that is in them. One around the title is only layout."""
+    titles = _totals(page, {path: 1 for path in inside if page.elements[path].tag == "h1"}, {})
+    return _descendants(page, *(path for path in inside if page.elements[path].tag in _STRUCTURE and not titles[path]))
+
+
+def _is_prose(element: Element, slot: Slot, body: Slot, may_recur: bool) -> bool:
+    is_linked = slot.linked_chars > _LINKED_SHARE * slot.distinct_chars
+    return element.tag == "h1" or (not is_linked and (may_recur or slot.variety >= _STOCK_VARIETY * body.variety))
 
 
 def _with_title(page: Page, blocks: list[Block], kept: set[int], furniture: set[int]) -> list[Block]:

@@ -81,6 +81,20 @@ def test_copied_articles_are_not_taken_for_the_template(spark, dice):
     assert_extracted(spark, cases + [("http://mixed.example.org", *page) for page in [first] * 10 + others])
 
 
+@pytest.mark.parametrize("layout", ["semantic", "named", "tabular"])
+def test_recurring_headings_items_and_cells_stay_on_hosts_of_any_size(spark, dice, layout):
+    pages = []
+    for number, (html, text) in enumerate(site(dice, layout, 300)):
+        item, note = dice.choice(["salt", "flour", "eggs"]), dice.choice(["Easy", "Hard"])
+        blocks = ["Ingredients", prose(dice, 2) if number == 0 else item, "Method", note, "Serves", str(number % 4)]
+        recipe = "<h2>{}</h2><ul><li>{}</ul><h3>{}</h3><ol><li><p>{}</ol><table><tr><th>{}<td>{}</table>"
+        links = '<ul class="more"><li><a href="/">All recipes</a></ul>'
+        last = text.rpartition("\n")[2]
+        html = html.replace(f"{last}</p>", f"{last}</p>{recipe.format(*blocks)}{links}")
+        pages.append((html, "\n\n".join([text, *blocks])))
+    assert_extracted(spark, [(f"https://{size}.example.org/", *page) for size in (3, 300) for page in pages[:size]])
+
+
 def test_odd_markup(spark, dice):
     long = prose(dice, 100_000)
     cases = {
