@@ -31,24 +31,32 @@ def scan_licenses(
     templates: Sequence[LicenseTemplate] = DEFAULT_TEMPLATES,
     *,
     min_coverage: float = 0.6,
+    excerpt_words: int = 30,
     gram_words: int = 3,
     window: int = 4,
 ) -> DataFrame:
     """``doc_id`` and ``matches``, in text order, for every row of ``doc_id`` and ``text``.
 
     A match has its template's ``license`` and ``form``, the ``coverage`` of the template's words, and ``start`` and
-    ``end`` in code points. Any run of ``window + gram_words - 1`` of a template's words is sure to be examined,
-    whatever its case and punctuation. Of overlapping matches the best aligned wins, then the better covered, then
-    the earlier template. Null and empty texts have none, repeated rows each give a row, ids may be null, and
-    other columns are ignored.
+    ``end`` in code points. It must hold ``min_coverage`` of those words, or else ``excerpt_words`` of them. Any run
+    of ``window + gram_words - 1`` of a template's words is sure to be examined, whatever its case and punctuation.
+    Of overlapping matches the best aligned wins, then the better covered, then the earlier template. Null and empty
+    texts have none, repeated rows each give a row, ids may be null, and other columns are ignored.
     """
-    shared = share(documents.sparkSession, _Scanner(templates, min_coverage, gram_words, window))
+    shared = share(documents.sparkSession, _Scanner(templates, min_coverage, excerpt_words, gram_words, window))
     matches = per_text("text", lambda texts: shared.value.scan(texts), _MATCHES)
     return documents.select("doc_id", matches.alias("matches"))
 
 
 class _Scanner:
-    def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float, gram_words: int, window: int) -> None:
+    def __init__(
+        self,
+        templates: Sequence[LicenseTemplate],
+        min_coverage: float,
+        excerpt_words: int,
+        gram_words: int,
+        window: int,
+    ) -> None:
         words = Words(pa.array([template.text for template in templates], pa.string()))
         n_grams = np.diff(words.bounds) - gram_words + 1
         if not templates or n_grams.min() < 1:
@@ -58,7 +66,7 @@ class _Scanner:
         self._index = SeedIndex(words, gram_words, np.concatenate(winnowed))
         self._names = [(template.license, template.form) for template in templates]
         self._required = [_required_words(template.text) for template in templates]
-        self._min_coverage = min_coverage
+        self._min_coverage, self._excerpt_words = min_coverage, excerpt_words
 
     def scan(self, texts: pa.Array) -> list[list[tuple]]:
         words, matches = Words(texts), [[] for _ in range(len(texts))]
@@ -78,7 +86,8 @@ class _Scanner:
         chosen, is_taken = [], np.zeros(n_words, bool)
         for template, found in sorted(candidates, key=lambda pair: (-pair[1].score, -self._coverage(*pair))):
             is_whole = self._required[template].issubset(found.matched)
-            if is_whole and self._coverage(template, found) >= self._min_coverage:
+            is_long = len(found.matched) >= self._excerpt_words
+            if is_whole and (is_long or self._coverage(template, found) >= self._min_coverage):
                 if not is_taken[found.start : found.end].any():
                     is_taken[found.start : found.end] = True
                     chosen.append((template, found))

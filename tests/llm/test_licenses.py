@@ -44,7 +44,31 @@ def test_coverage_of_an_edited_text_in_a_comment(documents):
     kept = ["# changed" if place % 10 == 5 else word for place, word in enumerate(original)]
     whole, fragment = records(scan_licenses(documents(["\n * ".join(kept), " ".join(kept[:40])])).orderBy("doc_id"))
     assert [(one["license"], one["coverage"]) for one in whole["matches"]] == [("MIT", pytest.approx(0.9, abs=0.01))]
-    assert fragment["matches"] == []
+    assert [(one["license"], one["coverage"]) for one in fragment["matches"]] == [("MIT", pytest.approx(36 / 163))]
+    assert records(scan_licenses(documents([" ".join(kept[:32])])))[0]["matches"] == []
+
+
+@pytest.mark.parametrize(
+    ("name", "rest", "coverage"),
+    [
+        ("MIT", "THE SOFTWARE IS", 87 / 163),
+        ("ISC", "THE SOFTWARE IS", 34 / 112),
+        ("BSD-2-Clause", "THIS SOFTWARE IS", 70 / 186),
+    ],
+)
+def test_a_grant_without_its_warranty_is_reported_with_its_coverage(documents, name, rest, coverage):
+    template = next(one for one in DEFAULT_TEMPLATES if one.license == name)
+    grant = " ".join(wording(template).split()).partition(f". {rest}")[0]
+    found = scan_licenses(documents([grant])).selectExpr("inline(matches)")
+    assert tuples(found) == [(name, "text", pytest.approx(coverage), 0, len(grant))]
+
+
+def test_the_unlicense_is_matched_to_its_end(documents):
+    text = wording(next(one for one in DEFAULT_TEMPLATES if one.license == "Unlicense"))
+    opening = text.partition(". In jurisdictions")[0]
+    found = scan_licenses(documents([text, opening])).selectExpr("doc_id", "inline(matches)")
+    expected = [(0, "Unlicense", 1.0, len(text)), (1, "Unlicense", pytest.approx(0.23, abs=0.01), len(opening))]
+    assert tuples(found, "doc_id", "license", "coverage", "end") == expected
 
 
 def test_odd_rows_several_notices_and_near_misses(documents, odd_rows, dice):
