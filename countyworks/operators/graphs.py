@@ -54,7 +54,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     contractions = []
     for seed in count():
         edges = materialize(edges.where("a != b"))
-        n_chunks = count_chunks(edges)
+        n_chunks = count_chunks(edges, is_contracted=seed > 0)
         ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
         leaders = materialize(_chunk_leaders(in_chunks(ranked, n_chunks), f"node {node_type}, leader {node_type}"))
         if n_chunks == 1:
@@ -93,13 +93,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(members, components, ["label"]).drop("label")
 
 
-def count_chunks(edges: DataFrame) -> int:
-    return max(math.ceil(edges.count() / EDGES_PER_CHUNK), 1)
+def count_chunks(edges: DataFrame, *, is_contracted: bool = False) -> int:
+    """Enough chunks to bound their size and to use every core. Only a small contracted remainder needs just one."""
+    fewest = 1 if is_contracted else edges.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(edges.count() / EDGES_PER_CHUNK), fewest)
 
 
 def in_chunks(edges: DataFrame, n_chunks: int) -> DataFrame:
     """The edges in so many ranges, so that the number of tasks follows the size of the graph."""
-    return edges.repartitionByRange(n_chunks, "a", "b") if n_chunks > 1 else edges.coalesce(1)
+    return edges.repartitionByRange(n_chunks, "a", "b")
 
 
 def _chunk_leaders(edges: DataFrame, schema: str) -> DataFrame:

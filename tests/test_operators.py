@@ -229,3 +229,11 @@ def test_similar_texts_misses_nothing(spark, dice, threshold):
             expected.append((scope, [one, other], len(a & b) / len(a | b)))
     found = similar_texts(spark.createDataFrame(list(rows), "scope int, name string"), "scope", "name", threshold)
     assert_same_rows(found.selectExpr("scope", "sort_array(array(text_a, text_b))", "similarity"), expected)
+
+
+def test_a_small_graph_is_shared_among_all_cores(spark):
+    edges = spark.createDataFrame(list(pairwise(range(400))), "a bigint, b bigint")
+    chunks = graphs.in_chunks(edges, graphs.count_chunks(edges))
+    assert chunks.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert tuples(graphs.component_labels(edges).groupBy("label").count(), "count") == [(400,)]
+    assert_same_rows(frontiers.nearest_sources(edges, spark.range(1)), [(node, node, 0) for node in range(400)])
