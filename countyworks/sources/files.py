@@ -7,7 +7,6 @@ price of parsing each file in one task. CSV read here is split over tasks, so it
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from countyworks.functions.text import COMMON_MISSING_TOKENS, utf8_text
 from countyworks.operators.columns import cast_strictly, detect_types, drop_exact
 from countyworks.scratch import materialize, scratch_folder
 from countyworks.sources.grids import parse_values_json, select_positions, stack_grids, well_formed
+from countyworks.sources.listing import whole_files
 from countyworks.sources.tables import ddl
 from countyworks.sources.workbooks import parse_sheet
 
@@ -57,7 +57,7 @@ def read_values_json(spark: SparkSession, path: str, prefix: str = "", *, skip_m
 
     Each file is read under its own header; a column that it lacks is null. Only the names are collected.
     """
-    files = _whole_files(spark, path, prefix).withColumn("body", utf8_text("content"))
+    files = whole_files(spark, path, prefix).withColumn("body", utf8_text("content"))
     stacked = stack_grids(_checked(parse_values_json(files), skip_malformed))
     if not stacked.columns:
         raise FileNotFoundError(f"there is no readable file that starts with '{prefix}' in {path}")
@@ -68,7 +68,7 @@ def read_workbook_sheet(
     spark: SparkSession, path: str, sheet_name: str, columns: Mapping[str, int], *, prefix: str = "", skip_rows: int = 0
 ) -> DataFrame:
     """Stack one sheet of the workbooks below a path, as text. ``columns`` maps names to zero-based positions."""
-    grids = parse_sheet(_whole_files(spark, path, prefix), sheet_name, skip_rows, list(columns.values()))
+    grids = parse_sheet(whole_files(spark, path, prefix), sheet_name, skip_rows, list(columns.values()))
     return select_positions(_checked(grids, skip_malformed=False), {name: index for index, name in enumerate(columns)})
 
 
@@ -91,11 +91,6 @@ def _csv_records(spark: SparkSession, path: str, multi_line: bool) -> tuple[list
     return header, records
 
 
-def _whole_files(spark: SparkSession, path: str, prefix: str) -> DataFrame:
-    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix) + "*"
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-
-
 def _checked(grids: DataFrame, skip_malformed: bool) -> DataFrame:
     if skip_malformed:
         grids = materialize(grids.select("path", "header", "records", "defect"))

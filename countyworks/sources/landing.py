@@ -86,10 +86,7 @@ def read_landing_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
     folder = Folder(spark, landing_folder)
     if not folder.exists(""):
         return empty_frame(spark, _SCHEMA)
-    listing = materialize(_list_files(spark, folder.uri))
-    total_bytes = listing.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    files = listing.repartition(n_tasks, "path").select(
+    files = in_reading_tasks(materialize(_list_files(spark, folder.uri))).select(
         F.xxhash64("path", "modified").alias("file_id"),
         *FILE_KEY,
         F.timestamp_micros("modified").alias("landed_at"),
@@ -99,6 +96,13 @@ def read_landing_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
     return files.withColumn("content", landed_content("folder_uri", "path"))
 
 
+def in_reading_tasks(listing: DataFrame) -> DataFrame:
+    """Deal a stored listing of ``path`` and ``n_bytes`` to as many tasks as reading the files needs."""
+    total_bytes = listing.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    n_tasks = max(listing.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    return listing.repartition(n_tasks, "path")
+
+
 def landed_content(folder_uri: Column | str, path: Column | str) -> Column:
     """The bytes of the file at a path below a folder."""
 

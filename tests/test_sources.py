@@ -12,6 +12,7 @@ from countyworks.sinks.landing import path_segment
 from countyworks.sources import files
 from countyworks.sources.publishers import RecordedPublishers, WebPublishers
 from tests.support.compare import tuples
+from tests.support.plans import plans_run_by
 from tests.support.tables import at
 from tests.support.workbooks import workbook
 
@@ -69,6 +70,22 @@ def test_json_files_under_a_prefix_are_stacked_by_exact_name(spark, tmp_path):
         files.read_values_json(spark, str(tmp_path), "S*")
 
 
+def test_files_at_any_depth_are_listed_by_the_executors(spark, tmp_path):
+    root = tmp_path / "some 100% folder"
+    wanted = ["S_top", "a/S_one", "a/b c/%41/S_deep", "_year=2018/S_keyed"]
+    for name in [*wanted, "a/other", "a/s_lower", ".hidden/S_no", "_temporary/S_no", "a/S_no._COPYING_", "S_dir/no"]:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(f'[["name"],["{name}"]]')
+    (root / "S_empty").touch()
+
+    def names(path):
+        return sorted(name for (name,) in files.read_values_json(spark, str(path), "S_").collect())
+
+    assert names(root) == sorted(wanted)
+    assert names(root / "S_top") == ["S_top"] and names(root / "[a]") == sorted(wanted[1:3])
+    assert not any("Scan binaryFile" in plan for plan in plans_run_by(spark, lambda: names(root)))
+
+
 def test_a_sheet_is_read_from_every_workbook(spark, tmp_path):
     rows = '<row r="1"><c r="A1"><v>0</v></c></row><row r="2"><c r="A2"><v>1</v></c><c r="AB2"><v>2</v></c></row>'
     for name in ("care-New Alpha.xlsx", "care-Beta.xlsx"):
