@@ -52,6 +52,14 @@ def in_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Have the next join of this frame done by a shuffle, however small Spark finds either side.
+
+    A broadcast gathers a side in one process. That is cheap once, but not for every join of every pass of a loop.
+    """
+    return side.hint("merge")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a deterministic frame in executor storage while several actions read it."""

@@ -3,7 +3,7 @@
 One rule holds on the whole map. In each pass, every region that falls short picks the neighbour with which it
 would be smallest and tightest, and joins it unless a region that it would disturb goes first. Afterwards, large
 regions hand border places to small ones. All sums are of integers and all ties are broken by ids, so the result
-does not depend on partitioning.
+does not depend on partitioning. Every table here grows with the map, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from countyworks.concurrency import map_concurrently
 from countyworks.functions.geo import distance_km
+from countyworks.operators.frames import shuffled
 from countyworks.operators.graphs import both_directions, contract, relabel
 from countyworks.operators.grouping import nest, top_rows
 from countyworks.operators.joins import lookup
@@ -39,7 +40,8 @@ def build_regions(places: DataFrame, borders: DataFrame, min_population: int, ba
         members = materialize(members)
         if (handed := materialize(_handovers(members, borders))).isEmpty():
             break
-        members = members.join(handed, "node", "left").withColumn("region", F.coalesce("taker", "region")).drop("taker")
+        members = members.join(shuffled(handed), "node", "left")
+        members = members.withColumn("region", F.coalesce("taker", "region")).drop("taker")
     return members.select("node", "population", "n_facilities", "region")
 
 
@@ -50,11 +52,16 @@ def _merged(members: DataFrame, links: DataFrame, min_population: int) -> DataFr
         if (joins := materialize(_joins(regions, links, min_population, turn))).isEmpty():
             break
         history.append(joins)
-        contracted = _totals(relabel(regions, "region", joins)), contract(links, joins)
+        contracted = _totals(relabel(regions, "region", shuffled(joins))), contract(links, shuffled(joins))
         regions, links = map_concurrently(members.sparkSession, materialize, contracted)
-    for joins in history:
-        members = relabel(members, "region", joins)
-    return members
+    if not history:
+        return members
+
+    # The passes are chained from the last and smallest to the first, so the places are shuffled only once.
+    targets = history.pop()
+    for joins in reversed(history):
+        targets = materialize(relabel(joins, "target", shuffled(targets)).union(targets))
+    return relabel(members, "region", shuffled(targets))
 
 
 def _joins(regions: DataFrame, links: DataFrame, min_population: int, turn: int) -> DataFrame:
@@ -78,18 +85,22 @@ def _joins(regions: DataFrame, links: DataFrame, min_population: int, turn: int)
 
 def _handovers(members: DataFrame, borders: DataFrame) -> DataFrame:
     """Each ``node`` whose move to a ``taker`` narrows a gap more than any other move of the two regions would."""
-    own = members.select("node", F.col("region").alias("giver"), F.struct(*_AMOUNTS).alias("own"))
-    sides = lookup(both_directions(borders).toDF("node", "neighbor"), own, ["node"])
-    sides = lookup(sides, members.select(F.col("node").alias("neighbor"), F.col("region").alias("taker")), ["neighbor"])
+    placed = borders
+    for end in "ab":
+        placed = lookup(placed, shuffled(members.select("node", "region").toDF(end, f"in_{end}")), [end])
+    both_ways = F.stack(F.lit(2), "a", "b", "in_a", "in_b", "b", "a", "in_b", "in_a")
+    sides = materialize(placed).select(both_ways.alias("node", "neighbor", "giver", "taker"))
+    own = members.select("node", F.struct(*_AMOUNTS).alias("own"))
+    crossings = lookup(sides.where("giver != taker"), shuffled(own), ["node"])
 
     people = F.col("own.population")
     gain = people.cast("double") * (F.col("at_giver.population") - F.col("at_taker.population") - people)
     moves = (
-        _with_totals(sides.where("giver != taker"), _totals(members), "giver", "taker")
+        _with_totals(crossings, _totals(members), "giver", "taker")
         .where((gain > 0) & (F.col("at_giver.n_facilities") > F.col("own.n_facilities")))
         .where(_apart("own", "at_taker") <= _MAX_DETOUR * _apart("own", "at_giver"))
     )
-    moves = lookup(moves, _dispensable(sides.where("giver = taker"), borders), ["node"], "left_semi")
+    moves = lookup(moves, shuffled(_dispensable(sides.where("giver = taker"), borders)), ["node"], "left_semi")
     move = F.struct(gain, "node", "taker").alias("move")
     wishes = moves.select(F.explode(F.array("giver", "taker")).alias("region"), move)
     best = wishes.groupBy("region").agg(F.max("move").alias("move"))
@@ -103,7 +114,7 @@ def _dispensable(inner_sides: DataFrame, borders: DataFrame) -> DataFrame:
     pairs = F.array(*(F.struct(*pair) for pair in ends))
     few = around.withColumn("n_around", F.size("around")).where("n_around <= 3")
     asked = few.select("node", "n_around", F.inline(F.slice(pairs, 1, "n_around")))
-    answered = lookup(asked, borders.withColumn("adjoin", F.lit(True)), ["a", "b"], "left")
+    answered = lookup(asked, shuffled(borders.withColumn("adjoin", F.lit(True))), ["a", "b"], "left")
     return answered.groupBy("node", "n_around").agg(F.count("adjoin").alias("n_links")).where("n_links >= n_around - 1")
 
 
@@ -114,7 +125,7 @@ def _totals(members: DataFrame) -> DataFrame:
 def _with_totals(rows: DataFrame, regions: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         totals = regions.select(F.col("region").alias(column), F.struct(*_AMOUNTS).alias(f"at_{column}"))
-        rows = lookup(rows, totals, [column])
+        rows = lookup(rows, shuffled(totals), [column])
     return rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countyworks.functions.geo import is_on_earth, wkt_polygons
 from countyworks.functions.numbers import count_at_rate
 from countyworks.operators.dissolve import dissolve
-from countyworks.operators.frames import spread
+from countyworks.operators.frames import shuffled, spread
 from countyworks.operators.graphs import component_labels, connected_components, edges_among, relabel
 from countyworks.operators.joins import fan_out, lookup
 from countyworks.operators.regions import build_regions
@@ -111,12 +111,13 @@ def service_regions(
     places = (
         measures.county_points(spark, location)
         .withColumns({name: F.when(is_located, F.col(name)) for name in ("lon", "lat")})
-        .join(measures.populations(spark, location).drop("state_fips_code"), "geoid", "left")
-        .join(measures.facility_counts(spark, location), "geoid", "left")
+        .join(shuffled(measures.populations(spark, location).drop("state_fips_code")), "geoid", "left")
+        .join(shuffled(measures.facility_counts(spark, location)), "geoid", "left")
         .fillna({"population": 0, "n_facilities": 0})
         .withColumnRenamed("geoid", "node")
     )
-    borders = edges_among(measures.borders(spark, location), measures.counties(spark, location).select("geoid"))
+    geoids = measures.counties(spark, location).select("geoid")
+    borders = edges_among(measures.borders(spark, location), shuffled(geoids))
     members = build_regions(places, materialize(borders), min_population, balancing_passes)
     regions = members.groupBy("region").agg(
         F.min("node").alias("region_geoid"),
@@ -125,5 +126,5 @@ def service_regions(
         F.sum("n_facilities").alias("region_facilities"),
     )
     meets_goal = (F.col("region_population") >= min_population) & (F.col("region_facilities") > 0)
-    assigned = lookup(members, regions, ["region"]).drop("region").withColumnRenamed("node", "geoid")
+    assigned = lookup(members, shuffled(regions), ["region"]).drop("region").withColumnRenamed("node", "geoid")
     return assigned.withColumn("meets_goal", meets_goal)

@@ -14,6 +14,7 @@ from countyworks.plans.measures_sql import WITH_MEASURES
 from tests.support import plain_maps
 from tests.support.compare import assert_same_rows, records, tuples
 from tests.support.plain_maps import adjacency, components, geoid, listed_pairs
+from tests.support.plans import plans_run_by
 from tests.support.tables import at, read_rows, run_sql
 
 
@@ -236,6 +237,11 @@ def test_service_regions_do_not_depend_on_partitioning(spark, small_location, co
     assert_same_rows(geography.service_regions(spark, small_location, 150_000), expected)
 
 
+def test_service_regions_broadcast_no_part_of_the_map(spark, small_location):
+    plans = plans_run_by(spark, lambda: geography.service_regions(spark, small_location, 150_000).collect())
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_service_regions_are_connected_and_served(spark, location):
     counties, members = shapes(location), defaultdict(list)
     neighbors = adjacency(listed_pairs(location), counties)
