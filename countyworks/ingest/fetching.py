@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countyworks.ingest.intake import (
@@ -87,8 +87,13 @@ def serve_requests(
     wanted = expand_files(requests).select(
         "message_id", "publish_time", "source_id", *FILE_KEY, candidate_addresses().alias("candidates")
     )
-    with warehouse.staged(DOWNLOADED_CONTENTS, _answers(publishers, wanted, run)) as fetched:
-        downloads = materialize(lookup(wanted, fetched.rows.drop("content"), ["candidates"]).drop("candidates"))
+    # Addresses are long and start alike, which makes them costly to shuffle and to sort. Their digest is not.
+    keyed = wanted.withColumn("download_key", _download_key(run)).drop("candidates")
+    with (
+        warehouse.staged(DOWNLOADED_CONTENTS, _answers(publishers, wanted, run)) as fetched,
+        warehouse.staged(DOWNLOADS, lookup(keyed, fetched.rows, ["download_key"])) as logged,
+    ):
+        downloads = logged.rows
         due = lookup(_not_outdated(warehouse, downloads, run), fetched.rows, ["download_key"])
         land_files(due, landing_folder or default_landing_folder(warehouse))
 
@@ -103,7 +108,7 @@ def serve_requests(
             "fetch_run": F.lit(run),
         })
         # Notices come last, so that whoever follows them finds the downloads in place.
-        logs = {REQUESTS: served, DOWNLOADS: downloads, DOWNLOADED_CONTENTS: fetched, NOTICES: notices}
+        logs = {REQUESTS: served, DOWNLOADS: logged, DOWNLOADED_CONTENTS: fetched, NOTICES: notices}
         warehouse.commit({**more_writes(served), **logs}, label=run)
 
 
@@ -123,11 +128,15 @@ def _answers(publishers: Publishers, wanted: DataFrame, run: str) -> DataFrame:
         "landed": F.col("address").isNotNull(),
         "n_bytes": F.length("content").cast("bigint"),
         "sha256": F.sha2("content", 256),
-        "download_key": F.sha2(F.concat(F.lit(run), F.to_json("candidates")), 256),
+        "download_key": _download_key(run),
         "fetch_run": F.lit(run),
     })
 
 
+def _download_key(run: str) -> Column:
+    return F.sha2(F.concat(F.lit(run), F.to_json("candidates")), 256)
+
+
 def _not_outdated(warehouse: Warehouse, downloads: DataFrame, run: str) -> DataFrame:
     """The files for which this run has the newest request. An earlier run may have served a newer one."""
     if warehouse.has(DOWNLOADS):

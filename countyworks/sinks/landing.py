@@ -7,6 +7,7 @@ import sys
 import urllib.parse
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,6 +23,7 @@ MAX_NAME_LENGTH = 240
 
 # This hidden folder keeps the true name behind each path segment that had to be shortened.
 _LONG_NAMES = ".names"
+_REMEMBERED_FOLDERS = 100_000
 
 
 def land_files(files: DataFrame, landing_folder: str) -> None:
@@ -34,14 +36,20 @@ def land_files(files: DataFrame, landing_folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(root_uri)
+
+        @lru_cache(_REMEMBERED_FOLDERS)
+        def made_folder(segment: str) -> str:
+            filesystem.create_dir(f"{root}/{segment}")
+            return f"{root}/{segment}"
+
         for batch in batches:
             for file in batch.to_pylist():
                 names = file["bucket_name"], file["file_name"]
                 segments = [path_segment(name) for name in names]
                 for name, segment in zip(names, segments):
                     if len(segment) > MAX_NAME_LENGTH:
-                        _replace_file(filesystem, f"{root}/{_LONG_NAMES}", segment, name.encode())
-                _replace_file(filesystem, f"{root}/{segments[0]}", segments[1], file["content"])
+                        _replace_file(filesystem, made_folder(_LONG_NAMES), segment, name.encode())
+                _replace_file(filesystem, made_folder(segments[0]), segments[1], file["content"])
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     written = files.select("bucket_name", "file_name", "content").mapInArrow(write, "n_files bigint")
@@ -73,7 +81,6 @@ def true_name(filesystem: FileSystem, root: str, segment: str) -> str:
 
 def _replace_file(filesystem: FileSystem, folder: str, name: str, content: bytes) -> None:
     partial = f"{folder}/.partial-{uuid.uuid4().hex}"
-    filesystem.create_dir(folder)
     with filesystem.open_output_stream(partial, compression=None) as stream:
         stream.write(content)
     filesystem.move(partial, f"{folder}/{name}")

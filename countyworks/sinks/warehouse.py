@@ -139,15 +139,16 @@ class Warehouse:
         if self.is_committed(label):
             return
         staging = f"_staging/{uuid.uuid4().hex}"
+        written = {table: rows for table, rows in writes.items() if isinstance(rows, Staged)}
 
         def stage(table: Table) -> None:
-            if isinstance(rows := writes[table], Staged):
-                self.folder.move(rows.folder, f"{staging}/{table.name}")
-            else:
-                self._write(table, rows, f"{staging}/{table.name}")
+            self._write(table, writes[table], f"{staging}/{table.name}")
 
         with self.folder.temporary(staging):
-            map_concurrently(self.spark, stage, writes)
+            map_concurrently(self.spark, stage, [table for table in writes if table not in written])
+            # These move last, since the other writes may read them.
+            for table, rows in written.items():
+                self.folder.move(rows.folder, f"{staging}/{table.name}")
             version = 1 + max(map(self._last_version, writes), default=0)
             for position, table in enumerate(writes):
                 part = f"batch={label}" if table.mode is Mode.APPEND else f"version={version:09d}-{label}"

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
@@ -24,6 +25,7 @@ from tests.support import plain_files
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plain_files import attempt, current, versions
 from tests.support.plain_messages import TARGETS, delivery, messages, successful_answers, valid
+from tests.support.plans import plans_run_by
 from tests.support.tables import at, read_rows, write_tables
 
 # Made up for the test: fields, payloads and envelopes that are damaged or hostile in one way each.
@@ -377,3 +379,9 @@ def test_freshness(spark, location):
         latest = max(requests, default=None), max(notices, default=None)
         expected.append((*key, len(requests), len(notices), *latest, max(gaps, default=None), is_stale))
     assert_same_rows(quality.source_freshness(spark, location), expected)
+
+
+def test_requests_are_joined_to_their_downloads_by_digest(spark, small_location):
+    plans = plans_run_by(spark, lambda: service.land_requested_files(spark, small_location))
+    first_keys = {key for plan in plans for key in re.findall(r"Left keys \[\d+\]: \[(\w+)#", plan)}
+    assert "download_key" in first_keys and "candidates" not in first_keys
