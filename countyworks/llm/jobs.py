@@ -16,7 +16,7 @@ from countyworks.llm.packing import pack_pieces
 from countyworks.llm.page_templates import extract_main_text
 from countyworks.llm.reply_trees import turns_as_messages
 from countyworks.llm.secret_ledger import SecretLedger
-from countyworks.llm.secret_rules import BASE_RULES
+from countyworks.llm.secret_rules import BASE_RULES, REPORT_RULES
 from countyworks.llm.simhash import near_duplicate_groups
 from countyworks.llm.tokens import WordEncoder
 from countyworks.llm.toxicity import ToxicityModel, train_toxicity_model
@@ -62,9 +62,10 @@ def piece_records(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
 def secret_findings(spark: SparkSession, location: str, ledger: str | None = None) -> DataFrame:
     """Per document, the spans of all secrets, and counts and a digest of those that the base rules find.
 
+    The span of an assignment runs from its key word to the end of its value.
     With a ``ledger`` folder, a later run scans only new texts, and old texts only by new or edited rules.
     """
-    scanned = SecretLedger(spark, ledger).scan(read_corpus_table(spark, location, "documents"))
+    scanned = SecretLedger(spark, ledger, REPORT_RULES).scan(read_corpus_table(spark, location, "documents"))
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import re
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: the span of ``group`` in each leftmost match, if it has ``min_length`` characters.
 
+    With ``whole_match`` the span is that of the entire match, while ``min_length`` still applies to the group.
     The pattern must be one that both RE2 and Python read, which rules out look-arounds and back-references.
     """
 
@@ -18,15 +19,19 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """The kind and a digest of the definition, so that an edited rule is never taken for the old one."""
-        return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
+        definition = repr((self.kind, self.pattern, self.group, self.min_length))
+        suffix = "+whole" if self.whole_match else ""
+        return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}{suffix}"
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+        matches = re.finditer(self.pattern, text, re.ASCII)
+        kept = (match for match in matches if match.end(self.group) - match.start(self.group) >= self.min_length)
+        return [match.span(0 if self.whole_match else self.group) for match in kept]
 
 
 # Assigned credentials, access key ids and long hexadecimal keys.
@@ -49,3 +54,6 @@ FORMAT_RULES = (
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
+
+# A report gives an assignment from its key word on, whereas redaction removes only the value.
+REPORT_RULES = tuple(replace(rule, whole_match=True) if rule.kind == "assign" else rule for rule in DEFAULT_RULES)
